@@ -1,0 +1,61 @@
+"""What the ready-made queries share: their hashing keys, their scratch lake and their usual input."""
+
+import uuid
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallylake.functions.hashing import HashKey
+from tallylake.operators.bronze import dated_lines
+from tallylake.operators.dedup import first_copies
+from tallylake.operators.pseudonymize import hash_fields
+from tallylake.sources.inputs import read_for_parsing, read_input
+from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import scratch_folder
+
+# Spark hides settings with "secret" in their name from its logs.
+SECRET_SETTING = "spark.tallylake.secret"
+NEXT_SECRET_SETTING = "spark.tallylake.nextSecret"
+
+# The published keys of the sample data. They protect nothing: set the two settings above for real data.
+SAMPLE_SECRET = "test-key"
+SAMPLE_NEXT_SECRET = "test-key-2"
+
+
+def session_key(spark: SparkSession) -> HashKey:
+    return HashKey(spark.conf.get(SECRET_SETTING, SAMPLE_SECRET))
+
+
+def next_session_key(spark: SparkSession) -> HashKey:
+    return HashKey(spark.conf.get(NEXT_SECRET_SETTING, SAMPLE_NEXT_SECRET))
+
+
+def scratch_lake(spark: SparkSession, with_catalog: bool = False) -> Lake:
+    """An empty lake in shared scratch space, which lasts as long as the application."""
+    database = f"lake_{uuid.uuid4().hex}" if with_catalog else None
+    return Lake(spark, scratch_folder(spark, "lake"), database)
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "transaction_events")
+
+
+def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clear row per transaction: its first event that has a real date."""
+    return first_copies(read_events(spark, data_dir))
+
+
+def read_dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dated_lines(read_for_parsing(spark, data_dir, "bronze_lines"))
+
+
+def with_hashed_accounts(rows: DataFrame) -> DataFrame:
+    """Hash ``accountId``. Queries do this last: the groups are the same, and there are fewer rows to hash."""
+    return hash_fields(rows, ["accountId"], session_key(rows.sparkSession))
+
+
+def split_by_arrival(events: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The events received before ``moment``, and the others."""
+    earlier = F.col("receivedAt") < F.lit(moment)
+    return events.where(earlier), events.where(~earlier)
