@@ -16,7 +16,7 @@ def json_type(value: Column) -> Column:
 
 def is_present(value: Column) -> Column:
     """Neither absent nor JSON null. The result is never null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return as_text(value).isNotNull()
 
 
 def as_text(value: Column) -> Column:
