@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tallylake.functions.text import non_empty
 from tallylake.operators.dedup import last_per_key, timed
 from tallylake.operators.quantiles import at_percent, histogram, ranked
-from tallylake.operators.skew import lookup, previous, scan_in_order
+from tallylake.operators.skew import lookup, previous, running_sum, scan_in_order
 from tallylake.sources.scratch import materialize
 
 BOOKING_ORDER = ["instant", "messageSeq"]
 
 DOUBLE_CHARGE_SECONDS = 300
+REFUND_DAYS = 90
 
 MONTHLY_GAP_DAYS = (25, 35)
 MIN_PAYMENT_DAYS = 4
@@ -43,8 +44,9 @@ def balance_breaks(transactions: DataFrame) -> DataFrame:
 
 def month_end_balances(transactions: DataFrame, year: int) -> DataFrame:
     """Each account's last known balance at the twelve month ends of ``year``, carried through quiet months."""
-    known = transactions.where(non_empty("accountId") & F.col("balanceAfterCents").isNotNull() & (F.year("day") <= year))
-    known = timed(known).withColumn("month", F.when(F.year("day") < year, 1).otherwise(F.month("day")))
+    has_balance = non_empty("accountId") & F.col("balanceAfterCents").isNotNull()
+    known = timed(transactions.where(has_balance & (F.year("day") <= year)))
+    known = known.withColumn("month", F.when(F.year("day") < year, 1).otherwise(F.month("day")))
     # At most twelve rows per account remain. Zone offsets can make an earlier month's booking the later one.
     months = Window.partitionBy("accountId").orderBy("month")
     latest = F.max(F.struct(*BOOKING_ORDER, "balanceAfterCents", "balanceCurrency", "day")).over(months)
@@ -147,6 +149,33 @@ def double_charges(transactions: DataFrame, within_seconds: int = DOUBLE_CHARGE_
     )
 
 
+def match_refunds(transactions: DataFrame, within_days: int = REFUND_DAYS) -> DataFrame:
+    """The credits that give a debit back, which gold counts as both spend and income, each with that debit.
+
+    A credit reverses the latest debit of the same size, account, counterparty and currency that is not reversed yet.
+    They nest like brackets: counting debits up and credits down puts a credit on the level of its debit, where the
+    two are neighbours. No candidates are paired.
+    """
+    purchase = ["accountId", "counterpartyIban", "currency", "refundCents"]
+    amount, step = F.col("amountCents"), F.col("step")
+    external = non_empty("accountId") & non_empty("counterpartyIban") & ~F.col("isInternal").eqNullSafe(True)
+    moves = materialize(
+        timed(transactions.where(external & (amount != 0)))
+        .withColumns({"refundCents": F.abs(amount), "step": F.when(amount < 0, 1).otherwise(-1)})
+        .select("transactionId", *purchase, *BOOKING_ORDER, "day", "step")
+    )
+    both_ways = moves.groupBy(*purchase).agg((F.min(step) < F.max(step)).alias("bothWays")).where(F.col("bothWays"))
+    moves = materialize(lookup(moves, materialize(both_ways.select(*purchase)), purchase, "left_semi"))
+    levelled = scan_in_order(moves, purchase, BOOKING_ORDER, open=running_sum("step"))
+    levelled = levelled.withColumn("level", F.greatest("open", F.col("open") - step))
+    return (
+        scan_in_order(levelled, [*purchase, "level"], BOOKING_ORDER, debit=previous("transactionId", "day"))
+        .withColumns({"debitTransactionId": F.col("debit.transactionId"), "daysLater": F.datediff("day", "debit.day")})
+        .where((step < 0) & (F.col("daysLater") <= within_days))
+        .select("transactionId", "debitTransactionId", "accountId", "currency", "refundCents", "daysLater")
+    )
+
+
 def amount_outliers(transactions: DataFrame) -> DataFrame:
     """The debits far above their counterparty's median, measured in median absolute deviations.
 

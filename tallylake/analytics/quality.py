@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.dates import instant_seconds, leading_date, month_text, utc_date
-from tallylake.functions.folders import in_events_folder
+from tallylake.functions.dates import is_instant, leading_date, month_text, utc_date
+from tallylake.functions.folders import folder_day, in_events_folder
 from tallylake.functions.json_values import as_string
 from tallylake.functions.text import ColumnOrName, non_empty
+from tallylake.operators.bronze import check_lines
 from tallylake.operators.dedup import ID, first_copies, identified
 from tallylake.operators.delivery import decode_records
 from tallylake.operators.notifications import notified_keys
 from tallylake.operators.parsing import VARIANT, parse_json
 from tallylake.operators.quantiles import at_percent
-from tallylake.schemas import STATUSES, STRING, TRANSACTION, TRANSACTION_TYPES, schema
+from tallylake.schemas import DAY_COLUMNS, STATUSES, STRING, TRANSACTION, TRANSACTION_TYPES, schema
 
 # A day's figures count as published once the following day has ended.
 ON_TIME_DAYS = 1
@@ -35,7 +36,7 @@ def layer_reconciliation(events: DataFrame) -> DataFrame:
     received = [utc_date("receivedAt").alias("receivedDay"), F.coalesce("amountCents", F.lit(0)).alias("cents")]
 
     def book(rows: DataFrame, *entries: tuple[Column | str, Column | int]) -> DataFrame:
-        postings = [F.struct(F.lit(to).alias("fate"), F.lit(count).cast("bigint").alias("rows")) for to, count in entries]
+        postings = [F.struct(F.lit(to).alias("fate"), F.lit(n).cast("bigint").alias("rows")) for to, n in entries]
         return rows.select("receivedDay", "cents", F.inline(F.array(*postings)))
 
     messages = events.groupBy("messageSeq", fate.alias("fate"), *received).count()
@@ -56,7 +57,7 @@ def fan_out_gaps(messages: DataFrame, records: DataFrame) -> DataFrame:
         return parsed.select(as_string(F.col("envelope.MessageId")).alias("MessageId"), position)
 
     queued, delivered = F.col("queueCopies"), F.col("deliveryCopies")
-    finding = F.when(queued == 0, "missing_in_queue").when(delivered == 0, "missing_in_delivery").otherwise("duplicated")
+    missing = F.when(queued == 0, "missing_in_queue").when(delivered == 0, "missing_in_delivery")
     return (
         message_ids(messages, "body", "queueSeq")
         .union(message_ids(decode_records(records), "decodedText", F.lit(None)))
@@ -67,7 +68,7 @@ def fan_out_gaps(messages: DataFrame, records: DataFrame) -> DataFrame:
             F.count_if(F.col("queueSeq").isNull()).alias("deliveryCopies"),
         )
         .where((queued != 1) | (delivered != 1))
-        .withColumn("finding", finding)
+        .withColumn("finding", missing.otherwise("duplicated"))
     )
 
 
@@ -88,6 +89,24 @@ def notification_gaps(lines: DataFrame, notifications: DataFrame) -> DataFrame:
     )
 
 
+def bronze_day_health(lines: DataFrame) -> DataFrame:
+    """Per day folder, how many non-blank lines are fit for silver, why the others are not, and how many are misfiled.
+
+    A misfiled line is usable but has another event date than its folder, so replaying its own day would miss it.
+    """
+    reason = F.col("reason")
+    counted = {
+        "usable": reason.isNull(),
+        "misfiled": reason.isNull() & ~F.col("occurredAt").startswith(folder_day()),
+        "unreadable": reason == "unreadable",
+        "mistyped": reason == "mistyped",
+        "withoutId": reason == "missing_id",
+        "withoutDate": reason.isin("missing_date", "bad_date"),
+    }
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    return check_lines(lines).groupBy(*DAY_COLUMNS).agg(F.count("*").alias("lineCount"), *counts)
+
+
 def raw_silver_drift(events: DataFrame) -> DataFrame:
     """The transactions whose last copy, kept by the raw store, differs from their first, kept by silver."""
     copy = F.struct(*_DRIFTING_FIELDS)
@@ -113,12 +132,14 @@ def raw_silver_drift(events: DataFrame) -> DataFrame:
 
 def duplicate_profile(events: DataFrame) -> DataFrame:
     """For each repeated id, how its rows divide into distinct versions, identical resends and redeliveries."""
-    # Versions are told apart by a 256-bit digest, so that long descriptions are not shuffled.
-    content = F.unhex(F.sha2(F.to_json(F.struct(*TRANSACTION.names)), 256))
+    # Versions are told apart by 128 bits of hash, so that long descriptions are not shuffled. The hash skips nulls,
+    # so each field is followed by whether it is one.
+    fields = [part for name in TRANSACTION.names for part in (F.col(name), F.col(name).isNull())]
+    content = [F.xxhash64(F.lit(seed), *fields) for seed in range(2)]
     rows, messages, versions = F.sum("rows"), F.sum("messages"), F.count("*")
     return (
         identified(events)
-        .groupBy(*ID, content.alias("content"))
+        .groupBy(*ID, *content)
         .agg(
             F.count("*").alias("rows"),
             F.count_distinct("messageSeq").alias("messages"),
@@ -181,8 +202,8 @@ def schema_conformance(events: DataFrame) -> DataFrame:
     rules = {
         "transactionType": F.col("transactionType").isin(*TRANSACTION_TYPES),
         "status": F.col("status").isin(*STATUSES),
-        "occurredAt": instant_seconds("occurredAt").isNotNull(),
-        "settledAt": instant_seconds("settledAt").isNotNull(),
+        "occurredAt": is_instant("occurredAt"),
+        "settledAt": is_instant("settledAt"),
     }
 
     def verdict(name: str) -> Column:

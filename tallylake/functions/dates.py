@@ -21,6 +21,11 @@ def leading_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
+def is_instant(text: ColumnOrName) -> Column:
+    """Whether ``instant_seconds`` can read the text."""
+    return column(text).rlike(_INSTANT) & F.substring(text, 1, 10).try_cast("date").isNotNull()
+
+
 def instant_seconds(text: ColumnOrName) -> Column:
     """Seconds since 1970 for ``yyyy-MM-ddTHH:mm:ss``, an ignored fraction, then ``Z`` or an offset; else null."""
     text = column(text)

@@ -41,7 +41,8 @@ def in_day_folder(key: ColumnOrName) -> Column:
 
 def folder_path() -> Column:
     """The folder for a row's year, month and day columns."""
-    return F.concat(F.lit(f"{EVENTS_FOLDER}/year="), "year", F.lit("/month="), "month", F.lit("/day="), "day", F.lit("/"))
+    levels = (F.concat(F.lit(f"{name}="), name, F.lit("/")) for name in DAY_COLUMNS)
+    return F.concat(F.lit(f"{EVENTS_FOLDER}/"), *levels)
 
 
 def folder_day() -> Column:
@@ -49,6 +50,6 @@ def folder_day() -> Column:
     return F.concat_ws("-", *DAY_COLUMNS)
 
 
-def in_folders(days: Iterable) -> Column:
+def in_folders(days: Iterable[str]) -> Column:
     """Whether a row lies in one of the day folders. On stored layers this prunes partitions."""
-    return folder_day().isin([str(day) for day in days])
+    return folder_day().isin(list(days))

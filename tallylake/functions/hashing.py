@@ -32,6 +32,10 @@ class HashKey:
         inner = F.sha2(F.concat(inner_pad, column(value).cast("string").cast("binary")), 256)
         return F.sha2(F.concat(outer_pad, F.unhex(inner)), 256)
 
+    def digest_unless_hashed(self, text: ColumnOrName) -> Column:
+        """``digest`` for stored text, which is left alone if it is a pseudonym already."""
+        return F.when(is_digest(text), column(text)).otherwise(self.digest(text))
+
     @cached_property
     def _pads(self) -> list[Column]:
         # A literal would be printed in every plan and event log. The value of a one-row subquery never is.

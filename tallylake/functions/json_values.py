@@ -1,5 +1,7 @@
 """Reading single JSON values, held as variants, without Spark's silent conversions between JSON types."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,5 +52,30 @@ def field_names(record: Column) -> Column:
     return F.array_join(F.sort_array(F.map_keys(record)), ",")
 
 
+def with_field(record: Column, name: str, value: Column) -> Column:
+    """An open record with one field set, replacing whatever it held under that name."""
+    others = F.map_filter(record, lambda field, _: field != name)
+    return F.map_concat(others, F.create_map(F.lit(name), value.cast("variant")))
+
+
+def keeping_zero_fractions(record: Column, names: list[str]) -> Column:
+    """An open record in whose named fields ``12.0`` is written back as such. Spark would make it an integer."""
+
+    def has_zero_fraction(value: Column) -> Column:
+        return F.schema_of_variant(value).startswith("DECIMAL") & as_text(value).try_cast("bigint").isNotNull()
+
+    def kept(name: Column, value: Column) -> Column:
+        as_double = value.cast("double").cast("variant")
+        return F.when(name.isin(names) & has_zero_fraction(value), as_double).otherwise(value)
+
+    affected = F.exists(F.array(*(record[name] for name in names)), has_zero_fraction)
+    return F.when(affected, F.transform_values(record, kept)).otherwise(record)
+
+
+def constant(value, data_type: str) -> Column:
+    """A large list or mapping as a literal, handed to Spark in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def _if_stored_as(value: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))

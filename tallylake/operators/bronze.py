@@ -36,6 +36,13 @@ class ExtraField:
         if {self.name.lower(), self.root.lower()} & {name.lower() for name in SILVER.names}:
             raise ValueError(f"{self} collides with a declared column")
 
+    @classmethod
+    def parse(cls, text: str) -> "ExtraField":
+        """From ``name:path:type``."""
+        if text.count(":") != 2:
+            raise ValueError(f"{text!r} is not written as name:path:type")
+        return cls(*text.split(":"))
+
     @property
     def root(self) -> str:
         return self.path.partition(".")[0]

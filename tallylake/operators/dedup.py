@@ -62,10 +62,3 @@ def dedup_transactions(events: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*others), "messageSeq").alias("first"), F.count("*").alias("copies"))
         .select(*ID, "first.*", "copies")
     )
-
-
-def describe_upsert(before: DataFrame, batch: DataFrame, after: DataFrame) -> DataFrame:
-    """The store ``after`` an upsert, with each item's ``action`` and, if it was replaced, its ``previousStatus``."""
-    previous = before.select(*ID, F.lit("replaced").alias("action"), F.col("status").alias("previousStatus"))
-    changes = batch.select(*ID).join(previous, ID, "left").fillna({"action": "inserted"})
-    return after.join(changes, ID, "left").fillna({"action": "untouched"})

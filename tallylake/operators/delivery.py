@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import leading_date
 from tallylake.functions.folders import folder_path, parts_of_time
 from tallylake.functions.hashing import HashKey
-from tallylake.functions.json_values import as_text
+from tallylake.functions.json_values import as_text, keeping_zero_fractions
 from tallylake.functions.text import ColumnOrName, is_base64, to_base64, utf8_text
 from tallylake.operators.messages import open_envelopes
 from tallylake.operators.parsing import OPEN_RECORD, evaluate_once
 from tallylake.operators.pseudonymize import missing_field, pseudonymized_record
 from tallylake.rules import FieldRules
+from tallylake.schemas import BIGINT, TRANSACTION
 
 EVENT_TIME = "occurredAt"
 
@@ -55,15 +56,15 @@ def check_records(records: DataFrame, rules: FieldRules) -> DataFrame:
 
 def with_bronze_lines(checked: DataFrame, rules: FieldRules, key: HashKey) -> DataFrame:
     """Add ``line``, ``year``, ``month`` and ``day`` to checked rows; they are null where there is a reason."""
-    payload = F.col("payload")
-    added = {"line": F.to_json(pseudonymized_record(payload, rules, key)), **parts_of_time(as_text(payload[EVENT_TIME]))}
-    return checked.withColumns({name: F.when(F.col("reason").isNull(), value) for name, value in added.items()})
+    payload, passed = F.col("payload"), F.col("reason").isNull()
+    folder = {name: F.when(passed, part) for name, part in parts_of_time(as_text(payload[EVENT_TIME])).items()}
+    ruled = checked.withColumn("_record", F.when(passed, pseudonymized_record(payload, rules, key)))
+    return ruled.withColumns({"line": as_line(F.col("_record")), **folder}).drop("_record")
 
 
-def with_field(record: Column, name: str, value: Column) -> Column:
-    """An open record with one field set, replacing whatever it held under that name."""
-    others = F.map_filter(record, lambda field, _: field != name)
-    return F.map_concat(others, F.create_map(F.lit(name), value.cast("variant")))
+def as_line(record: Column) -> Column:
+    """An open record as one line of JSON. An amount that was not sent as an integer does not become one."""
+    return F.to_json(keeping_zero_fractions(record, [field.name for field in TRANSACTION if field.dataType == BIGINT]))
 
 
 def transform_records(records: DataFrame, rules: FieldRules, key: HashKey) -> DataFrame:
@@ -77,7 +78,7 @@ def transform_records(records: DataFrame, rules: FieldRules, key: HashKey) -> Da
     return evaluate_once(opened, "record", F.when(passes, pseudonymized_record(payload, rules, key))).select(
         "recordId",
         F.when(record.isNotNull(), "Ok").otherwise("ProcessingFailed").alias("result"),
-        F.coalesce(to_base64(F.concat(F.to_json(record), F.lit("\n"))), "data").alias("data"),
+        F.coalesce(to_base64(F.concat(as_line(record), F.lit("\n"))), "data").alias("data"),
         record,
     )
 

@@ -1,18 +1,20 @@
 """Iterative graph algorithms as joins and aggregations over edges with the columns ``src`` and ``dst``.
 
-Each step is written to shared scratch space. Plans therefore stay short, and a lost executor costs one step.
+The state is written to shared scratch space every few hops. Plans therefore stay short, and a lost executor costs
+only the hops since then.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.skew import SALT, Salting, lookup
-from tallylake.session import cached
 from tallylake.sources.scratch import Snapshot, materialize
 
+HOPS_PER_SNAPSHOT = 5
+
 _STEPS_IN_ID_ORDER = 2
 
 
@@ -46,8 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``score`` and its summed ``inWeight`` and ``outWeight``, for edges with a ``weight``.
 
-    Scores sum to 1, so whatever is not handed along edges in a step (the undamped part, and the scores of nodes
-    without outgoing edges) is one even ``base`` for all nodes. Only the received amounts need to be stored.
+    Scores sum to 1, so whatever an iteration does not hand along edges (the undamped part, and the scores of nodes
+    without outgoing edges) comes back as one even gift to every node. A score is thus the sum of all gifts, each
+    carried as many hops as iterations have followed it. The hops are the same whatever the gifts are, so they are
+    computed for a gift of 1 without waiting for any total, and weighted at the end.
     """
     edges = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     nothing = F.lit(0)
@@ -57,60 +61,76 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("inWeight").alias("inWeight"), F.sum("outWeight").alias("outWeight"))
     )
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
     shares = lookup(edges, nodes.select(F.col("node").alias("src"), "outWeight"), ["src"]).select(
         "src", "dst", (damping * F.col("weight") / F.col("outWeight")).alias("share")
     )
-
-    def score(base: float) -> Column:
-        return F.coalesce("received", F.lit(0.0)) + base
-
-    base, state = 1 / node_count, Snapshot(nodes.select("node", F.lit(0.0).alias("received")))
-    with _adjacency(shares) as with_source:
-        for _ in range(iterations):
-            handed = with_source(state.rows, "left").groupBy(F.col("dst").alias("node"))
-            earlier, state = state, Snapshot(handed.agg(F.sum(score(base) * F.col("share")).alias("received")))
-            earlier.release()
-            base = (1 - state.rows.agg(F.sum("received")).first()[0]) / node_count
-    return nodes.join(state.rows, "node", "left").select(*nodes.columns, score(base).alias("score"))
+    flows = _unit_flows(nodes, shares, iterations)
+    totals = dict(flows.groupBy("hop").agg(F.sum("flow")).collect())
+    gifts: list[float] = []
+    for _ in range(iterations + 1):
+        carried = sum(gift * totals.get(hop, 0) for hop, gift in enumerate(gifts, start=1))
+        gifts.insert(0, (1 - carried) / totals.get(0, 1))
+    score = F.sum(F.col("flow") * F.get(F.lit(gifts), F.col("hop")))
+    return nodes.join(flows.groupBy("node").agg(score.alias("score")), "node")
 
 
 def earliest_arrivals(edges: DataFrame, source: str) -> DataFrame:
     """Each other ``node`` that a path from ``source`` reaches without going back in ``day``, and its earliest day.
 
-    Only the nodes whose day improved in one step are followed in the next, until none does.
+    Only the nodes whose day improved on the latest hop are followed further, until none does.
     """
     edges = edges.where(F.col("dst") != source)
-    first_hops = edges.where(F.col("src") == source).groupBy(F.col("dst").alias("node"))
-    state = Snapshot(first_hops.agg(F.min("day").alias("earliestDay"), F.lit(True).alias("improved")))
-    with _adjacency(edges) as with_source:
-        while not (frontier := state.rows.where(F.col("improved")).drop("improved")).isEmpty():
-            onward = with_source(frontier, "inner").where(F.col("day") >= F.col("earliestDay"))
-            # On equal days false sorts first, so a known node only counts as improved by a strictly earlier day.
-            best = (
-                state.rows.withColumn("improved", F.lit(False))
-                .union(onward.select("dst", "day", F.lit(True)))
-                .groupBy("node")
-                .agg(F.min(F.struct("earliestDay", "improved")).alias("best"))
-            )
-            earlier, state = state, Snapshot(best.select("node", "best.*"))
-            earlier.release()
-    return state.rows.drop("improved")
-
-
-@contextmanager
-def _adjacency(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """Gives a function that joins the edges to a table of their source ``node``.
-
-    The edges are salted, partitioned and cached once, so a step shuffles only the nodes, and a hub's edges are
-    spread over many tasks.
+    edges_from = _adjacency(edges)
+
+    def arrivals(taken: DataFrame) -> DataFrame:
+        return taken.groupBy(F.col("dst").alias("node")).agg(F.min("day").alias("earliestDay"))
+
+    def hop(reached: DataFrame) -> DataFrame:
+        return arrivals(edges_from(reached).where(F.col("day") >= F.col("earliestDay")))
+
+    state = Snapshot(arrivals(edges.where(F.col("src") == source)).withColumn("hop", F.lit(HOPS_PER_SNAPSHOT)))
+    while not (frontier := state.rows.where(F.col("hop") == HOPS_PER_SNAPSHOT)).isEmpty():
+        onward = _repeat(hop, frontier, range(1, HOPS_PER_SNAPSHOT + 1))
+        best = F.min(F.struct("earliestDay", "hop")).alias("best")
+        merged = state.rows.withColumn("hop", F.lit(0)).union(onward).groupBy("node").agg(best)
+        earlier, state = state, Snapshot(merged.select("node", "best.*"))
+        earlier.release()
+    return state.rows.drop("hop")
+
+
+def _unit_flows(nodes: DataFrame, shares: DataFrame, hops: int) -> DataFrame:
+    """If every node starts with 1, the ``flow`` that stands on each ``node`` after each ``hop`` from 0 on."""
+    edges_from = _adjacency(materialize(shares))
+
+    def hop(flows: DataFrame) -> DataFrame:
+        received = F.sum(F.col("flow") * F.col("share")).alias("flow")
+        return edges_from(flows).groupBy(F.col("dst").alias("node")).agg(received)
+
+    stored = [nodes.select("node", F.lit(1.0).alias("flow"), F.lit(0).alias("hop"))]
+    for done in range(0, hops, HOPS_PER_SNAPSHOT):
+        numbers = range(done + 1, min(done + HOPS_PER_SNAPSHOT, hops) + 1)
+        stored.append(materialize(_repeat(hop, stored[-1].where(F.col("hop") == done), numbers)))
+    return reduce(DataFrame.union, stored)
+
+
+def _repeat(hop: Callable[[DataFrame], DataFrame], nodes: DataFrame, numbers: range) -> DataFrame:
+    """The nodes after each of several hops, stacked and numbered in ``hop``."""
+    results = []
+    for number in numbers:
+        # The next join implies this filter. Stating it makes both uses of a hop alike, so they share its shuffle.
+        nodes = hop(nodes).where(F.col("node").isNotNull())
+        results.append(nodes.withColumn("hop", F.lit(number)))
+    return reduce(DataFrame.union, results)
+
+
+def _adjacency(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins a table with one row per ``node`` to the stored edges that leave those nodes.
+
+    A hub's edges are salted over many tasks, and all hops between two snapshots share one shuffle of the edges.
     """
     salting = Salting(edges, ["src"])
-    keys = ["src", SALT]
-    with cached(salting.scatter(edges).repartition(*keys).sortWithinPartitions(*keys)) as placed:
-        yield lambda nodes, how: placed.join(salting.replicate(nodes.withColumnRenamed("node", "src")), keys, how)
+    scattered = salting.scatter(edges)
+    return lambda nodes: scattered.join(salting.replicate(nodes.withColumnRenamed("node", "src")), ["src", SALT])
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

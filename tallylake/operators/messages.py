@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallylake.functions.dates import utc_text
-from tallylake.functions.json_values import as_boolean, as_number, as_string, as_text, is_present
+from tallylake.functions.json_values import as_boolean, as_number, as_string, as_text, is_present, json_type
 from tallylake.functions.text import ColumnOrName, non_empty, stable_uuid
 from tallylake.operators.parsing import VARIANT, parse_json, typed_fields, wire_shape
 from tallylake.schemas import ENVELOPE, STRING, TRANSACTION, schema
@@ -91,6 +91,22 @@ def check_raw_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def mend_envelopes(letters: DataFrame) -> DataFrame:
+    """Rewrap each ``body`` that holds a whole transaction in the wrong way, and name that ``fault``.
+
+    The faults are no_envelope for a bare transaction and nested_message for an object in place of the message text.
+    """
+    message = F.col("_envelope.Message")
+    fault = F.when(message.isNull(), "no_envelope").when(json_type(message) == "object", "nested_message")
+    wrapped = F.to_json(F.struct(F.coalesce(F.to_json(message), "body").alias("Message")))
+    return (
+        parse_json(letters, "body", schema(Message=VARIANT), "_envelope")
+        .where(F.col("_envelope").isNotNull() & fault.isNotNull())
+        .withColumns({"fault": fault, "body": wrapped})
+        .drop("_envelope")
+    )
+
+
 def as_dead_letters(checked: DataFrame, queue: str, seq: str) -> DataFrame:
     """The checked messages that have a ``reason``, once each. Retrying cannot mend them, so they go at once."""
     return (

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.hashing import HashKey
+from tallylake.functions.hashing import HashKey, is_digest
 from tallylake.functions.json_values import as_text, field_names, is_present
 from tallylake.operators.parsing import OPEN_RECORD, VARIANT, parse_json
 from tallylake.rules import FieldRules
@@ -45,14 +45,19 @@ def missing_field(record: Column, rules: FieldRules) -> Column:
 
 def pseudonymized_record(record: Column, rules: FieldRules, key: HashKey) -> Column:
     """An open record after the rules. A hashed field that is null disappears; unknown fields stay as they are."""
-    kept = F.map_filter(record, lambda name, _: ~name.isin(rules.hashed + rules.dropped))
-    nothing = F.create_map().cast(OPEN_RECORD)
+    return _ruled_record(record, rules, key.digest)
 
-    def hashed(name: str) -> Column:
-        entry = F.create_map(F.lit(name), key.digest(as_text(record[name])).cast(VARIANT))
-        return F.when(is_present(record[name]), entry).otherwise(nothing)
 
-    return F.map_concat(kept, *map(hashed, rules.hashed))
+def breaks_rules(record: Column, rules: FieldRules) -> Column:
+    """Whether a stored record holds a value that the rules drop, or holds in clear a value that they hash."""
+    kept = [is_present(record[name]) for name in rules.dropped]
+    clear = [~is_digest(as_text(record[name])) for name in rules.hashed]
+    return F.array_max(F.array(*kept, *clear, F.lit(False)))
+
+
+def repaired_record(record: Column, rules: FieldRules, key: HashKey) -> Column:
+    """``pseudonymized_record`` for a stored record, whose pseudonyms must not be hashed a second time."""
+    return _ruled_record(record, rules, key.digest_unless_hashed)
 
 
 def apply_rule_sets(payloads: DataFrame, rule_sets: Mapping[str, FieldRules], key: HashKey) -> DataFrame:
@@ -91,5 +96,16 @@ def apply_rule_sets(payloads: DataFrame, rule_sets: Mapping[str, FieldRules], ke
     )
 
 
+def _ruled_record(record: Column, rules: FieldRules, pseudonym: Callable[[Column], Column]) -> Column:
+    kept = F.map_filter(record, lambda name, _: ~name.isin(rules.hashed + rules.dropped))
+    nothing = F.create_map().cast(OPEN_RECORD)
+
+    def hashed(name: str) -> Column:
+        entry = F.create_map(F.lit(name), pseudonym(as_text(record[name])).cast(VARIANT))
+        return F.when(is_present(record[name]), entry).otherwise(nothing)
+
+    return F.map_concat(kept, *map(hashed, rules.hashed))
+
+
 def _first_missing(fields: Sequence[str], present: Callable[[str], Column]) -> Column:
     return F.coalesce(*(F.when(~present(name), name) for name in fields), F.lit(None).cast("string"))

@@ -5,41 +5,45 @@ They only ever choose between plans with the same result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType, StructField
 
 SMALL_INPUT_BYTES = "spark.tallylake.smallInputBytes"
+BROADCAST_BYTES = "spark.tallylake.broadcastBytes"
 PIECE_ROWS = "spark.tallylake.pieceRows"
 
+_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, BROADCAST_BYTES: 32 << 20, PIECE_ROWS: 100_000}
+
+_BYTES_PER_FIELD = 16
+
 
 def piece_rows(spark: SparkSession) -> int:
     """About how many rows of one key go to one task before the key is split."""
-    return int(spark.conf.get(PIECE_ROWS, "100000"))
+    return _setting(spark, PIECE_ROWS)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's size estimate, which starts from file sizes and gives no credit for filters. No job runs."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the whole input is so small that no key in it can be worth splitting."""
-    return estimated_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(8 << 20)))
+    return estimated_bytes(rows) < _setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` with one job and compare them with the session's ``autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    measured = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (measured or 0) <= limit
+    """Whether ``rows``, measured uncompressed with one job, stay within the limit for broadcasts."""
+    measured = rows.agg(F.sum(sum(map(_field_bytes, rows.schema)))).first()[0]
+    return (measured or 0) <= _setting(rows.sparkSession, BROADCAST_BYTES)
 
 
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose keys occur in ``wanted``. For a small batch the store is scanned but not shuffled."""
     wanted = wanted.select(*keys)
-    return stored.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct(), list(keys), "left_semi")
+    small_batch = not is_small(stored) and fits_broadcast(wanted)
+    return stored.join(F.broadcast(wanted) if small_batch else wanted.distinct(), list(keys), "left_semi")
 
 
 def rows_without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,3 +56,26 @@ def rows_without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str])
     if not is_small(known) and fits_broadcast(wanted):
         known = F.broadcast(known.join(F.broadcast(wanted), list(keys), "left_semi"))
     return batch.join(known, list(keys), "left_anti")
+
+
+def gather_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output folder together, so that it gets a few large files instead of one per task.
+
+    Rebalancing splits a hot folder over many tasks. For a small batch it would also merge all folders into one
+    task, although writing them costs per file rather than per byte.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.hint("rebalance", *columns)
+
+
+def _field_bytes(field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, NumericType | BooleanType | DatetimeType):
+        return F.lit(_BYTES_PER_FIELD)
+    text = value if isinstance(field.dataType, StringType | BinaryType) else F.to_json(value)
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + _BYTES_PER_FIELD
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))

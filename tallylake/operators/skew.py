@@ -4,7 +4,6 @@ A bounded sample finds the hot keys and decides where to split them. The sample
 or none, gives the same exact result.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from tallylake.functions.json_values import constant
 from tallylake.functions.text import ColumnOrName
 from tallylake.operators.sizing import fits_broadcast, is_small, piece_rows
 from tallylake.sources.scratch import materialize
@@ -35,7 +35,7 @@ class Salting:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         cuts = {} if is_small(rows) else _cuts_of_hot_keys(rows, keys, order=[])
-        pieces = _literal({key: len(points) + 1 for key, points in cuts.items()}, "map<string,int>")
+        pieces = constant({key: len(points) + 1 for key, points in cuts.items()}, "map<string,int>")
         key = F.xxhash64(*keys)
         self._pieces = F.when(key.isin(list(cuts)), pieces[key.cast("string")]).otherwise(1)
 
@@ -183,15 +183,10 @@ def _cuts_of_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 def _count_below(points: list, position: Column) -> Column:
     """How many of the sorted ``points`` lie before ``position``, by binary search."""
-    table = _literal(points, "array<array<bigint>>")
+    table = constant(points, "array<array<bigint>>")
     strides = F.lit([1 << power for power in reversed(range(len(points).bit_length()))])
 
     def advance(below: Column, stride: Column) -> Column:
         return F.when(F.get(table, below + stride - 1) < position, below + stride).otherwise(below)
 
     return F.aggregate(strides, F.lit(0), advance)
-
-
-def _literal(value, data_type: str) -> Column:
-    """A large constant, handed to Spark in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import leading_date
 from tallylake.functions.hashing import HashKey
-from tallylake.functions.json_values import as_text
+from tallylake.functions.json_values import as_text, with_field
 from tallylake.functions.text import non_empty, to_base64
 from tallylake.operators.dedup import ID
-from tallylake.operators.delivery import EVENT_TIME, check_envelopes, check_records, with_bronze_lines, with_field
+from tallylake.operators.delivery import EVENT_TIME, check_envelopes, check_records, with_bronze_lines
 from tallylake.operators.parsing import parse_json
 from tallylake.operators.pseudonymize import missing_field
 from tallylake.operators.sizing import rows_with_keys
 from tallylake.operators.skew import lookup
 from tallylake.rules import FieldRules, InvalidRules
-from tallylake.schemas import DAY_COLUMNS, DELIVERY_ERRORS, STRING, schema
+from tallylake.schemas import BRONZE_RECORD, DAY_COLUMNS, DELIVERY_ERRORS, STRING, schema
 from tallylake.session import cached, run_together
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize
@@ -31,6 +31,16 @@ def check_delivery_settings(rules: FieldRules, key: HashKey) -> None:
         raise InvalidRules(f"bronze is filed by {EVENT_TIME}, so the rules must keep it")
 
 
+def check_silver_settings(rules: FieldRules, key: HashKey) -> None:
+    """Also fail on rules whose lines could reach bronze but not silver."""
+    check_delivery_settings(rules, key)
+    if "transactionId" in rules.dropped:
+        raise InvalidRules("silver is keyed by transactionId, so the rules must not drop it")
+    not_text = [field.name for field in BRONZE_RECORD if field.name in rules.hashed and field.dataType != STRING]
+    if not_text:
+        raise InvalidRules(f"silver cannot hold pseudonyms in {', '.join(not_text)}")
+
+
 def deliver_records(records: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str | None = None) -> None:
     """Deliver base64 records. A batch, by default named after its content, is delivered exactly once."""
     check_delivery_settings(rules, key)

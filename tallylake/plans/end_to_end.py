@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallylake.functions.hashing import HashKey
 from tallylake.operators.bronze import ExtraField
 from tallylake.operators.messages import as_queue_messages
-from tallylake.plans.delivery import check_delivery_settings, deliver_messages
+from tallylake.plans.delivery import check_silver_settings, deliver_messages
 from tallylake.plans.publish import publish_payloads
 from tallylake.plans.raw_store import load_raw_store
 from tallylake.plans.refresh import merge_lines, refresh_gold
@@ -18,20 +18,27 @@ DEFAULT_TOPIC = "transactions"
 _ARRIVAL = ExtraField("arrivalSeq", "arrivalSeq", "bigint")
 
 
-def ingest_payloads(payloads: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, topic: str = DEFAULT_TOPIC) -> None:
+def ingest_payloads(
+    payloads: DataFrame,
+    lake: Lake,
+    rules: FieldRules,
+    key: HashKey,
+    topic: str = DEFAULT_TOPIC,
+    batch: str | None = None,
+) -> None:
     """Take webhook payloads through messages, the raw store, bronze and silver to gold.
 
     Each stage reads what the one before it stored for this input, and keeps what it refuses (see
     ``Lake.refusals``). Running the job again, also after a stop midway, completes it and repeats nothing.
     """
-    check_delivery_settings(rules, key)
-    batch = publish_payloads(payloads, lake, topic)
+    check_silver_settings(rules, key)
+    batch = publish_payloads(payloads, lake, topic, batch)
     messages = as_queue_messages(lake.messages.read(batch))
     run_together(
         lake.spark,
         lambda: load_raw_store(messages, lake, batch),
         lambda: deliver_messages(messages, lake, rules, key, batch, order_field=_ARRIVAL.path),
     )
-    days = merge_lines(lake.bronze.read_numbered(batch), lake, order=[_ARRIVAL.name], order_fields=[_ARRIVAL])
-    refresh_gold(lake, days)
-    lake.sync_catalog([str(day) for day in days])
+    folders = merge_lines(lake.bronze.read_numbered(batch), lake, order=[_ARRIVAL.name], order_fields=[_ARRIVAL])
+    lake.sync_catalog(folders)
+    refresh_gold(lake)

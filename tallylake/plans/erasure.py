@@ -6,28 +6,30 @@ say. Other customers' transactions on a shared account stay.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.hashing import HashKey
+from tallylake.functions.json_values import constant
 from tallylake.functions.text import non_empty
-from tallylake.operators.dedup import ID, identified
 from tallylake.operators.delivery import decode_records
-from tallylake.operators.messages import open_envelopes
-from tallylake.operators.parsing import parse_json
+from tallylake.operators.sizing import fits_broadcast
 from tallylake.operators.skew import lookup
-from tallylake.plans.refresh import rebuild_gold
+from tallylake.operators.subjects import subject_of_envelope, subject_of_transaction
+from tallylake.plans.refresh import refresh_gold
 from tallylake.schemas import BIGINT, STRING, TIMESTAMP, schema
 from tallylake.session import run_together
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize
+from tallylake.sources.silver import event_days
 from tallylake.sources.table import Table
 
 ERASURE_LOG = schema(erasedAt=TIMESTAMP, layer=STRING, deletedRows=BIGINT)
 
-_SUBJECT = schema(transactionId=STRING, customerId=STRING)
+# The unit of erasure: a transaction, or all of a customer's rows that have no transaction id.
+_UNIT = "erasureUnit"
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,16 @@ class ErasureResult:
 
 @dataclass(frozen=True)
 class _Layer:
+    """A table, and how to add the ``transactionId`` and ``customerId`` to its rows."""
+
     table: Table
     with_subject: Callable[[DataFrame], DataFrame]
 
+    def with_unit(self, rows: DataFrame, key: HashKey) -> DataFrame:
+        by_customer = F.concat(F.lit("customer:"), key.digest("customerId"))
+        unit = F.when(non_empty("transactionId"), F.col("transactionId")).otherwise(by_customer)
+        return self.with_subject(rows).withColumn(_UNIT, unit)
+
 
 def erasure_log(lake: Lake) -> Table:
     """How many rows each erasure deleted from each layer. It names no customer."""
@@ -50,71 +59,64 @@ def erasure_log(lake: Lake) -> Table:
 
 
 def erase_customers(requests: DataFrame, lake: Lake, key: HashKey) -> ErasureResult:
-    """Delete the requested customers' rows and transactions, correct gold and log the counts.
+    """Delete the requested customers' rows and transactions, refresh their days in gold and log the counts.
 
-    The ids to erase are stored before anything is deleted. A run that stops midway may already have deleted the
+    What is to be erased is stored before anything is deleted. A run that stops midway may already have deleted the
     only copy that tied a transaction to its customer, and the next run must still finish that transaction.
     """
-    names = F.explode(F.array("customerId", key.digest("customerId"))).alias("customerId")
-    customers = materialize(requests.where(non_empty("customerId")).select(names).distinct())
     layers = {name: layer for name, layer in _layers(lake).items() if layer.table.location()}
-    if not layers:
-        return ErasureResult({}, [])
-
-    def subjects_of(name: str) -> DataFrame:
-        return layers[name].with_subject(layers[name].table.read()).select(F.lit(name).alias("layer"), *_SUBJECT.names)
-
-    subjects = materialize(reduce(DataFrame.union, map(subjects_of, layers)))
-    erased = lake.table("restricted/erased_transactions", schema(transactionId=STRING))
-    erased.insert_new(identified(lookup(subjects, customers, ["customerId"], "left_semi")).select(*ID).distinct(), ID)
-    erased_ids = erased.read()
-
-    def survivors(rows: DataFrame) -> DataFrame:
-        others = lookup(rows, customers, ["customerId"], "left_anti", like=subjects)
-        return lookup(others, erased_ids, ID, "left_anti", like=subjects)
-
-    def purge(layer: _Layer) -> None:
-        layer.table.rewrite(lambda rows: survivors(layer.with_subject(rows)).select(*rows.columns))
-
-    before, after = run_together(lake.spark, lambda: _rows_per_layer(subjects), lambda: _rows_per_layer(survivors(subjects)))
-    deleted = {name: before.get(name, 0) - after.get(name, 0) for name in layers}
-    run_together(lake.spark, *(lambda name=name: purge(layers[name]) for name in layers if deleted[name]))
-    # A refresh would only hide the erased accounts' old rows behind a patch, so gold is written anew.
-    run_together(lake.spark, lambda: rebuild_gold(lake), lambda: _log(deleted, lake))
-    old_folders = [folder for layer in layers.values() for folder in layer.table.superseded()] + lake.gold.superseded()
+    pending = lake.table("restricted/pending_erasures", schema(**{_UNIT: STRING}))
+    if layers:
+        pending.insert_new(_requested_units(requests, list(layers.values()), key), [_UNIT])
+    units, deleted = pending.read(), dict.fromkeys(layers, 0)
+    if not units.isEmpty():
+        purges = (partial(_purge, layer, units, lake, key) for layer in layers.values())
+        deleted = dict(zip(layers, run_together(lake.spark, *purges)))
+        refresh_gold(lake)
+        pending.rewrite(lambda done: done.limit(0))
+    _log(deleted, lake)
+    tables = [lake.gold, pending, *(layer.table for layer in _layers(lake).values())]
+    old_folders = [folder for table in tables for folder in table.superseded()]
     return ErasureResult(deleted, [folder for folder in old_folders if not lake.files.remove_if_own(folder)])
 
 
 def _layers(lake: Lake) -> dict[str, _Layer]:
-    """Every table that can hold a transaction, with the way to read the id and the customer from its rows."""
-    subject = {name: F.col("payload")[name] for name in _SUBJECT.names}
-
-    def from_json(text: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda rows: parse_json(rows, text, _SUBJECT, "payload").withColumns(subject)
-
-    def from_envelope(rows: DataFrame, text: str) -> DataFrame:
-        # A refused message may be a bare transaction instead of an envelope.
-        opened = open_envelopes(rows.withColumnRenamed("reason", "_reason"), text, _SUBJECT).drop("reason")
-        bare = parse_json(opened, text, _SUBJECT, "bare").withColumn("payload", F.coalesce("payload", "bare"))
-        return bare.withColumns(subject).withColumnRenamed("_reason", "reason")
+    def transactions_in(column: str) -> Callable[[DataFrame], DataFrame]:
+        return partial(subject_of_transaction, text=column)
 
     return {
-        "rejected_payloads": _Layer(lake.rejected_payloads, from_json("body")),
-        "messages": _Layer(lake.messages, from_json("Message")),
-        "raw": _Layer(lake.raw.log, from_json("item")),
-        "dead_letters": _Layer(lake.dead_letters, lambda rows: from_envelope(rows, "body")),
-        "errors": _Layer(lake.errors, lambda rows: from_envelope(decode_records(rows), "decodedText")),
-        "bronze": _Layer(lake.bronze, from_json("line")),
-        "quarantined_lines": _Layer(lake.quarantined_lines, from_json("line")),
+        "rejected_payloads": _Layer(lake.rejected_payloads, transactions_in("body")),
+        "messages": _Layer(lake.messages, transactions_in("Message")),
+        "raw": _Layer(lake.raw.log, transactions_in("item")),
+        "dead_letters": _Layer(lake.dead_letters, lambda rows: subject_of_envelope(rows, "body")),
+        "errors": _Layer(lake.errors, lambda rows: subject_of_envelope(decode_records(rows), "decodedText")),
+        "bronze": _Layer(lake.bronze, transactions_in("line")),
+        "quarantined_lines": _Layer(lake.quarantined_lines, transactions_in("line")),
         "silver": _Layer(lake.silver, lambda rows: rows),
     }
 
 
-def _rows_per_layer(subjects: DataFrame) -> dict[str, int]:
-    return dict(subjects.groupBy("layer").count().collect())
+def _requested_units(requests: DataFrame, layers: list[_Layer], key: HashKey) -> DataFrame:
+    """The units that any layer ties to a requested customer, in clear or by pseudonym."""
+    names = F.explode(F.array("customerId", key.digest("customerId"))).alias("customerId")
+    customers = materialize(requests.where(non_empty("customerId")).select(names).distinct())
+    stored = (layer.with_unit(layer.table.read(), key).select("customerId", _UNIT) for layer in layers)
+    return lookup(reduce(DataFrame.union, stored), customers, ["customerId"], "left_semi").select(_UNIT).distinct()
+
+
+def _purge(layer: _Layer, units: DataFrame, lake: Lake, key: HashKey) -> int:
+    """Rewrite one layer without the units, and without a shuffle while they can be broadcast. Returns the loss."""
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(layer.with_unit(rows, key), units, [_UNIT], how).select(*rows.columns)
+
+    before = layer.table.read()
+    notes = {"changed_days": event_days(joined(before, "left_semi"))} if layer.table is lake.silver else {}
+    layer.table.rewrite(lambda rows: joined(rows, "left_anti"), regroup=not fits_broadcast(units), **notes)
+    return before.count() - layer.table.read().count()
 
 
 def _log(deleted: dict[str, int], lake: Lake) -> None:
-    counts = F.create_map(*(F.lit(part) for item in deleted.items() for part in item)).cast("map<string,bigint>")
-    entries = lake.spark.range(1).select(F.explode(counts).alias("layer", "deletedRows"))
-    erasure_log(lake).append(entries.withColumn("erasedAt", F.current_timestamp()))
+    counts = F.explode(constant(deleted, "map<string,bigint>")).alias("layer", "deletedRows")
+    entries = lake.spark.range(1, numPartitions=1).select(F.current_timestamp().alias("erasedAt"), counts)
+    erasure_log(lake).append(entries)

@@ -9,8 +9,8 @@ from tallylake.functions.text import to_base64
 from tallylake.operators.dedup import first_copies, last_copies
 from tallylake.operators.delivery import derive_partitions
 from tallylake.operators.pseudonymize import pseudonymize, require_fields
-from tallylake.plans.delivery import check_delivery_settings, quarantine_records
-from tallylake.plans.refresh import rebuild_gold
+from tallylake.plans.delivery import check_silver_settings, quarantine_records
+from tallylake.plans.refresh import refresh_gold
 from tallylake.rules import FieldRules
 from tallylake.schemas import BRONZE_RECORD, TRANSACTION
 from tallylake.session import run_together
@@ -29,15 +29,15 @@ def as_silver_rows(transactions: DataFrame, rules: FieldRules, key: HashKey) ->
 
 def import_silver(events: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str | None = None) -> None:
     """Merge events into silver. Copies are dropped first, so that only the winners are hashed."""
-    check_delivery_settings(rules, key)
+    check_silver_settings(rules, key)
     complete = require_fields(events, rules.required).where(F.col("failedField").isNull())
     lake.silver.insert(as_silver_rows(first_copies(complete), rules, key), batch)
 
 
-def import_events(events: DataFrame, lake: Lake, rules: FieldRules, key: HashKey) -> None:
+def import_events(events: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str | None = None) -> None:
     """Load events into the raw store, bronze or its errors, silver and gold, as if they had been delivered."""
-    check_delivery_settings(rules, key)
-    batch = batch_name(events, "events")
+    check_silver_settings(rules, key)
+    batch = batch or batch_name(events, "events")
     item = F.to_json(F.struct(*TRANSACTION.names), _KEEP_NULLS)
     deliverable = F.col("failedField").isNull() & F.col("realDate")
 
@@ -60,4 +60,4 @@ def import_events(events: DataFrame, lake: Lake, rules: FieldRules, key: HashKey
         lambda: quarantine_records(failed, lake, rules, batch),
         lambda: import_silver(events, lake, rules, key, batch),
     )
-    rebuild_gold(lake)
+    refresh_gold(lake)

@@ -1,15 +1,18 @@
 """Moving silver to a new hashing key.
 
 A digest cannot be reversed, so old pseudonyms are translated through the clear values that they were made from.
+Bronze is history and keeps its pseudonyms, so all of it should be merged into silver before the key changes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.hashing import HashKey
+from tallylake.operators.parsing import parse_json
+from tallylake.operators.sizing import fits_broadcast
 from tallylake.operators.skew import lookup
 from tallylake.plans.refresh import rebuild_gold
-from tallylake.schemas import IDENTIFIER_FIELDS
+from tallylake.schemas import IDENTIFIER_FIELDS, STRING, schema
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize
 
@@ -20,32 +23,28 @@ class IncompleteRotation(RuntimeError):
     """Some pseudonyms have no known clear value. Silver stays wholly under the old key."""
 
 
+def clear_identifiers(lake: Lake) -> DataFrame:
+    """The identifier columns of every clear copy that the lake holds, in its messages and in its raw store."""
+    copies = lake.raw.log.read().select("item").union(lake.messages.read().select("Message"))
+    return parse_json(copies, "item", schema(**dict.fromkeys(IDENTIFIER_FIELDS, STRING)), "record").select("record.*")
+
+
 def rotate_key(lake: Lake, clear: DataFrame, old_key: HashKey, new_key: HashKey) -> DataFrame:
     """Rewrite silver's identifiers under ``new_key``, and gold too if it has been built.
 
     ``clear`` holds the identifier columns in clear. The new silver is read back and checked before it is published.
     Returns the translation with each pseudonym's uses; it contains neither a key nor a clear value.
     """
-    uses = (
-        _identifiers(lake.silver.read())
-        .groupBy(F.col("value").alias("stored"))
-        .agg(*(F.count_if(F.col("field") == field).alias(name) for field, name in _USES.items()))
-    )
-    # A value that is already under the new key maps to itself, which lets an interrupted rotation be run again.
-    digests = (
-        _identifiers(clear)
-        .select("value")
-        .distinct()
-        .select(old_key.digest("value").alias("oldPseudonym"), new_key.digest("value").alias("newPseudonym"))
-        .withColumn("stored", F.explode_outer(F.array("oldPseudonym", "newPseudonym")))
-    )
-    translation = materialize(digests.join(uses, "stored"))
+    translation = materialize(_both_pseudonyms(clear, old_key, new_key).join(_uses(lake.silver.read()), "stored"))
+    pairs = {
+        field: translation.where(F.col(uses) > 0).select(F.col("stored").alias(field), "newPseudonym")
+        for field, uses in _USES.items()
+    }
 
     def translate(stored: DataFrame) -> DataFrame:
         rows = stored
-        for field in IDENTIFIER_FIELDS:
-            pairs = translation.select(F.col("stored").alias(field), "newPseudonym")
-            rows = lookup(rows, pairs, [field], like=stored)
+        for field, table in pairs.items():
+            rows = lookup(rows, table, [field], like=stored)
             rows = rows.withColumn(field, F.coalesce("newPseudonym", field)).drop("newPseudonym")
         return rows
 
@@ -55,12 +54,28 @@ def rotate_key(lake: Lake, clear: DataFrame, old_key: HashKey, new_key: HashKey)
         if remaining:
             raise IncompleteRotation(f"{remaining} pseudonyms in silver could not be translated")
 
-    lake.silver.rewrite(translate, check=verify)
-    if lake.gold.parts():
+    lake.silver.rewrite(translate, check=verify, regroup=not all(map(fits_broadcast, pairs.values())))
+    if lake.gold.is_built():
         rebuild_gold(lake)
     lake.sync_catalog()
     return translation.drop("stored")
 
 
+def _uses(silver: DataFrame) -> DataFrame:
+    counts = (F.count_if(F.col("field") == field).alias(uses) for field, uses in _USES.items())
+    return _identifiers(silver).groupBy(F.col("value").alias("stored")).agg(*counts)
+
+
+def _both_pseudonyms(clear: DataFrame, old_key: HashKey, new_key: HashKey) -> DataFrame:
+    """Each clear value's pseudonyms, once for each as ``stored``, so that an interrupted rotation can be repeated."""
+    return (
+        _identifiers(clear)
+        .select("value")
+        .distinct()
+        .select(old_key.digest("value").alias("oldPseudonym"), new_key.digest("value").alias("newPseudonym"))
+        .withColumn("stored", F.explode_outer(F.array_distinct(F.array("oldPseudonym", "newPseudonym"))))
+    )
+
+
 def _identifiers(rows: DataFrame) -> DataFrame:
     return rows.select(*IDENTIFIER_FIELDS).unpivot([], list(IDENTIFIER_FIELDS), "field", "value").dropna()

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.dedup import ID, last_per_key
-from tallylake.operators.messages import check_raw_messages
+from tallylake.operators.messages import check_raw_messages, mend_envelopes
 from tallylake.plans.dead_letters import RAW_QUEUE, store_dead_letters
 from tallylake.session import cached, run_together
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import materialize
 from tallylake.sources.table import batch_name
 
 
@@ -25,3 +26,19 @@ def load_raw_store(messages: DataFrame, lake: Lake, batch: str | None = None) ->
             lambda: lake.raw.upsert(last_per_key(checked.where(storable), ID, ["queueSeq"]), batch),
             lambda: store_dead_letters(checked, RAW_QUEUE, lake),
         )
+
+
+def redrive_dead_letters(lake: Lake) -> DataFrame:
+    """Move the dead letters that only lack a proper envelope into the raw store. Returns them with their ``fault``.
+
+    Each keeps its place in the queue, so it never replaces a newer copy; ``isCurrent`` marks those that won.
+    """
+    letters = lake.dead_letters.read().where((F.col("queue") == RAW_QUEUE) & (F.col("reason") == "bad_message"))
+    checked = check_raw_messages(mend_envelopes(letters.select(F.col("seq").alias("queueSeq"), "body")))
+    mended = materialize(checked.where(F.col("reason").isNull()).select("queueSeq", *ID, "fault", "item"))
+    if not mended.isEmpty():
+        lake.raw.upsert(last_per_key(mended, ID, ["queueSeq"]))
+        done = mended.select(F.lit(RAW_QUEUE).alias("queue"), F.col("queueSeq").alias("seq"))
+        lake.dead_letters.rewrite(lambda stored: stored.join(done, ["queue", "seq"], "left_anti"))
+    winners = lake.raw.read_matching(mended, ID).select("queueSeq", F.lit(True).alias("isCurrent"))
+    return mended.drop("item").join(winners, "queueSeq", "left").fillna({"isCurrent": False})

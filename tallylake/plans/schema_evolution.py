@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.bronze import LINE_ORDER, ExtraField, usable_lines
 from tallylake.operators.dedup import first_per_key
+from tallylake.operators.sizing import fits_broadcast
+from tallylake.operators.skew import lookup
 from tallylake.schemas import SILVER
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import materialize
 
 
 def add_silver_columns(lake: Lake, lines: DataFrame, fields: Sequence[ExtraField]) -> None:
@@ -27,6 +30,10 @@ def add_silver_columns(lake: Lake, lines: DataFrame, fields: Sequence[ExtraField
     names, keys = [field.name for field in fields], ["transactionId", "_content"]
     content = F.xxhash64(F.to_json(F.struct(*SILVER.names)))
     sources = first_per_key(usable_lines(lines, fields).withColumn("_content", content), keys, LINE_ORDER)
-    values = sources.select(*keys, *names).dropna(how="all", subset=names)
-    lake.silver.add_columns(fields, lambda rows: rows.withColumn("_content", content).join(values, keys, "left").drop("_content"))
+    values = materialize(sources.select(*keys, *names).dropna(how="all", subset=names))
+
+    def fill(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn("_content", content), values, keys).drop("_content")
+
+    lake.silver.add_columns(fields, fill, regroup=not fits_broadcast(values))
     lake.sync_catalog()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.analytics import quality
 from tallylake.operators.metrics import low_episodes
-from tallylake.queries.settings import read_events, read_transactions
+from tallylake.queries.settings import read_dated_lines, read_events, read_transactions
 from tallylake.sources.inputs import read_for_parsing, read_input
 
 
@@ -27,6 +27,11 @@ def notification_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable, damaged and misfiled lines of each bronze day."""
+    return quality.bronze_day_health(read_dated_lines(spark, data_dir))
+
+
 def raw_silver_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions on which the raw store and silver disagree."""
     return quality.raw_silver_drift(read_events(spark, data_dir))

@@ -1,6 +1,7 @@
 """The results of ``queries.audits`` as DuckDB SQL."""
 
 from tallylake.queries.shared_sql import (
+    LINES,
     LOW_PERIODS,
     NOTICE_KEYS,
     QUEUED,
@@ -43,6 +44,17 @@ SELECT objectKey, coalesce(named.n, 0) AS notices, coalesce(kept.n, 0) AS lineCo
          WHEN named.n > 1 THEN 'notified_again' END AS finding
 FROM named FULL JOIN kept USING (objectKey) WHERE starts_with(objectKey, 'events/') AND finding IS NOT NULL"""
 
+BRONZE_DAY_HEALTH = rf"""
+WITH {LINES}
+SELECT year, month, day, count(*) AS lineCount, count(*) FILTER (hasId AND eventDay IS NOT NULL) AS usable,
+    count(*) FILTER (hasId AND eventDay::VARCHAR <> concat_ws('-', year, month, day)) AS misfiled,
+    count(*) FILTER (lineState = 'unreadable') AS unreadable, count(*) FILTER (lineState = 'mistyped') AS mistyped,
+    count(*) FILTER (NOT hasId) AS withoutId, count(*) FILTER (hasId AND eventDay IS NULL) AS withoutDate
+FROM (SELECT *, {real_date('occurredAt')} AS eventDay,
+          CASE WHEN lineState = 'ok' THEN coalesce(transactionId, '') <> '' END AS hasId
+      FROM lines WHERE regexp_matches(line, '\S'))
+GROUP BY year, month, day"""
+
 _CHANGES = ", ".join(
     f"CASE WHEN r.{name} IS DISTINCT FROM s.{name} THEN '{name}' END"
     for name in ("amountCents", "occurredAt", "settledAt", "status")

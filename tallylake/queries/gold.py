@@ -12,8 +12,9 @@ from tallylake.operators.gold import GOLD_TABLES, MEASURES, NET_FLOW, SPEND, VOL
 from tallylake.plans.dashboard import run_reports
 from tallylake.plans.end_to_end import ingest_payloads
 from tallylake.plans.event_import import as_silver_rows, import_silver
-from tallylake.plans.refresh import event_days, rebuild_gold, refresh_gold
+from tallylake.plans.refresh import rebuild_gold, refresh_gold
 from tallylake.queries.settings import (
+    WHOLE_INPUT,
     read_events,
     read_transactions,
     scratch_lake,
@@ -24,7 +25,7 @@ from tallylake.queries.settings import (
 from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.sources.inputs import read_for_parsing
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import materialize
+from tallylake.sources.silver import event_days
 
 
 def daily_spend_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,21 +73,21 @@ def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, new_from: datetime = datetime(2024, 12, 31, tzinfo=UTC)
 ) -> DataFrame:
     """Build gold without the transactions from ``new_from`` on, then add them and recompute only their days."""
-    lake = scratch_lake(spark)
-    rows = as_silver_rows(read_transactions(spark, data_dir), DEFAULT_RULES, session_key(spark))
-    existing, new = split_by_arrival(materialize(rows), new_from)
-    lake.silver.insert(existing)
+    lake, key = scratch_lake(spark), session_key(spark)
+    existing, _ = split_by_arrival(read_transactions(spark, data_dir), new_from)
+    _, latest_events = split_by_arrival(read_events(spark, data_dir), new_from)
+    lake.silver.insert(as_silver_rows(existing, DEFAULT_RULES, key))
     rebuild_gold(lake)
-    lake.silver.insert(new)
-    days = event_days(new)
-    refresh_gold(lake, days)
-    return lake.gold.account_days().withColumn("refreshed", F.col("day").isin(days))
+    import_silver(latest_events, lake, DEFAULT_RULES, key, "new")
+    refresh_gold(lake)
+    refreshed = F.col("day").cast("string").isin(event_days(lake.silver.read("new")))
+    return lake.gold.account_days().withColumn("refreshed", refreshed)
 
 
 def lake_end_to_end(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """Take the webhook payloads through every layer; returns gold's spend and net flow side by side."""
-    lake = scratch_lake(spark)
-    ingest_payloads(read_for_parsing(spark, data_dir, "webhook_payloads"), lake, rules, session_key(spark))
+    lake, payloads = scratch_lake(spark), read_for_parsing(spark, data_dir, "webhook_payloads")
+    ingest_payloads(payloads, lake, rules, session_key(spark), batch=WHOLE_INPUT)
     return lake.gold.account_days()
 
 

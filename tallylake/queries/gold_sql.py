@@ -27,7 +27,8 @@ stacked AS (
 
 def _top(table: str, measure: str, key: str) -> str:
     order = f"day DESC, {measure} DESC NULLS LAST, {key} NULLS LAST"
-    return f"WITH {_GOLD} SELECT row_number() OVER (ORDER BY {order})::INT AS position, * FROM {table} ORDER BY 1 LIMIT 1000"
+    position = f"row_number() OVER (ORDER BY {order})::INT AS position"
+    return f"WITH {_GOLD} SELECT {position}, * FROM {table} ORDER BY position LIMIT 1000"
 
 
 DAILY_SPEND_BY_ACCOUNT = f"WITH {_GOLD} SELECT * FROM spend"

@@ -12,9 +12,9 @@ from tallylake.plans.dead_letters import collect_dead_letters, expire_dead_lette
 from tallylake.plans.delivery import deliver_records, quarantine_records, replay_errors
 from tallylake.plans.end_to_end import DEFAULT_TOPIC
 from tallylake.plans.publish import publish_payloads
-from tallylake.plans.raw_store import load_raw_store
+from tallylake.plans.raw_store import load_raw_store, redrive_dead_letters
 from tallylake.plans.rule_sets import load_rule_sets
-from tallylake.queries.settings import read_events, scratch_lake, session_key, split_by_arrival
+from tallylake.queries.settings import WHOLE_INPUT, read_events, scratch_lake, session_key, split_by_arrival
 from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.schemas import BIGINT, DAY_COLUMNS, ENVELOPE, IDENTIFIER_FIELDS, STRING, TRANSACTION, schema
 from tallylake.sources.inputs import read_for_parsing, read_input
@@ -30,7 +30,7 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def webhook_publish(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Publish the accepted payloads; returns the stored envelopes with each message's id and field names."""
     lake = scratch_lake(spark)
-    publish_payloads(read_for_parsing(spark, data_dir, "webhook_payloads"), lake, topic)
+    publish_payloads(read_for_parsing(spark, data_dir, "webhook_payloads"), lake, topic, WHOLE_INPUT)
     stored = parse_json(lake.messages.read(), "Message", OPEN_RECORD, "record")
     return stored.select("requestId", *ENVELOPE.names, *_record_summary("transactionId"))
 
@@ -43,19 +43,23 @@ def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the queue into the raw store; returns each stored item beside its account, time and status."""
     lake = scratch_lake(spark)
-    load_raw_store(read_for_parsing(spark, data_dir, "queue_messages"), lake)
+    load_raw_store(read_for_parsing(spark, data_dir, "queue_messages"), lake, WHOLE_INPUT)
     shown = schema(accountId=STRING, occurredAt=STRING, status=STRING)
     return parse_json(lake.raw.read(), "item", shown, "record").select("transactionId", "queueSeq", "item", "record.*")
 
 
-def raw_upsert(spark: SparkSession, data_dir: str, batch_from: datetime = datetime(2024, 10, 1, tzinfo=UTC)) -> DataFrame:
+def raw_upsert(
+    spark: SparkSession, data_dir: str, batch_from: datetime = datetime(2024, 10, 1, tzinfo=UTC)
+) -> DataFrame:
     """Upsert the events from ``batch_from`` on into a store of the earlier ones, and say what became of each item."""
     existing, batch = map(dedup.last_copies, split_by_arrival(read_events(spark, data_dir), batch_from))
     store = scratch_lake(spark).upsert_table("restricted/raw_events", schema(TRANSACTION, messageSeq=BIGINT), dedup.ID)
     store.upsert(existing, "existing")
-    before = store.read()
     store.upsert(batch, "batch")
-    return dedup.describe_upsert(before, store.log.read("batch"), store.read())
+    replaced = F.col("replaced")
+    action = F.when(~F.col("inBatch"), "untouched").when(replaced.isNull(), "inserted").otherwise("replaced")
+    items = store.read_after("batch", "status")
+    return items.select(*store.columns.names, action.alias("action"), replaced["status"].alias("previousStatus"))
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +71,13 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return expire_dead_letters(lake, now=F.timestamp_micros(F.lit(latest or 0)))
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the queue, then move into the raw store those dead letters that only lack a proper envelope."""
+    lake = scratch_lake(spark)
+    load_raw_store(read_for_parsing(spark, data_dir, "queue_messages"), lake, WHOLE_INPUT)
+    return redrive_dead_letters(lake)
+
+
 def require_fields(
     spark: SparkSession,
     data_dir: str,
@@ -77,6 +88,21 @@ def require_fields(
     return checked.select("messageSeq", "transactionId", F.col("failedField").isNull().alias("passed"), "failedField")
 
 
+def hash_fields(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
+    """Every event with its identifiers replaced by pseudonyms, and nothing else changed."""
+    return pseudonymize.hash_fields(read_events(spark, data_dir), rules.hashed, session_key(spark))
+
+
+def drop_fields(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
+    """Every event without its free text, which is then not even read."""
+    return pseudonymize.drop_fields(read_events(spark, data_dir), rules.dropped)
+
+
+def keep_fields(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
+    """What of every event passes the rules in clear."""
+    return pseudonymize.keep_fields(read_events(spark, data_dir), rules)
+
+
 def pseudonymize_transactions(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """The events that pass the rules, with identifiers hashed and free text dropped."""
     ruled = pseudonymize.pseudonymize(read_events(spark, data_dir), rules, session_key(spark))
@@ -99,7 +125,8 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_records(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """The answer to every delivery record: Ok with its pseudonymised line, or ProcessingFailed with its data."""
-    answers = delivery.transform_records(read_for_parsing(spark, data_dir, "delivery_records"), rules, session_key(spark))
+    records = read_for_parsing(spark, data_dir, "delivery_records")
+    answers = delivery.transform_records(records, rules, session_key(spark))
     return answers.select("recordId", "result", "data", *_record_summary("accountId"))
 
 
@@ -112,7 +139,7 @@ def derive_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_delivery(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """Deliver all records; returns the bronze lines as read back from their folders."""
     lake = scratch_lake(spark)
-    deliver_records(read_for_parsing(spark, data_dir, "delivery_records"), lake, rules, session_key(spark))
+    deliver_records(read_for_parsing(spark, data_dir, "delivery_records"), lake, rules, session_key(spark), WHOLE_INPUT)
     shown = _record_summary("transactionId", "eventId", *IDENTIFIER_FIELDS, "occurredAt", "status")
     return parse_json(lake.bronze.read(), "line", OPEN_RECORD, "record").select(*DAY_COLUMNS, *shown)
 
@@ -120,14 +147,14 @@ def bronze_delivery(spark: SparkSession, data_dir: str, rules: FieldRules = DEFA
 def quarantine_errors(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """Store the records that cannot reach bronze; returns them, unchanged, with their reasons."""
     lake = scratch_lake(spark)
-    quarantine_records(read_for_parsing(spark, data_dir, "delivery_records"), lake, rules)
+    quarantine_records(read_for_parsing(spark, data_dir, "delivery_records"), lake, rules, WHOLE_INPUT)
     return lake.errors.read()
 
 
 def error_replay(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """Deliver all records, then replay those quarantined ones whose settlement time can date them."""
     lake, key = scratch_lake(spark), session_key(spark)
-    deliver_records(read_for_parsing(spark, data_dir, "delivery_records"), lake, rules, key)
+    deliver_records(read_for_parsing(spark, data_dir, "delivery_records"), lake, rules, key, WHOLE_INPUT)
     return replay_errors(lake, rules, key)
 
 

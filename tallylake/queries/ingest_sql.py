@@ -66,6 +66,19 @@ judged AS (
 SELECT *, epoch_us((SELECT max(sentAt) FROM judged)) - epoch_us(sentAt) > 14 * 86400000000 AS expired
 FROM judged WHERE reason IS NOT NULL"""
 
+DEAD_LETTER_REDRIVE = f"""
+WITH {QUEUED},
+opened AS (
+    SELECT DISTINCT queueSeq,
+        CASE WHEN json_type(envelope, '$.Message') IS NULL THEN 'no_envelope'
+             WHEN json_type(envelope, '$.Message') = 'OBJECT' THEN 'nested_message' END AS fault,
+        CASE fault WHEN 'no_envelope' THEN {string_field('envelope', 'transactionId')}
+             WHEN 'nested_message' THEN {string_field('envelope', 'Message.transactionId')}
+             ELSE {string_field('doc', 'transactionId')} END AS transactionId
+    FROM queued)
+SELECT *, queueSeq = max(queueSeq) OVER (PARTITION BY transactionId) AS isCurrent
+FROM opened WHERE transactionId <> '' QUALIFY fault IS NOT NULL"""
+
 REQUIRE_FIELDS = """
 SELECT messageSeq, transactionId, failedField IS NULL AS passed, failedField
 FROM (SELECT *, CASE WHEN occurredAt IS NULL THEN 'occurredAt' WHEN accountId IS NULL THEN 'accountId'
@@ -73,6 +86,13 @@ FROM (SELECT *, CASE WHEN occurredAt IS NULL THEN 'occurredAt' WHEN accountId IS
                 END AS failedField
       FROM transaction_events)"""
 
+HASH_FIELDS = f"""
+SELECT * REPLACE ({', '.join(f'{hmac(name)} AS {name}' for name in HASHED_FIELDS)}) FROM transaction_events"""
+
+DROP_FIELDS = f"SELECT * EXCLUDE ({', '.join(DROPPED_FIELDS)}) FROM transaction_events"
+
+KEEP_FIELDS = f"SELECT * EXCLUDE ({', '.join(HASHED_FIELDS + DROPPED_FIELDS)}) FROM transaction_events"
+
 PSEUDONYMIZE_TRANSACTIONS = f"""
 SELECT * EXCLUDE ({', '.join(DROPPED_FIELDS)})
     REPLACE ({', '.join(f'{hmac(name)} AS {name}' for name in HASHED_FIELDS)})

@@ -46,6 +46,11 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.double_charges(read_transactions(spark, data_dir))
 
 
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund to a pseudonymised account with the debit that it gives back."""
+    return with_hashed_accounts(ledger.match_refunds(read_transactions(spark, data_dir)))
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debits far above what is usual at their counterparty."""
     return ledger.amount_outliers(read_transactions(spark, data_dir))

@@ -54,7 +54,8 @@ QUALIFY row_number() OVER (PARTITION BY tx.accountId, monthEnd ORDER BY instant
 _TRANSFERS = f"""{TRANSACTIONS},
 leg AS (SELECT *, count(*) OVER (PARTITION BY bankReference) AS legs FROM tx WHERE isInternal AND bankReference <> ''),
 transfers AS (
-    SELECT bankReference, a.accountId AS fromAccountId, b.accountId AS toAccountId, b.amountCents AS transferCents, a.day
+    SELECT bankReference, a.accountId AS fromAccountId, b.accountId AS toAccountId, b.amountCents AS transferCents,
+        a.day
     FROM (SELECT * FROM leg WHERE legs = 2) a JOIN leg b USING (bankReference)
     WHERE a.amountCents < 0 AND b.amountCents = -a.amountCents
         AND a.accountId <> b.accountId AND a.accountId <> '' AND b.accountId <> '')"""
@@ -87,6 +88,22 @@ FROM tx WHERE amountCents < 0 AND accountId <> '' AND counterpartyIban <> '' AND
 WINDOW alike AS (PARTITION BY accountId, counterpartyIban, amountCents, currency ORDER BY instant, messageSeq)
 QUALIFY gapSeconds <= 300"""
 
+# A credit's debit is the nearest one from which on debits and credits are equally many.
+REFUND_MATCHES = f"""
+WITH {TRANSACTIONS},
+moves AS (
+    SELECT *, dense_rank() OVER (ORDER BY accountId, counterpartyIban, currency, abs(amountCents)) AS purchase,
+        row_number() OVER (ORDER BY instant, messageSeq) AS place
+    FROM tx WHERE accountId <> '' AND counterpartyIban <> '' AND isInternal IS NOT TRUE AND amountCents <> 0
+        AND instant IS NOT NULL),
+balanced AS (
+    SELECT c.*, d.transactionId AS debitTransactionId, (c.day - d.day)::INT AS daysLater, d.place AS debitPlace
+    FROM moves c JOIN moves d ON c.purchase = d.purchase AND d.place <= c.place WHERE c.amountCents > 0
+    QUALIFY sum(sign(d.amountCents)) OVER (PARTITION BY c.place ORDER BY d.place DESC) = 0)
+SELECT transactionId, debitTransactionId, {hmac('accountId')} AS accountId, currency, amountCents AS refundCents,
+    daysLater
+FROM balanced QUALIFY row_number() OVER (PARTITION BY place ORDER BY debitPlace DESC) = 1 AND daysLater <= 90"""
+
 AMOUNT_OUTLIERS = f"""
 WITH {TRANSACTIONS},
 debits AS (
@@ -104,7 +121,8 @@ WITH RECURSIVE links AS (
 connected(accountId, other) AS (
     SELECT accountId, accountId FROM links
     UNION
-    SELECT c.accountId, b.accountId FROM connected c JOIN links a ON a.accountId = c.other JOIN links b USING (customerId))
+    SELECT c.accountId, b.accountId
+    FROM connected c JOIN links a ON a.accountId = c.other JOIN links b USING (customerId))
 SELECT c.accountId, min(other) AS groupId, count(DISTINCT other) AS accounts, count(DISTINCT customerId) AS customers
 FROM connected c JOIN links ON links.accountId = c.other GROUP BY c.accountId"""
 
@@ -134,5 +152,6 @@ busiest AS (SELECT fromAccountId FROM transfers GROUP BY 1 ORDER BY count(*) DES
 reached(sourceAccountId, accountId, day) AS (
     SELECT fromAccountId, toAccountId, day FROM transfers JOIN busiest USING (fromAccountId)
     UNION
-    SELECT sourceAccountId, toAccountId, t.day FROM reached r JOIN transfers t ON fromAccountId = accountId AND t.day >= r.day)
+    SELECT sourceAccountId, toAccountId, t.day
+    FROM reached r JOIN transfers t ON fromAccountId = accountId AND t.day >= r.day)
 SELECT accountId, sourceAccountId, min(day) AS earliestDay FROM reached WHERE accountId <> sourceAccountId GROUP BY ALL"""

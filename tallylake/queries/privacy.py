@@ -4,11 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.analytics import privacy
 from tallylake.operators.gold import SPEND
+from tallylake.operators.parsing import parse_json
 from tallylake.plans.erasure import erase_customers
 from tallylake.plans.event_import import import_events, import_silver
 from tallylake.plans.key_rotation import rotate_key
-from tallylake.queries.settings import next_session_key, read_events, read_transactions, scratch_lake, session_key
+from tallylake.plans.leak_repair import repair_leaks
+from tallylake.plans.refresh import merge_lines
+from tallylake.plans.rule_sets import load_rule_sets
+from tallylake.queries.settings import (
+    WHOLE_INPUT,
+    next_session_key,
+    read_dated_lines,
+    read_events,
+    read_transactions,
+    scratch_lake,
+    session_key,
+)
 from tallylake.rules import DEFAULT_RULES, FieldRules
+from tallylake.schemas import DAY_COLUMNS, FREE_TEXT_FIELDS, IDENTIFIER_FIELDS, STRING, schema
 from tallylake.sources.inputs import read_for_parsing, read_input
 
 
@@ -17,11 +30,27 @@ def field_coverage_audit(spark: SparkSession, data_dir: str, rules: FieldRules =
     return privacy.field_coverage(read_for_parsing(spark, data_dir, "webhook_payloads"), rules)
 
 
+def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payloads each configured rule applies to, and how many it misses only by the case of a name."""
+    rule_sets, _ = load_rule_sets(read_input(spark, data_dir, "field_rules"))
+    return privacy.rule_usage(read_for_parsing(spark, data_dir, "webhook_payloads"), rule_sets)
+
+
 def bronze_leak_scan(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """The lines and fields of bronze that hold personal data in clear."""
     return privacy.leak_scan(read_for_parsing(spark, data_dir, "bronze_lines"), rules)
 
 
+def bronze_leak_repair(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
+    """Store bronze and silver, then drop and hash what leaked into them; returns every line's personal fields."""
+    lake, lines = scratch_lake(spark), read_dated_lines(spark, data_dir)
+    lake.bronze.append(lines)
+    merge_lines(lines, lake)
+    repair_leaks(lake, rules, session_key(spark))
+    shown = schema(**dict.fromkeys(["transactionId", *IDENTIFIER_FIELDS, *FREE_TEXT_FIELDS], STRING))
+    return parse_json(lake.bronze.read(), "line", shown, "record").select(*DAY_COLUMNS, "record.*")
+
+
 def pseudonym_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counterparties that several spellings of their IBAN split into several pseudonyms."""
     return privacy.pseudonym_splits(read_transactions(spark, data_dir), session_key(spark))
@@ -42,6 +71,6 @@ def pseudonym_key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the events into every layer and erase the requested customers; returns the corrected daily spend."""
     lake, key = scratch_lake(spark), session_key(spark)
-    import_events(read_events(spark, data_dir), lake, DEFAULT_RULES, key)
+    import_events(read_events(spark, data_dir), lake, DEFAULT_RULES, key, WHOLE_INPUT)
     erase_customers(read_input(spark, data_dir, "erasure_requests"), lake, key)
     return lake.gold.read(SPEND)

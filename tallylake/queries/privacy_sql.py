@@ -3,6 +3,7 @@
 from tallylake.queries.shared_sql import (
     DROPPED_FIELDS,
     HASHED_FIELDS,
+    LINES,
     TOTAL,
     TRANSACTION_FIELDS,
     TRANSACTIONS,
@@ -22,6 +23,20 @@ SELECT field.key AS fieldName,
 FROM (SELECT receivedAt, {json_object('body')} AS doc FROM webhook_payloads), json_each(doc) AS field
 GROUP BY ALL"""
 
+RULE_USAGE = rf"""
+WITH rules AS (
+    SELECT ruleSet, substr(entry.key, 3) AS fieldName, json_extract_string(entry.value, '$') AS action
+    FROM (SELECT ruleSet, {json_object('rulesJson')} AS doc FROM field_rules), json_each(doc) AS entry
+    QUALIFY bool_and(regexp_full_match(entry.key, '\$\.\w+')
+        AND coalesce(action IN ('keep', 'hash', 'drop', 'partition-key'), false)) OVER (PARTITION BY ruleSet)),
+fields AS (
+    SELECT field.key AS name
+    FROM (SELECT {json_object('body')} AS doc FROM webhook_payloads), json_each(doc) AS field
+    WHERE field.type <> 'NULL')
+SELECT ruleSet, fieldName, action, count(*) FILTER (name = fieldName) AS matches,
+    count(*) FILTER (name <> fieldName) AS nearMisses
+FROM rules LEFT JOIN fields ON lower(name) = lower(fieldName) GROUP BY ALL"""
+
 BRONZE_LEAK_SCAN = f"""
 WITH fields AS (
     SELECT objectKey, lineNo, field.key AS fieldName,
@@ -34,11 +49,22 @@ SELECT objectKey, lineNo, fieldName,
          WHEN regexp_matches(text, '[A-Za-z0-9]@[A-Za-z0-9]') THEN 'email' END AS finding
 FROM fields WHERE finding IS NOT NULL"""
 
+_HASHED_ONCE = ", ".join(
+    f"if(regexp_full_match({name}, '[0-9a-f]{{64}}'), {name}, {hmac(name)}) AS {name}" for name in HASHED_FIELDS
+)
+
+BRONZE_LEAK_REPAIR = f"""
+WITH {LINES}
+SELECT year, month, day, transactionId, {_HASHED_ONCE},
+    {', '.join(f'NULL::VARCHAR AS {name}' for name in DROPPED_FIELDS)}
+FROM lines"""
+
 PSEUDONYM_SPLITS = f"""
 WITH {TRANSACTIONS},
 written AS (
     SELECT counterpartyIban, count(*) AS txCount,
-        translate(replace(counterpartyIban, ' ', ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS form
+        translate(replace(counterpartyIban, ' ', ''),
+            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS form
     FROM tx GROUP BY counterpartyIban)
 SELECT {hmac('counterpartyIban')} AS pseudonym, {hmac('form')} AS standardPseudonym, txCount,
     count(*) OVER (PARTITION BY form) AS spellings

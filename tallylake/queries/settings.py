@@ -22,6 +22,9 @@ NEXT_SECRET_SETTING = "spark.tallylake.nextSecret"
 SAMPLE_SECRET = "test-key"
 SAMPLE_NEXT_SECRET = "test-key-2"
 
+# A query loads its input once into an empty lake, so the batch need not be named after its content.
+WHOLE_INPUT = "input"
+
 
 def session_key(spark: SparkSession) -> HashKey:
     return HashKey(spark.conf.get(SECRET_SETTING, SAMPLE_SECRET))

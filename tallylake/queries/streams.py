@@ -22,20 +22,20 @@ def fan_out_stream(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAU
     """Deliver the queue to the raw store and to bronze; returns what each holds of every transaction."""
     lake, messages = scratch_lake(spark), stream_for_parsing(spark, data_dir, "queue_messages")
     wait_for(*ingest.start_fan_out(messages, lake, rules, session_key(spark), drain=True))
-    return subscriber_holdings(lake)
+    return _subscriber_holdings(lake)
 
 
 def bronze_stream(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """Deliver the records continuously; returns one row per record with the folder that it went to."""
     lake, records = scratch_lake(spark), stream_for_parsing(spark, data_dir, "delivery_records")
     wait_for(ingest.start_bronze_delivery(records, lake, rules, session_key(spark), drain=True))
-    return delivery_destinations(lake)
+    return _delivery_destinations(lake)
 
 
 def silver_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into silver and keep gold current; returns spend and net flow side by side."""
-    lake = scratch_lake(spark, with_catalog=True)
-    wait_for(ingest.start_silver_and_gold(lake, dated_lines(stream_for_parsing(spark, data_dir, "bronze_lines")), drain=True))
+    lake, lines = scratch_lake(spark, with_catalog=True), stream_for_parsing(spark, data_dir, "bronze_lines")
+    wait_for(ingest.start_silver_and_gold(lake, dated_lines(lines), drain=True))
     return lake.gold.account_days()
 
 
@@ -43,7 +43,7 @@ def idle_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a host's mean CPU had been below 5 percent for two five-minute periods."""
     lake = scratch_lake(spark)
     wait_for(monitoring.start_low_metric_alarms(stream_input(spark, data_dir, "host_metrics"), lake, drain=True))
-    return idle_alarms(lake)
+    return _idle_alarms(lake)
 
 
 def delivery_health_stream(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
@@ -88,7 +88,7 @@ def spending_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.spending_bursts(lake)
 
 
-def subscriber_holdings(lake: Lake) -> DataFrame:
+def _subscriber_holdings(lake: Lake) -> DataFrame:
     """Per transaction id, the raw store's sequence number and status, and the number of bronze lines."""
     raw = parse_json(lake.raw.read(), "item", schema(status=STRING), "record")
     lines = parse_json(lake.bronze.read(), "line", schema(transactionId=STRING), "record")
@@ -104,7 +104,7 @@ def subscriber_holdings(lake: Lake) -> DataFrame:
     )
 
 
-def delivery_destinations(lake: Lake) -> DataFrame:
+def _delivery_destinations(lake: Lake) -> DataFrame:
     """One row per bronze line with its folder and ids, and one per failed record."""
     ids = schema(**dict.fromkeys(["transactionId", "eventId", *IDENTIFIER_FIELDS], STRING))
     delivered = parse_json(lake.bronze.read(), "line", ids, "record").select(folder_path().alias("folder"), "record.*")
@@ -112,7 +112,7 @@ def delivery_destinations(lake: Lake) -> DataFrame:
     return failed.unionByName(delivered, allowMissingColumns=True)
 
 
-def idle_alarms(lake: Lake) -> DataFrame:
+def _idle_alarms(lake: Lake) -> DataFrame:
     means = F.col("means")
     alarms = monitoring.alarms_table(lake).read()
     return alarms.select("instanceId", "periodEnd", means[0].alias("avgCpu"), means[1].alias("previousAvgCpu"))

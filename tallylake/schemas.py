@@ -77,6 +77,7 @@ INPUTS = {
     "erasure_requests": schema(erasureId=BIGINT, customerId=STRING, requestedAt=TIMESTAMP),
 }
 
+DATED_LINES = schema(INPUTS["bronze_lines"], DAY_FOLDER)
 MESSAGES = schema(schema(requestId=BIGINT, receivedAt=TIMESTAMP), ENVELOPE)
 RAW_ITEMS = schema(transactionId=STRING, queueSeq=BIGINT, item=STRING)
 

@@ -27,9 +27,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed, since the lineage stays."""
+    """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed, since the lineage stays.
+
+    The cache is filled first, so that actions that run side by side share the work and plan with its true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -2,47 +2,60 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.folders import EVENTS_FOLDER, folder_day, folder_path
-from tallylake.operators.sizing import is_small
-from tallylake.schemas import DAY_COLUMNS, DAY_FOLDER, INPUTS, STRING, schema
-from tallylake.sources.table import Table, empty_frame, files_of, gather_partitions
+from tallylake.functions.folders import EVENTS_FOLDER, folder_day
+from tallylake.functions.json_values import constant
+from tallylake.operators.bronze import LINE_ORDER, dated_lines
+from tallylake.schemas import DATED_LINES, DAY_COLUMNS, DAY_FOLDER, STRING, schema
+from tallylake.sources.line_files import read_line_files, stream_line_files
+from tallylake.sources.table import Table, empty_frame, files_of
 
 TARGET_FILE_BYTES = 64_000_000
 
 LINES = schema(schema(line=STRING), DAY_FOLDER)
-NUMBERED_LINES = schema(INPUTS["bronze_lines"], DAY_FOLDER)
+
+# Spark ends a file by its number of lines. A pseudonymised transaction takes a little less than this.
+_BYTES_PER_LINE = 700
 
 
 class Bronze(Table):
     """Its rows are a ``line`` of text and the ``year``, ``month`` and ``day`` of the folder that holds it."""
 
+    partition_columns = DAY_COLUMNS
+
     def __init__(self, spark: SparkSession, path: str, file_bytes: int = TARGET_FILE_BYTES):
         super().__init__(spark, path, LINES)
         self._file_bytes = file_bytes
 
     def generation(self) -> str:
-        """Names the present set of files. Appends keep the name; compaction and other rewrites change it."""
+        """The name of the folder above ``events/``. Appends keep it; compaction and other rewrites change it.
+
+        The folder is made even for an empty bronze, so that it can be watched and registered.
+        """
         version = self.versions.current()
-        if not version.notes.get("folder"):
+        if "folder" not in version.notes:
             folder = self.versions.new_folder()
             self.files.create_folder(f"{self.path}/{folder}/{EVENTS_FOLDER}")
             version = self.versions.publish(version, folder=folder)
         return version.notes["folder"]
 
     def events_folder(self) -> str:
-        """The folder above the day folders. It exists even while bronze is empty, so that it can be watched."""
         return f"{self.path}/{self.generation()}/{EVENTS_FOLDER}"
 
+    def days(self) -> list[str]:
+        """The day folders that exist, as ``YYYY-MM-DD``."""
+        folders = self.files.matching(self.events_folder(), "year=*/month=*/day=*")
+        return ["-".join(level.partition("=")[2] for level in folder.split("/")[-3:]) for folder in folders]
+
     def inventory(self) -> DataFrame:
         """Per day folder, the ``lineCount``, ``byteCount`` and number of ``files`` that are really stored."""
-        file = [F.col("_metadata.file_name"), F.col("_metadata.file_size").alias("bytes")]
+        no_file = F.struct(F.lit("").alias("file_name"), F.lit(0).alias("file_size"))
+        file = F.col("_metadata") if self.location() else no_file
         return (
-            self._reader(self.spark.read)
-            .load(self.events_folder())
-            .groupBy(*DAY_COLUMNS, *file)
+            self.read()
+            .groupBy(*DAY_COLUMNS, file["file_name"], file["file_size"].alias("bytes"))
             .count()
             .groupBy(*DAY_COLUMNS)
             .agg(F.sum("count").alias("lineCount"), F.sum("bytes").alias("byteCount"), F.count("*").alias("files"))
@@ -50,85 +63,47 @@ class Bronze(Table):
 
     def read_numbered(self, batch: str | None = None) -> DataFrame:
         """The lines with their ``objectKey``, ``lineNo`` and ``writtenAt``, which decide who is first into silver."""
-        reader = self._reader(self.spark.read).options(wholetext=True, pathGlobFilter=files_of(batch))
-        return _numbered(reader.load(self.events_folder()))
+        return dated_lines(read_line_files(self.spark, f"{self.path}/{self.generation()}", files_of(batch)))
 
     def stream_numbered(self, files_per_batch: int | None = None) -> DataFrame:
         """``read_numbered`` as a stream that takes each file once, oldest first."""
-        reader = self._reader(self.spark.readStream).option("wholetext", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _numbered(reader.load(self.events_folder()))
+        return dated_lines(stream_line_files(self.spark, f"{self.path}/{self.generation()}", files_per_batch))
 
-    def compact(self, lines: DataFrame | None = None) -> None:
-        """Rewrite each day as few files of about the target size, from the stored lines or from ``lines``.
+    def compact(self, other_files: DataFrame | None = None) -> None:
+        """Rewrite each day as few files of about the target size, taking in the dated lines of ``other_files`` too.
 
-        Every line is kept byte for byte, and readers stay on the old files until all new ones are complete.
+        Every line is kept byte for byte, and readers stay on the old files until all new ones are complete. The new
+        files no longer tell which of them was written first, so silver should be up to date beforehand.
         """
         version, folder = self._begin(), self.versions.new_folder()
-        lines = self.read_numbered() if lines is None else lines
-        sizes = lines.groupBy(folder_day()).agg(F.sum(F.octet_length("line") + 1)).collect()
-        file_counts = {day: math.ceil(size / self._file_bytes) for day, size in sizes}
-        several = F.create_map(*(F.lit(part) for item in file_counts.items() if item[1] > 1 for part in item))
-        files_of_day = F.coalesce(several.cast("map<string,int>")[folder_day()], F.lit(1))
-        file_no = F.pmod(F.xxhash64("objectKey", "lineNo"), files_of_day)
-        tasks = max(sum(size for _, size in sizes) // self._file_bytes, self.spark.sparkContext.defaultParallelism)
-        _writer(lines.repartition(tasks, *DAY_COLUMNS, file_no), "part").save(f"{self.path}/{folder}/{EVENTS_FOLDER}")
-        self._switch_to(folder, version)
-
-    def _holds_data(self, folder: str) -> bool:
-        return super()._holds_data(f"{folder}/{EVENTS_FOLDER}")
+        lines = self.read_numbered() if self.location() else empty_frame(self.spark, DATED_LINES)
+        lines = lines if other_files is None else lines.unionByName(other_files)
+        writer = self._in_files(lines).write.partitionBy(*DAY_COLUMNS)
+        writer.text(f"{self.path}/{folder}/{EVENTS_FOLDER}", lineSep="\n")
+        self.versions.publish(version, folder=folder, staged=None)
+
+    def _in_files(self, lines: DataFrame) -> DataFrame:
+        """Deal each day's lines over as many tasks as it needs files, so that a hot day is written in parallel."""
+        sizes = sorted(lines.groupBy(folder_day()).agg(F.sum(F.octet_length("line") + 1)).collect())
+        shares, files = {}, 0
+        for day, size in sizes:
+            shares[day] = {"first": files, "count": math.ceil(size / self._file_bytes)}
+            files += shares[day]["count"]
+        share = constant(shares, "map<string,struct<first:int,count:int>>")[folder_day()]
+        file_no = share["first"] + F.pmod(F.hash("objectKey", "lineNo"), share["count"])
+        tasks = math.ceil(sum(size for _, size in sizes) / self._file_bytes)
+        placed = lines.repartitionById(max(tasks, self.spark.sparkContext.defaultParallelism), file_no)
+        return placed.sortWithinPartitions(*DAY_COLUMNS, *LINE_ORDER).select(*LINES.names)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer = writer.option("maxRecordsPerFile", max(self._file_bytes // _BYTES_PER_LINE, 1))
+        writer.text(f"{folder}/{EVENTS_FOLDER}", lineSep="\n")
+
+    def _holds_files(self, folder: str) -> bool:
+        return super()._holds_files(f"{folder}/{EVENTS_FOLDER}")
 
     def _load(self, folder: str | None, file_pattern: str) -> DataFrame:
         if folder is None:
             return empty_frame(self.spark, LINES)
-        return self._reader(self.spark.read).option("pathGlobFilter", file_pattern).load(f"{folder}/{EVENTS_FOLDER}")
-
-    def _save(self, rows: DataFrame, folder: str, file_prefix: str) -> None:
-        rows = rows.select(*LINES.names)
-        writer = _writer(gather_partitions(rows, DAY_COLUMNS), file_prefix)
-        if not is_small(rows):
-            line_bytes = (rows.agg(F.avg(F.octet_length("line"))).first()[0] or 0) + 1
-            writer = writer.option("maxRecordsPerFile", max(int(self._file_bytes / line_bytes), 1))
-        writer.save(f"{folder}/{EVENTS_FOLDER}")
-
-    @staticmethod
-    def _reader(reader):
-        return reader.format("text").schema(LINES).option("lineSep", "\n")
-
-
-def unpack_objects(lines: DataFrame, folder: str) -> DataFrame:
-    """Write archived lines back as JSON-line files that keep each object apart, and read those files.
-
-    Spark names its own part files, so each object becomes a subfolder of its day folder. A large object is split
-    over several parts.
-    """
-    name = F.substr("objectKey", F.length(folder_path()) + 1)
-    layout = [*DAY_COLUMNS, "object"]
-    objects = gather_partitions(lines.select("line", *DAY_COLUMNS, F.url_encode(name).alias("object")), layout)
-    objects.write.partitionBy(*layout).text(f"{folder}/{EVENTS_FOLDER}", lineSep="\n")
-    stored = lines.sparkSession.read.schema(schema(LINES, object=STRING)).text(f"{folder}/{EVENTS_FOLDER}", lineSep="\n")
-    return stored.withColumn("objectKey", F.concat_ws("", folder_path(), F.url_decode("object"))).drop("object")
-
-
-def _writer(lines: DataFrame, file_prefix: str):
-    writer = lines.select(*LINES.names).write.format("text").partitionBy(*DAY_COLUMNS)
-    return writer.options(**{"lineSep": "\n", "mapreduce.output.basename": file_prefix})
-
-
-def _object_key() -> Column:
-    # Spark reports file names with URI escapes, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return F.concat(folder_path(), name)
-
-
-def _numbered(files: DataFrame) -> DataFrame:
-    """Split whole files, which the writers keep near ``TARGET_FILE_BYTES``, into numbered lines."""
-    parts = F.split("line", "\n")
-    lines = F.slice(parts, 1, F.size(parts) - F.col("line").endswith("\n").cast("int"))
-    return (
-        files.withColumns({"objectKey": _object_key(), "writtenAt": F.col("_metadata.file_modification_time")})
-        .select("objectKey", "writtenAt", *DAY_COLUMNS, F.posexplode_outer(lines).alias("index", "line"))
-        .withColumn("lineNo", F.col("index").cast("bigint") + 1)
-        .select(*NUMBERED_LINES.names)
-    )
+        reader = self.spark.read.schema(LINES).option("pathGlobFilter", file_pattern)
+        return reader.text(f"{folder}/{EVENTS_FOLDER}", lineSep="\n")

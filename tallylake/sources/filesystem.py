@@ -1,10 +1,15 @@
 """File operations through the session's Hadoop file system, so that any path Spark can write to works."""
 
+import re
+import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 _own_folders: set[str] = set()
+# HDFS refuses to rename onto an existing file, but a local disk does not.
+_naming = threading.Lock()
 
 
 class FileSystem:
@@ -26,11 +31,16 @@ class FileSystem:
 
     def children(self, folder: str) -> list[str]:
         """The names in a folder, without those that Spark hides from readers."""
-        if not self.exists(folder):
-            return []
-        entries = self._fs.listStatus(self._path(folder))
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(folder))
+
+    def has_children(self, folder: str) -> bool:
+        return any(self._visible_names(folder))
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder`` that match a glob pattern."""
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        entries = self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
+        return sorted(entries[index].getPath().toString() for index in range(len(entries)))
 
     def create_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
@@ -50,14 +60,14 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(path)
+        with _naming:
+            if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
+                raise FileExistsError(path)
 
     def move_contents(self, source: str, target: str) -> None:
         """Move a folder's files into another, merging partition folders. After an interruption, call it again."""
-        present = set(self.children(target))
         for name in self.children(source):
-            if name not in present:
+            if not self.exists(f"{target}/{name}"):
                 if not self._fs.rename(self._path(f"{source}/{name}"), self._path(f"{target}/{name}")):
                     raise OSError(f"could not move {source}/{name} into {target}")
             elif "=" in name:
@@ -77,3 +87,8 @@ class FileSystem:
             return self._fs.mkdirs(self._path(folder)) and self._fs.deleteOnExit(self._path(folder))
         _own_folders.discard(folder)
         return self._fs.delete(self._path(folder), True)
+
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        return (name for name in names if not name.startswith(("_", ".")))

@@ -4,7 +4,6 @@ A rebuild writes a new base. A refresh writes only the recomputed days, as a pat
 older folders, so its cost follows the touched days and not the size of gold.
 """
 
-from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
@@ -17,11 +16,16 @@ from tallylake.schemas import BIGINT, DATE, STRING, schema
 from tallylake.sources.filesystem import FileSystem
 from tallylake.sources.silver import Silver
 from tallylake.sources.table import empty_frame
-from tallylake.sources.versions import Version, Versions
+from tallylake.sources.versions import Versions
 
 MAX_PATCHES = 8
 
-_STORED = schema(accountId=STRING, transactionType=STRING, day=DATE, **dict.fromkeys(MEASURES, BIGINT), goldTable=STRING)
+_STORED = schema(
+    accountId=STRING, transactionType=STRING, day=DATE, **dict.fromkeys(MEASURES, BIGINT), goldTable=STRING
+)
+
+# A folder, and the SQL condition for the days that are current in it.
+Part = tuple[str, str]
 
 
 def gold_schema(table: GoldTable) -> StructType:
@@ -29,66 +33,79 @@ def gold_schema(table: GoldTable) -> StructType:
 
 
 class Gold:
+    """Each version notes the version of silver that it was computed from."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.files = FileSystem(spark, path)
         self.path = self.files.qualified(path)
         self.versions = Versions(self.files, self.path)
 
+    def is_built(self) -> bool:
+        return self.versions.current().number > 0
+
     def read(self, table: GoldTable) -> DataFrame:
         """One gold table; empty until gold is first built."""
-        return self._union([(f"{folder}/goldTable={table.name}", days) for folder, days in self.parts()], gold_schema(table))
+        return self._table(self.parts(), table)
 
     def account_days(self) -> DataFrame:
-        """The spend and the net flow table side by side."""
-        keys = ["accountId", "day"]
-        return join_null_safe(self.read(SPEND), self.read(NET_FLOW), keys).select(*keys, *MEASURES)
+        """The spend and the net flow table of one version, side by side."""
+        keys, parts = ["accountId", "day"], self.parts()
+        return join_null_safe(self._table(parts, SPEND), self._table(parts, NET_FLOW), keys).select(*keys, *MEASURES)
 
-    def parts(self) -> list[tuple[str, str]]:
-        """The folders that hold gold, each with the SQL condition for the days that are current in it."""
+    def parts(self) -> list[Part]:
+        """The folders that hold the current tables."""
         return self._parts(self.versions.current().notes)
 
     def rebuild(self, silver: Silver) -> None:
         """Replace all three tables with aggregates over all of silver."""
-        self._publish_base(self.versions.current(), aggregate_all(silver.transactions()))
-
-    def refresh(self, silver: Silver, days: Iterable[date]) -> None:
-        """Recompute only ``days``. If silver changed on no other day, the result equals a rebuild's."""
-        version, days = self.versions.current(), sorted({str(day) for day in days})
-        if not version.notes:
-            return self.rebuild(silver)
-        if not days:
+        version = self.versions.current()
+        source = silver.changes_since(version.notes.get("silverVersion", 0)).version
+        base = self._write(aggregate_all(silver.transactions()))
+        self.versions.publish(version, base=base, patches={}, silverVersion=source)
+
+    def refresh(self, silver: Silver) -> None:
+        """Recompute only the days on which silver has changed. The result equals a rebuild's."""
+        version = self.versions.current()
+        changes = silver.changes_since(version.notes.get("silverVersion", 0))
+        if not version.notes or changes.days is None:
+            self.rebuild(silver)
             return
-        recomputed = aggregate_all(silver.transactions(days))
-        patches = {folder: sorted(set(owned) - set(days)) for folder, owned in version.notes["patches"].items()}
-        patches = {folder: owned for folder, owned in patches.items() if owned}
-        if len(patches) < MAX_PATCHES:
-            self.versions.publish(version, patches=patches | {self._write(recomputed): days})
+        if not changes.days:
+            return
+        recomputed = aggregate_all(silver.transactions(changes.days))
+        patches = {folder: sorted(set(days) - set(changes.days)) for folder, days in version.notes["patches"].items()}
+        patches = {folder: days for folder, days in patches.items() if days}
+        # After an erasure the old rows must go and not just be hidden, so the other days move to a new base.
+        if changes.only_inserts and len(patches) < MAX_PATCHES:
+            layout = {"patches": patches | {self._write(recomputed): changes.days}}
         else:
-            untouched = self._union(self._parts(version.notes), _STORED).where(f"NOT {_day_is_in(days)}")
-            self._publish_base(version, untouched.unionByName(recomputed))
+            untouched = self._union(self._parts(version.notes), _STORED).where(f"NOT {_day_is_in(changes.days)}")
+            layout = {"base": self._write(untouched.unionByName(recomputed)), "patches": {}}
+        self.versions.publish(version, silverVersion=changes.version, **layout)
 
     def superseded(self) -> list[str]:
+        """Folders that gold no longer uses. They can be removed once no job is reading or writing it."""
         notes = self.versions.current().notes
         return self.versions.folders_other_than([notes.get("base"), *notes.get("patches", {})])
 
-    def _publish_base(self, after: Version, rows: DataFrame) -> None:
-        self.versions.publish(after, base=self._write(rows), patches={})
-
     def _write(self, rows: DataFrame) -> str:
         folder = self.versions.new_folder()
         rows.sortWithinPartitions("goldTable", "day").write.partitionBy("goldTable").parquet(f"{self.path}/{folder}")
         return folder
 
-    def _parts(self, notes: dict) -> list[tuple[str, str]]:
+    def _parts(self, notes: dict) -> list[Part]:
         if not notes:
             return []
         patched = [day for days in notes["patches"].values() for day in days]
-        parts = {notes["base"]: f"NOT {_day_is_in(patched)}"}
-        parts |= {folder: _day_is_in(days) for folder, days in notes["patches"].items()}
-        return [(f"{self.path}/{name}", days) for name, days in parts.items() if self.files.children(f"{self.path}/{name}")]
+        parts = [(f"{self.path}/{notes['base']}", f"NOT {_day_is_in(patched)}")]
+        parts += [(f"{self.path}/{folder}", _day_is_in(days)) for folder, days in notes["patches"].items()]
+        return [(folder, days) for folder, days in parts if self.files.has_children(folder)]
+
+    def _table(self, parts: list[Part], table: GoldTable) -> DataFrame:
+        return self._union([(f"{folder}/goldTable={table.name}", days) for folder, days in parts], gold_schema(table))
 
-    def _union(self, parts: list[tuple[str, str]], columns: StructType) -> DataFrame:
+    def _union(self, parts: list[Part], columns: StructType) -> DataFrame:
         frames = [self.spark.read.schema(columns).parquet(folder).where(days) for folder, days in parts]
         return reduce(DataFrame.unionByName, frames) if frames else empty_frame(self.spark, columns)
 

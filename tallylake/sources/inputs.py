@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.operators.sizing import estimated_bytes
 from tallylake.schemas import INPUTS
 
-_BYTES_TO_OCCUPY_A_CORE = 32 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,18 +24,19 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``read_input`` for a table of JSON or base64 text, whose rows cost far more to parse than to move.
 
-    Parquet cannot be split below a row group, so a table too small to occupy every core is first dealt out over
-    them. Larger tables are not shuffled.
+    Parquet cannot be split below a row group, so a table with too few files and bytes to occupy every core is first
+    dealt out over them. Larger tables are not shuffled.
     """
     rows = read_input(spark, data_dir, table)
-    return _deal_out(rows, estimated_bytes(rows))
+    return _deal_out(rows, stored=rows)
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``stream_input`` for draining such a table."""
-    return _deal_out(stream_input(spark, data_dir, table), estimated_bytes(read_input(spark, data_dir, table)))
+    return _deal_out(stream_input(spark, data_dir, table), stored=read_input(spark, data_dir, table))
 
 
-def _deal_out(rows: DataFrame, size: int) -> DataFrame:
+def _deal_out(rows: DataFrame, stored: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size < cores * _BYTES_TO_OCCUPY_A_CORE else rows
+    enough_splits = estimated_bytes(stored) >= cores * _ROW_GROUP_BYTES or len(stored.inputFiles()) >= cores
+    return rows if enough_splits else rows.repartition(cores)

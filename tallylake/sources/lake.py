@@ -78,7 +78,9 @@ class Lake:
     def table(self, name: str, columns: StructType) -> Table:
         return Table(self.spark, f"{self.root}/{name}", columns)
 
-    def upsert_table(self, name: str, columns: StructType, keys: Sequence[str], order: Sequence[str] = ()) -> UpsertTable:
+    def upsert_table(
+        self, name: str, columns: StructType, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.root}/{name}", columns, keys, order)
 
     def checkpoint(self, stream: str) -> str:
@@ -92,6 +94,13 @@ class Lake:
             if bronze_days:
                 self.catalog.register_days(bronze_days)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier table versions and failed writes. They can be removed while no job is running."""
+        histories = [path for depth in (1, 2, 3) for path in self.files.matching(self.root, "*/" * depth + "_versions")]
+        paths = (history.removesuffix("/_versions") for history in histories)
+        tables = (self.gold if path == self.gold.path else Table(self.spark, path, StructType()) for path in paths)
+        return [folder for table in tables for folder in table.superseded()]
+
     def refusals(self) -> DataFrame:
         """Every refused input: the ``stage`` that refused it, its ``position`` there, ``reason`` and ``content``."""
 

@@ -1,8 +1,7 @@
 """The silver layer: one row per transaction id, where the first write wins, stored by year, month and day."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict
-from datetime import date
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +12,30 @@ from tallylake.functions.folders import folder_day, in_folders
 from tallylake.operators.bronze import ExtraField
 from tallylake.operators.dedup import ID, first_per_key
 from tallylake.schemas import BOOLEAN, DAY_COLUMNS, SILVER, schema
-from tallylake.sources.table import Change, Table, gather_partitions
+from tallylake.sources.table import Change, Table
 
-# A row keeps the day of its bronze folder even where its event date differs. Those few rows are stored apart, so
-# that reading by event date can prune partitions and still find them.
-_LAYOUT = ("misfiled", *DAY_COLUMNS)
+
+@dataclass(frozen=True)
+class Changes:
+    """What happened to silver up to ``version``: the event ``days`` that changed, or None if any may have."""
+
+    version: int
+    days: list[str] | None
+    only_inserts: bool
+
+
+def event_days(rows: DataFrame) -> list[str]:
+    """The event dates of silver rows, as ``YYYY-MM-DD``. The list grows with the calendar, not the data."""
+    return sorted(row[0] for row in rows.select(F.substring("occurredAt", 1, 10)).distinct().collect())
 
 
 class Silver(Table):
+    """Each version notes the days that it changed, so gold can catch up wherever a job stopped."""
+
+    # A row keeps the day of its bronze folder even where its event date differs. Those few rows are stored apart,
+    # so that reading by event date can prune partitions and still find them.
+    partition_columns = ("misfiled", *DAY_COLUMNS)
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SILVER)
 
@@ -36,21 +51,38 @@ class Silver(Table):
         ]
         self.insert_new(rows.select(*SILVER.names, *extra), ID, batch)
 
-    def transactions(self, days: Iterable[date] | None = None) -> DataFrame:
+    def rewrite(self, change: Change, *args, changed_days: list[str] | None = None, **options) -> None:
+        """``Table.rewrite``; ``changed_days`` promises that gold stays right on all other days."""
+        super().rewrite(change, *args, changedDays=changed_days, **options)
+
+    def changes_since(self, number: int) -> Changes:
+        latest = self._begin().number
+        notes = [self.versions.get(later).notes for later in range(number + 1, latest + 1)]
+        changed = [note.get("changedDays") for note in notes]
+        days = None if None in changed else sorted(set().union(*changed))
+        return Changes(latest, days, only_inserts=all(note.get("staged") for note in notes))
+
+    def transactions(self, days: Sequence[str] | None = None) -> DataFrame:
         """The rows with their event date as ``day``, as gold reads them; with ``days``, only those dates."""
         rows = self._read_stored(self.location(), "*")
         if days is not None:
-            days = [str(day) for day in days]
             rows = rows.where(F.col("misfiled") | in_folders(days)).where(F.substring("occurredAt", 1, 10).isin(days))
-        return rows.drop(*_LAYOUT).withColumn("day", leading_date("occurredAt"))
+        return rows.drop(*self.partition_columns).withColumn("day", leading_date("occurredAt"))
 
     def extra_fields(self) -> list[ExtraField]:
         """The columns that were added to the declared ones."""
         return [ExtraField(**field) for field in self.versions.current().notes.get("extraFields", [])]
 
-    def add_columns(self, fields: Sequence[ExtraField], fill: Change) -> None:
+    def add_columns(self, fields: Sequence[ExtraField], fill: Change, regroup: bool = True) -> None:
         """Rewrite the rows with ``fill``, which adds the columns. Readers get the schema and the data together."""
-        self.rewrite(fill, extraFields=[asdict(field) for field in [*self.extra_fields(), *fields]])
+        extra = [asdict(field) for field in [*self.extra_fields(), *fields]]
+        self.rewrite(fill, regroup=regroup, changed_days=[], extraFields=extra)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("misfiled", ~F.col("occurredAt").startswith(folder_day()))
+
+    def _notes_on(self, added: DataFrame) -> dict:
+        return {"changedDays": event_days(added)}
 
     def _load(self, folder: str | None, file_pattern: str) -> DataFrame:
         stored = self._read_stored(folder, file_pattern)
@@ -59,8 +91,3 @@ class Silver(Table):
     def _read_stored(self, folder: str | None, file_pattern: str) -> DataFrame:
         extra = {field.name: DataType.fromDDL(field.type) for field in self.extra_fields()}
         return self._read_parquet(folder, file_pattern, schema(SILVER, misfiled=BOOLEAN, **extra))
-
-    def _save(self, rows: DataFrame, folder: str, file_prefix: str) -> None:
-        rows = rows.withColumn("misfiled", ~F.col("occurredAt").startswith(folder_day()))
-        writer = gather_partitions(rows, _LAYOUT).write.partitionBy(*_LAYOUT)
-        writer.option("mapreduce.output.basename", file_prefix).parquet(folder)

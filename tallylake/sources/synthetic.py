@@ -50,6 +50,15 @@ def generate_transactions(spark: SparkSession, count: int, as_of: date, seed: in
     return _invent(spark.range(count), F.col("id"), F.lit(as_of), count, seed).drop("id")
 
 
+def generate_payloads(spark: SparkSession, count: int, as_of: date, seed: int = 0) -> DataFrame:
+    """The same transactions as webhook calls, all received at the end of ``as_of``."""
+    return _invent(spark.range(count), F.col("id"), F.lit(as_of), count, seed).select(
+        F.col("id").alias("requestId"),
+        F.timestamp_seconds((F.unix_date(F.lit(as_of)).cast("bigint") + 1) * DAY_SECONDS).alias("receivedAt"),
+        F.to_json(F.struct(*TRANSACTION.names), {"ignoreNullFields": "false"}).alias("body"),
+    )
+
+
 def shadow_traffic(events: DataFrame, seed: int = 0) -> DataFrame:
     """Events with the arrival order, times and redeliveries of real ones, but wholly invented content.
 

@@ -3,12 +3,12 @@
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.operators.dedup import last_per_key
-from tallylake.operators.sizing import is_small, rows_with_keys, rows_without_keys
+from tallylake.operators.sizing import gather_partitions, rows_with_keys, rows_without_keys
 from tallylake.schemas import BIGINT, BOOLEAN, schema
 from tallylake.session import cached
 from tallylake.sources.filesystem import FileSystem
@@ -32,23 +32,14 @@ def files_of(batch: str | None) -> str:
     return f"{batch}.part-*" if batch else "*"
 
 
-def gather_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring the rows of each output folder together, so that it gets a few large files instead of one per task.
-
-    Rebalancing splits a hot folder over many tasks. For a small batch it would also merge all folders into one
-    task, although writing them costs per file rather than per byte.
-    """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows.hint("rebalance", *columns)
-
-
 class Table:
     """A table that one writer changes at a time; a second writer fails with ``ConcurrentWrite``.
 
     Files are never overwritten, so a DataFrame from ``read`` keeps showing the table as it was when it was made.
     """
 
+    partition_columns: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
         self.spark = spark
         self.files = FileSystem(spark, path)
@@ -59,7 +50,7 @@ class Table:
     def location(self) -> str | None:
         """The folder that holds the current rows, or None while there are none."""
         folder = self.versions.current().notes.get("folder")
-        return f"{self.path}/{folder}" if folder and self._holds_data(f"{self.path}/{folder}") else None
+        return f"{self.path}/{folder}" if folder and self._holds_files(f"{self.path}/{folder}") else None
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or only those that ``batch`` appended since the last rewrite."""
@@ -81,6 +72,8 @@ class Table:
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
         """Add those of ``rows``, which hold each key once, whose keys the table has never seen."""
+        if batch and self.has_batch(batch):
+            return
         version = self._begin()
         if self.location() is None:
             self._append(rows, batch, version)
@@ -89,34 +82,41 @@ class Table:
             self._append(rows_without_keys(rows, self.read(), keys), batch, version)
 
     def rewrite(
-        self, change: Change, batch: str | None = None, check: Callable[[DataFrame], None] | None = None, **notes
+        self,
+        change: Change,
+        batch: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        regroup: bool = True,
+        **notes,
     ) -> None:
         """Replace the rows with ``change(rows)``, once per named ``batch``.
 
-        If the write fails, or ``check`` raises on what was written, the table stays as it was.
+        If the write fails, or ``check`` raises on what was written, the table stays as it was. A change that does
+        not shuffle leaves each partition's rows together, so ``regroup=False`` saves shuffling the table.
         """
         if batch and self.has_batch(batch):
             return
-        version, folder = self._begin(), self.versions.new_folder()
-        self._save(change(self.read()), f"{self.path}/{folder}", "part")
+        version = self._begin()
+        folder = self._write(change(self.read()), "part", regroup)
         if check:
-            check(self._load(f"{self.path}/{folder}", "*"))
-        self._switch_to(folder, version, batch, **notes)
+            check(self._written(folder))
+        self._complete(self.versions.publish(version, folder=folder, staged=None, batch=batch, **notes))
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses. They can be removed once no job is reading or writing it."""
-        notes = self._begin().notes
-        return self.versions.folders_other_than([notes.get("folder")])
+        return self.versions.folders_other_than([self._begin().notes.get("folder")])
 
     def _append(self, rows: DataFrame, batch: str | None, version: Version) -> None:
         """Write beside the table, commit to the write with a note, and only then move the files in."""
-        folder = self.versions.new_folder()
-        self._save(rows, f"{self.path}/{folder}", f"{batch}.part" if batch else "part")
-        place = {"staged": folder} if version.notes.get("folder") else {"folder": folder}
-        self._complete(self.versions.publish(version, batch=batch, writes=version.notes.get("writes", 0) + 1, **place))
-
-    def _switch_to(self, folder: str, version: Version, batch: str | None = None, **notes) -> None:
-        self._complete(self.versions.publish(version, folder=folder, staged=None, batch=batch, writes=1, **notes))
+        folder = self._write(rows, f"{batch}.part" if batch else "part")
+        if "folder" not in version.notes:
+            self._complete(self.versions.publish(version, folder=folder, batch=batch, writes=1))
+        elif (added := self._written(folder)).isEmpty():
+            self.files.remove_if_own(f"{self.path}/{folder}")
+            self._acknowledge(batch)
+        else:
+            notes = {"writes": version.notes.get("writes", 0) + 1, **self._notes_on(added)}
+            self._complete(self.versions.publish(version, staged=folder, batch=batch, **notes))
 
     def _begin(self) -> Version:
         """The version to build on, after finishing what an interrupted writer had already committed to."""
@@ -125,27 +125,50 @@ class Table:
         return version
 
     def _complete(self, version: Version) -> None:
-        staged, batch = version.notes.get("staged"), version.notes.get("batch")
+        staged = version.notes.get("staged")
         if staged and self.files.exists(f"{self.path}/{staged}"):
             self.files.move_contents(f"{self.path}/{staged}", f"{self.path}/{version.notes['folder']}")
             self.files.remove_if_own(f"{self.path}/{staged}")
+        self._acknowledge(version.notes.get("batch"))
+
+    def _acknowledge(self, batch: str | None) -> None:
         if batch and not self.files.exists(self._receipt(batch)):
-            self.files.create_text(self._receipt(batch), str(version.number))
+            self.files.create_text(self._receipt(batch), "")
 
     def _receipt(self, batch: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", batch, re.ASCII):
             raise ValueError(f"the batch name {batch!r} cannot be part of a file name")
         return f"{self.path}/_batches/{batch}"
 
-    def _holds_data(self, folder: str) -> bool:
-        return bool(self.files.children(folder))
+    def _write(self, rows: DataFrame, file_prefix: str, regroup: bool = True) -> str:
+        """Returns the name of the new folder, which no reader knows yet."""
+        folder, rows = self.versions.new_folder(), self._as_stored(rows)
+        if regroup and self.partition_columns:
+            rows = gather_partitions(rows, self.partition_columns)
+        writer = rows.write.partitionBy(*self.partition_columns).option("mapreduce.output.basename", file_prefix)
+        self._save(writer, f"{self.path}/{folder}")
+        return folder
+
+    def _written(self, folder: str) -> DataFrame:
+        path = f"{self.path}/{folder}"
+        return self._load(path if self._holds_files(path) else None, "*")
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns.names)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
+
+    def _notes_on(self, added: DataFrame) -> dict:
+        """What an append's version should record about its rows."""
+        return {}
+
+    def _holds_files(self, folder: str) -> bool:
+        return self.files.has_children(folder)
 
     def _load(self, folder: str | None, file_pattern: str) -> DataFrame:
         return self._read_parquet(folder, file_pattern, self.columns)
 
-    def _save(self, rows: DataFrame, folder: str, file_prefix: str) -> None:
-        rows.select(*self.columns.names).write.option("mapreduce.output.basename", file_prefix).parquet(folder)
-
     def _read_parquet(self, folder: str | None, file_pattern: str, columns: StructType) -> DataFrame:
         if folder is None:
             return empty_frame(self.spark, columns)
@@ -159,7 +182,7 @@ class UpsertTable:
     row. "Later" means a higher value in ``order`` and then a later upsert. The log is folded whenever it has doubled.
     """
 
-    _WRITES_PER_SIZE_CHECK = 16
+    WRITES_PER_SIZE_CHECK = 16
 
     def __init__(
         self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], order: Sequence[str] = ()
@@ -174,8 +197,26 @@ class UpsertTable:
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows that agree with some row of ``wanted`` in ``keys``, all or part of the table's key."""
+        if self.log.location() is None:
+            return self.read()
         return self._current(rows_with_keys(self.log.read(), wanted, keys)).select(*self.columns.names)
 
+    def read_after(self, batch: str, *earlier: str) -> DataFrame:
+        """``read`` plus ``inBatch``, whether ``batch`` wrote the row, and ``replaced``.
+
+        ``replaced`` holds the ``earlier`` columns of the key's row before, if it had one. A key has at most one row
+        per upsert since the last fold, which also forgets this history.
+        """
+        newest_first = Window.partitionBy(*self._keys).orderBy(*map(F.desc, self._order))
+        return (
+            self.log.read()
+            .withColumn("inBatch", self.log.written_by(batch))
+            .withColumn("replaced", F.lead(F.struct(*earlier)).over(newest_first))
+            .withColumn("rank", F.row_number().over(newest_first))
+            .where((F.col("rank") == 1) & ~F.col("deleted"))
+            .select(*self.columns.names, "inBatch", "replaced")
+        )
+
     def has_batch(self, batch: str) -> bool:
         return self.log.has_batch(batch)
 
@@ -185,12 +226,14 @@ class UpsertTable:
         write_no = F.lit(self.log.versions.current().number + 1).cast("bigint")
         self.log.append(rows.withColumns({"writeNo": write_no, "deleted": deleted}), batch)
         notes = self.log.versions.current().notes
-        if notes["writes"] % self._WRITES_PER_SIZE_CHECK == 0 and self._bytes() >= 2 * notes.get("foldedAtBytes", 0):
+        is_due = notes.get("writes", 1) % self.WRITES_PER_SIZE_CHECK == 0
+        if is_due and self._bytes() >= 2 * notes.get("foldedBytes", 0):
             self.fold()
 
     def fold(self) -> None:
         """Rewrite the log without its replaced rows."""
-        self.log.rewrite(self._current, foldedAtBytes=self._bytes())
+        self.log.rewrite(self._current, writes=1)
+        self.log.versions.publish(self.log.versions.current(), foldedBytes=self._bytes())
 
     def _bytes(self) -> int:
         location = self.log.location()

@@ -22,6 +22,8 @@ class Version:
 
 
 class Versions:
+    """The history of the table at ``path``. Version 0 is the table before its first write."""
+
     def __init__(self, files: FileSystem, path: str):
         self._files = files
         self._path = path
@@ -34,7 +36,10 @@ class Versions:
         while missing - known > 1:
             middle = (known + missing) // 2
             known, missing = (middle, missing) if self._files.exists(self._note(middle)) else (known, middle)
-        return Version(known, json.loads(self._files.read_text(self._note(known)))) if known else Version()
+        return self.get(known)
+
+    def get(self, number: int) -> Version:
+        return Version(number, json.loads(self._files.read_text(self._note(number)))) if number else Version()
 
     def publish(self, after: Version, **changes) -> Version:
         """Add the version that follows ``after``. Of two writers that started from it, only the first succeeds."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.hashing import HashKey
-from tallylake.operators.bronze import folder_days
 from tallylake.plans.delivery import check_delivery_settings, deliver_messages, deliver_records
 from tallylake.plans.raw_store import load_raw_store
 from tallylake.plans.refresh import merge_lines, refresh_gold
@@ -56,7 +55,7 @@ def start_silver_and_gold(lake: Lake, lines: DataFrame | None = None, drain: boo
     """Merge new bronze files, or a stream of dated ``lines``, into silver and refresh the touched days of gold.
 
     Silver itself is the record of the ids seen, so a copy is dropped and a new id kept however late either comes.
-    A batch that stops between silver and gold is repeated: it then inserts nothing and refreshes the same days.
+    A batch that stops between silver and gold is repeated: it then inserts nothing, and gold catches up.
     """
     lake.sync_catalog()
     name = "silver_and_gold"
@@ -65,7 +64,7 @@ def start_silver_and_gold(lake: Lake, lines: DataFrame | None = None, drain: boo
         lines, name = lake.bronze.stream_numbered(), f"{name}_{lake.bronze.generation()}"
 
     def merge_and_refresh(batch: DataFrame, _: str) -> None:
-        refresh_gold(lake, merge_lines(batch, lake))
-        lake.sync_catalog(folder_days(batch))
+        lake.sync_catalog(merge_lines(batch, lake))
+        refresh_gold(lake)
 
     return start_stream(lines, lake.checkpoint(name), merge_and_refresh, drain)
