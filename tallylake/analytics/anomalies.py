@@ -39,7 +39,9 @@ class Habits:
         sums = {f"shift{shift}": F.count_if(F.col("shift") == shift) for shift in _SHIFTS}
         for direction, sign in _DIRECTIONS.items():
             size = F.when(F.col("sign") == sign, F.col("size"))
-            sums |= {f"{direction}s": F.count(size), f"{direction}Sum": F.sum(size), f"{direction}Squares": F.sum(size**2)}
+            sums[f"{direction}s"] = F.count(size)
+            sums[f"{direction}Sum"] = F.sum(size)
+            sums[f"{direction}Squares"] = F.sum(size**2)
         pairs = materialize(
             _with_traits(history)
             .groupBy("accountId", "counterparty")
@@ -59,10 +61,11 @@ class Habits:
     def score(self, transactions: DataFrame) -> DataFrame:
         """Each transaction that has an account, with its three surprises, their sum and the largest as ``reason``."""
         rows = _with_traits(transactions)
-        known = lookup(lookup(rows, self.visits, ["accountId", "counterparty"]), self.accounts, ["accountId"], like=rows)
+        visited = lookup(rows, self.visits, ["accountId", "counterparty"])
+        known = lookup(visited, self.accounts, ["accountId"], like=rows)
         parts = {"amount": self._amount(), "hour": self._hour(), "counterparty": self._counterparty()}
         scores = {name: F.col(f"{name}Score") for name in parts}
-        largest = F.greatest(*(F.struct(value.alias("score"), F.lit(name).alias("name")) for name, value in scores.items()))
+        largest = F.greatest(*(F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in scores))
         return (
             known.fillna(0, ["visits", *self.overall])
             .select(
@@ -83,10 +86,10 @@ class Habits:
 
             variance = F.greatest(mean_of("Squares") - mean_of("Sum") ** 2, F.lit(_MIN_VARIANCE))
             distance = (F.col("size") - mean_of("Sum")) ** 2 / variance
-            return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance / _DEGREES_OF_FREEDOM)
+            tail = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance / _DEGREES_OF_FREEDOM)
+            return F.when(F.col("sign") == _DIRECTIONS[direction], tail)
 
-        learned = {name: sign for name, sign in _DIRECTIONS.items() if self.overall[f"{name}s"]}
-        return F.coalesce(*(F.when(F.col("sign") == sign, surprise(name)) for name, sign in learned.items()), F.lit(0.0))
+        return F.coalesce(*(surprise(name) for name in _DIRECTIONS if self.overall[f"{name}s"]), F.lit(0.0))
 
     def _hour(self) -> Column:
         """How much rarer the transaction's time of day is than the account's commonest."""

@@ -49,7 +49,8 @@ def resolve_counterparties(transactions: DataFrame, key: HashKey) -> DataFrame:
     with_iban = spellings.where(F.col("iban").isNotNull()).withColumnRenamed("iban", "entity")
     without_iban = spellings.where(F.col("iban").isNull()).drop("iban")
     matches = materialize(_match_names(_uses(without_iban, "name"), _uses(with_iban, "entity", "name")))
-    resolved = materialize(with_iban.withColumn("matchedBy", F.lit("iban")).unionByName(lookup(without_iban, matches, ["name"])))
+    by_name = lookup(without_iban, matches, ["name"])
+    resolved = materialize(with_iban.withColumn("matchedBy", F.lit("iban")).unionByName(by_name))
     return (
         lookup(resolved, _canonical_names(resolved), ["entity"])
         .groupBy("entity", "canonicalName", "counterpartyName", "matchedBy")
@@ -81,11 +82,11 @@ def _canonical_names(resolved: DataFrame) -> DataFrame:
 def _match_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """The ``entity`` and ``matchedBy`` of each name that came without an IBAN."""
     span = [F.min("entity").alias("low"), F.max("entity").alias("high")]
-    same = unknown.select("name").join(known.groupBy("name").agg(*span), "name")
+    same = unknown.select("name").join(known.groupBy("name").agg(*span, F.lit("same_name").alias("matchedBy")), "name")
     directory = first_per_key(known, ["entity"], [_preference()])
-    similar = _look_alikes(unknown, _under_keys(directory, with_starts=True).groupBy("key").agg(*span))
+    similar = _look_alikes(unknown, _under_keys(directory, all_starts=True).groupBy("key").agg(*span))
     similar = similar.groupBy("name").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    evidence = same.withColumn("matchedBy", F.lit("same_name")).union(similar.withColumn("matchedBy", F.lit("similar_name")))
+    evidence = same.union(similar.withColumn("matchedBy", F.lit("similar_name")))
     matched = materialize(
         first_per_key(evidence, ["name"], ["matchedBy"])
         .where(F.col("low") == F.col("high"))
@@ -96,7 +97,7 @@ def _match_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
 def _cluster(names: DataFrame) -> DataFrame:
     """Tie each name to the most preferred one that it resembles; what hangs together is one counterparty."""
-    leaders = _under_keys(names, with_starts=True).groupBy("key").agg(F.min(_preference()).alias("leader"))
+    leaders = _under_keys(names, all_starts=True).groupBy("key").agg(F.min(_preference()).alias("leader"))
     ties = _look_alikes(names, leaders).groupBy(F.col("name").alias("src")).agg(F.min("leader")["name"].alias("dst"))
     clusters = connected_components(ties).withColumnRenamed("node", "name")
     entity = F.concat(F.lit("name:"), F.coalesce("component", "name"))
@@ -104,19 +105,18 @@ def _cluster(names: DataFrame) -> DataFrame:
 
 
 def _look_alikes(names: DataFrame, index: DataFrame) -> DataFrame:
-    return lookup(_under_keys(names, with_starts=False), index, ["key"], "inner")
+    return lookup(_under_keys(names, all_starts=False), materialize(index), ["key"], "inner")
 
 
-def _under_keys(names: DataFrame, with_starts: bool) -> DataFrame:
+def _under_keys(names: DataFrame, all_starts: bool) -> DataFrame:
     """File each name under itself and under itself less any one character, which names one slip apart share.
 
-    ``with_starts`` also files it under each of its beginnings, where cut-off names will look for it.
+    A name is also filed as a beginning. With ``all_starts`` its shorter beginnings are too, for cut names to find.
     """
     name, length = F.col("name"), F.length("name")
-    variants = F.transform(F.sequence(F.lit(1), length), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
-    if with_starts:
-        starts = F.transform(F.sequence(F.lit(MIN_FUZZY_LENGTH), length), lambda end: F.xxhash64(F.left(name, end)))
-        variants = F.concat(variants, starts)
+    slips = F.transform(F.sequence(F.lit(1), length), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
+    ends = F.sequence(F.lit(MIN_FUZZY_LENGTH) if all_starts else length, length)
+    starts = F.transform(ends, lambda end: F.xxhash64(F.lit("start"), F.left(name, end)))
     itself = F.array(F.xxhash64(name))
-    keys = F.when(length >= MIN_FUZZY_LENGTH, F.array_union(itself, variants)).otherwise(itself)
+    keys = F.when(length >= MIN_FUZZY_LENGTH, F.array_distinct(F.concat(itself, slips, starts))).otherwise(itself)
     return names.withColumn("key", F.explode_outer(keys))

@@ -10,7 +10,9 @@ LEVEL_HALF_LIFE_DAYS = 42
 _TYPE = "transactionType"
 
 
-def forecast_daily_volume(daily_volume: DataFrame, history_start: date, history_end: date, horizon_days: int) -> DataFrame:
+def forecast_daily_volume(
+    daily_volume: DataFrame, history_start: date, history_end: date, horizon_days: int
+) -> DataFrame:
     """Per type and day after ``history_end``: the forecast, the plain mean as a baseline, and the actual count.
 
     The forecast is the type's mean, times a factor for the weekday and one for the day of the month (rent and

@@ -22,8 +22,8 @@ def status_history(events: DataFrame) -> DataFrame:
         .where(~F.col("before").eqNullSafe(F.struct(*state)))
         .drop("before")
     )
-    versions = scan_in_order(changes, ID, order, like=events, number=running_sum(F.lit(1)), next=following("receivedAt"))
-    return versions.select(
+    scans = {"number": running_sum(F.lit(1)), "next": following("receivedAt")}
+    return scan_in_order(changes, ID, order, like=events, **scans).select(
         *ID,
         F.col("number").cast("int").alias("versionNo"),
         *state,

@@ -20,7 +20,8 @@ SHARES = {
 
 def type_mix(transactions: DataFrame, min_transactions: int = 20) -> DataFrame:
     """For each account with enough transactions to show a habit, the share of each main type among them."""
-    shares = [(F.count_if(F.col("transactionType") == kind) / F.count("*")).alias(name) for name, kind in SHARES.items()]
+    kind = F.col("transactionType")
+    shares = [(F.count_if(kind == wanted) / F.count("*")).alias(name) for name, wanted in SHARES.items()]
     return (
         transactions.where(non_empty("accountId"))
         .groupBy("accountId")
@@ -36,7 +37,8 @@ def segment_accounts(mixes: DataFrame, segments: int = 5, starts: int = 2) -> Da
         return points.select(*mixes.columns, F.lit(0).alias("segment"))
 
     def fit(seed: int):
-        return KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment").fit(points)
 
     models = run_together(mixes.sparkSession, *(lambda seed=seed: fit(seed) for seed in range(starts)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -81,7 +81,8 @@ def heavy_counterparties(transactions: DataFrame) -> DataFrame:
     The cut lies at 0.75 percent, so that within the sketch's error all above 1 appear and none below 0.5.
     """
     share = 0.0075
-    leaders = F.call_function("approx_top_k", F.col("counterpartyIban"), F.lit(math.ceil(1.5 / share)), F.lit(_TRACKED_ITEMS))
+    most_that_can_pass = F.lit(math.ceil(1.5 / share))
+    leaders = F.call_function("approx_top_k", F.col("counterpartyIban"), most_that_can_pass, F.lit(_TRACKED_ITEMS))
     return (
         transactions.where(non_empty("counterpartyIban"))
         .groupBy(month_text("day").alias("month"))

@@ -28,7 +28,8 @@ def top_spenders_per_day(transactions: DataFrame, key: HashKey, count: int = 10)
         .withColumn("position", position)
         .where(F.col("position") <= count)
         .join(day_totals, "day")
-        .select("day", "position", "accountId", "debitCents", (F.col("debitCents") / F.col("dayCents")).alias("dayShare"))
+        .withColumn("dayShare", F.col("debitCents") / F.col("dayCents"))
+        .select("day", "position", "accountId", "debitCents", "dayShare")
     )
 
 
@@ -75,7 +76,7 @@ def monthly_volume_rollup(transactions: DataFrame) -> DataFrame:
 
 def customer_retention(transactions: DataFrame) -> DataFrame:
     """For each cohort of customers with the same first month, how many are active in each later month."""
-    first_month = F.col("firstMonth")
+    months_since = (F.year("month") - F.year("firstMonth")) * 12 + F.month("month") - F.month("firstMonth")
     # Every customer is active in their own first month, so that month's count is the largest and the cohort's size.
     cohort_size = F.max("activeCustomers").over(Window.partitionBy("cohortMonth"))
     return (
@@ -85,11 +86,7 @@ def customer_retention(transactions: DataFrame) -> DataFrame:
         .withColumn("firstMonth", F.min("month").over(Window.partitionBy("customerId")))
         .groupBy("firstMonth", "month")
         .agg(F.count("*").alias("activeCustomers"))
-        .select(
-            month_text(first_month).alias("cohortMonth"),
-            ((F.year("month") - F.year(first_month)) * 12 + F.month("month") - F.month(first_month)).alias("monthsSince"),
-            "activeCustomers",
-        )
+        .select(month_text("firstMonth").alias("cohortMonth"), months_since.alias("monthsSince"), "activeCustomers")
         .withColumn("cohortSize", cohort_size)
         .withColumn("retention", F.col("activeCustomers") / F.col("cohortSize"))
     )

@@ -28,8 +28,10 @@ FROM fates GROUP BY ALL"""
 
 FAN_OUT_GAPS = f"""
 WITH {QUEUED}, {RECORDS},
-q AS (SELECT {string_field('envelope', 'MessageId')} AS MessageId, count(DISTINCT queueSeq) AS n FROM queued GROUP BY 1),
-r AS (SELECT {string_field('envelope', 'MessageId')} AS MessageId, count(DISTINCT recordId) AS n FROM records GROUP BY 1)
+q AS (SELECT {string_field('envelope', 'MessageId')} AS MessageId, count(DISTINCT queueSeq) AS n
+      FROM queued GROUP BY 1),
+r AS (SELECT {string_field('envelope', 'MessageId')} AS MessageId, count(DISTINCT recordId) AS n
+      FROM records GROUP BY 1)
 SELECT MessageId, coalesce(q.n, 0) AS queueCopies, coalesce(r.n, 0) AS deliveryCopies,
     CASE WHEN q.n IS NULL THEN 'missing_in_queue' WHEN r.n IS NULL THEN 'missing_in_delivery'
          ELSE 'duplicated' END AS finding

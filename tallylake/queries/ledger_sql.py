@@ -154,4 +154,5 @@ reached(sourceAccountId, accountId, day) AS (
     UNION
     SELECT sourceAccountId, toAccountId, t.day
     FROM reached r JOIN transfers t ON fromAccountId = accountId AND t.day >= r.day)
-SELECT accountId, sourceAccountId, min(day) AS earliestDay FROM reached WHERE accountId <> sourceAccountId GROUP BY ALL"""
+SELECT accountId, sourceAccountId, min(day) AS earliestDay
+FROM reached WHERE accountId <> sourceAccountId GROUP BY ALL"""

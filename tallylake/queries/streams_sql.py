@@ -25,8 +25,8 @@ routed AS (
         {string_field('doc', 'transactionId')} <> '' AS toRaw,
         {real_date(text_field('doc', 'occurredAt'))} IS NOT NULL AS toBronze
     FROM queued)
-SELECT transactionId, max(queueSeq) FILTER (toRaw) AS rawSeq, arg_max_null(status, queueSeq) FILTER (toRaw) AS rawStatus,
-    count(*) FILTER (toBronze) AS bronzeLines
+SELECT transactionId, max(queueSeq) FILTER (toRaw) AS rawSeq,
+    arg_max_null(status, queueSeq) FILTER (toRaw) AS rawStatus, count(*) FILTER (toBronze) AS bronzeLines
 FROM routed WHERE toRaw OR toBronze GROUP BY transactionId"""
 
 BRONZE_STREAM = f"""
@@ -50,7 +50,8 @@ FROM low a JOIN low b ON a.instanceId = b.instanceId AND b.period = a.period + 1
 DELIVERY_HEALTH_STREAM = f"""
 WITH {RECORDS}
 SELECT to_timestamp(floor(approximateArrivalTimestamp / 3600000) * 3600) AS hourStart, count(*) AS records,
-    count(*) FILTER (eventDay IS NULL) AS failed, failed / count(*) AS failureRate, sum(length(data))::BIGINT AS dataChars
+    count(*) FILTER (eventDay IS NULL) AS failed, failed / count(*) AS failureRate,
+    sum(length(data))::BIGINT AS dataChars
 FROM records GROUP BY 1"""
 
 FIRST_WRITE_STREAM = f"""

@@ -1,6 +1,7 @@
 """The bronze layer: append-only, newline-delimited JSON under ``events/year=YYYY/month=MM/day=DD/``."""
 
 import math
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from tallylake.functions.json_values import constant
 from tallylake.operators.bronze import LINE_ORDER, dated_lines
 from tallylake.schemas import DATED_LINES, DAY_COLUMNS, DAY_FOLDER, STRING, schema
 from tallylake.sources.line_files import read_line_files, stream_line_files
-from tallylake.sources.table import Table, empty_frame, files_of
+from tallylake.sources.table import FILE_PREFIX_OPTION, REWRITTEN, Table, empty_frame, files_of
+from tallylake.sources.versions import ConcurrentWrite
 
 TARGET_FILE_BYTES = 64_000_000
 
@@ -38,7 +40,9 @@ class Bronze(Table):
         if "folder" not in version.notes:
             folder = self.versions.new_folder()
             self.files.create_folder(f"{self.path}/{folder}/{EVENTS_FOLDER}")
-            version = self.versions.publish(version, folder=folder)
+            with suppress(ConcurrentWrite):
+                self.versions.publish(version, folder=folder)
+            version = self.versions.current()
         return version.notes["folder"]
 
     def events_folder(self) -> str:
@@ -79,7 +83,7 @@ class Bronze(Table):
         lines = self.read_numbered() if self.location() else empty_frame(self.spark, DATED_LINES)
         lines = lines if other_files is None else lines.unionByName(other_files)
         writer = self._in_files(lines).write.partitionBy(*DAY_COLUMNS)
-        writer.text(f"{self.path}/{folder}/{EVENTS_FOLDER}", lineSep="\n")
+        writer.option(FILE_PREFIX_OPTION, REWRITTEN).text(f"{self.path}/{folder}/{EVENTS_FOLDER}", lineSep="\n")
         self.versions.publish(version, folder=folder, staged=None)
 
     def _in_files(self, lines: DataFrame) -> DataFrame:

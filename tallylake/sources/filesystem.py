@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _own_folders: set[str] = set()
@@ -65,13 +66,14 @@ class FileSystem:
                 raise FileExistsError(path)
 
     def move_contents(self, source: str, target: str) -> None:
-        """Move a folder's files into another, merging partition folders. After an interruption, call it again."""
+        """Move a folder's files into another, merging subfolders. After an interruption, call it again."""
         for name in self.children(source):
-            if not self.exists(f"{target}/{name}"):
-                if not self._fs.rename(self._path(f"{source}/{name}"), self._path(f"{target}/{name}")):
-                    raise OSError(f"could not move {source}/{name} into {target}")
-            elif "=" in name:
-                self.move_contents(f"{source}/{name}", f"{target}/{name}")
+            try:
+                self._move(f"{source}/{name}", f"{target}/{name}")
+            except (OSError, Py4JJavaError):
+                # If the entry is gone, another writer is completing the same move.
+                if self.exists(f"{source}/{name}"):
+                    raise
 
     def new_folder(self, parent: str, label: str) -> str:
         """A path under ``parent`` that nothing has used before and that this process may remove again."""
@@ -88,6 +90,13 @@ class FileSystem:
         _own_folders.discard(folder)
         return self._fs.delete(self._path(folder), True)
 
+    def _move(self, source: str, target: str) -> None:
+        old, new = self._path(source), self._path(target)
+        if self._fs.isDirectory(new):
+            self.move_contents(source, target)
+        elif self._fs.exists(new) or not self._fs.rename(old, new):
+            raise OSError(f"could not move {source} to {target}")
+
     def _visible_names(self, folder: str) -> Iterator[str]:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         names = (entries[index].getPath().getName() for index in range(len(entries)))

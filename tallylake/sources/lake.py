@@ -32,7 +32,7 @@ class Lake:
         self.spark = spark
         self.files = FileSystem(spark, str(root))
         self.root = self.files.qualified(str(root))
-        self._database = database
+        self._database = None if database is None else checked_name(database, "database")
         self._raw_table = checked_name(raw_table, "raw table")
 
     @cached_property

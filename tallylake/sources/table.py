@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,18 @@ from pyspark.sql.types import StructType
 from tallylake.operators.dedup import last_per_key
 from tallylake.operators.sizing import gather_partitions, rows_with_keys, rows_without_keys
 from tallylake.schemas import BIGINT, BOOLEAN, schema
-from tallylake.session import cached
+from tallylake.session import cached, retrying
 from tallylake.sources.filesystem import FileSystem
-from tallylake.sources.versions import Version, Versions
+from tallylake.sources.versions import ConcurrentWrite, Version, Versions
 
 Change = Callable[[DataFrame], DataFrame]
 
+# How the files of a rewrite are named. Appended files start with the name of their batch.
+REWRITTEN = "rewritten.part"
+FILE_PREFIX_OPTION = "mapreduce.output.basename"
+
+_APPEND_ATTEMPTS = 10
+
 
 def empty_frame(spark: SparkSession, columns: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in columns)).limit(0)
@@ -29,11 +36,15 @@ def batch_name(rows: DataFrame, label: str) -> str:
 
 def files_of(batch: str | None) -> str:
     """The pattern for the names of a batch's files, or of all files."""
-    return f"{batch}.part-*" if batch else "*"
+    return f"{_file_prefix(batch)}-*" if batch else "*"
+
+
+def _file_prefix(batch: str | None) -> str:
+    return f"{batch}.part" if batch else "part"
 
 
 class Table:
-    """A table that one writer changes at a time; a second writer fails with ``ConcurrentWrite``.
+    """Appends may run side by side. Any other write fails with ``ConcurrentWrite`` if the table changes under it.
 
     Files are never overwritten, so a DataFrame from ``read`` keeps showing the table as it was when it was made.
     """
@@ -59,7 +70,7 @@ class Table:
     def written_by(self, batch: str) -> Column:
         """For the rows of ``read``, whether ``batch`` appended them."""
         file_name = F.col("_metadata.file_name") if self.location() else F.lit("")
-        return file_name.startswith(files_of(batch).rstrip("*"))
+        return file_name.startswith(_file_prefix(batch))
 
     def has_batch(self, batch: str) -> bool:
         self._begin()
@@ -67,8 +78,11 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. A named ``batch`` is added exactly once, however often and wherever the job is interrupted."""
-        if not (batch and self.has_batch(batch)):
-            self._append(rows, batch, self._begin())
+        if batch and self.has_batch(batch):
+            return
+        folder = self._write(rows, _file_prefix(batch))
+        # The rows do not depend on the table, so an append that another writer overtakes only publishes again.
+        retrying(lambda: self._add(folder, batch, self._begin()), on=ConcurrentWrite, attempts=_APPEND_ATTEMPTS)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
         """Add those of ``rows``, which hold each key once, whose keys the table has never seen."""
@@ -76,10 +90,11 @@ class Table:
             return
         version = self._begin()
         if self.location() is None:
-            self._append(rows, batch, version)
-            return
-        with cached(rows):
-            self._append(rows_without_keys(rows, self.read(), keys), batch, version)
+            folder = self._write(rows, _file_prefix(batch))
+        else:
+            with cached(rows):
+                folder = self._write(rows_without_keys(rows, self.read(), keys), _file_prefix(batch))
+        self._add(folder, batch, version)
 
     def rewrite(
         self,
@@ -97,7 +112,7 @@ class Table:
         if batch and self.has_batch(batch):
             return
         version = self._begin()
-        folder = self._write(change(self.read()), "part", regroup)
+        folder = self._write(change(self.read()), REWRITTEN, regroup)
         if check:
             check(self._written(folder))
         self._complete(self.versions.publish(version, folder=folder, staged=None, batch=batch, **notes))
@@ -106,12 +121,11 @@ class Table:
         """Folders that the table no longer uses. They can be removed once no job is reading or writing it."""
         return self.versions.folders_other_than([self._begin().notes.get("folder")])
 
-    def _append(self, rows: DataFrame, batch: str | None, version: Version) -> None:
-        """Write beside the table, commit to the write with a note, and only then move the files in."""
-        folder = self._write(rows, f"{batch}.part" if batch else "part")
+    def _add(self, folder: str, batch: str | None, version: Version) -> None:
+        """Commit to a written folder with a note, and only then move its files into the table."""
         if "folder" not in version.notes:
             self._complete(self.versions.publish(version, folder=folder, batch=batch, writes=1))
-        elif (added := self._written(folder)).isEmpty():
+        elif (batch and self.has_batch(batch)) or (added := self._written(folder)).isEmpty():
             self.files.remove_if_own(f"{self.path}/{folder}")
             self._acknowledge(batch)
         else:
@@ -133,7 +147,8 @@ class Table:
 
     def _acknowledge(self, batch: str | None) -> None:
         if batch and not self.files.exists(self._receipt(batch)):
-            self.files.create_text(self._receipt(batch), "")
+            with suppress(FileExistsError):
+                self.files.create_text(self._receipt(batch), "")
 
     def _receipt(self, batch: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", batch, re.ASCII):
@@ -145,7 +160,7 @@ class Table:
         folder, rows = self.versions.new_folder(), self._as_stored(rows)
         if regroup and self.partition_columns:
             rows = gather_partitions(rows, self.partition_columns)
-        writer = rows.write.partitionBy(*self.partition_columns).option("mapreduce.output.basename", file_prefix)
+        writer = rows.write.partitionBy(*self.partition_columns).option(FILE_PREFIX_OPTION, file_prefix)
         self._save(writer, f"{self.path}/{folder}")
         return folder
 

@@ -7,12 +7,13 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallylake import HashKey
@@ -108,6 +109,17 @@ def frame(table: str, rows: list[dict]) -> DataFrame:
     return SparkSession.active().createDataFrame(_arrow_table(table, rows), INPUTS[table])
 
 
+def column_of(texts: list[str | None]) -> DataFrame:
+    """The texts as the column ``text``, with their place in the list as ``index``."""
+    table = pa.table({"index": range(len(texts)), "text": pa.array(texts, pa.string())})
+    return SparkSession.active().createDataFrame(table)
+
+
+def evaluate(expression: Column, texts: list[str | None]) -> list:
+    """The value of an expression over ``text`` for each of the texts."""
+    return [row["value"] for row in dicts(column_of(texts).orderBy("index").select(expression.alias("value")))]
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Add one file of rows to each named table in ``folder``."""
     for table, rows in tables.items():
@@ -134,6 +146,21 @@ def mapping(rows: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def input_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def local_path(path: str) -> Path:
+    return Path(path.removeprefix("file:"))
+
+
+def data_files(folder: str) -> dict[str, bytes]:
+    """The content of each part file below a folder, by its relative path."""
+    root = local_path(folder)
+    files = (path for path in root.rglob("*part-*") if not path.name.startswith("."))
+    return {str(path.relative_to(root)): path.read_bytes() for path in files}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -162,6 +189,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert known_values(found, name) == pytest.approx(known_values(expected, name), rel=1e-9)
 
 
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(owner, method: str):
+    """Expect the block to be stopped where it calls the method."""
+    with patch.object(owner, method, side_effect=Stop("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict):
     before = {name: spark.conf.get(name, None) for name in changed}
