@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -324,6 +325,8 @@ def _list_queries(_: Run) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallylake").setLevel(logging.INFO)
     function, _ = COMMANDS[options.command]
     try:
         result = function(Run(options))

@@ -7,9 +7,8 @@ from tallylake.functions.text import ColumnOrName, column
 
 DAY_SECONDS = 24 * 60 * 60
 
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_INSTANT = rf"{_DATE}T{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]+)?(?:Z|[+-]{_HOUR_MINUTE})\z"
+_TIME_AFTER_DATE = rf"\A.{{10}}T{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]+)?(?:Z|[+-]{_HOUR_MINUTE})\z"
 
 
 def leading_date(text: ColumnOrName) -> Column:
@@ -17,13 +16,20 @@ def leading_date(text: ColumnOrName) -> Column:
 
     This is the sender's own calendar day: ``2024-03-15T23:30:00-05:00`` is 15 March.
     """
-    text = column(text)
-    return F.when(text.rlike(_DATE), F.substring(text, 1, 10).try_cast("date"))
+    head = F.substring(column(text).cast("binary"), 1, 10)
+
+    def byte(position: int) -> Column:
+        return F.substring(head, position, 1)
+
+    # The cast checks the digits, but would also take signs, padding, short forms and the year 0. Comparing bytes
+    # rules those out at a fraction of the cost of a regular expression, and nearly every job runs this on every row.
+    full_form = (head >= b"0001") & (byte(5) == b"-") & (byte(8) == b"-") & byte(10).between(b"0", b"9")
+    return F.when(full_form, head.cast("string").try_cast("date"))
 
 
 def is_instant(text: ColumnOrName) -> Column:
     """Whether ``instant_seconds`` can read the text."""
-    return column(text).rlike(_INSTANT) & F.substring(text, 1, 10).try_cast("date").isNotNull()
+    return column(text).rlike(_TIME_AFTER_DATE) & leading_date(text).isNotNull()
 
 
 def instant_seconds(text: ColumnOrName) -> Column:
@@ -33,17 +39,16 @@ def instant_seconds(text: ColumnOrName) -> Column:
     def number(position: int) -> Column:
         return F.substring(text, position, 2).try_cast("bigint")
 
-    local = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint") * DAY_SECONDS
+    local = F.unix_date(leading_date(text)).cast("bigint") * DAY_SECONDS
     local += number(12) * 3600 + number(15) * 60 + number(18)
     sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
     offset = F.when(text.endswith("Z"), 0).otherwise(sign * (number(-5) * 3600 + number(-2) * 60))
-    return F.when(text.rlike(_INSTANT), local - offset)
+    return F.when(text.rlike(_TIME_AFTER_DATE), local - offset)
 
 
 def local_hour(text: ColumnOrName) -> Column:
     """The hour on the sender's clock, for text that is an instant; else null."""
-    text = column(text)
-    return F.when(text.rlike(_INSTANT), F.substring(text, 12, 2).try_cast("int"))
+    return F.when(is_instant(text), F.substring(text, 12, 2).try_cast("int"))
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:

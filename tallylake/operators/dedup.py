@@ -35,7 +35,7 @@ def identified(events: DataFrame) -> DataFrame:
 
 def usable_events(events: DataFrame) -> DataFrame:
     """The events that have an id and a real event date, with that date as ``day``."""
-    return identified(events).withColumn("day", leading_date("occurredAt")).where(F.col("day").isNotNull())
+    return evaluate_once(identified(events), "day", leading_date("occurredAt")).where(F.col("day").isNotNull())
 
 
 def timed(events: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.skew import running_sum, scan_in_order
+
 
 @dataclass(frozen=True)
 class LowMetricRule:
@@ -48,14 +50,12 @@ def sustained_low_metric(samples: DataFrame, rule: LowMetricRule = IDLE_HOST) ->
 
 def low_episodes(samples: DataFrame, rule: LowMetricRule = IDLE_HOST) -> DataFrame:
     """Each longest run of low periods that fires the rule: when it starts, when the alarm turns on, when it ends."""
-    # Along a run, period minus rank stays the same. A key has one row per period here, however many samples it has.
-    run = F.col("period") - F.row_number().over(Window.partitionBy(rule.key).orderBy("period"))
+    means = _in_periods(samples, rule).groupBy(rule.key, "period").agg(_mean(F.col("value")).alias("mean"))
+    low = means.where(F.col("mean") < rule.threshold).drop("mean")
+    # Along a run, period minus rank stays the same.
     return (
-        _in_periods(samples, rule)
-        .groupBy(rule.key, "period")
-        .agg(_mean(F.col("value")).alias("mean"))
-        .where(F.col("mean") < rule.threshold)
-        .withColumn("run", run)
+        scan_in_order(low, [rule.key], ["period"], rank=running_sum(F.lit(1)))
+        .withColumn("run", F.col("period") - F.col("rank"))
         .groupBy(rule.key, "run")
         .agg(
             _start_of(F.min("period"), rule).alias("idleFrom"),

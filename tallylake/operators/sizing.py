@@ -12,8 +12,9 @@ from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType
 SMALL_INPUT_BYTES = "spark.tallylake.smallInputBytes"
 BROADCAST_BYTES = "spark.tallylake.broadcastBytes"
 PIECE_ROWS = "spark.tallylake.pieceRows"
+BATCH_BYTES_PER_CORE = "spark.tallylake.batchBytesPerCore"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, BROADCAST_BYTES: 32 << 20, PIECE_ROWS: 100_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, BROADCAST_BYTES: 32 << 20, PIECE_ROWS: 100_000, BATCH_BYTES_PER_CORE: 1 << 28}
 
 _BYTES_PER_FIELD = 16
 
@@ -23,6 +24,11 @@ def piece_rows(spark: SparkSession) -> int:
     return _setting(spark, PIECE_ROWS)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream takes at once, so that a backlog is worked off in steps that each count."""
+    return _setting(spark, BATCH_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's size estimate, which starts from file sizes and gives no credit for filters. No job runs."""
     return int(str(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,6 +1,7 @@
 """Queries that run a streaming job over an input table until it is drained, and return what the job stored.
 
-The files of a table have no order among them, so each stream takes all that are present as one batch.
+The files of an input table have no order among them. The three streams in which the first copy wins therefore take
+all files that are present as one batch; the others take batches of bounded size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ def bronze_stream(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAUL
 
 def silver_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into silver and keep gold current; returns spend and net flow side by side."""
-    lake, lines = scratch_lake(spark, with_catalog=True), stream_for_parsing(spark, data_dir, "bronze_lines")
+    lake = scratch_lake(spark, with_catalog=True)
+    lines = stream_for_parsing(spark, data_dir, "bronze_lines", backlog_at_once=True)
     wait_for(ingest.start_silver_and_gold(lake, dated_lines(lines), drain=True))
     return lake.gold.account_days()
 
@@ -55,8 +57,8 @@ def delivery_health_stream(spark: SparkSession, data_dir: str, rules: FieldRules
 
 def first_write_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a stream passing on only first copies emits."""
-    lake = scratch_lake(spark)
-    wait_for(first_write.start_first_writes(_events(spark, data_dir), lake, session_key(spark), drain=True))
+    lake, events = scratch_lake(spark), _events(spark, data_dir, backlog_at_once=True)
+    wait_for(first_write.start_first_writes(events, lake, session_key(spark), drain=True))
     return first_write.first_writes_table(lake).read()
 
 
@@ -83,8 +85,8 @@ def account_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spending_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's bursts of three or more debits."""
-    lake = scratch_lake(spark)
-    wait_for(bursts.start_spending_bursts(_events(spark, data_dir), lake, drain=True))
+    lake, events = scratch_lake(spark), _events(spark, data_dir, backlog_at_once=True)
+    wait_for(bursts.start_spending_bursts(events, lake, drain=True))
     return bursts.spending_bursts(lake)
 
 
@@ -118,5 +120,5 @@ def _idle_alarms(lake: Lake) -> DataFrame:
     return alarms.select("instanceId", "periodEnd", means[0].alias("avgCpu"), means[1].alias("previousAvgCpu"))
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_input(spark, data_dir, "transaction_events")
+def _events(spark: SparkSession, data_dir: str, backlog_at_once: bool = False) -> DataFrame:
+    return stream_input(spark, data_dir, "transaction_events", backlog_at_once)

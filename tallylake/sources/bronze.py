@@ -3,7 +3,7 @@
 import math
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.folders import EVENTS_FOLDER, folder_day
@@ -11,7 +11,7 @@ from tallylake.functions.json_values import constant
 from tallylake.operators.bronze import LINE_ORDER, dated_lines
 from tallylake.schemas import DATED_LINES, DAY_COLUMNS, DAY_FOLDER, STRING, schema
 from tallylake.sources.line_files import read_line_files, stream_line_files
-from tallylake.sources.table import FILE_PREFIX_OPTION, REWRITTEN, Table, empty_frame, files_of
+from tallylake.sources.table import REWRITTEN, Table, empty_frame, files_of
 from tallylake.sources.versions import ConcurrentWrite
 
 TARGET_FILE_BYTES = 64_000_000
@@ -21,6 +21,9 @@ LINES = schema(schema(line=STRING), DAY_FOLDER)
 # Spark ends a file by its number of lines. A pseudonymised transaction takes a little less than this.
 _BYTES_PER_LINE = 700
 
+# The first copy in a file wins in silver, so lines are written in the order of those of these columns that they have.
+_ORDER_COLUMNS = ("approximateArrivalTimestamp", *LINE_ORDER)
+
 
 class Bronze(Table):
     """Its rows are a ``line`` of text and the ``year``, ``month`` and ``day`` of the folder that holds it."""
@@ -69,9 +72,9 @@ class Bronze(Table):
         """The lines with their ``objectKey``, ``lineNo`` and ``writtenAt``, which decide who is first into silver."""
         return dated_lines(read_line_files(self.spark, f"{self.path}/{self.generation()}", files_of(batch)))
 
-    def stream_numbered(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream_numbered(self) -> DataFrame:
         """``read_numbered`` as a stream that takes each file once, oldest first."""
-        return dated_lines(stream_line_files(self.spark, f"{self.path}/{self.generation()}", files_per_batch))
+        return dated_lines(stream_line_files(self.spark, f"{self.path}/{self.generation()}"))
 
     def compact(self, other_files: DataFrame | None = None) -> None:
         """Rewrite each day as few files of about the target size, taking in the dated lines of ``other_files`` too.
@@ -79,14 +82,14 @@ class Bronze(Table):
         Every line is kept byte for byte, and readers stay on the old files until all new ones are complete. The new
         files no longer tell which of them was written first, so silver should be up to date beforehand.
         """
-        version, folder = self._begin(), self.versions.new_folder()
-        lines = self.read_numbered() if self.location() else empty_frame(self.spark, DATED_LINES)
-        lines = lines if other_files is None else lines.unionByName(other_files)
-        writer = self._in_files(lines).write.partitionBy(*DAY_COLUMNS)
-        writer.option(FILE_PREFIX_OPTION, REWRITTEN).text(f"{self.path}/{folder}/{EVENTS_FOLDER}", lineSep="\n")
-        self.versions.publish(version, folder=folder, staged=None)
-
-    def _in_files(self, lines: DataFrame) -> DataFrame:
+
+        def in_large_files(_: DataFrame) -> DataFrame:
+            lines = self.read_numbered() if self.location() else empty_frame(self.spark, DATED_LINES)
+            return self._dealt_into_files(lines if other_files is None else lines.unionByName(other_files))
+
+        self.rewrite(in_large_files, regroup=False)
+
+    def _dealt_into_files(self, lines: DataFrame) -> DataFrame:
         """Deal each day's lines over as many tasks as it needs files, so that a hot day is written in parallel."""
         sizes = sorted(lines.groupBy(folder_day()).agg(F.sum(F.octet_length("line") + 1)).collect())
         shares, files = {}, 0
@@ -96,11 +99,16 @@ class Bronze(Table):
         share = constant(shares, "map<string,struct<first:int,count:int>>")[folder_day()]
         file_no = share["first"] + F.pmod(F.hash("objectKey", "lineNo"), share["count"])
         tasks = math.ceil(sum(size for _, size in sizes) / self._file_bytes)
-        placed = lines.repartitionById(max(tasks, self.spark.sparkContext.defaultParallelism), file_no)
-        return placed.sortWithinPartitions(*DAY_COLUMNS, *LINE_ORDER).select(*LINES.names)
+        return lines.repartitionById(max(tasks, self.spark.sparkContext.defaultParallelism), file_no)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*LINES.names, *(name for name in _ORDER_COLUMNS if name in rows.columns))
 
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer = writer.option("maxRecordsPerFile", max(self._file_bytes // _BYTES_PER_LINE, 1))
+    def _save(self, rows: DataFrame, folder: str, file_prefix: str) -> None:
+        in_order = rows.sortWithinPartitions(*rows.drop("line").columns)
+        writer = self._writer(in_order.select(*LINES.names), file_prefix)
+        if file_prefix != REWRITTEN:
+            writer = writer.option("maxRecordsPerFile", max(self._file_bytes // _BYTES_PER_LINE, 1))
         writer.text(f"{folder}/{EVENTS_FOLDER}", lineSep="\n")
 
     def _holds_files(self, folder: str) -> bool:

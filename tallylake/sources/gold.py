@@ -15,7 +15,7 @@ from tallylake.operators.skew import join_null_safe
 from tallylake.schemas import BIGINT, DATE, STRING, schema
 from tallylake.sources.filesystem import FileSystem
 from tallylake.sources.silver import Silver
-from tallylake.sources.table import empty_frame
+from tallylake.sources.table import COMPRESSION, empty_frame
 from tallylake.sources.versions import Versions
 
 MAX_PATCHES = 8
@@ -91,7 +91,8 @@ class Gold:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.versions.new_folder()
-        rows.sortWithinPartitions("goldTable", "day").write.partitionBy("goldTable").parquet(f"{self.path}/{folder}")
+        writer = rows.sortWithinPartitions("goldTable", "day").write.partitionBy("goldTable")
+        writer.parquet(f"{self.path}/{folder}", compression=COMPRESSION)
         return folder
 
     def _parts(self, notes: dict) -> list[Part]:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.folders import EVENTS_FOLDER
-from tallylake.operators.sizing import gather_partitions
+from tallylake.operators.sizing import batch_bytes, gather_partitions
 from tallylake.schemas import DATED_LINES, DAY_COLUMNS, INPUTS
 
 # Numbering lines needs each file in one piece. Delivery flushes at 64 MB, so a file is no larger than a usual split.
@@ -20,11 +20,9 @@ def read_line_files(spark: SparkSession, folder: str, file_pattern: str = "*") -
     return _numbered(reader.format("text").load(f"{folder}/{EVENTS_FOLDER}"))
 
 
-def stream_line_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_line_files`` as a stream that takes each file once, oldest first."""
-    reader = spark.readStream.options(**_WHOLE_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_line_files`` as a stream that takes each file once, oldest first, in batches of bounded size."""
+    reader = spark.readStream.options(**_WHOLE_FILES, maxBytesPerTrigger=batch_bytes(spark))
     return _numbered(reader.format("text").load(f"{folder}/{EVENTS_FOLDER}"))
 
 

@@ -19,7 +19,9 @@ Change = Callable[[DataFrame], DataFrame]
 
 # How the files of a rewrite are named. Appended files start with the name of their batch.
 REWRITTEN = "rewritten.part"
-FILE_PREFIX_OPTION = "mapreduce.output.basename"
+
+# Hex pseudonyms and UUIDs fill most of the bytes. Snappy cannot shrink them; zstd halves them.
+COMPRESSION = "zstd"
 
 _APPEND_ATTEMPTS = 10
 
@@ -160,8 +162,7 @@ class Table:
         folder, rows = self.versions.new_folder(), self._as_stored(rows)
         if regroup and self.partition_columns:
             rows = gather_partitions(rows, self.partition_columns)
-        writer = rows.write.partitionBy(*self.partition_columns).option(FILE_PREFIX_OPTION, file_prefix)
-        self._save(writer, f"{self.path}/{folder}")
+        self._save(rows, f"{self.path}/{folder}", file_prefix)
         return folder
 
     def _written(self, folder: str) -> DataFrame:
@@ -171,8 +172,11 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns.names)
 
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.parquet(folder)
+    def _save(self, rows: DataFrame, folder: str, file_prefix: str) -> None:
+        self._writer(rows, file_prefix).parquet(folder, compression=COMPRESSION)
+
+    def _writer(self, rows: DataFrame, file_prefix: str) -> DataFrameWriter:
+        return rows.write.partitionBy(*self.partition_columns).option("mapreduce.output.basename", file_prefix)
 
     def _notes_on(self, added: DataFrame) -> dict:
         """What an append's version should record about its rows."""

@@ -5,11 +5,14 @@ one small note, so readers get the old table or the new one, and a failed job le
 """
 
 import json
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from tallylake.sources.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer changed the table first. Nothing was published, and the job can be run again."""
@@ -48,6 +51,7 @@ class Versions:
             self._files.create_text(self._note(version.number), json.dumps(version.notes))
         except FileExistsError:
             raise ConcurrentWrite(f"{self._path} changed while this job was writing to it") from None
+        logger.info("published version %d of %s", version.number, self._path)
         return version
 
     def new_folder(self) -> str:

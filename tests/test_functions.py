@@ -1,6 +1,8 @@
 """Column expressions against Python's own libraries. Keys and damaged texts are made up for the tests."""
 
 import base64
+import re
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -51,6 +53,18 @@ def test_text_that_does_not_start_with_a_real_date_has_none():
     assert evaluate(leading_date("text"), texts) == [None] * len(texts)
 
 
+def test_any_one_or_two_wrong_characters_are_judged_as_python_judges_them():
+    def expected(text: str) -> date | None:
+        with suppress(ValueError):
+            return date.fromisoformat(text[:10]) if re.match(r"\d{4}-\d\d-\d\d", text, re.ASCII) else None
+
+    def variants(text: str) -> set[str]:
+        return {text[:at] + other + text[at + 1 :] for at in range(11) for other in "03 +-T\t\x7f\u0663"}
+
+    texts = sorted({twice for once in variants("2000-02-29T10") for twice in variants(once)})
+    assert evaluate(leading_date("text"), texts) == list(map(expected, texts))
+
+
 def test_instants_honour_offsets_and_ignore_fractions():
     texts = ["2024-03-15T23:30:00-05:00", "2024-03-31T02:30:59Z", "1969-12-31T23:59:59+05:45"]
     expected = [datetime.fromisoformat(text).timestamp() for text in texts]

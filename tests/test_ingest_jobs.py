@@ -13,6 +13,7 @@ from tallylake.plans.delivery import deliver_records, replay_errors
 from tallylake.plans.end_to_end import ingest_payloads
 from tallylake.plans.publish import publish_payloads
 from tallylake.plans.raw_store import load_raw_store, redrive_dead_letters
+from tallylake.plans.refresh import merge_lines
 from tallylake.sources.bronze import Bronze
 from tallylake.sources.gold import Gold
 from tallylake.sources.silver import Silver
@@ -117,6 +118,13 @@ def test_delivery_writes_a_pseudonymised_json_line_into_the_folder_of_the_event_
     assert content.endswith(b"}\n")
 
 
+def test_of_copies_delivered_together_the_first_arrival_reaches_silver(lake):
+    records = [record(seq, transaction(amountCents=seq)) for seq in (5, 9, 1, 7, 3)]
+    deliver_records(frame("delivery_records", records), lake, DEFAULT_RULES, KEY)
+    merge_lines(lake.bronze.read_numbered(), lake)
+    assert values(lake.silver.read(), "amountCents") == [1]
+
+
 def test_every_record_lands_once_in_either_bronze_or_errors(lake):
     failing = {
         "bad_base64": record(1, data="%%%"),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake import DEFAULT_RULES, FieldRules
 from tallylake.operators.gold import SPEND
+from tallylake.operators.sizing import BATCH_BYTES_PER_CORE
 from tallylake.plans.delivery import deliver_records
 from tallylake.queries import streams, streams_sql
 from tallylake.sources.bronze import Bronze
@@ -17,6 +18,7 @@ from tallylake.sources.gold import Gold
 from tallylake.sources.inputs import stream_input
 from tallylake.sources.table import UpsertTable
 from tallylake.streaming import ingest
+from tallylake.streaming.balances import balances_table
 from tallylake.streaming.runner import wait_for
 from tests.support import (
     KEY,
@@ -29,6 +31,7 @@ from tests.support import (
     mapping,
     message,
     record,
+    settings,
     stopping_at,
     transaction,
     values,
@@ -88,6 +91,15 @@ def test_three_batches_with_restarts_and_a_repeated_batch_give_the_whole_result(
     assert_matches_sql(resume(query, **{table: rows[-third:]}), odd_dir, getattr(streams_sql, name.upper()))
 
 
+def test_a_backlog_is_taken_in_steps_unless_the_order_of_its_rows_decides(spark, lake, resume, tmp_path):
+    for seq in (3, 2, 1):
+        write_tables(tmp_path / "input", transaction_events=[event(seq, balanceAfterCents=seq)])
+    with settings(spark, {BATCH_BYTES_PER_CORE: 1}):
+        assert values(resume(streams.first_write_stream), "messageSeq") == [1]
+        assert values(resume(streams.account_balance_stream), "balanceCents", "lowestCents") == [(3, 1)]
+    assert balances_table(lake).log.read().count() == 3
+
+
 @pytest.mark.parametrize(("step", "stored"), [((UpsertTable, "upsert"), (0, 1)), ((Bronze, "append"), (1, 0))])
 def test_one_subscriber_fails_and_resumes_without_holding_up_the_other(lake, resume, step, stored):
     with stopping_at(*step):
