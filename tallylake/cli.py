@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.hashing import HashKey
 from tallylake.operators.bronze import ExtraField, dated_lines
+from tallylake.operators.notifications import notified_days
 from tallylake.plans import (
     dashboard,
     dead_letters,
@@ -29,7 +30,7 @@ from tallylake.plans import (
     schema_evolution,
 )
 from tallylake.queries.index import QUERIES
-from tallylake.queries.settings import NEXT_SECRET_SETTING, SECRET_SETTING
+from tallylake.queries.shared import NEXT_SECRET_SETTING, SECRET_SETTING
 from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.session import build_session
 from tallylake.sources.inputs import read_for_parsing, read_input, stream_input
@@ -72,6 +73,7 @@ ARGUMENTS = {
     "--seed": {"type": int, "default": 0, "help": "another seed gives other transactions"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "latest event date (default: today)"},
     "folder": {"help": "new folder to write to"},
+    "layer": {"choices": ["bronze", "silver"]},
     "days": {"nargs": "+", "metavar": "YYYY-MM-DD"},
     "columns": {"nargs": "+", "metavar": "NAME:PATH:TYPE", "help": "for example deviceKind:device.kind:string"},
     "streams": {"nargs": "+", "choices": list(STREAMS), "metavar": "STREAM", "help": ", ".join(STREAMS)},
@@ -103,13 +105,13 @@ class Run:
     def key(self) -> HashKey:
         return _key_from(SECRET_VARIABLE)
 
-    @cached_property
-    def lines(self) -> DataFrame:
+    def lines(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Bronze's dated lines, from wherever the options say; at least those of ``days``."""
         if self.options.files:
-            return dated_lines(read_line_files(self.spark, self.options.files))
+            return dated_lines(read_line_files(self.spark, self.options.files, days))
         if self.options.archive:
             return read_archive(self.spark, self.options.archive)
-        return self.lake.bronze.read_numbered()
+        return self.lake.bronze.read_numbered(days)
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.options.data, name)
@@ -178,7 +180,8 @@ def _deliver(run: Run) -> None:
 @command("refresh", *_LAKE, "--data", *_BRONZE)
 def _refresh(run: Run) -> None:
     """Merge the notified bronze files into silver and bring gold up to date."""
-    refresh.refresh_silver(run.table("file_notifications"), run.lines, run.lake)
+    notices = run.table("file_notifications")
+    refresh.refresh_silver(notices, run.lines(notified_days(notices)), run.lake)
     refresh.refresh_gold(run.lake)
 
 
@@ -214,17 +217,24 @@ def _follow_bronze(run: Run) -> None:
     wait_for(ingest.start_silver_and_gold(run.lake, lines, run.options.drain))
 
 
+@command("follow-notices", *_LAKE, "--data", *_BRONZE, "--drain")
+def _follow_notices(run: Run) -> None:
+    """Merge each newly notified bronze file into silver and keep gold current, without listing all of bronze."""
+    notices = stream_input(run.spark, run.options.data, "file_notifications")
+    wait_for(ingest.start_notified_refresh(notices, run.lake, run.lines, run.options.drain))
+
+
 @command("backfill", *_LAKE, "--data", *_BRONZE)
 def _backfill(run: Run) -> None:
     """Recover the transactions whose file notification was lost."""
-    refresh.backfill_silver(run.table("file_notifications"), run.lines, run.lake)
+    refresh.backfill_silver(run.table("file_notifications"), run.lines(), run.lake)
     refresh.refresh_gold(run.lake)
 
 
 @command("replay-days", "days", *_LAKE, *_BRONZE)
 def _replay_days(run: Run) -> None:
     """Merge whole bronze days into silver again."""
-    refresh.replay_days(run.lines, run.lake, run.options.days)
+    refresh.replay_days(run.lines(run.options.days), run.lake, run.options.days)
     refresh.refresh_gold(run.lake)
 
 
@@ -246,24 +256,24 @@ def _expire_dead_letters(run: Run) -> None:
     dead_letters.expire_dead_letters(run.lake, F.current_timestamp())
 
 
-@command("compact", *_LAKE)
+@command("compact", "layer", *_LAKE)
 def _compact(run: Run) -> None:
-    """Rewrite the small files of each bronze day into few large ones."""
-    run.lake.bronze.compact()
+    """Rewrite the small files of each day of a layer into few large ones."""
+    getattr(run.lake, run.options.layer).compact()
     run.lake.sync_catalog()
 
 
 @command("archive", "folder", *_LAKE, *_BRONZE)
 def _archive(run: Run) -> None:
     """Pack bronze into few files that still tell the order in which its lines were written."""
-    write_archive(run.lines, run.options.folder)
+    write_archive(run.lines(), run.options.folder)
 
 
 @command("add-columns", "columns", *_LAKE, *_BRONZE)
 def _add_columns(run: Run) -> None:
     """Promote fields that only bronze has kept to columns of silver."""
     fields = [ExtraField.parse(text) for text in run.options.columns]
-    schema_evolution.add_silver_columns(run.lake, run.lines, fields)
+    schema_evolution.add_silver_columns(run.lake, run.lines(), fields)
 
 
 @command("erase", *_LAKE, "--data")

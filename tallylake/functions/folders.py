@@ -1,5 +1,6 @@
 """The dated folder layout of bronze: ``events/year=YYYY/month=MM/day=DD/``."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -50,6 +51,18 @@ def folder_day() -> Column:
     return F.concat_ws("-", *DAY_COLUMNS)
 
 
+def day_parts(day: str) -> dict[str, str]:
+    """The year, month and day of a folder named as ``YYYY-MM-DD``."""
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day):
+        raise ValueError(f"the day {day!r} is not written as YYYY-MM-DD")
+    return dict(zip(DAY_COLUMNS, day.split("-")))
+
+
+def day_folder(day: str) -> str:
+    """The path of a folder named as ``YYYY-MM-DD``."""
+    return "/".join([EVENTS_FOLDER, *(f"{name}={part}" for name, part in day_parts(day).items())])
+
+
 def in_folders(days: Iterable[str]) -> Column:
     """Whether a row lies in one of the day folders. On stored layers this prunes partitions."""
     return folder_day().isin(list(days))

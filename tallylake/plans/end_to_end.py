@@ -39,6 +39,6 @@ def ingest_payloads(
         lambda: load_raw_store(messages, lake, batch),
         lambda: deliver_messages(messages, lake, rules, key, batch, order_field=_ARRIVAL.path),
     )
-    folders = merge_lines(lake.bronze.read_numbered(batch), lake, order=[_ARRIVAL.name], order_fields=[_ARRIVAL])
-    lake.sync_catalog(folders)
+    delivered = lake.bronze.read_numbered(batch=batch)
+    lake.sync_catalog(merge_lines(delivered, lake, order=[_ARRIVAL.name], order_fields=[_ARRIVAL]))
     refresh_gold(lake)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.analytics import quality
 from tallylake.operators.metrics import low_episodes
-from tallylake.queries.settings import read_dated_lines, read_events, read_transactions
+from tallylake.queries.shared import read_dated_lines, read_events, read_transactions
 from tallylake.sources.inputs import read_for_parsing, read_input
 
 

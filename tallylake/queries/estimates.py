@@ -14,7 +14,7 @@ from tallylake.analytics.segments import segment_accounts, type_mix
 from tallylake.operators.dedup import ID, identified, last_copies
 from tallylake.operators.gold import VOLUME, aggregate
 from tallylake.operators.pseudonymize import hash_fields
-from tallylake.queries.settings import (
+from tallylake.queries.shared import (
     read_events,
     read_transactions,
     scratch_lake,

@@ -13,7 +13,7 @@ from tallylake.plans.dashboard import run_reports
 from tallylake.plans.end_to_end import ingest_payloads
 from tallylake.plans.event_import import as_silver_rows, import_silver
 from tallylake.plans.refresh import rebuild_gold, refresh_gold
-from tallylake.queries.settings import (
+from tallylake.queries.shared import (
     WHOLE_INPUT,
     read_events,
     read_transactions,

@@ -14,7 +14,7 @@ from tallylake.plans.end_to_end import DEFAULT_TOPIC
 from tallylake.plans.publish import publish_payloads
 from tallylake.plans.raw_store import load_raw_store, redrive_dead_letters
 from tallylake.plans.rule_sets import load_rule_sets
-from tallylake.queries.settings import WHOLE_INPUT, read_events, scratch_lake, session_key, split_by_arrival
+from tallylake.queries.shared import WHOLE_INPUT, read_events, scratch_lake, session_key, split_by_arrival
 from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.schemas import BIGINT, DAY_COLUMNS, ENVELOPE, IDENTIFIER_FIELDS, STRING, TRANSACTION, schema
 from tallylake.sources.inputs import read_for_parsing, read_input

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.analytics import ledger, lifecycle, networks
-from tallylake.queries.settings import read_events, read_transactions, with_hashed_accounts
+from tallylake.queries.shared import read_events, read_transactions, with_hashed_accounts
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallylake.plans.key_rotation import rotate_key
 from tallylake.plans.leak_repair import repair_leaks
 from tallylake.plans.refresh import merge_lines
 from tallylake.plans.rule_sets import load_rule_sets
-from tallylake.queries.settings import (
+from tallylake.queries.shared import (
     WHOLE_INPUT,
     next_session_key,
     read_dated_lines,

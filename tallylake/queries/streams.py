@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.folders import folder_path
 from tallylake.operators.bronze import dated_lines
 from tallylake.operators.parsing import parse_json
-from tallylake.queries.settings import scratch_lake, session_key
+from tallylake.queries.shared import scratch_lake, session_key
 from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.schemas import IDENTIFIER_FIELDS, STRING, schema
 from tallylake.sources.inputs import stream_for_parsing, stream_input

@@ -1,6 +1,7 @@
 """The bronze layer: append-only, newline-delimited JSON under ``events/year=YYYY/month=MM/day=DD/``."""
 
 import math
+from collections.abc import Iterable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ LINES = schema(schema(line=STRING), DAY_FOLDER)
 
 # Spark ends a file by its number of lines. A pseudonymised transaction takes a little less than this.
 _BYTES_PER_LINE = 700
+_FILES_PER_TASK = 16
 
 # The first copy in a file wins in silver, so lines are written in the order of those of these columns that they have.
 _ORDER_COLUMNS = ("approximateArrivalTimestamp", *LINE_ORDER)
@@ -68,9 +70,9 @@ class Bronze(Table):
             .agg(F.sum("count").alias("lineCount"), F.sum("bytes").alias("byteCount"), F.count("*").alias("files"))
         )
 
-    def read_numbered(self, batch: str | None = None) -> DataFrame:
+    def read_numbered(self, days: Iterable[str] | None = None, batch: str | None = None) -> DataFrame:
         """The lines with their ``objectKey``, ``lineNo`` and ``writtenAt``, which decide who is first into silver."""
-        return dated_lines(read_line_files(self.spark, f"{self.path}/{self.generation()}", files_of(batch)))
+        return dated_lines(read_line_files(self.spark, f"{self.path}/{self.generation()}", days, files_of(batch)))
 
     def stream_numbered(self) -> DataFrame:
         """``read_numbered`` as a stream that takes each file once, oldest first."""
@@ -98,8 +100,10 @@ class Bronze(Table):
             files += shares[day]["count"]
         share = constant(shares, "map<string,struct<first:int,count:int>>")[folder_day()]
         file_no = share["first"] + F.pmod(F.hash("objectKey", "lineNo"), share["count"])
-        tasks = math.ceil(sum(size for _, size in sizes) / self._file_bytes)
-        return lines.repartitionById(max(tasks, self.spark.sparkContext.defaultParallelism), file_no)
+        # The files of one day must go to different tasks, but a task can write files of several days.
+        by_size = math.ceil(sum(size for _, size in sizes) / (_FILES_PER_TASK * self._file_bytes))
+        tasks = max(by_size, self.spark.sparkContext.defaultParallelism, *(day["count"] for day in shares.values()))
+        return lines.repartitionById(tasks, file_no)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*LINES.names, *(name for name in _ORDER_COLUMNS if name in rows.columns))

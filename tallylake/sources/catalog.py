@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallylake.functions.folders import folder_path, parts_of_key
+from tallylake.functions.folders import day_parts, folder_path, parts_of_key
 from tallylake.operators.bronze import folder_days
 from tallylake.operators.gold import GOLD_TABLES
 from tallylake.operators.parsing import typed_fields_sql
@@ -105,9 +105,7 @@ class Catalog:
         return self.spark.sql(f"SHOW PARTITIONS {table}").withColumns(parts_of_key("partition")).drop("partition")
 
     def _add_partitions(self, table: str, days: list[str]) -> None:
-        if not all(re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day) for day in days):
-            raise ValueError("days must be written as YYYY-MM-DD")
-        specs = ["PARTITION (year='{}', month='{}', day='{}')".format(*day.split("-")) for day in days]
+        specs = ["PARTITION (year='{year}', month='{month}', day='{day}')".format(**day_parts(day)) for day in days]
         for start in range(0, len(specs), _PARTITIONS_PER_STATEMENT):
             some = " ".join(specs[start : start + _PARTITIONS_PER_STATEMENT])
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {some}")

@@ -88,7 +88,7 @@ class Lake:
         return f"{self.root}/restricted/checkpoints/{stream}"
 
     def sync_catalog(self, bronze_days: Sequence[str] = ()) -> None:
-        """Bring the SQL tables up to date, if this lake has a database."""
+        """If this lake has a database: create or update its SQL tables, and register ``bronze_days``."""
         if self._database is not None:
             self.catalog.ensure_tables()
             if bronze_days:

@@ -3,21 +3,30 @@
 The readers work on any folder that has an ``events/`` tree, whether this library or a delivery service wrote it.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.folders import EVENTS_FOLDER
+from tallylake.functions.folders import EVENTS_FOLDER, day_folder
 from tallylake.operators.sizing import batch_bytes, gather_partitions
 from tallylake.schemas import DATED_LINES, DAY_COLUMNS, INPUTS
+from tallylake.sources.filesystem import FileSystem
 
 # Numbering lines needs each file in one piece. Delivery flushes at 64 MB, so a file is no larger than a usual split.
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
-def read_line_files(spark: SparkSession, folder: str, file_pattern: str = "*") -> DataFrame:
-    """The lines of the files under ``<folder>/events/``. A filter on ``objectKey`` keeps other files unopened."""
-    reader = spark.read.options(**_WHOLE_FILES, pathGlobFilter=file_pattern)
-    return _numbered(reader.format("text").load(f"{folder}/{EVENTS_FOLDER}"))
+def read_line_files(
+    spark: SparkSession, folder: str, days: Iterable[str] | None = None, file_pattern: str = "*"
+) -> DataFrame:
+    """The lines of the files under ``<folder>/events/``. A filter on ``objectKey`` keeps other files unopened.
+
+    With ``days``, given as ``YYYY-MM-DD``, other day folders are not even listed.
+    """
+    paths = [f"{folder}/{EVENTS_FOLDER}"] if days is None else [f"{folder}/{day_folder(day)}" for day in days]
+    present = list(filter(FileSystem(spark, folder).exists, paths))
+    return _numbered(spark.read.options(**_WHOLE_FILES, pathGlobFilter=file_pattern).format("text").load(present))
 
 
 def stream_line_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,10 @@ class Silver(Table):
         """``Table.rewrite``; ``changed_days`` promises that gold stays right on all other days."""
         super().rewrite(change, *args, changedDays=changed_days, **options)
 
+    def compact(self) -> None:
+        """Rewrite the small files that merges leave in each day as few large ones."""
+        self.rewrite(lambda rows: rows, changed_days=[])
+
     def changes_since(self, number: int) -> Changes:
         latest = self._begin().number
         notes = [self.versions.get(later).notes for later in range(number + 1, latest + 1)]

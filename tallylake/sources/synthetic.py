@@ -43,6 +43,7 @@ ACCOUNTS_PER_CUSTOMER = 2
 MAX_AGE_DAYS = 365
 MAX_BALANCE_CENTS = 500_000
 PERCENT_WITH_BANK_REFERENCE = 30
+MAX_REQUESTS_PER_SEED = 10**12
 
 
 def generate_transactions(spark: SparkSession, count: int, as_of: date, seed: int = 0) -> DataFrame:
@@ -51,9 +52,9 @@ def generate_transactions(spark: SparkSession, count: int, as_of: date, seed: in
 
 
 def generate_payloads(spark: SparkSession, count: int, as_of: date, seed: int = 0) -> DataFrame:
-    """The same transactions as webhook calls, all received at the end of ``as_of``."""
+    """The same transactions as webhook calls, all received at the end of ``as_of``. Seeds share no request id."""
     return _invent(spark.range(count), F.col("id"), F.lit(as_of), count, seed).select(
-        F.col("id").alias("requestId"),
+        (F.col("id") + seed * MAX_REQUESTS_PER_SEED).alias("requestId"),
         F.timestamp_seconds((F.unix_date(F.lit(as_of)).cast("bigint") + 1) * DAY_SECONDS).alias("receivedAt"),
         F.to_json(F.struct(*TRANSACTION.names), {"ignoreNullFields": "false"}).alias("body"),
     )

@@ -1,12 +1,15 @@
 """The streams that keep the lake's layers current: the fan-out, bronze delivery, and silver with gold."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.hashing import HashKey
+from tallylake.operators.notifications import notified_days
 from tallylake.plans.delivery import check_delivery_settings, deliver_messages, deliver_records
 from tallylake.plans.raw_store import load_raw_store
-from tallylake.plans.refresh import merge_lines, refresh_gold
+from tallylake.plans.refresh import merge_lines, refresh_gold, refresh_silver
 from tallylake.rules import FieldRules
 from tallylake.sources.lake import Lake
 from tallylake.streaming.runner import start_stream
@@ -68,3 +71,24 @@ def start_silver_and_gold(lake: Lake, lines: DataFrame | None = None, drain: boo
         refresh_gold(lake)
 
     return start_stream(lines, lake.checkpoint(name), merge_and_refresh, drain)
+
+
+def start_notified_refresh(
+    notifications: DataFrame,
+    lake: Lake,
+    lines_of: Callable[[list[str]], DataFrame] | None = None,
+    drain: bool = False,
+) -> StreamingQuery:
+    """Keep silver and gold current from streamed file notifications; run this or ``start_silver_and_gold``.
+
+    Watching bronze lists all of it at every trigger, while this lists only the notified days, so it suits a large
+    bronze. ``lines_of`` gives the dated lines of some days, by default from the lake's own bronze.
+    """
+    lake.sync_catalog()
+    lines_of = lines_of or lake.bronze.read_numbered
+
+    def merge_and_refresh(notices: DataFrame, _: str) -> None:
+        refresh_silver(notices, lines_of(notified_days(notices)), lake)
+        refresh_gold(lake)
+
+    return start_stream(notifications, lake.checkpoint("notified_refresh"), merge_and_refresh, drain)

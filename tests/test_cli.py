@@ -52,6 +52,7 @@ def test_bronze_files_of_another_writer_are_refreshed_backfilled_and_followed(sq
     add_file("notified")
     add_file("lost")
     run("refresh", "--data", tmp_path, "--files", tmp_path)
+    run("follow-notices", "--data", tmp_path, "--files", tmp_path, "--drain")
     assert values(sql_lake.gold.read(VOLUME), "txCount") == [1]
     run("backfill", "--data", tmp_path, "--files", tmp_path)
     add_file("archived")
@@ -74,8 +75,8 @@ def test_single_stages_and_their_recovery(sql_lake, run, tmp_path, capsys):
     for stage in ("publish", "load-raw", "deliver"):
         run(stage, "--data", tmp_path)
     assert sql_lake.refusals().count() == 4
-    for job in ("redrive", "replay-errors", "expire-dead-letters", "compact", "rebuild-gold", "refusals"):
-        run(job)
+    for job in ("redrive", "replay-errors", "expire-dead-letters", "compact bronze", "rebuild-gold", "refusals"):
+        run(*job.split())
     assert values(sql_lake.refusals(), "reason") == ["not_object"]
     assert "not_object" in capsys.readouterr().out
     run("unused-folders")

@@ -13,7 +13,7 @@ from tallylake.analytics.segments import SHARES
 from tallylake.operators.dedup import last_copies
 from tallylake.queries import estimates
 from tallylake.queries.index import QUERIES
-from tallylake.queries.settings import read_events
+from tallylake.queries.shared import read_events
 from tallylake.queries.shared_sql import TRANSACTIONS, hmac
 from tests.support import KEY, dicts, digest, event, frame, input_rows, mapping, run_sql, values, write_tables
 

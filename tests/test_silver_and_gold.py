@@ -90,6 +90,17 @@ def test_replaying_a_day_merges_all_of_its_files_and_no_others(lake):
     assert values(lake.silver.read(), "transactionId") == ["t1", "t2"]
 
 
+def test_compacting_silver_leaves_one_file_per_day_and_nothing_for_gold_to_do(lake):
+    for one in ("t1", "t2"):
+        merge(lake, "2024-03-15", transaction(one))
+    refresh_gold(lake)
+    rows, parts = values(lake.silver.read()), lake.gold.parts()
+    lake.silver.compact()
+    refresh_gold(lake)
+    assert len(data_files(lake.silver.location())) == 1
+    assert (values(lake.silver.read()), lake.gold.parts()) == (rows, parts)
+
+
 def test_new_columns_are_filled_from_the_line_that_each_row_came_from(sql_lake):
     fields = [ExtraField("channel", "channel", "string"), ExtraField("deviceKind", "device.kind", "string")]
     sent = [transaction(channel=3), transaction(channel="later"), transaction("t2", device={"kind": "phone"})]

@@ -25,11 +25,14 @@ from tests.support import (
     START,
     Stop,
     assert_matches_sql,
+    data_files,
     event,
     frame,
     input_rows,
     mapping,
     message,
+    notice,
+    object_key,
     record,
     settings,
     stopping_at,
@@ -129,6 +132,23 @@ def test_the_stream_follows_bronze_files_from_empty_through_a_gold_failure_and_a
     assert sql_lake.catalog.table(BRONZE_TABLE).count() == 5
 
 
+def test_streamed_notices_merge_their_files_and_tolerate_missing_ones(spark, lake, tmp_path):
+    def drain(*notices: dict) -> None:
+        data_dir = write_tables(tmp_path, file_notifications=list(notices))
+        wait_for(ingest.start_notified_refresh(stream_input(spark, data_dir, "file_notifications"), lake, drain=True))
+
+    records = [record(1, transaction()), record(2, transaction("t2", occurredAt="2024-03-16"))]
+    deliver_records(frame("delivery_records", records), lake, DEFAULT_RULES, KEY)
+    first, second = sorted(data_files(lake.bronze.location()))
+    drain(notice(1))
+    drain(notice(2, first, object_key("2020-01-01", "missing.json")))
+    assert values(lake.gold.read(SPEND), "day") == [date(2024, 3, 15)]
+    with stopping_at(Gold, "refresh"):
+        drain(notice(3, second))
+    drain()
+    assert values(lake.gold.read(SPEND), "day") == [date(2024, 3, 15), date(2024, 3, 16)]
+
+
 def test_a_stop_between_totals_and_states_counts_no_batch_twice(resume):
     resume(streams.latest_state_gold_stream, transaction_events=[event(1, status="pending")])
     with stopping_at(UpsertTable, "upsert"):

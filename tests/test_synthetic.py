@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.queries import ingest
-from tallylake.queries.settings import read_events
+from tallylake.queries.shared import read_events
 from tallylake.schemas import TRANSACTION
 from tallylake.sources.synthetic import CATEGORIES, generate_transactions, shadow_traffic
 from tests.support import values
