@@ -4,15 +4,15 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import BinaryType
 
 from tallylake.functions.dates import month_text
 from tallylake.functions.text import non_empty
+from tallylake.operators.bloom import blocks_for, bloom_filter, screen
 from tallylake.operators.dedup import ID
 from tallylake.schemas import BIGINT, DATE, schema
 
 ACCOUNT_SKETCHES = schema(day=DATE, txCount=BIGINT, sketch=BinaryType())
-ID_FILTER = schema(blocks=BIGINT, block=BIGINT, words=ArrayType(BIGINT))
 
 # 2**15 HyperLogLog registers: about 16 kB per day and a standard error of 0.6 percent.
 _HLL_LOG_REGISTERS = 15
@@ -20,8 +20,6 @@ _HLL_LOG_REGISTERS = 15
 _KLL_SIZE = 4000
 # Tracking this many items bounds the error of a count at 0.1 percent of the rows.
 _TRACKED_ITEMS = 2000
-# Blocks of eight 64-bit words at 40 ids each: 13 bits per id, and 0.3 percent false positives.
-_BLOCK_WORDS, _IDS_PER_BLOCK = 8, 40
 
 
 def daily_account_sketches(transactions: DataFrame) -> DataFrame:
@@ -94,32 +92,10 @@ def heavy_counterparties(transactions: DataFrame) -> DataFrame:
 
 
 def id_filter(known: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the transaction ids, as a table with one row per block.
-
-    An id sets one bit in each word of a single block. The filter is therefore built by an aggregation and probed by
-    a join, and never has to fit on one machine as Spark's built-in one must.
-    """
-    distinct_ids = known.agg(F.approx_count_distinct(*ID)).first()[0]
-    blocks = F.lit(distinct_ids // _IDS_PER_BLOCK + 1).cast("bigint")
-    words = F.array(*(F.bit_or(_bit_in_word(word)) for word in range(_BLOCK_WORDS)))
-    return known.groupBy(_block(blocks).alias("block")).agg(blocks.alias("blocks"), words.alias("words"))
+    """A Bloom filter of the transaction ids, at 13 bits for each."""
+    return bloom_filter(known, ID, blocks_for(known.agg(F.approx_count_distinct(*ID)).first()[0]))
 
 
 def screen_ids(incoming: DataFrame, stored_filter: DataFrame) -> DataFrame:
     """Add ``maybeSeen`` to rows that hold each id once. False means that the id is certainly new."""
-    blocks = stored_filter.agg(F.max("blocks")).first()[0] or 1
-    bits_set = [F.col("words")[word].bitwiseAND(_bit_in_word(word)) != 0 for word in range(_BLOCK_WORDS)]
-    return (
-        incoming.withColumn("block", _block(F.lit(blocks)))
-        .join(stored_filter, "block", "left")
-        .select(*incoming.columns, F.coalesce(F.least(*bits_set), F.lit(False)).alias("maybeSeen"))
-    )
-
-
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(*ID), blocks)
-
-
-def _bit_in_word(word: int) -> Column:
-    position = F.shiftright(F.xxhash64(F.lit("bits"), *ID), 6 * word).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    return screen(incoming, ID, stored_filter.agg(F.max("blocks")).first()[0] or 1, stored_filter)

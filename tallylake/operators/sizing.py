@@ -24,6 +24,11 @@ def piece_rows(spark: SparkSession) -> int:
     return _setting(spark, PIECE_ROWS)
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that may be sent to every executor."""
+    return _setting(spark, BROADCAST_BYTES)
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How much input a stream takes at once, so that a backlog is worked off in steps that each count."""
     return _setting(spark, BATCH_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
@@ -42,26 +47,7 @@ def is_small(rows: DataFrame) -> bool:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, measured uncompressed with one job, stay within the limit for broadcasts."""
     measured = rows.agg(F.sum(sum(map(_field_bytes, rows.schema)))).first()[0]
-    return (measured or 0) <= _setting(rows.sparkSession, BROADCAST_BYTES)
-
-
-def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose keys occur in ``wanted``. For a small batch the store is scanned but not shuffled."""
-    wanted = wanted.select(*keys)
-    small_batch = not is_small(stored) and fits_broadcast(wanted)
-    return stored.join(F.broadcast(wanted) if small_batch else wanted.distinct(), list(keys), "left_semi")
-
-
-def rows_without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``batch`` rows whose keys are not in ``stored``. Both hold each key once, so neither side is skewed.
-
-    An anti join can only broadcast its right side, the large one here. For a small batch the stored keys are
-    therefore first narrowed to the batch's own, which proves them small too, and the store is never shuffled.
-    """
-    wanted, known = batch.select(*keys), stored.select(*keys)
-    if not is_small(known) and fits_broadcast(wanted):
-        known = F.broadcast(known.join(F.broadcast(wanted), list(keys), "left_semi"))
-    return batch.join(known, list(keys), "left_anti")
+    return (measured or 0) <= broadcast_bytes(rows.sparkSession)
 
 
 def gather_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

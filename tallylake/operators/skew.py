@@ -40,9 +40,9 @@ class Salting:
         self._pieces = F.when(key.isin(list(cuts)), pieces[key.cast("string")]).otherwise(1)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one salt. It depends only on the row's values, so a retried task deals them out alike."""
+        """Give each row one salt, from its values and its partition: exact copies spread too, and retries agree."""
         plain = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
-        return rows.withColumn(SALT, F.pmod(F.hash(*plain), self._pieces))
+        return rows.withColumn(SALT, F.pmod(F.hash(*plain, F.spark_partition_id()), self._pieces))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row of the join's other side once for every salt of its key."""

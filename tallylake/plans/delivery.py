@@ -11,8 +11,8 @@ from tallylake.operators.dedup import ID
 from tallylake.operators.delivery import EVENT_TIME, check_envelopes, check_records, with_bronze_lines
 from tallylake.operators.parsing import parse_json
 from tallylake.operators.pseudonymize import missing_field
-from tallylake.operators.sizing import rows_with_keys
 from tallylake.operators.skew import lookup
+from tallylake.operators.store_joins import rows_with_keys
 from tallylake.rules import FieldRules, InvalidRules
 from tallylake.schemas import BRONZE_RECORD, DAY_COLUMNS, DELIVERY_ERRORS, STRING, schema
 from tallylake.session import cached, run_together

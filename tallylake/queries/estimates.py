@@ -11,6 +11,7 @@ from tallylake.analytics.categories import MODEL_INPUTS, CategoryModel
 from tallylake.analytics.counterparties import resolve_counterparties
 from tallylake.analytics.forecast import forecast_daily_volume
 from tallylake.analytics.segments import segment_accounts, type_mix
+from tallylake.operators.bloom import BLOOM_FILTER
 from tallylake.operators.dedup import ID, identified, last_copies
 from tallylake.operators.gold import VOLUME, aggregate
 from tallylake.operators.pseudonymize import hash_fields
@@ -49,7 +50,7 @@ def approx_seen_ids(
 ) -> DataFrame:
     """Store a Bloom filter of the earlier ids, and screen the ids from ``incoming_from`` on against it alone."""
     known, incoming = split_by_arrival(identified(read_events(spark, data_dir)), incoming_from)
-    stored = scratch_lake(spark).table("summaries/known_ids", sketches.ID_FILTER)
+    stored = scratch_lake(spark).table("summaries/known_ids", BLOOM_FILTER)
     stored.append(sketches.id_filter(known))
     return sketches.screen_ids(incoming.groupBy(*ID).agg(F.count_distinct("messageSeq").alias("copies")), stored.read())
 

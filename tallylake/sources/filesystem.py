@@ -8,6 +8,10 @@ from collections.abc import Iterator
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# On a local or mounted disk Hadoop puts a checksum file beside each data file, which doubles the files that a write
+# to hundreds of day folders creates. Parquet pages have checksums of their own. Other file systems ignore this.
+WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _own_folders: set[str] = set()
 # HDFS refuses to rename onto an existing file, but a local disk does not.
 _naming = threading.Lock()
@@ -65,15 +69,19 @@ class FileSystem:
             if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
                 raise FileExistsError(path)
 
-    def move_contents(self, source: str, target: str) -> None:
-        """Move a folder's files into another, merging subfolders. After an interruption, call it again."""
-        for name in self.children(source):
-            try:
-                self._move(f"{source}/{name}", f"{target}/{name}")
-            except (OSError, Py4JJavaError):
-                # If the entry is gone, another writer is completing the same move.
-                if self.exists(f"{source}/{name}"):
-                    raise
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder, merging it into a folder that exists. After an interruption, call it again."""
+        old, new = self._path(source), self._path(target)
+        try:
+            if self._fs.isDirectory(new):
+                for name in self.children(source):
+                    self.move(f"{source}/{name}", f"{target}/{name}")
+            elif self._fs.exists(new) or not self._fs.rename(old, new):
+                raise OSError(f"could not move {source} to {target}")
+        except (OSError, Py4JJavaError):
+            # If the source is gone, another writer has completed the same move.
+            if self._fs.exists(old):
+                raise
 
     def new_folder(self, parent: str, label: str) -> str:
         """A path under ``parent`` that nothing has used before and that this process may remove again."""
@@ -90,13 +98,6 @@ class FileSystem:
         _own_folders.discard(folder)
         return self._fs.delete(self._path(folder), True)
 
-    def _move(self, source: str, target: str) -> None:
-        old, new = self._path(source), self._path(target)
-        if self._fs.isDirectory(new):
-            self.move_contents(source, target)
-        elif self._fs.exists(new) or not self._fs.rename(old, new):
-            raise OSError(f"could not move {source} to {target}")
-
     def _visible_names(self, folder: str) -> Iterator[str]:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         names = (entries[index].getPath().getName() for index in range(len(entries)))

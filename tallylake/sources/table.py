@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.operators.dedup import last_per_key
-from tallylake.operators.sizing import gather_partitions, rows_with_keys, rows_without_keys
+from tallylake.operators.sizing import gather_partitions
+from tallylake.operators.store_joins import rows_with_keys, rows_without_keys
 from tallylake.schemas import BIGINT, BOOLEAN, schema
 from tallylake.session import cached, retrying
-from tallylake.sources.filesystem import FileSystem
+from tallylake.sources.filesystem import WITHOUT_SIDE_FILES, FileSystem
 from tallylake.sources.versions import ConcurrentWrite, Version, Versions
 
 Change = Callable[[DataFrame], DataFrame]
@@ -74,13 +75,16 @@ class Table:
         file_name = F.col("_metadata.file_name") if self.location() else F.lit("")
         return file_name.startswith(_file_prefix(batch))
 
-    def has_batch(self, batch: str) -> bool:
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether a write of that name has taken effect. One without a name is never recognised."""
+        if not batch:
+            return False
         self._begin()
         return self.files.exists(self._receipt(batch))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. A named ``batch`` is added exactly once, however often and wherever the job is interrupted."""
-        if batch and self.has_batch(batch):
+        if self.has_batch(batch):
             return
         folder = self._write(rows, _file_prefix(batch))
         # The rows do not depend on the table, so an append that another writer overtakes only publishes again.
@@ -88,7 +92,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
         """Add those of ``rows``, which hold each key once, whose keys the table has never seen."""
-        if batch and self.has_batch(batch):
+        if self.has_batch(batch):
             return
         version = self._begin()
         if self.location() is None:
@@ -111,7 +115,7 @@ class Table:
         If the write fails, or ``check`` raises on what was written, the table stays as it was. A change that does
         not shuffle leaves each partition's rows together, so ``regroup=False`` saves shuffling the table.
         """
-        if batch and self.has_batch(batch):
+        if self.has_batch(batch):
             return
         version = self._begin()
         folder = self._write(change(self.read()), REWRITTEN, regroup)
@@ -127,7 +131,9 @@ class Table:
         """Commit to a written folder with a note, and only then move its files into the table."""
         if "folder" not in version.notes:
             self._complete(self.versions.publish(version, folder=folder, batch=batch, writes=1))
-        elif (batch and self.has_batch(batch)) or (added := self._written(folder)).isEmpty():
+            return
+        added = self._written(folder)
+        if self.has_batch(batch) or added.isEmpty():
             self.files.remove_if_own(f"{self.path}/{folder}")
             self._acknowledge(batch)
         else:
@@ -143,7 +149,7 @@ class Table:
     def _complete(self, version: Version) -> None:
         staged = version.notes.get("staged")
         if staged and self.files.exists(f"{self.path}/{staged}"):
-            self.files.move_contents(f"{self.path}/{staged}", f"{self.path}/{version.notes['folder']}")
+            self.files.move(f"{self.path}/{staged}", f"{self.path}/{version.notes['folder']}")
             self.files.remove_if_own(f"{self.path}/{staged}")
         self._acknowledge(version.notes.get("batch"))
 
@@ -176,7 +182,8 @@ class Table:
         self._writer(rows, file_prefix).parquet(folder, compression=COMPRESSION)
 
     def _writer(self, rows: DataFrame, file_prefix: str) -> DataFrameWriter:
-        return rows.write.partitionBy(*self.partition_columns).option("mapreduce.output.basename", file_prefix)
+        writer = rows.write.options(**WITHOUT_SIDE_FILES).partitionBy(*self.partition_columns)
+        return writer.option("mapreduce.output.basename", file_prefix)
 
     def _notes_on(self, added: DataFrame) -> dict:
         """What an append's version should record about its rows."""

@@ -7,10 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 
 from tallylake.operators.bronze import dated_lines
-from tallylake.operators.sizing import SMALL_INPUT_BYTES, rows_without_keys
+from tallylake.operators.sizing import BROADCAST_BYTES, SMALL_INPUT_BYTES
+from tallylake.operators.store_joins import rows_with_keys, rows_without_keys
 from tallylake.plans.refresh import merge_lines
 from tallylake.queries import gold, ingest
-from tests.support import SECRET, file_lines, frame, object_key, settings, transaction
+from tests.support import SECRET, file_lines, frame, object_key, settings, transaction, values
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -58,3 +59,12 @@ def test_reading_silver_by_day_prunes_partitions(lake):
 def test_a_small_batch_is_merged_without_shuffling_the_store(spark):
     with settings(spark, {SMALL_INPUT_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "hashpartitioning" not in plan_of(rows_without_keys(spark.range(10), spark.range(10**12), ["id"]))
+
+
+@pytest.mark.parametrize(("limit", "broadcasts", "screens"), [(20_000, 2, False), (5000, 1, True), (100, 0, False)])
+def test_each_way_of_matching_a_batch_gives_the_same_rows(spark, large_plans, limit, broadcasts, screens):
+    batch, store = spark.range(-500, 500), spark.range(100_000)
+    with settings(spark, {BROADCAST_BYTES: limit}):
+        new, known = rows_without_keys(batch, store, ["id"]), rows_with_keys(store, batch, ["id"])
+    assert (plan_of(new).count("BroadcastExchange"), "bit_or" in plan_of(new)) == (broadcasts, screens)
+    assert (values(new, "id"), values(known, "id")) == (list(range(-500, 0)), list(range(500)))

@@ -62,6 +62,11 @@ def test_only_hot_keys_are_salted(skewed, large_plans):
     assert set(salts.values()) == {1}
 
 
+def test_exact_copies_of_one_row_are_spread_too(spark, large_plans):
+    copies = spark.range(ROWS, numPartitions=16).select(F.lit("hot").alias("key"))
+    assert len(set(values(Salting(copies, ["key"]).scatter(copies), SALT))) > 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_salted_and_broadcast_lookups_equal_the_plain_join(spark, skewed, large_plans, how, broadcast_bytes):

@@ -44,7 +44,7 @@ def test_a_named_batch_is_appended_once(table, rows):
     assert values(table.read("a")) == [(2, "a"), (3, "a")]
 
 
-@pytest.mark.parametrize("step", [(Table, "_save"), (Versions, "publish"), (FileSystem, "move_contents")])
+@pytest.mark.parametrize("step", [(Table, "_save"), (Versions, "publish"), (FileSystem, "move")])
 def test_a_batch_that_stopped_at_any_step_is_completed_by_a_rerun(lake, table, rows, step):
     with stopping_at(*step):
         table.append(rows(2, 6), "batch")
@@ -53,7 +53,7 @@ def test_a_batch_that_stopped_at_any_step_is_completed_by_a_rerun(lake, table, r
 
 
 def test_a_half_moved_batch_is_completed_by_the_next_writer(lake, table, rows):
-    with stopping_at(FileSystem, "move_contents"):
+    with stopping_at(FileSystem, "move"):
         table.append(rows(2, 6), "batch")
     first_file = min(local_path(table.path).rglob("batch.part-*"))
     first_file.rename(local_path(table.location()) / first_file.name)
