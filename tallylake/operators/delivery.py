@@ -30,34 +30,34 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def check_envelopes(rows: DataFrame, text: ColumnOrName, rules: FieldRules) -> DataFrame:
-    """Add the open ``payload`` of each envelope and the first ``reason`` that keeps it out of bronze, or null.
+    """Add each envelope's open ``payload``, its ``eventTime`` and the first ``reason`` that keeps it out of bronze.
 
     The reasons are bad_envelope, bad_message, missing_date, ``missing_<field>`` for any other required field,
     and bad_date.
     """
-    payload = F.col("payload")
+    payload, event_time = F.col("payload"), F.col("eventTime")
     missing = missing_field(payload, rules)
-    event_time = as_text(payload[EVENT_TIME])
     reason = F.coalesce(
         "reason",
         F.when(missing != EVENT_TIME, F.concat(F.lit("missing_"), missing))
         .when(event_time.isNull(), "missing_date")
         .when(leading_date(event_time).isNull(), "bad_date"),
     )
-    return open_envelopes(rows, text, OPEN_RECORD).withColumn("reason", reason)
+    opened = open_envelopes(rows, text, OPEN_RECORD)
+    return evaluate_once(opened, "eventTime", as_text(payload[EVENT_TIME])).withColumn("reason", reason)
 
 
 def check_records(records: DataFrame, rules: FieldRules) -> DataFrame:
     """``check_envelopes`` for base64 delivery records, which can also fail as bad_base64."""
     checked = check_envelopes(decode_records(records), "decodedText", rules)
     reason = F.when(F.col("valid"), F.col("reason")).otherwise("bad_base64")
-    return checked.select(*records.columns, "payload", reason.alias("reason"))
+    return checked.select(*records.columns, "payload", "eventTime", reason.alias("reason"))
 
 
 def with_bronze_lines(checked: DataFrame, rules: FieldRules, key: HashKey) -> DataFrame:
     """Add ``line``, ``year``, ``month`` and ``day`` to checked rows; they are null where there is a reason."""
     payload, passed = F.col("payload"), F.col("reason").isNull()
-    folder = {name: F.when(passed, part) for name, part in parts_of_time(as_text(payload[EVENT_TIME])).items()}
+    folder = {name: F.when(passed, part) for name, part in parts_of_time("eventTime").items()}
     ruled = checked.withColumn("_record", F.when(passed, pseudonymized_record(payload, rules, key)))
     return ruled.withColumns({"line": as_line(F.col("_record")), **folder}).drop("_record")
 
@@ -75,7 +75,7 @@ def transform_records(records: DataFrame, rules: FieldRules, key: HashKey) -> Da
     payload, record = F.col("payload"), F.col("record")
     passes = payload.isNotNull() & missing_field(payload, rules).isNull()
     opened = open_envelopes(decode_records(records), "decodedText", OPEN_RECORD)
-    return evaluate_once(opened, "record", F.when(passes, pseudonymized_record(payload, rules, key))).select(
+    return opened.withColumn("record", F.when(passes, pseudonymized_record(payload, rules, key))).select(
         "recordId",
         F.when(record.isNotNull(), "Ok").otherwise("ProcessingFailed").alias("result"),
         F.coalesce(to_base64(F.concat(as_line(record), F.lit("\n"))), "data").alias("data"),

@@ -1,7 +1,9 @@
 """Strict JSON parsing of a text column.
 
 Left alone, ``from_json`` accepts single quotes and trailing text, returns half of a damaged object and unpacks
-arrays. The parsers here give null for anything but exactly one well-formed JSON value of the wanted shape.
+arrays. The parsers here give null for anything but exactly one well-formed JSON value of the wanted shape. They
+also give null beyond Spark's own limits: a string of over 20 million characters, over 1000 levels or digits, or a
+kept nested object that repeats a name.
 """
 
 from collections.abc import Sequence

@@ -14,9 +14,16 @@ BROADCAST_BYTES = "spark.tallylake.broadcastBytes"
 PIECE_ROWS = "spark.tallylake.pieceRows"
 BATCH_BYTES_PER_CORE = "spark.tallylake.batchBytesPerCore"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, BROADCAST_BYTES: 32 << 20, PIECE_ROWS: 100_000, BATCH_BYTES_PER_CORE: 1 << 28}
+_MIB = 1 << 20
+_DEFAULTS = {
+    SMALL_INPUT_BYTES: 2 * _MIB,
+    BROADCAST_BYTES: 32 * _MIB,
+    PIECE_ROWS: 20_000,
+    BATCH_BYTES_PER_CORE: 256 * _MIB,
+}
 
 _BYTES_PER_FIELD = 16
+_SMALL_WRITE_FACTOR = 4
 
 
 def piece_rows(spark: SparkSession) -> int:
@@ -56,7 +63,7 @@ def gather_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rebalancing splits a hot folder over many tasks. For a small batch it would also merge all folders into one
     task, although writing them costs per file rather than per byte.
     """
-    if is_small(rows):
+    if estimated_bytes(rows) < _SMALL_WRITE_FACTOR * _setting(rows.sparkSession, SMALL_INPUT_BYTES):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
 

@@ -85,7 +85,8 @@ def replay_errors(lake: Lake, rules: FieldRules, key: HashKey) -> DataFrame:
     undated = lake.errors.read().where(F.col("reason").isin("missing_date", "bad_date")).drop("reason")
     repairable = (
         check_records(undated, rules)
-        .where(leading_date(as_text(payload["settledAt"])).isNotNull())
+        .withColumn("eventTime", as_text(payload["settledAt"]))
+        .where(leading_date("eventTime").isNotNull())
         .withColumn("payload", with_field(payload, EVENT_TIME, payload["settledAt"]))
         .withColumn("reason", missing_field(payload, rules))
         .where(F.col("reason").isNull())

@@ -111,7 +111,11 @@ def _purge(layer: _Layer, units: DataFrame, lake: Lake, key: HashKey) -> int:
         return lookup(layer.with_unit(rows, key), units, [_UNIT], how).select(*rows.columns)
 
     before = layer.table.read()
-    notes = {"changed_days": event_days(joined(before, "left_semi"))} if layer.table is lake.silver else {}
+    notes = {}
+    if layer.table is lake.silver:
+        notes["changed_days"] = event_days(joined(before, "left_semi"))
+        if not notes["changed_days"]:
+            return 0
     layer.table.rewrite(lambda rows: joined(rows, "left_anti"), regroup=not fits_broadcast(units), **notes)
     return before.count() - layer.table.read().count()
 

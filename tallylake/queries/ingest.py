@@ -18,6 +18,7 @@ from tallylake.queries.shared import WHOLE_INPUT, read_events, scratch_lake, ses
 from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.schemas import BIGINT, DAY_COLUMNS, ENVELOPE, IDENTIFIER_FIELDS, STRING, TRANSACTION, schema
 from tallylake.sources.inputs import read_for_parsing, read_input
+from tallylake.sources.lake import RAW_TABLE
 from tallylake.sources.synthetic import shadow_traffic
 
 
@@ -40,9 +41,9 @@ def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.unwrap_envelopes(read_for_parsing(spark, data_dir, "queue_messages"))
 
 
-def raw_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the queue into the raw store; returns each stored item beside its account, time and status."""
-    lake = scratch_lake(spark)
+def raw_store_load(spark: SparkSession, data_dir: str, table: str = RAW_TABLE) -> DataFrame:
+    """Load the queue into the raw store ``table``; returns each stored item beside its account, time and status."""
+    lake = scratch_lake(spark, raw_table=table)
     load_raw_store(read_for_parsing(spark, data_dir, "queue_messages"), lake, WHOLE_INPUT)
     shown = schema(accountId=STRING, occurredAt=STRING, status=STRING)
     return parse_json(lake.raw.read(), "item", shown, "record").select("transactionId", "queueSeq", "item", "record.*")

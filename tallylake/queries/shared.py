@@ -11,7 +11,7 @@ from tallylake.operators.bronze import dated_lines
 from tallylake.operators.dedup import first_copies
 from tallylake.operators.pseudonymize import hash_fields
 from tallylake.sources.inputs import read_for_parsing, read_input
-from tallylake.sources.lake import Lake
+from tallylake.sources.lake import RAW_TABLE, Lake
 from tallylake.sources.scratch import scratch_folder
 
 # Spark hides settings with "secret" in their name from its logs.
@@ -34,10 +34,10 @@ def next_session_key(spark: SparkSession) -> HashKey:
     return HashKey(spark.conf.get(NEXT_SECRET_SETTING, SAMPLE_NEXT_SECRET))
 
 
-def scratch_lake(spark: SparkSession, with_catalog: bool = False) -> Lake:
+def scratch_lake(spark: SparkSession, with_catalog: bool = False, raw_table: str = RAW_TABLE) -> Lake:
     """An empty lake in shared scratch space, which lasts as long as the application."""
     database = f"lake_{uuid.uuid4().hex}" if with_catalog else None
-    return Lake(spark, scratch_folder(spark, "lake"), database)
+    return Lake(spark, scratch_folder(spark, "lake"), database, raw_table)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

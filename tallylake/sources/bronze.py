@@ -92,7 +92,10 @@ class Bronze(Table):
         self.rewrite(in_large_files, regroup=False)
 
     def _dealt_into_files(self, lines: DataFrame) -> DataFrame:
-        """Deal each day's lines over as many tasks as it needs files, so that a hot day is written in parallel."""
+        """Deal each day's lines over as many tasks as it needs files, so that a hot day is written in parallel.
+
+        Only one size per day is collected to plan this.
+        """
         sizes = sorted(lines.groupBy(folder_day()).agg(F.sum(F.octet_length("line") + 1)).collect())
         shares, files = {}, 0
         for day, size in sizes:

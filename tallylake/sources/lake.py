@@ -16,6 +16,8 @@ from tallylake.sources.gold import Gold
 from tallylake.sources.silver import Silver
 from tallylake.sources.table import Table, UpsertTable
 
+RAW_TABLE = "raw_transactions"
+
 
 class Lake:
     """Making one writes nothing; a table appears with its first rows and reads as empty until then.
@@ -24,9 +26,7 @@ class Lake:
     a ``database`` name the jobs also keep bronze, silver and gold registered in the session's catalog.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, database: str | None = None, raw_table: str = "raw_transactions"
-    ):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, raw_table: str = RAW_TABLE):
         if not root:
             raise ValueError("a root folder is required")
         self.spark = spark

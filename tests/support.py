@@ -61,6 +61,14 @@ def as_json(value) -> str | None:
     return json.dumps(value) if isinstance(value, dict) else value
 
 
+def json_object(text) -> dict | None:
+    try:
+        value = json.loads(text)
+    except (TypeError, ValueError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def envelope(content, message_id="m1") -> str:
     return json.dumps({"Type": "Notification", "MessageId": message_id, "Message": as_json(content)})
 

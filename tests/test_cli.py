@@ -1,9 +1,11 @@
 """The command line, run in this process. Keys and inputs are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from tallylake import Lake
-from tallylake.cli import NEXT_SECRET_VARIABLE, SECRET_VARIABLE, STREAMS, main
+from tallylake.cli import COMMANDS, NEXT_SECRET_VARIABLE, SECRET_VARIABLE, STREAMS, main
 from tallylake.operators.gold import SPEND, VOLUME
 from tallylake.queries.index import QUERIES
 from tallylake.streaming.balances import balances_table
@@ -112,6 +114,12 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     assert "-1200" in capsys.readouterr().out
 
 
+def test_the_documentation_names_every_command_stream_and_query():
+    root = Path(__file__).parent.parent
+    text = "".join((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/queries.md"))
+    assert [name for name in [*COMMANDS, *STREAMS, *QUERIES] if name not in text] == []
+
+
 def test_a_job_without_a_key_ends_with_a_message(monkeypatch, tmp_path, capsys):
     monkeypatch.delenv(SECRET_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match="2"):

@@ -14,7 +14,19 @@ from tallylake.plans.rule_sets import load_rule_sets
 from tallylake.queries import ingest
 from tallylake.rules import InvalidRules
 from tallylake.sources.inputs import read_input
-from tests.support import KEY, dicts, digest, encoded, event, frame, input_rows, mapping, record, transaction
+from tests.support import (
+    KEY,
+    dicts,
+    digest,
+    encoded,
+    event,
+    frame,
+    input_rows,
+    json_object,
+    mapping,
+    record,
+    transaction,
+)
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -22,14 +34,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def json_object(text) -> dict | None:
-    try:
-        value = json.loads(text)
-    except (TypeError, ValueError):
-        return None
-    return value if isinstance(value, dict) else None
-
-
 def decoded(data: str) -> bytes | None:
     try:
         return base64.b64decode(data, validate=True)

@@ -9,7 +9,19 @@ from tallylake.operators.bronze import ExtraField, check_lines
 from tallylake.operators.messages import unwrap_envelopes, validate_payloads
 from tallylake.operators.parsing import OPEN_RECORD, VARIANT, parse_json
 from tallylake.schemas import STRING, schema
-from tests.support import ABSENT, column_of, dicts, file_lines, frame, mapping, message, payload, transaction, values
+from tests.support import (
+    ABSENT,
+    column_of,
+    dicts,
+    file_lines,
+    frame,
+    json_object,
+    mapping,
+    message,
+    payload,
+    transaction,
+    values,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -19,6 +31,7 @@ NOT_JSON_OBJECTS = [
     "null",
     '[{"a": 1}]',
     '"{}"',
+    '""',
     "{'a': 1}",
     "{a: 1}",
     '{"a": 1',
@@ -40,6 +53,15 @@ def test_anything_but_one_well_formed_object_is_null(shape):
     assert values(parsed.where(F.col("value").isNotNull()), "text") == [' \n{"a": 1}\t', "{}"]
 
 
+@pytest.mark.parametrize("shape", [OPEN_RECORD, schema(a=STRING)], ids=["open", "text"])
+def test_any_one_wrong_character_is_judged_as_python_judges_it(shape):
+    sound = json.dumps({"a": "ü\n", "number": -120, "list": [1.5e-7, {"key": None, "flag": True}], "empty": {}})
+    others = [*'{}[]",:\\ \t\n\x00\x0c\u00a00-+.eu/', ""]
+    texts = sorted({sound[:at] + other + sound[at + cut :] for at in range(99) for other in others for cut in (0, 1)})
+    parsed = parse_json(column_of(texts), "text", shape, "value").where(F.col("value").isNotNull())
+    assert values(parsed, "text") == [text for text in texts if json_object(text) is not None]
+
+
 def test_an_open_record_keeps_every_value():
     fields = {"a": None, "A": [1, {"b": None}], "a.b": 10**30, "": "ü\n", "damaged": 0.1, "closed": False}
     parsed = parse_json(column_of([json.dumps(fields)]), "text", OPEN_RECORD, "value")
