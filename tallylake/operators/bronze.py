@@ -19,6 +19,8 @@ from tallylake.schemas import BRONZE_RECORD, DAY_COLUMNS, SILVER, STRING, schema
 # The order in which lines were written.
 LINE_ORDER = ("writtenAt", "objectKey", "lineNo")
 
+_WORKING_COLUMNS = (*LINE_ORDER, "line", "lineState", "reason", "noticeSeq", "misfiled")
+
 
 @dataclass(frozen=True)
 class ExtraField:
@@ -35,6 +37,8 @@ class ExtraField:
             raise ValueError(f"{self} must have one of the types {', '.join(STRICT_READERS)}")
         if {self.name.lower(), self.root.lower()} & {name.lower() for name in SILVER.names}:
             raise ValueError(f"{self} collides with a declared column")
+        if self.name.lower() in map(str.lower, _WORKING_COLUMNS):
+            raise ValueError(f"{self} needs another name, since the jobs use that one themselves")
 
     @classmethod
     def parse(cls, text: str) -> "ExtraField":

@@ -15,7 +15,7 @@ from tallylake.sources.lake import Lake
 
 DEFAULT_TOPIC = "transactions"
 
-_ARRIVAL = ExtraField("arrivalSeq", "arrivalSeq", "bigint")
+_ARRIVAL = ExtraField("_arrival", "arrivalSeq", "bigint")
 
 
 def ingest_payloads(

@@ -9,7 +9,7 @@ from tallylake.operators.bronze import LINE_ORDER, ExtraField, usable_lines
 from tallylake.operators.dedup import first_per_key
 from tallylake.operators.sizing import fits_broadcast
 from tallylake.operators.skew import lookup
-from tallylake.schemas import SILVER
+from tallylake.schemas import IDENTIFIER_FIELDS, SILVER
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize
 
@@ -18,7 +18,8 @@ def add_silver_columns(lake: Lake, lines: DataFrame, fields: Sequence[ExtraField
     """Add columns to silver and fill them from the line that each row came from. Later merges fill them too.
 
     Silver does not record that line, so it is recognised as the first one that equals the row in all declared
-    columns. A later copy of the transaction therefore never lends its values. Columns that exist are skipped.
+    columns but the pseudonyms, which a key rotation changes. A later copy of the transaction therefore never lends
+    its values. Columns that exist are skipped.
     """
     present = {field.name.lower(): field for field in lake.silver.extra_fields()}
     clashes = [field.name for field in fields if present.get(field.name.lower(), field) != field]
@@ -28,7 +29,7 @@ def add_silver_columns(lake: Lake, lines: DataFrame, fields: Sequence[ExtraField
     if not fields:
         return
     names, keys = [field.name for field in fields], ["transactionId", "_content"]
-    content = F.xxhash64(F.to_json(F.struct(*SILVER.names)))
+    content = F.xxhash64(F.to_json(F.struct(*(name for name in SILVER.names if name not in IDENTIFIER_FIELDS))))
     sources = first_per_key(usable_lines(lines, fields).withColumn("_content", content), keys, LINE_ORDER)
     values = materialize(sources.select(*keys, *names).dropna(how="all", subset=names))
 

@@ -38,8 +38,10 @@ class FileSystem:
         """The names in a folder, without those that Spark hides from readers."""
         return sorted(self._visible_names(folder))
 
-    def has_children(self, folder: str) -> bool:
-        return any(self._visible_names(folder))
+    def has_files(self, folder: str) -> bool:
+        """Whether a reader would find any file in the folder or below it."""
+        paths = (f"{folder}/{name}" for name in self._visible_names(folder))
+        return any(self._fs.isFile(self._path(path)) or self.has_files(path) for path in paths)
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob pattern."""

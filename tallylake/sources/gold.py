@@ -101,7 +101,7 @@ class Gold:
         patched = [day for days in notes["patches"].values() for day in days]
         parts = [(f"{self.path}/{notes['base']}", f"NOT {_day_is_in(patched)}")]
         parts += [(f"{self.path}/{folder}", _day_is_in(days)) for folder, days in notes["patches"].items()]
-        return [(folder, days) for folder, days in parts if self.files.has_children(folder)]
+        return [(folder, days) for folder, days in parts if self.files.has_files(folder)]
 
     def _table(self, parts: list[Part], table: GoldTable) -> DataFrame:
         return self._union([(f"{folder}/goldTable={table.name}", days) for folder, days in parts], gold_schema(table))

@@ -190,7 +190,7 @@ class Table:
         return {}
 
     def _holds_files(self, folder: str) -> bool:
-        return self.files.has_children(folder)
+        return self.files.has_files(folder)
 
     def _load(self, folder: str | None, file_pattern: str) -> DataFrame:
         return self._read_parquet(folder, file_pattern, self.columns)

@@ -61,13 +61,14 @@ def start_silver_and_gold(lake: Lake, lines: DataFrame | None = None, drain: boo
     A batch that stops between silver and gold is repeated: it then inserts nothing, and gold catches up.
     """
     lake.sync_catalog()
-    name = "silver_and_gold"
-    if lines is None:
+    follows_own_bronze, name = lines is None, "silver_and_gold"
+    if follows_own_bronze:
         # Compaction and erasure move bronze to a new folder, which is then followed from its beginning.
         lines, name = lake.bronze.stream_numbered(), f"{name}_{lake.bronze.generation()}"
 
     def merge_and_refresh(batch: DataFrame, _: str) -> None:
-        lake.sync_catalog(merge_lines(batch, lake))
+        folders = merge_lines(batch, lake)
+        lake.sync_catalog(folders if follows_own_bronze else ())
         refresh_gold(lake)
 
     return start_stream(lines, lake.checkpoint(name), merge_and_refresh, drain)

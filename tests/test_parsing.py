@@ -117,7 +117,7 @@ def test_each_unusable_line_gets_its_first_reason_and_blank_lines_are_skipped():
     }
 
 
-@pytest.mark.parametrize("text", ["a:a", "a b:a:string", "a:a[0]:string", "a:a:date", "Status:a:string"])
+@pytest.mark.parametrize("text", ["a:a", "a b:a:string", "a:a[0]:string", "a:a:date", "Day:a:string", "line:a:string"])
 def test_an_extra_field_needs_plain_new_names_and_a_known_type(text):
     with pytest.raises(ValueError):
         ExtraField.parse(text)

@@ -192,6 +192,11 @@ def test_sql_sees_the_registered_bronze_days_through_appends_compaction_and_rest
     assert values(restarted.catalog.table(BRONZE_TABLE), "day") == ["15", "15"]
 
 
+def test_registering_a_day_without_files_leaves_bronze_empty_and_readable(sql_lake):
+    sql_lake.sync_catalog(["2024-03-15"])
+    assert values(sql_lake.bronze.read()) == values(sql_lake.catalog.table(BRONZE_TABLE)) == []
+
+
 def test_a_report_breaks_ties_at_its_cut_by_key_and_puts_nulls_last(spark):
     new, old = date(2024, 3, 16), date(2024, 3, 15)
     rows = [("a", new, None, 1), ("z", new, -5, 1), (None, old, 9, 1), ("c", old, 9, 1), ("b", old, 9, 1)]
