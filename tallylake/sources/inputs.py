@@ -1,8 +1,9 @@
 """Reading the input tables, each a Parquet file or folder named ``<table>.parquet``, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallylake.operators.sizing import batch_bytes, estimated_bytes
+from tallylake.operators.sizing import batch_bytes, estimated_bytes, is_small
 from tallylake.schemas import INPUTS
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -28,8 +29,8 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, backlog_at_once
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``read_input`` for a table of JSON or base64 text, whose rows cost far more to parse than to move.
 
-    Parquet cannot be split below a row group, so a table with too few files and bytes to occupy every core is first
-    dealt out over them. Larger tables are not shuffled.
+    Parquet cannot be split below a row group, so a table with too few of them to occupy the cores is first dealt out.
+    Larger tables are not shuffled.
     """
     rows = read_input(spark, data_dir, table)
     return _deal_out(rows, stored=rows)
@@ -42,5 +43,11 @@ def stream_for_parsing(spark: SparkSession, data_dir: str, table: str, backlog_a
 
 def _deal_out(rows: DataFrame, stored: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough_splits = estimated_bytes(stored) >= cores * _ROW_GROUP_BYTES or len(stored.inputFiles()) >= cores
-    return rows if enough_splits else rows.repartition(cores)
+    return rows if _keeps_most_busy(stored, cores) else rows.repartition(cores)
+
+
+def _keeps_most_busy(stored: DataFrame, cores: int) -> bool:
+    if estimated_bytes(stored) >= cores * _ROW_GROUP_BYTES:
+        return True
+    # Counting the splits that hold rows reads only the files' footers.
+    return not is_small(stored) and 2 * stored.select(F.spark_partition_id()).distinct().count() > cores

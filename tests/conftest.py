@@ -55,7 +55,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Enough history to judge the accuracy of the models."""
+    """Enough history to measure the accuracy of the models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -11,7 +11,8 @@ from tallylake.operators.sizing import BROADCAST_BYTES, SMALL_INPUT_BYTES
 from tallylake.operators.store_joins import rows_with_keys, rows_without_keys
 from tallylake.plans.refresh import merge_lines
 from tallylake.queries import gold, ingest
-from tests.support import SECRET, file_lines, frame, object_key, settings, transaction, values
+from tallylake.sources.inputs import read_for_parsing
+from tests.support import SECRET, file_lines, frame, object_key, payload, settings, transaction, values, write_tables
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -50,6 +51,15 @@ def test_pseudonymising_needs_no_shuffle_and_shows_the_key_in_no_plan(spark, sam
     assert SECRET not in plans
 
 
+@pytest.mark.parametrize("one_file", [True, False])
+def test_text_is_only_dealt_out_if_its_files_would_leave_cores_idle(spark, large_plans, tmp_path, one_file):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(1 if one_file else cores):
+        write_tables(tmp_path, webhook_payloads=[payload(number, transaction())])
+    plan = plan_of(read_for_parsing(spark, str(tmp_path), "webhook_payloads"))
+    assert ("Exchange" in plan) == (one_file and cores > 1)
+
+
 def test_reading_silver_by_day_prunes_partitions(lake):
     merge_lines(dated_lines(frame("bronze_lines", file_lines(object_key("2024-03-15"), transaction()))), lake)
     filters = re.search(r"PartitionFilters: \[(.*?)\], Pushed", plan_of(lake.silver.transactions(["2024-03-15"])))[1]
