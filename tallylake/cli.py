@@ -286,7 +286,7 @@ def _erase(run: Run) -> None:
 
 @command("rotate-key", *_LAKE)
 def _rotate_key(run: Run) -> None:
-    """Move silver and gold from the key in TALLYLAKE_SECRET to the one in TALLYLAKE_NEXT_SECRET."""
+    """Move silver, gold and bronze from the key in TALLYLAKE_SECRET to the one in TALLYLAKE_NEXT_SECRET."""
     keys = run.key, _key_from(NEXT_SECRET_VARIABLE)
     key_rotation.rotate_key(run.lake, key_rotation.clear_identifiers(run.lake), *keys)
 

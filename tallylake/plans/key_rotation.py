@@ -1,7 +1,6 @@
-"""Moving silver to a new hashing key.
+"""Moving the lake to a new hashing key.
 
 A digest cannot be reversed, so old pseudonyms are translated through the clear values that they were made from.
-Bronze is history and keeps its pseudonyms, so all of it should be merged into silver before the key changes.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize
 
 _USES = {"accountId": "accountUses", "customerId": "customerUses", "counterpartyIban": "counterpartyUses"}
+_IDENTIFIERS = schema(**dict.fromkeys(IDENTIFIER_FIELDS, STRING))
 
 
 class IncompleteRotation(RuntimeError):
@@ -26,16 +26,30 @@ class IncompleteRotation(RuntimeError):
 def clear_identifiers(lake: Lake) -> DataFrame:
     """The identifier columns of every clear copy that the lake holds, in its messages and in its raw store."""
     copies = lake.raw.log.read().select("item").union(lake.messages.read().select("Message"))
-    return parse_json(copies, "item", schema(**dict.fromkeys(IDENTIFIER_FIELDS, STRING)), "record").select("record.*")
+    return parse_json(copies, "item", _IDENTIFIERS, "record").select("record.*")
 
 
 def rotate_key(lake: Lake, clear: DataFrame, old_key: HashKey, new_key: HashKey) -> DataFrame:
-    """Rewrite silver's identifiers under ``new_key``, and gold too if it has been built.
+    """Rewrite the identifiers under ``new_key`` in silver, and then in gold and bronze if the lake has them.
 
     ``clear`` holds the identifier columns in clear. The new silver is read back and checked before it is published.
-    Returns the translation with each pseudonym's uses; it contains neither a key nor a clear value.
+    Returns the translation with each pseudonym's uses in silver; it contains neither a key nor a clear value.
     """
-    translation = materialize(_both_pseudonyms(clear, old_key, new_key).join(_uses(lake.silver.read()), "stored"))
+    digests = [old_key.digest("value").alias("oldPseudonym"), new_key.digest("value").alias("newPseudonym")]
+    pseudonyms = _identifiers(clear).select("value").distinct().select(*digests)
+    translation = _rotate_silver(lake, pseudonyms)
+    if lake.gold.is_built():
+        rebuild_gold(lake)
+    if lake.bronze.location():
+        _rotate_bronze(lake, materialize(pseudonyms))
+    lake.sync_catalog()
+    return translation
+
+
+def _rotate_silver(lake: Lake, pseudonyms: DataFrame) -> DataFrame:
+    # A value that is under the new key already translates to itself, so an interrupted rotation can be repeated.
+    either = F.explode_outer(F.array_distinct(F.array("oldPseudonym", "newPseudonym")))
+    translation = materialize(pseudonyms.withColumn("stored", either).join(_uses(lake.silver.read()), "stored"))
     pairs = {
         field: translation.where(F.col(uses) > 0).select(F.col("stored").alias(field), "newPseudonym")
         for field, uses in _USES.items()
@@ -55,27 +69,27 @@ def rotate_key(lake: Lake, clear: DataFrame, old_key: HashKey, new_key: HashKey)
             raise IncompleteRotation(f"{remaining} pseudonyms in silver could not be translated")
 
     lake.silver.rewrite(translate, check=verify, regroup=not all(map(fits_broadcast, pairs.values())))
-    if lake.gold.is_built():
-        rebuild_gold(lake)
-    lake.sync_catalog()
     return translation.drop("stored")
 
 
+def _rotate_bronze(lake: Lake, pseudonyms: DataFrame) -> None:
+    """Replace the known pseudonyms in each readable line, so that a later replay cannot bring old ones back."""
+
+    def translate(lines: DataFrame) -> DataFrame:
+        rows = stored = parse_json(lines, "line", _IDENTIFIERS, "record").select(*lines.columns, "record.*")
+        for field in IDENTIFIER_FIELDS:
+            rows = lookup(rows, pseudonyms.withColumnRenamed("oldPseudonym", field), [field], like=stored)
+            line = F.coalesce(F.replace("line", field, "newPseudonym"), "line")
+            rows = rows.withColumn("line", line).drop(field, "newPseudonym")
+        return rows
+
+    lake.bronze.rewrite(translate, regroup=not fits_broadcast(pseudonyms))
+
+
 def _uses(silver: DataFrame) -> DataFrame:
     counts = (F.count_if(F.col("field") == field).alias(uses) for field, uses in _USES.items())
     return _identifiers(silver).groupBy(F.col("value").alias("stored")).agg(*counts)
 
 
-def _both_pseudonyms(clear: DataFrame, old_key: HashKey, new_key: HashKey) -> DataFrame:
-    """Each clear value's pseudonyms, once for each as ``stored``, so that an interrupted rotation can be repeated."""
-    return (
-        _identifiers(clear)
-        .select("value")
-        .distinct()
-        .select(old_key.digest("value").alias("oldPseudonym"), new_key.digest("value").alias("newPseudonym"))
-        .withColumn("stored", F.explode_outer(F.array_distinct(F.array("oldPseudonym", "newPseudonym"))))
-    )
-
-
 def _identifiers(rows: DataFrame) -> DataFrame:
     return rows.select(*IDENTIFIER_FIELDS).unpivot([], list(IDENTIFIER_FIELDS), "field", "value").dropna()

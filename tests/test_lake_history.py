@@ -76,14 +76,17 @@ class History:
         )
         table, column = self.lake.catalog.table, "channel" if self.has_channel else "eventId"
         assert mapping(self.lake.raw.read(), "transactionId", "queueSeq") == last
-        assert table(BRONZE_TABLE).count() == len(self.copies)
+        accounts = sorted(digest(copy["accountId"], self.secret) for copy in self.copies.values())
+        assert values(table(BRONZE_TABLE), "accountId") == accounts
         assert mapping(table(SILVER_TABLE), "transactionId", column) == {one: first[one][column] for one in first}
         stored_spend = values(table("gold_daily_spend_by_account"), "accountId", "day", "txCount")
         assert stored_spend == sorted((*key, count) for key, count in spend.items())
 
 
-@pytest.mark.parametrize("seed", [1, 4])
-def test_the_lake_follows_its_model(sql_lake, seed):
+@pytest.mark.parametrize(("seed", "large"), [(1, False), (4, True)])
+def test_the_lake_follows_its_model(request, sql_lake, seed, large):
+    if large:
+        request.getfixturevalue("large_plans")
     history = History(sql_lake, random.Random(seed))
     jobs = ["ingest", "erase", "rotate", "add_column", "compact", "repair", "follow_bronze"]
     for job in ["ingest", *history.chance.sample(jobs, len(jobs)), "ingest"]:

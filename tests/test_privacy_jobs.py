@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tallylake import DEFAULT_RULES, FieldRules, HashKey
+from tallylake import DEFAULT_RULES, FieldRules, HashKey, Lake
 from tallylake.operators.bronze import dated_lines
 from tallylake.operators.gold import SPEND
 from tallylake.plans.delivery import deliver_records
@@ -54,9 +54,9 @@ def requests(spark):
     return frame("erasure_requests", rows)
 
 
-def ingest(lake, *bodies, first_request=0) -> None:
+def ingest(lake, *bodies, first_request=0, key=KEY) -> None:
     payloads = [payload(n, body) for n, body in enumerate(bodies, first_request)]
-    ingest_payloads(frame("webhook_payloads", payloads), lake, DEFAULT_RULES, KEY)
+    ingest_payloads(frame("webhook_payloads", payloads), lake, DEFAULT_RULES, key)
 
 
 def test_erasure_removes_every_copy_of_a_customers_transactions_and_no_others(spark, lake, requests):
@@ -119,8 +119,9 @@ def test_erasure_only_reports_the_old_folders_of_earlier_runs(lake, requests, mo
     assert all(table.isEmpty() for table in (lake.bronze.read(), lake.silver.read(), lake.gold.read(SPEND)))
 
 
-def test_rotation_changes_the_pseudonyms_and_nothing_else_and_can_be_repeated(lake):
-    ingest(lake, transaction(), transaction(accountId="later"), transaction("t2", accountId="", customerId=None))
+def test_rotation_changes_the_pseudonyms_and_nothing_else_and_can_be_repeated(spark, lake, tmp_path):
+    sent = [transaction(), transaction(accountId="later"), transaction("t2", accountId="", customerId=None)]
+    ingest(lake, *sent)
     others = values(lake.silver.read().drop(*IDENTIFIER_FIELDS))
     for _ in range(2):
         rotate_key(lake, clear_identifiers(lake), KEY, NEXT_KEY)
@@ -131,6 +132,9 @@ def test_rotation_changes_the_pseudonyms_and_nothing_else_and_can_be_repeated(la
     ]
     assert values(lake.silver.read().drop(*IDENTIFIER_FIELDS)) == others
     assert values(lake.gold.read(SPEND), "accountId") == values(lake.silver.read(), "accountId")
+    fresh = Lake(spark, tmp_path / "fresh")
+    ingest(fresh, *sent, key=NEXT_KEY)
+    assert values(lake.bronze.read()) == values(fresh.bronze.read())
 
 
 def test_rotation_publishes_nothing_if_a_pseudonym_cannot_be_translated(lake):
