@@ -1,4 +1,4 @@
-"""Sketches against exact answers, and models against data that they have not seen."""
+"""Sketches against exact answers, and models against unseen data. Names and their damage are made up."""
 
 import math
 from collections import Counter, defaultdict

@@ -1,4 +1,4 @@
-"""Streams give the batch result however their input is cut, and wherever they are stopped."""
+"""Streams give the batch result however their input is cut, and wherever they are stopped. All inputs are made up."""
 
 from contextlib import contextmanager
 from datetime import date, timedelta
