@@ -32,7 +32,7 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BANDS = 8
 _COUNT_SLICE_BYTES = 32 << 20
 _SLICE_BYTES = 4 << 20
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 4000
 _TOKENS_PER_TRAINER = 2_000_000
 _WEIGHT_SLICES = 128
 
@@ -42,7 +42,7 @@ class Shape:
     """The sizes that bound what is broadcast.
 
     The ``classes`` times ``class_size`` commonest words are predicted one by one. The ``listed_words`` commonest are
-    recognised in the tasks, and the counts of all others are joined. Each template hashes into ``slots`` rows.
+    recognised in the tasks, and the counts of all others are joined. Each template hashes into ``slots`` places.
     """
 
     classes: int = 32
@@ -93,7 +93,7 @@ def train_language_model(
     tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = _lexicon(_commonest(vocabulary, shape.listed_words), tokens, shape)
 
-    weights = np.zeros((len(TEMPLATES) * shape.slots, shape.classes + _BANDS + shape.class_size), np.float32)
+    weights = np.zeros((shape.classes + _BANDS + shape.class_size, len(TEMPLATES) * shape.slots), np.float32)
     trainers = min(tokens // (steps * _TOKENS_PER_TRAINER) + 1, spark.sparkContext.defaultParallelism)
     listed = Shipped(spark, lexicon)
     for step in range(steps):
@@ -168,7 +168,7 @@ def _lexicon(listed: pa.Table, tokens: int, shape: Shape) -> Lexicon:
 
 
 class _Tokens:
-    """A batch of texts as each token's rank in the lexicon and the weight rows of its context's features."""
+    """A batch of texts as each token's rank in the lexicon and the slots of its context's features."""
 
     def __init__(self, texts: pa.Array, lexicon: Lexicon):
         unlisted, slots = len(lexicon.words), lexicon.shape.slots
@@ -184,7 +184,7 @@ class _Tokens:
             earlier[self.firsts] = unlisted + 1
         self.features = np.empty((len(TEMPLATES), len(self.ranks)), np.int64)
         for number, distances in enumerate(TEMPLATES):
-            # Ranks make a better hash of one word than a random one: the commonest words never share a row.
+            # Ranks make a better hash of one word than a random one: the commonest words never share a slot.
             hashed = before[distances[0]]
             for distance in distances[1:]:
                 hashed = mix(hashed, before[distance])
@@ -192,52 +192,49 @@ class _Tokens:
 
 
 def _softmaxes(
-    lexicon: Lexicon, tables: list[np.ndarray], ranks: np.ndarray, features: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the class and then the member of a class: the tokens that have one, its distribution, and the true one."""
+    lexicon: Lexicon, weights: np.ndarray, ranks: np.ndarray, features: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, tuple]]:
+    """For the class and then the member of a class: its weights, the tokens that have one, their distributions as
+    columns, and the cells of the true outcomes."""
     classes = lexicon.class_of[ranks]
     head = np.flatnonzero(classes < lexicon.shape.classes)
     factors = [
-        (np.arange(len(ranks)), lexicon.class_prior, classes),
-        (head, lexicon.member_prior[classes[head]], ranks[head] % lexicon.shape.class_size),
+        (np.arange(len(ranks)), lexicon.class_prior[:, None], classes),
+        (head, lexicon.member_prior.T.take(classes[head], axis=1), ranks[head] % lexicon.shape.class_size),
     ]
-    for table, (tokens, prior, outcomes) in zip(tables, factors):
-        logits = np.broadcast_to(prior, (len(tokens), table.shape[1])).copy()
-        for rows in features[:, tokens]:
-            logits += table.take(rows, axis=0)
-        odds = np.exp(logits - logits.max(initial=0), out=logits)
-        odds /= (odds @ np.ones(table.shape[1], np.float32))[:, None]
-        yield tokens, odds, outcomes
-
-
-def _tables(weights: np.ndarray, shape: Shape) -> list[np.ndarray]:
-    """Separate copies of the class weights and the member weights."""
-    return [part.copy() for part in np.hsplit(weights, [shape.classes + _BANDS])]
+    for table, (tokens, prior, outcomes) in zip(np.vsplit(weights, [len(lexicon.class_prior)]), factors):
+        logits, active = np.empty((len(table), len(tokens)), np.float32), features.take(tokens, axis=1)
+        for outcome, sums in zip(table, logits):
+            outcome.take(active, mode="wrap").sum(axis=0, out=sums)
+        logits += prior
+        logits -= logits.max(axis=0)
+        chances = np.exp(logits, out=logits)
+        chances /= chances.sum(axis=0)
+        yield table, tokens, chances, (outcomes, np.arange(len(tokens)))
 
 
 def _descend(
-    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray, rate: float, seed: int
+    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, start: np.ndarray, rate: float, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """One task's change of the weights, in slices. A row's steps shrink with the root of its uses, as in AdaGrad."""
-    tables, uses, seen = _tables(weights, lexicon.shape), np.ones(len(weights), np.float32), 0
+    """One task's change of the weights, in slices. A feature's steps shrink with the root of its uses."""
+    weights, uses, seen = start.copy(), np.ones(start.shape[1], np.float32), 0
     shuffle = np.random.default_rng(seed).permutation
     for rows in text_slices(batches, _SLICE_BYTES):
         tokens = _Tokens(rows["text"], lexicon)
         seen += len(tokens.ranks)
         for batch in np.array_split(shuffle(len(tokens.ranks)), len(tokens.ranks) // _BATCH_TOKENS + 1):
-            features = tokens.features[:, batch]
-            repeats = np.bincount(features.ravel(), minlength=len(uses))
+            features = tokens.features.take(batch, axis=1)
+            repeats = np.bincount(features.ravel(), minlength=len(uses)).astype(np.float32)
             uses += repeats
-            # However often a batch uses a row, the row moves by at most 1.
-            strides = np.minimum(rate / np.sqrt(uses[features]), 1 / repeats[features]).astype(np.float32)
-            factors = _softmaxes(lexicon, tables, tokens.ranks[batch], features)
-            for table, (at, gradient, outcomes) in zip(tables, factors):
-                gradient[np.arange(len(at)), outcomes] -= 1
-                for used, stride in zip(features[:, at], strides[:, at]):
-                    cells = (used * table.shape[1])[:, None] + np.arange(table.shape[1])
-                    np.subtract.at(table.ravel(), cells.ravel(), (gradient * stride[:, None]).ravel())
+            # However often a batch uses a feature, its weights move by at most 1.
+            strides = np.minimum(rate / np.sqrt(uses[features]), 1 / repeats[features], dtype=np.float32)
+            for table, at, gradient, truth in _softmaxes(lexicon, weights, tokens.ranks[batch], features):
+                gradient[truth] -= 1
+                active, stride = features.take(at, axis=1).ravel(), strides.take(at, axis=1)
+                for outcome, errors in zip(table, gradient):
+                    np.subtract.at(outcome, active, (errors * stride).ravel())
     if seen:
-        change = np.array_split((np.hstack(tables) - weights).astype("<f2").ravel(), _WEIGHT_SLICES)
+        change = np.array_split((weights - start).astype("<f2").ravel(), _WEIGHT_SLICES)
         parts = {"slice": range(len(change)), "change": [part.tobytes() for part in change]}
         yield pa.record_batch(parts | {"tokens": [seen] * len(change)})
 
@@ -263,14 +260,14 @@ def _mean_change(texts: DataFrame, lexicon: Shipped, weights: Shipped, rate: flo
 
 def _score(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Scores that take each unlisted token as unseen, and those tokens, for Spark to add what their counts change."""
-    tables, unlisted = _tables(weights, lexicon.shape), len(lexicon.words)
+    unlisted = len(lexicon.words)
     for rows in text_slices(batches, _SLICE_BYTES):
         tokens = _Tokens(rows["text"], lexicon)
         logs = lexicon.log_share_of_band[tokens.ranks]
         for start in range(0, len(logs), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for at, chances, outcomes in _softmaxes(lexicon, tables, tokens.ranks[batch], tokens.features[:, batch]):
-                logs[start + at] += np.log(chances[np.arange(len(at)), outcomes])
+            for _, at, chances, truth in _softmaxes(lexicon, weights, tokens.ranks[batch], tokens.features[:, batch]):
+                logs[start + at] += np.log(chances[truth])
 
         is_rare = tokens.ranks == unlisted
         n_rare = count_by_run(is_rare, tokens.word_counts + 1)
