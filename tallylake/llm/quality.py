@@ -44,18 +44,19 @@ _CHARACTER_COUNTS = {
     "n_digits": digits,
     "n_punctuation": "".join(sorted(set(punctuation) - set(SYMBOLS))),
 }
-COUNTS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_CHARACTER_COUNTS]
+COUNTS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes", *_CHARACTER_COUNTS]
 
 # The transformed statistics, each with the spread that it is granted even where a group's core has none. Without
 # it, one digit would be an outlier in a source that mostly has no digits.
 FEATURES = {
     "ln(word_chars / n_words)": 0.06,
     "sqrt(n_lines / n_words)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
-    "sqrt(n_repeat_words / n_words)": 0.12,
+    "sqrt(n_dup_lines / n_lines)": 0.2,
+    "sqrt(n_repeat_words / n_words)": 0.18,
+    "sqrt(n_echoes / n_words)": 0.03,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.05,
-    "sqrt(n_digits / word_chars)": 0.06,
+    "sqrt(n_digits / word_chars)": 0.08,
     "sqrt(n_punctuation / word_chars)": 0.04,
 }
 
@@ -113,7 +114,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Per row its ``key``, ``lang``, ``source`` and exact ``COUNTS`` over the whole text.
 
     ``word_chars`` are the code points in words. ``n_dup_lines`` have a word and equal an earlier line.
-    ``n_repeat_words`` lie in a window of ``REPEAT_WINDOW`` words that the text holds more than once.
+    ``n_repeat_words`` lie in a window of ``REPEAT_WINDOW`` words that the text holds more than once, and
+    ``n_echoes`` equal the word before them.
     """
     labels = [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
     texts = docs.select(document_key("lang", "source"), *labels, text())
@@ -143,7 +145,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_words": n_words,
             "word_chars": np.diff(bounds(pc.utf8_length(words).to_numpy())[bounds(n_words)]),
             **_line_counts(texts),
-            "n_repeat_words": _repeated_words(words, n_words),
+            **_word_repeats(words, n_words),
             **_character_counts(texts),
         }
         yield pa.record_batch({name: rows[name] for name in ("key", "lang", "source")} | counts)
@@ -158,11 +160,13 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     return {"n_lines": n_lines, "n_dup_lines": count_by_run(is_repeat & has_word, n_lines)}
 
 
-def _repeated_words(words: pa.Array, n_words: np.ndarray) -> np.ndarray:
+def _word_repeats(words: pa.Array, n_words: np.ndarray) -> dict[str, np.ndarray]:
     in_text = _pair_numbers(owners(n_words), words.dictionary_encode().indices.to_numpy())
     starts = window_starts(n_words, REPEAT_WINDOW)
     windows = fold_windows(in_text, REPEAT_WINDOW, _pair_numbers)[starts]
-    return count_by_run(covered_words(starts[np.bincount(windows)[windows] > 1], REPEAT_WINDOW, len(words)), n_words)
+    is_repeated = covered_words(starts[np.bincount(windows)[windows] > 1], REPEAT_WINDOW, len(words))
+    is_echo = np.diff(in_text, prepend=-1) == 0
+    return {"n_repeat_words": count_by_run(is_repeated, n_words), "n_echoes": count_by_run(is_echo, n_words)}
 
 
 def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
