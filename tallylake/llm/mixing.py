@@ -20,6 +20,7 @@ from tallylake.sources.scratch import materialize
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
+# How much of a budget is left to the exact fit.
 _KNAPSACK_TOKENS = 1 << 14
 _GROUP = ["source", "length"]
 
@@ -107,7 +108,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
     for at, length, count in zip(order.tolist(), lengths[order].tolist(), counts[order].tolist()):
         shorter -= length * count
         owed += share * length * count
-        unavoidable = -((shorter - budget) // length)
+        unavoidable = -((shorter + _KNAPSACK_TOKENS - budget) // length)
         taken[at] = take = min(max(round(owed / length), unavoidable, 0), count, budget // length)
         owed -= take * length
         budget -= take * length
