@@ -2,13 +2,13 @@
 
 Left alone, ``from_json`` accepts single quotes and trailing text, returns half of a damaged object and unpacks
 arrays. The parsers here give null for anything but exactly one well-formed JSON value of the wanted shape. They
-also give null beyond Spark's own limits: a string of over 20 million characters, over 1000 levels or digits, or a
-kept nested object that repeats a name.
+also give null beyond Spark's own limits: a string of over 20 million characters, or over 1000 levels or digits.
 """
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
@@ -19,8 +19,10 @@ from tallylake.schemas import BOOLEAN, STRING, schema
 VARIANT = VariantType()
 OPEN_RECORD = MapType(STRING, VARIANT)
 
-# Text is parsed inside a frame, which only closes if the text is complete and nothing follows it.
-_FRAME_START, _FRAME_END = '{"found":[', '],"closed":true}'
+# Text is parsed as the first of exactly two elements of a frame. The second is only found if the text is one complete
+# value. Frame and marker have a name that no sender can guess, so a text cannot close the frame and open it again.
+_MARK = f"m{secrets.token_hex(12)}"
+_FRAME_START, _FRAME_END = f'{{"{_MARK}":[', f',{{"{_MARK}":true}}]}}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
@@ -32,17 +34,29 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let nested objects repeat a name, as JSON does. Spark has this only as a setting of the whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json(rows: DataFrame, text: ColumnOrName, shape: DataType, into: str) -> DataFrame:
     """Add the column ``into``: the text parsed as ``shape``, or null. Field names are case-sensitive.
 
     ``shape`` is a struct to read some fields, ``OPEN_RECORD`` to keep all of them, or ``VARIANT`` for any value.
-    Where an object repeats a top-level name, the last value counts.
+    Where an object repeats a name, at any depth, the last value counts; see ``allow_repeated_names``.
     """
+    allow_repeated_names(rows.sparkSession)
     framed = F.concat(F.lit(_FRAME_START), text, F.lit(_FRAME_END))
     rows = evaluate_once(rows, "_frame", F.from_json(framed, _frame_shape(shape), _STRICT))
-    frame = F.col("_frame")
-    whole = frame["damaged"].isNull() & frame["closed"] & (F.size(frame["found"]) == 1)
-    value = _without_repeated_names(frame["found"][0]) if shape == OPEN_RECORD else frame["found"][0]
+    elements = F.col("_frame")[_MARK]
+    value, marker = F.get(elements, 0), F.get(elements, 1)
+    if shape == VARIANT:
+        mark = F.try_variant_get(marker, f"$.{_MARK}", "boolean")
+    elif shape == OPEN_RECORD:
+        value, mark = _without_repeated_names(value), marker[_MARK]
+    else:
+        value, mark = value.dropFields(_MARK), marker[_MARK]
+    whole = F.col("_frame.damaged").isNull() & (F.size(elements) == 2) & mark.isNotNull()
     return evaluate_once(rows, into, F.when(whole, value)).drop("_frame")
 
 
@@ -62,25 +76,32 @@ def typed_fields(parsed: Column, declared: StructType) -> dict[str, Column]:
 
 
 def typed_fields_sql(table: str, text: str, declared: StructType, keep: Sequence[str]) -> str:
-    """``parse_json`` and ``typed_fields`` as the SQL of a view, which leaves out text that is no JSON object."""
-    frame_shape = _frame_shape(wire_shape(declared)).simpleString()
+    """``parse_json`` and ``typed_fields`` as the SQL of a view, which leaves out text that is no JSON object.
+
+    A view is read under its reader's settings, so it uses no variants. It reads every field as text, and a number or
+    flag counts if a second, typed reading agrees.
+    """
     options = ", ".join(f"'{part}'" for option in _STRICT.items() for part in option)
+    frame_shape = _frame_shape(schema(**dict.fromkeys(declared.names, STRING))).simpleString()
     frame = f"from_json(concat('{_FRAME_START}', {text}, '{_FRAME_END}'), '{frame_shape}', map({options}))"
+    not_text = StructType([field for field in declared if field.dataType != STRING])
+    elements, second = f"frame.{_MARK}", f"from_json({text}, '{not_text.simpleString()}', map({options}))"
 
     def typed(name: str, kind: str) -> str:
-        value = f"frame.found[0].{name}"
-        strict = f"CASE WHEN schema_of_variant({value}) = '{kind}' THEN CAST({value} AS {kind}) END"
-        return f"{value if kind == 'STRING' else strict} AS {name}"
+        value, strict = f"{elements}[0].{name}", f"{second}.{name}"
+        return value if kind == "string" else f"CASE WHEN try_cast({value} AS {kind}) = {strict} THEN {strict} END"
 
-    fields = [typed(field.name, field.dataType.simpleString().upper()) for field in declared]
+    fields = [f"{typed(field.name, field.dataType.simpleString())} AS {field.name}" for field in declared]
     return (
         f"SELECT {', '.join([*fields, *keep])} FROM {table} LATERAL VIEW OUTER explode(array({frame})) AS frame "
-        "WHERE frame.damaged IS NULL AND frame.closed AND size(frame.found) = 1 AND get(frame.found, 0) IS NOT NULL"
+        f"WHERE frame.damaged IS NULL AND size({elements}) = 2 AND get({elements}, 1).{_MARK} "
+        f"AND get({elements}, 0) IS NOT NULL"
     )
 
 
 def _frame_shape(shape: DataType) -> StructType:
-    return schema(found=ArrayType(shape), closed=BOOLEAN, damaged=STRING)
+    element = schema(shape, **{_MARK: BOOLEAN}) if isinstance(shape, StructType) else shape
+    return schema(**{_MARK: ArrayType(element)}, damaged=STRING)
 
 
 def _without_repeated_names(record: Column) -> Column:

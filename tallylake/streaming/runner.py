@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallylake.operators.parsing import allow_repeated_names
 from tallylake.sources.filesystem import FileSystem
 from tallylake.sources.table import Table, UpsertTable
 
@@ -34,6 +35,7 @@ def start_stream(
     """
     spark = rows.sparkSession
     files = FileSystem(spark, checkpoint)
+    allow_repeated_names(spark)
 
     def write_named(batch: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, so the name includes the id that the checkpoint was given.

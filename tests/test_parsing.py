@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.bronze import ExtraField, check_lines
 from tallylake.operators.messages import unwrap_envelopes, validate_payloads
-from tallylake.operators.parsing import OPEN_RECORD, VARIANT, parse_json
-from tallylake.schemas import STRING, schema
+from tallylake.operators.parsing import OPEN_RECORD, VARIANT, parse_json, typed_fields, typed_fields_sql, wire_shape
+from tallylake.schemas import BIGINT, BOOLEAN, STRING, schema
 from tests.support import (
     ABSENT,
     column_of,
@@ -44,7 +44,13 @@ NOT_JSON_OBJECTS = [
     '{"a": 1} tail',
     '{"a": 1}, {"a": 2}',
     '{"a": 1} // note',
+    '],"found":[{"transactionId":"t2","occurredAt":"2024-03-02T10:00:00Z","amountCents":5}',
+    '{"transactionId":"t3","occurredAt":"2024-03-03T10:00:00Z","amountCents":5}],"x":[1',
+    '{"a": 1}, {"a": true}],"x":[1',
+    '{"a": 1}, {"a": true}]} ',
+    '{"a": 1}],"closed":true} ',
 ]
+REPEATED_NAMES = ['{"a": {"k": 1, "k": 2}}', '{"a": 1, "m": [{"k": 1, "k": 2}]}']
 
 
 @pytest.mark.parametrize("shape", [OPEN_RECORD, schema(a=STRING), schema(a=VARIANT)], ids=["open", "text", "variant"])
@@ -62,6 +68,29 @@ def test_any_one_wrong_character_is_judged_as_python_judges_it(shape):
     assert values(parsed, "text") == [text for text in texts if json_object(text) is not None]
 
 
+def through_a_view(session, texts: list[str | None], declared) -> list[tuple]:
+    session.createDataFrame(zip(texts), "text string").createOrReplaceTempView("texts")
+    return values(session.sql(typed_fields_sql("texts", "text", declared, ["text"])), "text", *declared.names)
+
+
+def test_every_way_of_parsing_gives_the_same_verdict_in_a_session_with_default_settings(spark):
+    texts = NOT_JSON_OBJECTS + REPEATED_NAMES
+    assert through_a_view(spark.newSession(), texts, schema(a=BIGINT)) == sorted(zip(REPEATED_NAMES, [None, 1]))
+    for shape in (OPEN_RECORD, schema(a=STRING), schema(a=VARIANT)):
+        parsed = parse_json(spark.newSession().createDataFrame(zip(texts), "text string"), "text", shape, "value")
+        assert values(parsed.where(F.col("value").isNotNull()), "text") == sorted(REPEATED_NAMES)
+
+
+def test_a_view_types_numbers_and_flags_as_the_jobs_do(spark):
+    written = ['"12"', "12", "12.0", "1e2", "-0", str(2**63), "true", '"true"', '""', "null", "[1]", '{"b": false}']
+    texts = [f'{{"a": {one}, "b": {other}}}' for one in written for other in written]
+    texts += [f'{{"a": {one}, "a": {other}}}' for one in ("7", '"x"') for other in ("8", '"y"', "null")]
+    declared = schema(a=BIGINT, b=BOOLEAN)
+    parsed = parse_json(column_of(texts), "text", wire_shape(declared), "value")
+    expected = values(parsed.withColumns(typed_fields(F.col("value"), declared)), "text", "a", "b")
+    assert through_a_view(spark.newSession(), texts, declared) == expected
+
+
 def test_an_open_record_keeps_every_value():
     fields = {"a": None, "A": [1, {"b": None}], "a.b": 10**30, "": "ü\n", "damaged": 0.1, "closed": False}
     parsed = parse_json(column_of([json.dumps(fields)]), "text", OPEN_RECORD, "value")
@@ -69,8 +98,8 @@ def test_an_open_record_keeps_every_value():
 
 
 def test_the_last_of_repeated_names_counts():
-    parsed = parse_json(column_of(['{"a": "first", "b": 1, "a": "last"}']), "text", OPEN_RECORD, "value")
-    assert parsed.select(F.to_json("value")).first()[0] == '{"b":1,"a":"last"}'
+    parsed = parse_json(column_of(['{"a": "first", "b": {"k": 1, "k": 2}, "a": "last"}']), "text", OPEN_RECORD, "value")
+    assert parsed.select(F.to_json("value")).first()[0] == '{"b":{"k":2},"a":"last"}'
 
 
 def test_only_a_missing_or_falsy_id_rejects_an_object():

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tallylake import DEFAULT_RULES, FieldRules, HashKey, Lake
+from tallylake.analytics.privacy import leak_scan
 from tallylake.operators.bronze import dated_lines
 from tallylake.operators.gold import SPEND
 from tallylake.plans.delivery import deliver_records
@@ -146,6 +147,17 @@ def test_rotation_publishes_nothing_if_a_pseudonym_cannot_be_translated(lake):
     assert values(lake.silver.read()) == before
 
 
+def test_a_nested_repeated_name_hides_no_leak_and_loses_no_money(lake):
+    sent = as_json(transaction())[:-1] + ', "m": {"k": 1, "k": 2}}'
+    ingest(lake, sent)
+    assert values(lake.gold.read(SPEND), "totalCents") == [-1200]
+    lake.bronze.append(dated_lines(frame("bronze_lines", file_lines(object_key("2024-03-15"), sent))))
+    leaks = leak_scan(lake.bronze.read_numbered(), DEFAULT_RULES)
+    assert {"accountId", "description"} < set(values(leaks, "fieldName"))
+    repair_leaks(lake, DEFAULT_RULES, KEY)
+    assert not any("account-1" in line or "bread" in line for line in values(lake.bronze.read(), "line"))
+
+
 def test_leak_repair_reaches_every_layer_and_leaves_sound_lines_alone(lake):
     sound = f'{{ "transactionId": "t1", "occurredAt": "2024-03-15", "accountId": "{digest("a")}", "eventId": null }}'
     leaky = {"transactionId": "t2", "occurredAt": "2024-03-15", "accountId": "a", "eventId": "e", "tags": [1]}
