@@ -1,29 +1,25 @@
 """Learning spending categories from hand-labelled transactions, using only what pseudonymised silver keeps.
 
-The model is naive Bayes in two parts. Traits with few values go into an MLlib model of fixed size. The counterparty,
-the strongest evidence, has as many values as there are merchants, so its label counts stay a table that is joined.
+The model is naive Bayes over a few coarse traits, weighted by the labels that the counterparty has had. All its
+counts are rows of tables, so it holds any number of categories and merchants.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import local_hour
 from tallylake.operators.dedup import ID
-from tallylake.operators.parsing import evaluate_once
 from tallylake.operators.skew import lookup
 from tallylake.session import run_together
 from tallylake.sources.scratch import materialize
 
-MAX_CATEGORIES = 1000
-
 MODEL_INPUTS = ("transactionId", "day", "occurredAt", "amountCents", "transactionType", "counterpartyIban")
 
-_HASHED_TRAITS = 1 << 13
+_SMOOTHING = 0.05
+# A trait that every transaction has. Its weight is the category's prior.
+_ANY = "any"
 
 
 def agreed_labels(labels: DataFrame) -> DataFrame:
@@ -38,58 +34,69 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``shares`` gives each category's part of the training rows; it is empty if there were none."""
+    """``traits`` has a log ``weight`` per trait and category, ``counterparties`` a ``lift`` per IBAN and category."""
 
-    shares: dict[str, float]
-    traits: NaiveBayesModel | None = None
-    counterparties: DataFrame | None = None
+    traits: DataFrame
+    counterparties: DataFrame
 
     @classmethod
     def fit(cls, transactions: DataFrame, labels: DataFrame) -> "CategoryModel":
-        examples = materialize(transactions.select(*MODEL_INPUTS).join(agreed_labels(labels), ID))
-        counts = dict(sorted(examples.groupBy("category").count().limit(MAX_CATEGORIES + 1).collect()))
-        if len(counts) > MAX_CATEGORIES:
-            raise ValueError(f"the labels use more than {MAX_CATEGORIES} categories")
-        if not counts:
-            return cls({})
-        category = F.col("category")
-        numbered = examples.withColumn("label", F.array_position(F.lit(list(counts)), category) - 1)
-        votes = F.array(*(F.count_if(category == name) for name in counts)).alias("votes")
-        traits, counterparties = run_together(
-            examples.sparkSession,
-            lambda: NaiveBayes(smoothing=0.05).fit(_with_traits(numbered)),
-            lambda: materialize(examples.dropna(subset="counterpartyIban").groupBy("counterpartyIban").agg(votes)),
-        )
-        return cls({name: count / sum(counts.values()) for name, count in counts.items()}, traits, counterparties)
+        labelled = transactions.select(*ID, "counterpartyIban", _profile()).join(agreed_labels(labels), ID)
+        examples = materialize(labelled.drop(*ID))
+        counts = materialize(examples.withColumn("trait", F.explode("profile")).groupBy("trait", "category").count())
+        sizes = counts.where(F.col("trait") == _ANY).select("category", F.col("count").alias("size"))
+        total, distinct_traits = examples.count(), counts.select("trait").distinct().count()
+
+        # A trait that a category never had has no row, so the prior holds that case and the rows their gain over it.
+        unseen = F.log(_SMOOTHING / (F.col("size") + _SMOOTHING * distinct_traits))
+        prior, gain = F.log("size") + len(_traits()) * unseen, F.log1p(F.col("count") / _SMOOTHING)
+        weight = F.when(F.col("trait") == _ANY, prior).otherwise(gain).alias("weight")
+        # A counterparty starts with one vote, split like the categories at large, so an unknown one changes nothing.
+        lift = (F.col("count") / F.col("size") * total).alias("lift")
+        votes = examples.dropna(subset="counterpartyIban").groupBy("counterpartyIban", "category").count()
+        traits = lookup(counts, sizes, ["category"]).select("trait", "category", weight)
+        counterparties = lookup(votes, sizes, ["category"], like=examples).select("counterpartyIban", "category", lift)
+        return cls(*run_together(labels.sparkSession, lambda: materialize(traits), lambda: materialize(counterparties)))
 
     def predict(self, transactions: DataFrame) -> DataFrame:
-        """Each transaction's ``day``, its likeliest ``category`` and that category's probability."""
-        if not self.shares:
-            unknown = {"category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            return transactions.select(*ID, "day").withColumns(unknown)
-        rows = self.traits.transform(_with_traits(lookup(transactions, self.counterparties, ["counterpartyIban"])))
-        shares, odds = F.lit(list(self.shares.values())), F.col("odds")
-        # A counterparty starts with one vote, split like the categories at large, so an unknown one changes nothing.
-        weighted = F.transform(
-            "chances", lambda chance, i: chance * (1 + F.coalesce(F.get("votes", i), F.lit(0)) / F.get(shares, i))
-        )
-        rows = evaluate_once(rows.withColumn("chances", vector_to_array("probability")), "odds", weighted)
-        best = F.array_position(odds, F.array_max(odds)).cast("int") - 1
-        return rows.select(
-            *ID,
-            "day",
-            F.get(F.lit(list(self.shares)), best).alias("category"),
-            (F.array_max(odds) / F.aggregate(odds, F.lit(0.0), lambda total, one: total + one)).alias("confidence"),
-        )
-
-
-def _with_traits(transactions: DataFrame) -> DataFrame:
+        """Each transaction's ``day``, its likeliest ``category`` and that category's probability; null if untaught."""
+        rows = transactions.select(*ID, "day", "counterpartyIban", _profile())
+        case = ["profile", "counterpartyIban"]
+        cases = materialize(rows.select(*case).distinct())
+        chances = materialize(self._chances(cases.select("profile").distinct()))
+        voted = lookup(cases.join(self.counterparties, "counterpartyIban"), chances, ["profile", "category"], "inner")
+
+        extra = F.col("chance") * F.col("lift")
+        by_votes = voted.groupBy(*case).agg(_best(F.col("chance") + extra).alias("voted"), F.sum(extra).alias("extra"))
+        by_traits = chances.groupBy("profile").agg(_best(F.col("chance")).alias("plain"))
+        best = F.greatest("plain", "voted")
+        confidence = F.least(best["odds"] / (1 + F.zeroifnull("extra")), F.when(best.isNotNull(), 1.0))
+        judged = lookup(lookup(rows, materialize(by_votes), case), by_traits, ["profile"], like=rows)
+        return judged.select(*ID, "day", best["category"].alias("category"), confidence.alias("confidence"))
+
+    def _chances(self, profiles: DataFrame) -> DataFrame:
+        """Each category's ``chance`` by the traits alone. There are few profiles, however many transactions."""
+        weights = profiles.withColumn("trait", F.explode("profile")).join(self.traits, "trait")
+        scores = weights.groupBy("profile", "category").agg(F.sum("weight").alias("score"))
+        rivals = Window.partitionBy("profile")
+        odds = scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(rivals)))
+        return odds.select("profile", "category", (F.col("odds") / F.sum("odds").over(rivals)).alias("chance"))
+
+
+def _best(odds: Column) -> Column:
+    return F.max(F.struct(odds.alias("odds"), "category"))
+
+
+def _traits() -> dict[str, Column]:
     amount = F.col("amountCents").cast("double")
-    traits = {
-        "typeTrait": F.col("transactionType"),
-        "sizeTrait": F.signum(amount) * F.ceil(2 * F.log2(F.abs(amount) + 1)),
-        "hourTrait": F.floor(local_hour("occurredAt") / 3),
-        "weekOfMonthTrait": F.ceil(F.dayofmonth("day") / 7),
+    return {
+        "type": F.col("transactionType"),
+        "size": F.signum(amount) * F.ceil(2 * F.log2(F.abs(amount) + 1)),
+        "hour": F.floor(local_hour("occurredAt") / 3),
+        "weekOfMonth": F.ceil(F.dayofmonth("day") / 7),
     }
-    hasher = FeatureHasher(numFeatures=_HASHED_TRAITS, inputCols=list(traits), outputCol="features")
-    return hasher.transform(transactions.withColumns({name: value.cast("string") for name, value in traits.items()}))
+
+
+def _profile() -> Column:
+    named = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in _traits().items())
+    return F.array(F.lit(_ANY), *named).alias("profile")

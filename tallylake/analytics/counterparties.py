@@ -8,7 +8,7 @@ Names are never compared pair by pair. Each is filed under a few keys that its v
 reduced to one row before it is looked up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.hashing import HashKey
@@ -18,9 +18,6 @@ from tallylake.operators.graph import connected_components
 from tallylake.operators.skew import lookup
 from tallylake.sources.scratch import materialize
 
-# Below this length a cut or a slip leaves too little to recognise a name by.
-MIN_FUZZY_LENGTH = 8
-
 # What terminals add to a name: a processor's tag such as "TILL*" in front, a branch number such as "#12" behind.
 _DECORATION = r"\A\s*[\p{L}\p{N}]{1,12} ?\*|#\s*[0-9]+\s*\z"
 
@@ -112,11 +109,20 @@ def _under_keys(names: DataFrame, all_starts: bool) -> DataFrame:
     """File each name under itself and under itself less any one character, which names one slip apart share.
 
     A name is also filed as a beginning. With ``all_starts`` its shorter beginnings are too, for cut names to find.
+    A key is the XOR of the hashes of its characters in their places, so running totals give all keys in one pass.
     """
-    name, length = F.col("name"), F.length("name")
-    slips = F.transform(F.sequence(F.lit(1), length), lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
-    ends = F.sequence(F.lit(MIN_FUZZY_LENGTH) if all_starts else length, length)
-    starts = F.transform(ends, lambda end: F.xxhash64(F.lit("start"), F.left(name, end)))
-    itself = F.array(F.xxhash64(name))
-    keys = F.when(length >= MIN_FUZZY_LENGTH, F.array_distinct(F.concat(itself, slips, starts))).otherwise(itself)
-    return names.withColumn("key", F.explode_outer(keys))
+    in_order = Window.partitionBy("nameHash").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    here, moved_up = (F.xxhash64("character", F.col("place") - shift) for shift in (0, 1))
+    start, is_last = F.bit_xor(here).over(so_far), F.col("place") == F.max("place").over(whole)
+    rest = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    slip = start.bitwiseXOR(here).bitwiseXOR(rest)
+    keys = F.array(slip, F.when(is_last, start), F.when(is_last | F.lit(all_starts), F.xxhash64(start)))
+
+    named = names.withColumn("nameHash", F.unhex(F.md5("name")))
+    characters = F.posexplode(F.split("name", "")).alias("place", "character")
+    spelled = named.select("nameHash", "name").distinct().select("nameHash", characters)
+    filed = spelled.select("nameHash", keys.alias("keys")).select("nameHash", F.explode("keys").alias("key"))
+    # The key 0 is that of nothing, which is all that a slip leaves of a single letter.
+    return named.join(filed.where(F.col("key") != 0), "nameHash").drop("nameHash")

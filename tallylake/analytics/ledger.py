@@ -12,7 +12,6 @@ from tallylake.sources.scratch import materialize
 BOOKING_ORDER = ["instant", "messageSeq"]
 
 DOUBLE_CHARGE_SECONDS = 300
-REFUND_DAYS = 90
 
 MONTHLY_GAP_DAYS = (25, 35)
 MIN_PAYMENT_DAYS = 4
@@ -149,12 +148,12 @@ def double_charges(transactions: DataFrame, within_seconds: int = DOUBLE_CHARGE_
     )
 
 
-def match_refunds(transactions: DataFrame, within_days: int = REFUND_DAYS) -> DataFrame:
+def match_refunds(transactions: DataFrame) -> DataFrame:
     """The credits that give a debit back, which gold counts as both spend and income, each with that debit.
 
-    A credit reverses the latest debit of the same size, account, counterparty and currency that is not reversed yet.
-    They nest like brackets: counting debits up and credits down puts a credit on the level of its debit, where the
-    two are neighbours. No candidates are paired.
+    A credit reverses the latest debit of the same size, account, counterparty and currency that is not reversed yet,
+    however old. They nest like brackets: counting debits up and credits down puts a credit on the level of its debit,
+    where the two are neighbours. No candidates are paired.
     """
     purchase = ["accountId", "counterpartyIban", "currency", "refundCents"]
     amount, step = F.col("amountCents"), F.col("step")
@@ -171,7 +170,7 @@ def match_refunds(transactions: DataFrame, within_days: int = REFUND_DAYS) -> Da
     return (
         scan_in_order(levelled, [*purchase, "level"], BOOKING_ORDER, debit=previous("transactionId", "day"))
         .withColumns({"debitTransactionId": F.col("debit.transactionId"), "daysLater": F.datediff("day", "debit.day")})
-        .where((step < 0) & (F.col("daysLater") <= within_days))
+        .where((step < 0) & F.col("debit").isNotNull())
         .select("transactionId", "debitTransactionId", "accountId", "currency", "refundCents", "daysLater")
     )
 

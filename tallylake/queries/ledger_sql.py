@@ -102,7 +102,7 @@ balanced AS (
     QUALIFY sum(sign(d.amountCents)) OVER (PARTITION BY c.place ORDER BY d.place DESC) = 0)
 SELECT transactionId, debitTransactionId, {hmac('accountId')} AS accountId, currency, amountCents AS refundCents,
     daysLater
-FROM balanced QUALIFY row_number() OVER (PARTITION BY place ORDER BY debitPlace DESC) = 1 AND daysLater <= 90"""
+FROM balanced QUALIFY row_number() OVER (PARTITION BY place ORDER BY debitPlace DESC) = 1"""
 
 AMOUNT_OUTLIERS = f"""
 WITH {TRANSACTIONS},

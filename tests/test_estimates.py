@@ -119,6 +119,15 @@ def test_only_agreed_earlier_labels_are_learned(spark, tmp_path, earlier_labels,
     assert values(estimates.spend_category_model(spark, data_dir), "transactionId", "category") == [("later", expected)]
 
 
+def test_more_than_a_thousand_categories_are_learned(spark, tmp_path):
+    events = [event(n, f"t{n}", counterpartyIban=f"XX{n}") for n in range(1001)]
+    events.append(event(2000, "later", occurredAt="2024-10-01", counterpartyIban="XX1000"))
+    labels = [{"transactionId": f"t{n}", "category": f"kind {n}"} for n in range(1001)]
+    data_dir = write_tables(tmp_path, transaction_events=events, category_labels=labels)
+    found = values(estimates.spend_category_model(spark, data_dir), "category", "confidence")
+    assert found == [("kind 1000", pytest.approx((1 + 1 / 1001) / 2))]
+
+
 def test_segments_explain_most_of_the_spread_of_the_exact_shares(spark, large_sample_dir):
     shares = ", ".join(f"count(*) FILTER (transactionType = '{kind}') / count(*)" for kind in SHARES.values())
     select = f"SELECT {hmac('accountId')}, count(*) AS n, {shares} FROM tx WHERE accountId <> '' GROUP BY 1"
@@ -201,6 +210,15 @@ def test_damaged_names_join_their_counterparty_unless_they_fit_several(spark):
     assert dict(values(directory, "canonicalName", "counterpartyId"))["Fennel Foods"] == digest("XX1")
 
 
+def test_short_names_are_matched_like_long_ones(spark):
+    spellings = [("Bakerly", "XX1"), ("Oak", "XX2"), ("Oat", "XX3")] * 2
+    spellings += [("Bakrly", None), ("Oa", None), ("Oaks", None)]
+    events = [event(n, counterpartyName=name, counterpartyIban=iban) for n, (name, iban) in enumerate(spellings)]
+    directory = resolve_counterparties(frame("transaction_events", events), KEY)
+    names = mapping(directory, "counterpartyName", "canonicalName")
+    assert [names[name] for name in ("Bakrly", "Oaks", "Oa")] == ["Bakerly", "Oak", "Oa"]
+
+
 def test_names_whose_iban_is_withheld_still_find_the_right_counterparty(spark, large_sample_dir):
     transactions = last_copies(read_events(spark, large_sample_dir)).where(F.col("counterpartyIban") != "")
     owners = defaultdict(set)
