@@ -1,13 +1,11 @@
 """Privacy audits. Their results name fields, places and pseudonyms, but never a clear value."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.folders import in_events_folder
 from tallylake.functions.hashing import HashKey, is_digest
-from tallylake.functions.json_values import as_string, constant, is_present, json_type
+from tallylake.functions.json_values import as_string, is_present, json_type
 from tallylake.functions.text import non_empty, standard_iban
 from tallylake.operators.parsing import OPEN_RECORD, parse_json
 from tallylake.operators.skew import key_sum, scan_in_order
@@ -42,17 +40,11 @@ def field_coverage(payloads: DataFrame, rules: FieldRules) -> DataFrame:
     )
 
 
-def rule_usage(payloads: DataFrame, rule_sets: Mapping[str, FieldRules]) -> DataFrame:
+def rule_usage(payloads: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Per rule, the non-null values that it ``matches``, and its ``nearMisses``, whose names differ only in case.
 
     Rules are case-sensitive, so each near miss of a hash or drop rule is a value that passes in clear.
     """
-    listed = [
-        {"ruleSet": rule_set, "fieldName": field, "action": action}
-        for rule_set, rules in rule_sets.items()
-        for field, action in rules.actions.items()
-    ]
-    each_rule = F.inline(constant(listed, "array<struct<ruleSet:string,fieldName:string,action:string>>"))
     names = _fields_of(payloads, "body").where(is_present(F.col("value"))).groupBy(F.col("fieldName").alias("name"))
 
     def values_where(condition: Column) -> Column:
@@ -60,8 +52,7 @@ def rule_usage(payloads: DataFrame, rule_sets: Mapping[str, FieldRules]) -> Data
 
     exact = F.col("name") == F.col("fieldName")
     return (
-        payloads.sparkSession.range(1, numPartitions=1)
-        .select(each_rule)
+        rule_sets.select("ruleSet", F.inline("rules"))
         .join(names.count(), F.lower("name") == F.lower("fieldName"), "left")
         .groupBy("ruleSet", "fieldName", "action")
         .agg(values_where(exact).alias("matches"), values_where(~exact).alias("nearMisses"))

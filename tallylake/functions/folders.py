@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,3 +68,12 @@ def day_folder(day: str) -> str:
 def in_folders(days: Iterable[str]) -> Column:
     """Whether a row lies in one of the day folders. On stored layers this prunes partitions."""
     return folder_day().isin(list(days))
+
+
+def key_in_folders(key: ColumnOrName, days: Iterable[str]) -> Column:
+    """Whether an object key lies in one of the day folders. Unlike a pattern, these prefixes reach a Parquet scan."""
+    tests = [column(key).startswith(f"{day_folder(day)}/") for day in days] or [F.lit(False)]
+    while len(tests) > 1:
+        # Joining them in pairs keeps the expression shallow for thousands of days.
+        tests = [reduce(or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
+    return tests[0]

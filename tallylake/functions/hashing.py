@@ -28,22 +28,26 @@ class HashKey:
 
     def digest(self, value: ColumnOrName) -> Column:
         """Lower-case hex HMAC of the value's text as it stands. Null stays null; ``""`` is hashed."""
-        inner_pad, outer_pad = self._pads
-        inner = F.sha2(F.concat(inner_pad, column(value).cast("string").cast("binary")), 256)
-        return F.sha2(F.concat(outer_pad, F.unhex(inner)), 256)
+        return padded_digest(value, *self.pads)
 
     def digest_unless_hashed(self, text: ColumnOrName) -> Column:
         """``digest`` for stored text, which is left alone if it is a pseudonym already."""
         return F.when(is_digest(text), column(text)).otherwise(self.digest(text))
 
     @cached_property
-    def _pads(self) -> list[Column]:
+    def pads(self) -> list[Column]:
         # A literal would be printed in every plan and event log. The value of a one-row subquery never is.
         spark = SparkSession.active()
         pads = [bytes(byte ^ pad for byte in self._block) for pad in (_INNER_PAD, _OUTER_PAD)]
         return [spark.sql("VALUES (?)", args=[pad]).scalar() for pad in pads]
 
 
+def padded_digest(value: ColumnOrName, inner_pad: Column, outer_pad: Column) -> Column:
+    """``HashKey.digest`` with the key's ``pads`` as columns, which is how a lambda function has to get them."""
+    inner = F.sha2(F.concat(inner_pad, column(value).cast("string").cast("binary")), 256)
+    return F.sha2(F.concat(outer_pad, F.unhex(inner)), 256)
+
+
 def is_digest(text: ColumnOrName) -> Column:
     """Whether the text has the shape of a pseudonym."""
     return column(text).rlike(r"\A[0-9a-f]{64}\z")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import leading_date, more_than_hours_apart
-from tallylake.functions.folders import folder_day, in_day_folder, in_folders, parts_of_key
+from tallylake.functions.folders import folder_day, in_day_folder, key_in_folders, parts_of_key
 from tallylake.functions.json_values import STRICT_READERS, is_present
 from tallylake.functions.text import non_empty
 from tallylake.operators.parsing import VARIANT, parse_json, typed_fields, wire_shape
@@ -97,7 +97,7 @@ def usable_lines(lines: DataFrame, extra: Sequence[ExtraField] = ()) -> DataFram
 
 def day_slice(lines: DataFrame, days: Iterable[str]) -> DataFrame:
     """The usable lines of whole day folders, in silver's shape: the source for replaying those days."""
-    return usable_lines(lines.where(in_folders(days))).select(*SILVER.names)
+    return usable_lines(lines.where(key_in_folders("objectKey", days))).select(*SILVER.names)
 
 
 def folder_days(rows: DataFrame) -> list[str]:

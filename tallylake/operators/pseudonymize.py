@@ -1,14 +1,16 @@
 """Field rules applied to typed tables and to open JSON records. Both are plain projections."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.hashing import HashKey, is_digest
+from tallylake.functions.hashing import HashKey, is_digest, padded_digest
 from tallylake.functions.json_values import as_text, field_names, is_present
 from tallylake.operators.parsing import OPEN_RECORD, VARIANT, parse_json
-from tallylake.rules import FieldRules
+from tallylake.operators.sizing import fits_broadcast
+from tallylake.rules import DROP, HASH, REQUIRE, FieldRules
+from tallylake.sources.scratch import materialize
 
 
 def require_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -60,31 +62,33 @@ def repaired_record(record: Column, rules: FieldRules, key: HashKey) -> Column:
     return _ruled_record(record, rules, key.digest_unless_hashed)
 
 
-def apply_rule_sets(payloads: DataFrame, rule_sets: Mapping[str, FieldRules], key: HashKey) -> DataFrame:
+def apply_rule_sets(payloads: DataFrame, rule_sets: DataFrame, key: HashKey) -> DataFrame:
     """One row per rule set and JSON-object payload: the resulting record, or the required field that it lacks.
 
-    Each payload is read and parsed once, however many rule sets there are.
+    ``rule_sets`` are stored rows of a ``ruleSet`` and its ``rules``. One expression serves them all, and each payload
+    is parsed once, so the plan does not grow with their number.
     """
-    payload = F.col("payload")
-
-    def outcome(name: str, rules: FieldRules) -> Column:
-        failed = missing_field(payload, rules)
-        return F.struct(
-            F.lit(name).alias("ruleSet"),
-            failed.alias("failedField"),
-            F.when(failed.isNull(), pseudonymized_record(payload, rules, key)).alias("result"),
-            F.lit(sorted(rules.hashed)).cast("array<string>").alias("hashed"),
-        )
+    payload, result = F.col("payload"), F.col("result")
+
+    def fields(action: str) -> Column:
+        return F.filter("rules", lambda rule: rule["action"] == action)["fieldName"]
+
+    def stays(name: Column, value: Column) -> Column:
+        return ~F.array_contains("dropped", name) & (is_present(value) | ~F.array_contains("hashed", name))
+
+    def ruled(name: Column, value: Column) -> Column:
+        digest = padded_digest(as_text(value), F.col("innerPad"), F.col("outerPad"))
+        return F.when(F.array_contains("hashed", name), digest.cast(VARIANT)).otherwise(value)
 
-    if not rule_sets:
-        return apply_rule_sets(payloads.limit(0), {"": FieldRules({})}, key)
-    outcomes = F.array(*(outcome(name, rules) for name, rules in rule_sets.items()))
-    result = F.col("result")
+    lists = {"required": fields(REQUIRE), "hashed": F.sort_array(fields(HASH)), "dropped": fields(DROP)}
+    sets = rule_sets.withColumns(lists).drop("rules")
+    objects = parse_json(payloads, "body", OPEN_RECORD, "payload").select("requestId", payload).dropna(subset="payload")
+    pairs = objects.join(F.broadcast(sets)) if fits_broadcast(sets) else materialize(objects).join(sets)
+    failed = F.get(F.filter("required", lambda name: ~is_present(payload[name])), 0)
     digests = F.transform("hashed", lambda name: F.concat(name, F.lit("="), as_text(result[name])))
     return (
-        parse_json(payloads, "body", OPEN_RECORD, "payload")
-        .where(payload.isNotNull())
-        .select("requestId", F.inline_outer(outcomes))
+        pairs.withColumns({"failedField": failed, "innerPad": key.pads[0], "outerPad": key.pads[1]})
+        .withColumn("result", F.when(F.isnull("failedField"), F.transform_values(F.map_filter(payload, stays), ruled)))
         .select(
             "ruleSet",
             "requestId",

@@ -1,29 +1,49 @@
-"""Loading the configured rule sets."""
+"""Checking the configured rule sets. They stay rows, so there can be any number of them."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallylake.rules import FieldRules, InvalidRules
+from tallylake.functions.json_values import as_string
+from tallylake.operators.parsing import OPEN_RECORD, parse_json
+from tallylake.rules import ACTIONS, SELECTOR
+from tallylake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_RULE_SETS = 10_000
 
+def check_rule_sets(configured: DataFrame) -> DataFrame:
+    """For each ``ruleSet`` and ``rulesJson``, its ``rules`` in written order and its ``fault``, null if it is valid.
 
-def load_rule_sets(configured: DataFrame) -> tuple[dict[str, FieldRules], dict[str, str]]:
-    """Check a table of ``ruleSet`` and ``rulesJson``. Returns the valid sets, and the fault of each invalid one.
-
-    Rule sets are configuration that becomes column expressions, so they are read here, and too many are an error.
+    A rule is a ``fieldName`` and an ``action``.
     """
-    rows = configured.select("ruleSet", "rulesJson").limit(MAX_RULE_SETS + 1).collect()
-    if len(rows) > MAX_RULE_SETS:
-        raise InvalidRules(f"more than {MAX_RULE_SETS} rule sets are configured")
-    valid, faults = {}, {}
-    for name, text in rows:
-        try:
-            valid[name] = FieldRules.from_json(text)
-        except InvalidRules as fault:
-            faults[name] = str(fault)
-            logger.warning("rule set %r is not applied: %s", name, fault)
-    return valid, faults
+
+    def rule(entry: Column) -> Column:
+        field = F.substr(entry["key"], F.lit(len("$.") + 1))
+        return F.struct(field.alias("fieldName"), as_string(entry["value"]).alias("action"))
+
+    def fault_of(entry: Column) -> Column:
+        selector, action = entry["key"], entry["value"]
+        return (
+            F.when(~selector.rlike(rf"\A{SELECTOR}\z"), F.format_string("'%s' is not a top-level selector", selector))
+            .when(as_string(action).isin(*ACTIONS), None)
+            .otherwise(F.format_string("'%s' has the unknown action %s", selector, F.to_json(action)))
+        )
+
+    entries = F.map_entries("written")
+    fault = (
+        F.when(F.col("rulesJson").isNull(), "no rules are set")
+        .when(entries.isNull(), "rules must be a JSON object that maps selectors to actions")
+        .otherwise(F.nullif(F.array_join(F.transform(entries, fault_of), "; "), F.lit("")))
+    )
+    parsed = parse_json(configured, "rulesJson", OPEN_RECORD, "written")
+    return parsed.select("ruleSet", F.transform(entries, rule).alias("rules"), fault.alias("fault"))
+
+
+def load_rule_sets(configured: DataFrame) -> DataFrame:
+    """The ``ruleSet`` and ``rules`` of the valid sets. Each invalid one is first logged with its fault."""
+    checked = materialize(check_rule_sets(configured))
+    for name, fault in checked.select("ruleSet", "fault").dropna(subset="fault").toLocalIterator():
+        logger.warning("rule set %r is not applied: %s", name, fault)
+    return checked.where(F.col("fault").isNull()).drop("fault")

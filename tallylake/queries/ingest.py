@@ -19,7 +19,6 @@ from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.schemas import BIGINT, DAY_COLUMNS, ENVELOPE, IDENTIFIER_FIELDS, STRING, TRANSACTION, schema
 from tallylake.sources.inputs import read_for_parsing, read_input
 from tallylake.sources.lake import RAW_TABLE
-from tallylake.sources.synthetic import shadow_traffic
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def pseudonymize_transactions(spark: SparkSession, data_dir: str, rules: FieldRu
 
 def apply_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid configured rule set applied to every payload. Invalid sets are logged with their fault."""
-    rule_sets, _ = load_rule_sets(read_input(spark, data_dir, "field_rules"))
+    rule_sets = load_rule_sets(read_input(spark, data_dir, "field_rules"))
     payloads = read_for_parsing(spark, data_dir, "webhook_payloads")
     return pseudonymize.apply_rule_sets(payloads, rule_sets, session_key(spark))
 
@@ -159,11 +158,6 @@ def error_replay(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT
     return replay_errors(lake, rules, key)
 
 
-def generate_transactions(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A load-test feed: one invented transaction at the arrival of each real event."""
-    return shadow_traffic(read_events(spark, data_dir), seed)
-
-
 def _record_summary(*fields: str) -> list[Column]:
     """Some fields of the open ``record`` as text, and the names of all of them."""
     record = F.col("record")

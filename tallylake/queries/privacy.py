@@ -32,7 +32,7 @@ def field_coverage_audit(spark: SparkSession, data_dir: str, rules: FieldRules =
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payloads each configured rule applies to, and how many it misses only by the case of a name."""
-    rule_sets, _ = load_rule_sets(read_input(spark, data_dir, "field_rules"))
+    rule_sets = load_rule_sets(read_input(spark, data_dir, "field_rules"))
     return privacy.rule_usage(read_for_parsing(spark, data_dir, "webhook_payloads"), rule_sets)
 
 

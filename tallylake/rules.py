@@ -7,7 +7,7 @@ from collections.abc import Mapping
 # The actions that a rule can name. "partition-key" makes a field mandatory and leaves its value alone.
 KEEP, HASH, DROP, REQUIRE = ACTIONS = ("keep", "hash", "drop", "partition-key")
 
-_SELECTOR = re.compile(r"\$\.[A-Za-z0-9_]+")
+SELECTOR = r"\$\.[A-Za-z0-9_]+"
 
 
 class InvalidRules(ValueError):
@@ -24,7 +24,7 @@ class FieldRules:
     def __init__(self, rules: Mapping[str, str]):
         if not isinstance(rules, Mapping):
             raise InvalidRules("rules must be an object that maps selectors to actions")
-        faults = [f"{name!r} is not a top-level selector" for name in rules if not _SELECTOR.fullmatch(str(name))]
+        faults = [f"{name!r} is not a top-level selector" for name in rules if not re.fullmatch(SELECTOR, str(name))]
         faults += [f"{name!r} has the unknown action {rules[name]!r}" for name in rules if rules[name] not in ACTIONS]
         if faults:
             raise InvalidRules("; ".join(faults))

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.dates import DAY_SECONDS, utc_date, utc_text
+from tallylake.functions.dates import DAY_SECONDS, utc_text
 from tallylake.functions.text import stable_uuid
 from tallylake.schemas import TRANSACTION
 
@@ -60,15 +60,6 @@ def generate_payloads(spark: SparkSession, count: int, as_of: date, seed: int =
     )
 
 
-def shadow_traffic(events: DataFrame, seed: int = 0) -> DataFrame:
-    """Events with the arrival order, times and redeliveries of real ones, but wholly invented content.
-
-    This gives a load test the bursts of production without any of its personal data.
-    """
-    arrivals = events.select("messageSeq", "receivedAt")
-    return _invent(arrivals, F.col("messageSeq"), utc_date("receivedAt"), events.count(), seed)
-
-
 def _invent(rows: DataFrame, serial: Column, as_of: Column, count: int, seed: int) -> DataFrame:
     def below(label: str, limit: Column | int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(label), serial), F.lit(limit))

@@ -49,14 +49,21 @@ def large_plans(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
+def sample_dir(samples_root):
+    return os.path.join(samples_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples_root):
     """Enough history to measure the accuracy of the models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,14 +4,15 @@ import base64
 import binascii
 import json
 import random
+from contextlib import suppress
 
 import pytest
 
 from tallylake import DEFAULT_RULES, FieldRules
 from tallylake.operators.delivery import decode_records, transform_records
 from tallylake.operators.pseudonymize import pseudonymize
-from tallylake.plans.rule_sets import load_rule_sets
-from tallylake.queries import ingest
+from tallylake.plans.rule_sets import check_rule_sets, load_rule_sets
+from tallylake.queries import ingest, privacy
 from tallylake.rules import InvalidRules
 from tallylake.sources.inputs import read_input
 from tests.support import (
@@ -24,8 +25,11 @@ from tests.support import (
     input_rows,
     json_object,
     mapping,
+    payload,
     record,
     transaction,
+    values,
+    write_tables,
 )
 
 
@@ -68,8 +72,9 @@ def test_invalid_rules_are_refused_with_their_fault(text, fault):
 
 
 def test_each_invalid_rule_set_is_reported_and_left_out(spark, odd_dir, caplog):
-    valid, faults = load_rule_sets(read_input(spark, odd_dir, "field_rules"))
-    assert sorted(valid) == ["empty", "strict", "wide"]
+    configured = read_input(spark, odd_dir, "field_rules")
+    faults = mapping(check_rule_sets(configured).dropna(subset="fault"), "ruleSet", "fault")
+    assert values(load_rule_sets(configured), "ruleSet") == ["empty", "strict", "wide"]
     assert sorted(faults) == ["line_break", "list", "nested", "no_action", "unset"]
     assert all(fault in caplog.text for fault in faults.values())
 
@@ -129,7 +134,10 @@ def test_transform_records(spark, data_dir):
 
 
 def test_apply_rule_sets(spark, data_dir):
-    rule_sets, _ = load_rule_sets(read_input(spark, data_dir, "field_rules"))
+    rule_sets = {}
+    for configured in input_rows(data_dir, "field_rules"):
+        with suppress(InvalidRules):
+            rule_sets[configured["ruleSet"]] = FieldRules.from_json(configured["rulesJson"])
     bodies = {sent["requestId"]: json_object(sent["body"]) for sent in input_rows(data_dir, "webhook_payloads")}
     rows = dicts(ingest.apply_rule_sets(spark, data_dir))
     wanted = [(name, request) for name in rule_sets for request, body in bodies.items() if body is not None]
@@ -146,6 +154,14 @@ def test_apply_rule_sets(spark, data_dir):
         assert row["digests"] == ",".join(f"{name}={expected[name]}" for name in sorted(expected.keys() & rules.hashed))
 
 
+def test_there_can_be_any_number_of_rule_sets(spark, tmp_path, large_plans):
+    configured = [{"ruleSet": str(n), "rulesJson": json.dumps({f"$.f{n}": "hash"})} for n in range(10_001)]
+    data_dir = write_tables(tmp_path, field_rules=configured, webhook_payloads=[payload(1, {"f10000": "x"})])
+    digests = mapping(ingest.apply_rule_sets(spark, data_dir), "ruleSet", "digests")
+    assert digests == dict.fromkeys(map(str, range(10_000)), "") | {"10000": f"f10000={digest('x')}"}
+    assert values(privacy.rule_usage(spark, data_dir), "matches") == [0] * 10_000 + [1]
+
+
 def test_webhook_publish(spark, data_dir):
     payloads = input_rows(data_dir, "webhook_payloads")
     accepted = {sent["requestId"]: sent for sent in payloads if (json_object(sent["body"]) or {}).get("transactionId")}

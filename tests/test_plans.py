@@ -10,7 +10,7 @@ from tallylake.operators.bronze import dated_lines
 from tallylake.operators.sizing import BROADCAST_BYTES, SMALL_INPUT_BYTES
 from tallylake.operators.store_joins import rows_with_keys, rows_without_keys
 from tallylake.plans.refresh import merge_lines
-from tallylake.queries import gold, ingest
+from tallylake.queries import gold, ingest, layers
 from tallylake.sources.inputs import read_for_parsing
 from tests.support import SECRET, file_lines, frame, object_key, payload, settings, transaction, values, write_tables
 
@@ -41,6 +41,21 @@ def test_each_text_is_parsed_once_and_no_python_runs_on_the_executors(spark, sam
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_the_plan_for_five_hundred_rule_sets_is_no_larger_than_for_five(spark, tmp_path):
+    def plan_words(count: int) -> int:
+        configured = [{"ruleSet": str(n), "rulesJson": f'{{"$.f{n}": "hash"}}'} for n in range(count)]
+        data_dir = write_tables(tmp_path / str(count), field_rules=configured, webhook_payloads=[payload(1, "{}")])
+        return len(plan_of(ingest.apply_rule_sets(spark, data_dir)).split())
+
+    assert plan_words(500) == plan_words(5)
+
+
+def test_the_prefixes_of_the_days_to_replay_reach_the_scan(spark, sample_dir):
+    plan = plan_of(layers.bronze_day_slice(spark, sample_dir, days=["2024-03-15", "2024-04-01"]))
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
+    assert "events/year=2024/month=03/day=15/" in pushed and "events/year=2024/month=04/day=01/" in pushed
+
+
 def test_pseudonymising_needs_no_shuffle_and_shows_the_key_in_no_plan(spark, sample_dir):
     result = ingest.pseudonymize_transactions(spark, sample_dir)
     result.collect()

@@ -3,13 +3,10 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallylake.queries import ingest
-from tallylake.queries.shared import read_events
 from tallylake.schemas import TRANSACTION
-from tallylake.sources.synthetic import CATEGORIES, generate_transactions, shadow_traffic
-from tests.support import values
+from tallylake.sources.synthetic import CATEGORIES, generate_transactions
+from tests.support import settings, values
 
 AS_OF = date(2024, 12, 31)
 
@@ -28,15 +25,8 @@ def test_the_traffic_follows_the_declared_mix(spark):
         assert cents.between(category.min_cents, category.max_cents).all()
 
 
-def test_the_seed_decides_the_rows_and_the_partitioning_does_not(spark, odd_dir):
-    events = read_events(spark, odd_dir)
-    rows = values(shadow_traffic(events, seed=1))
-    assert values(shadow_traffic(events.repartition(5), seed=1)) == rows
-    assert values(shadow_traffic(events, seed=2)) != rows
-
-
-def test_shadow_traffic_keeps_arrivals_and_redeliveries_but_no_content(spark, odd_dir):
-    events, shadow = read_events(spark, odd_dir), ingest.generate_transactions(spark, odd_dir)
-    assert values(shadow, "messageSeq", "receivedAt") == values(events, "messageSeq", "receivedAt")
-    assert shadow.distinct().count() == events.agg(F.count_distinct("messageSeq")).first()[0]
-    assert set(values(shadow, "transactionId")).isdisjoint(values(events, "transactionId"))
+def test_the_seed_decides_the_rows_and_the_partitioning_does_not(spark):
+    rows = values(generate_transactions(spark, 200, AS_OF, seed=1))
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 13}):
+        assert values(generate_transactions(spark, 200, AS_OF, seed=1)) == rows
+    assert values(generate_transactions(spark, 200, AS_OF, seed=2)) != rows
