@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.hashing import HashKey
 from tallylake.operators.bronze import ExtraField, dated_lines
-from tallylake.operators.notifications import notified_days
 from tallylake.plans import (
+    bronze_repair,
     dashboard,
     dead_letters,
     delivery,
@@ -35,7 +35,13 @@ from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.session import build_session
 from tallylake.sources.inputs import read_for_parsing, read_input, stream_input
 from tallylake.sources.lake import Lake
-from tallylake.sources.line_files import read_archive, read_line_files, stream_line_files, write_archive
+from tallylake.sources.line_files import (
+    read_archive,
+    read_line_files,
+    read_named_files,
+    stream_line_files,
+    write_archive,
+)
 from tallylake.sources.synthetic import generate_payloads
 from tallylake.streaming import balances, bursts, first_write, ingest, latest_state, monitoring, settlements
 from tallylake.streaming.runner import wait_for
@@ -113,6 +119,12 @@ class Run:
             return read_archive(self.spark, self.options.archive)
         return self.lake.bronze.read_numbered(days)
 
+    def open_files(self, files: DataFrame) -> DataFrame:
+        """At least the dated lines of the files that an ``objectKey`` column names."""
+        if self.options.files:
+            return dated_lines(read_named_files(self.options.files, files))
+        return self.lines() if self.options.archive else self.lake.bronze.read_named(files)
+
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.options.data, name)
 
@@ -180,8 +192,7 @@ def _deliver(run: Run) -> None:
 @command("refresh", *_LAKE, "--data", *_BRONZE)
 def _refresh(run: Run) -> None:
     """Merge the notified bronze files into silver and bring gold up to date."""
-    notices = run.table("file_notifications")
-    refresh.refresh_silver(notices, run.lines(notified_days(notices)), run.lake)
+    refresh.refresh_silver(run.table("file_notifications"), run.lake, run.open_files)
     refresh.refresh_gold(run.lake)
 
 
@@ -221,7 +232,7 @@ def _follow_bronze(run: Run) -> None:
 def _follow_notices(run: Run) -> None:
     """Merge each newly notified bronze file into silver and keep gold current, without listing all of bronze."""
     notices = stream_input(run.spark, run.options.data, "file_notifications")
-    wait_for(ingest.start_notified_refresh(notices, run.lake, run.lines, run.options.drain))
+    wait_for(ingest.start_notified_refresh(notices, run.lake, run.open_files, run.options.drain))
 
 
 @command("backfill", *_LAKE, "--data", *_BRONZE)
@@ -256,6 +267,25 @@ def _expire_dead_letters(run: Run) -> None:
     dead_letters.expire_dead_letters(run.lake, F.current_timestamp())
 
 
+@command("follow-dead-letters", *_LAKE, "--data", "--drain")
+def _follow_dead_letters(run: Run) -> None:
+    """Store both queues' dead letters, and purge each 14 days behind the latest message."""
+    queues = (stream_input(run.spark, run.options.data, queue) for queue in ("queue_messages", "file_notifications"))
+    wait_for(ingest.start_dead_letter_expiry(*queues, run.lake, run.options.drain))
+
+
+@command("refile", *_LAKE, "--output")
+def _refile(run: Run) -> DataFrame:
+    """Move the bronze lines that lie in the wrong folder to the day of their event."""
+    return bronze_repair.refile_lines(run.lake)
+
+
+@command("recover-from-raw", *_LAKE, "--rules", "--output")
+def _recover_from_raw(run: Run) -> DataFrame:
+    """Restore from the raw store the transactions that never reached bronze, and take them on to gold."""
+    return bronze_repair.recover_from_raw(run.lake, run.rules, run.key)
+
+
 @command("compact", "layer", *_LAKE)
 def _compact(run: Run) -> None:
     """Rewrite the small files of each day of a layer into few large ones."""

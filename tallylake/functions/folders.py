@@ -42,6 +42,11 @@ def in_day_folder(key: ColumnOrName) -> Column:
     return in_events_folder(key) & column(key).rlike(rf"\A{EVENTS_FOLDER}/{'/'.join(_KEY_PARTS.values())}/")
 
 
+def folder_of_key(key: ColumnOrName) -> Column:
+    """An object key up to and including its last slash."""
+    return F.left(key, F.length(key) - F.length(F.substring_index(key, "/", -1)))
+
+
 def folder_path() -> Column:
     """The folder for a row's year, month and day columns."""
     levels = (F.concat(F.lit(f"{name}="), name, F.lit("/")) for name in DAY_COLUMNS)

@@ -19,7 +19,7 @@ from tallylake.schemas import BRONZE_RECORD, DAY_COLUMNS, SILVER, STRING, schema
 # The order in which lines were written.
 LINE_ORDER = ("writtenAt", "objectKey", "lineNo")
 
-_WORKING_COLUMNS = (*LINE_ORDER, "line", "lineState", "reason", "noticeSeq", "misfiled")
+_WORKING_COLUMNS = (*LINE_ORDER, "line", "lineState", "reason", "noticeSeq", "queueSeq", "misfiled")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from tallylake.operators.gold import GOLD_TABLES, REPORT_ROWS, GoldTable
 from tallylake.session import run_together
 from tallylake.sources.catalog import checked_name
 from tallylake.sources.lake import Lake
+from tallylake.sources.versions import Versions
 
 DATABASE_PLACEHOLDER = "{database}"
 
@@ -55,3 +56,10 @@ def run_reports(lake: Lake, queries: Mapping[str, str | None] = GOLD_REPORTS) ->
         return stored.read()
 
     return dict(zip(queries, run_together(lake.spark, *(lambda name=name: store(name) for name in queries))))
+
+
+def clear_results(lake: Lake) -> None:
+    """Empty every stored result, because it may show rows that have since been erased."""
+    for name in lake.files.children(f"{lake.root}/results"):
+        versions = Versions(lake.files, f"{lake.root}/results/{name}")
+        versions.publish(versions.current(), folder=versions.new_folder())

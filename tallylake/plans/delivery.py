@@ -1,5 +1,7 @@
 """Delivery to bronze: every record ends up either as a pseudonymised line or, unchanged, in the errors table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,11 @@ def deliver_records(records: DataFrame, lake: Lake, rules: FieldRules, key: Hash
 
 
 def deliver_messages(
-    messages: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str, order_field: str | None = None
+    messages: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str, log_arrivals: bool = False
 ) -> None:
     """Deliver queue messages. Failures are kept as delivery records, so that they can be replayed like those.
 
-    With ``order_field`` each line also records its ``queueSeq`` under that name. Files alone cannot tell which of
-    two copies came first when one batch files them under different days.
+    With ``log_arrivals`` the lake's ``arrivals`` get each line's ``queueSeq`` and day folder.
     """
     check_delivery_settings(rules, key)
     checked = check_envelopes(messages, "body", rules).withColumns(
@@ -63,9 +64,7 @@ def deliver_messages(
             "data": to_base64("body"),
         }
     )
-    if order_field:
-        checked = checked.withColumn("payload", with_field(F.col("payload"), order_field, F.col("queueSeq")))
-    _deliver(checked, lake, rules, key, batch)
+    _deliver(checked, lake, rules, key, batch, log_arrivals)
 
 
 def quarantine_records(records: DataFrame, lake: Lake, rules: FieldRules, batch: str | None = None) -> None:
@@ -100,15 +99,17 @@ def replay_errors(lake: Lake, rules: FieldRules, key: HashKey) -> DataFrame:
     return report
 
 
-def _deliver(checked: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str) -> None:
+def _deliver(
+    checked: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str, log_arrivals: bool = False
+) -> None:
     failed = F.col("reason").isNotNull()
     routed = with_bronze_lines(checked, rules, key).withColumn("data", F.when(failed, F.col("data")))
-    with cached(routed.select(*DELIVERY_ERRORS.names, "line", *DAY_COLUMNS)) as routed:
-        run_together(
-            lake.spark,
-            lambda: lake.bronze.append(routed.where(~failed), batch),
-            lambda: lake.errors.append(routed.where(failed), batch),
-        )
+    columns = [*DELIVERY_ERRORS.names, "line", *DAY_COLUMNS, *(["queueSeq"] if log_arrivals else [])]
+    with cached(routed.select(*columns)) as routed:
+        outputs = {lake.bronze: routed.where(~failed), lake.errors: routed.where(failed)}
+        if log_arrivals:
+            outputs[lake.arrivals] = routed.where(~failed).withColumn("lineDigest", F.md5("line"))
+        run_together(lake.spark, *(partial(table.append, rows, batch) for table, rows in outputs.items()))
 
 
 def _replay_report(repaired: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The whole chain as one batch job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.functions.hashing import HashKey
-from tallylake.operators.bronze import ExtraField
+from tallylake.operators.bronze import folder_days
 from tallylake.operators.messages import as_queue_messages
+from tallylake.operators.skew import lookup
 from tallylake.plans.delivery import check_silver_settings, deliver_messages
 from tallylake.plans.publish import publish_payloads
 from tallylake.plans.raw_store import load_raw_store
@@ -15,8 +17,6 @@ from tallylake.sources.lake import Lake
 
 DEFAULT_TOPIC = "transactions"
 
-_ARRIVAL = ExtraField("_arrival", "arrivalSeq", "bigint")
-
 
 def ingest_payloads(
     payloads: DataFrame,
@@ -37,8 +37,11 @@ def ingest_payloads(
     run_together(
         lake.spark,
         lambda: load_raw_store(messages, lake, batch),
-        lambda: deliver_messages(messages, lake, rules, key, batch, order_field=_ARRIVAL.path),
+        lambda: deliver_messages(messages, lake, rules, key, batch, log_arrivals=True),
     )
-    delivered = lake.bronze.read_numbered(batch=batch)
-    lake.sync_catalog(merge_lines(delivered, lake, order=[_ARRIVAL.name], order_fields=[_ARRIVAL]))
+    arrivals = lake.arrivals.read(batch)
+    delivered = lake.bronze.read_numbered(folder_days(arrivals), batch).withColumn("lineDigest", F.md5("line"))
+    first_arrivals = arrivals.groupBy("lineDigest").agg(F.min("queueSeq").alias("queueSeq"))
+    in_order = lookup(delivered, first_arrivals, ["lineDigest"], like=arrivals).drop("lineDigest")
+    lake.sync_catalog(merge_lines(in_order, lake, order=["queueSeq"]))
     refresh_gold(lake)

@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 from tallylake.functions.hashing import HashKey
 from tallylake.functions.json_values import constant
 from tallylake.functions.text import non_empty
+from tallylake.operators.bronze import folder_days
 from tallylake.operators.delivery import decode_records
-from tallylake.operators.sizing import fits_broadcast
 from tallylake.operators.skew import lookup
 from tallylake.operators.subjects import subject_of_envelope, subject_of_transaction
+from tallylake.plans.dashboard import clear_results
 from tallylake.plans.refresh import refresh_gold
 from tallylake.schemas import BIGINT, STRING, TIMESTAMP, schema
-from tallylake.session import run_together
+from tallylake.session import cached, run_together
+from tallylake.sources.bronze import Bronze
 from tallylake.sources.lake import Lake
 from tallylake.sources.scratch import materialize
-from tallylake.sources.silver import event_days
+from tallylake.sources.silver import Silver, event_days
 from tallylake.sources.table import Table
+from tallylake.streaming.balances import balances_table
+from tallylake.streaming.first_write import first_writes_table
+from tallylake.streaming.latest_state import latest_states_table, recount_latest_states
+from tallylake.streaming.settlements import settlement_matches_table
 
 ERASURE_LOG = schema(erasedAt=TIMESTAMP, layer=STRING, deletedRows=BIGINT)
 
@@ -44,9 +50,15 @@ class ErasureResult:
 class _Layer:
     """A table, and how to add the ``transactionId`` and ``customerId`` to its rows."""
 
-    table: Table
+    table: Table | Silver
     with_subject: Callable[[DataFrame], DataFrame]
 
+    def is_stored(self) -> bool:
+        return bool(self.table.parts() if isinstance(self.table, Silver) else self.table.location())
+
+    def read(self) -> DataFrame:
+        return self.table.read_located() if isinstance(self.table, Bronze) else self.table.read()
+
     def with_unit(self, rows: DataFrame, key: HashKey) -> DataFrame:
         by_customer = F.concat(F.lit("customer:"), key.digest("customerId"))
         unit = F.when(non_empty("transactionId"), F.col("transactionId")).otherwise(by_customer)
@@ -61,10 +73,13 @@ def erasure_log(lake: Lake) -> Table:
 def erase_customers(requests: DataFrame, lake: Lake, key: HashKey) -> ErasureResult:
     """Delete the requested customers' rows and transactions, refresh their days in gold and log the counts.
 
+    A layer without such a row is left alone. Of bronze only the files and of silver only the days that hold one are
+    rewritten. Stored report results are emptied until the reports run again.
+
     What is to be erased is stored before anything is deleted. A run that stops midway may already have deleted the
     only copy that tied a transaction to its customer, and the next run must still finish that transaction.
     """
-    layers = {name: layer for name, layer in _layers(lake).items() if layer.table.location()}
+    layers = {name: layer for name, layer in _layers(lake).items() if layer.is_stored()}
     pending = lake.table("restricted/pending_erasures", schema(**{_UNIT: STRING}))
     if layers:
         pending.insert_new(_requested_units(requests, list(layers.values()), key), [_UNIT])
@@ -72,18 +87,22 @@ def erase_customers(requests: DataFrame, lake: Lake, key: HashKey) -> ErasureRes
     if not units.isEmpty():
         purges = (partial(_purge, layer, units, lake, key) for layer in layers.values())
         deleted = dict(zip(layers, run_together(lake.spark, *purges)))
+        lake.sync_catalog(lake.bronze.days())
         refresh_gold(lake)
+        recount_latest_states(lake)
+        clear_results(lake)
         pending.rewrite(lambda done: done.limit(0))
     _log(deleted, lake)
-    tables = [lake.gold, pending, *(layer.table for layer in _layers(lake).values())]
-    old_folders = [folder for table in tables for folder in table.superseded()]
-    return ErasureResult(deleted, [folder for folder in old_folders if not lake.files.remove_if_own(folder)])
+    return ErasureResult(deleted, [folder for folder in lake.superseded() if not lake.files.remove_if_own(folder)])
 
 
 def _layers(lake: Lake) -> dict[str, _Layer]:
     def transactions_in(column: str) -> Callable[[DataFrame], DataFrame]:
         return partial(subject_of_transaction, text=column)
 
+    def without_customer(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("customerId", F.lit(None).cast("string"))
+
     return {
         "rejected_payloads": _Layer(lake.rejected_payloads, transactions_in("body")),
         "messages": _Layer(lake.messages, transactions_in("Message")),
@@ -92,7 +111,12 @@ def _layers(lake: Lake) -> dict[str, _Layer]:
         "errors": _Layer(lake.errors, lambda rows: subject_of_envelope(decode_records(rows), "decodedText")),
         "bronze": _Layer(lake.bronze, transactions_in("line")),
         "quarantined_lines": _Layer(lake.quarantined_lines, transactions_in("line")),
+        "imported_identifiers": _Layer(lake.imported_identifiers, lambda rows: rows),
         "silver": _Layer(lake.silver, lambda rows: rows),
+        "account_balances": _Layer(balances_table(lake).log, without_customer),
+        "first_writes": _Layer(first_writes_table(lake), without_customer),
+        "latest_states": _Layer(latest_states_table(lake).log, without_customer),
+        "settlement_matches": _Layer(settlement_matches_table(lake).log, without_customer),
     }
 
 
@@ -100,7 +124,7 @@ def _requested_units(requests: DataFrame, layers: list[_Layer], key: HashKey) ->
     """The units that any layer ties to a requested customer, in clear or by pseudonym."""
     names = F.explode(F.array("customerId", key.digest("customerId"))).alias("customerId")
     customers = materialize(requests.where(non_empty("customerId")).select(names).distinct())
-    stored = (layer.with_unit(layer.table.read(), key).select("customerId", _UNIT) for layer in layers)
+    stored = (layer.with_unit(layer.read(), key).select("customerId", _UNIT) for layer in layers)
     return lookup(reduce(DataFrame.union, stored), customers, ["customerId"], "left_semi").select(_UNIT).distinct()
 
 
@@ -110,14 +134,18 @@ def _purge(layer: _Layer, units: DataFrame, lake: Lake, key: HashKey) -> int:
     def joined(rows: DataFrame, how: str) -> DataFrame:
         return lookup(layer.with_unit(rows, key), units, [_UNIT], how).select(*rows.columns)
 
-    before = layer.table.read()
-    notes = {}
-    if layer.table is lake.silver:
-        notes["changed_days"] = event_days(joined(before, "left_semi"))
-        if not notes["changed_days"]:
-            return 0
-    layer.table.rewrite(lambda rows: joined(rows, "left_anti"), regroup=not fits_broadcast(units), **notes)
-    return before.count() - layer.table.read().count()
+    def without_units(rows: DataFrame) -> DataFrame:
+        return joined(rows, "left_anti")
+
+    with cached(joined(layer.read(), "left_semi")) as erased:
+        count = erased.count()
+        if count and layer.table is lake.bronze:
+            lake.bronze.change_files(erased, without_units)
+        elif count and layer.table is lake.silver:
+            lake.silver.rewrite(without_units, changed_days=event_days(erased), folders=folder_days(erased))
+        elif count:
+            layer.table.rewrite(without_units)
+    return count
 
 
 def _log(deleted: dict[str, int], lake: Lake) -> None:

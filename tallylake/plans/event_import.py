@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallylake.functions.folders import parts_of_time
 from tallylake.functions.hashing import HashKey
 from tallylake.functions.text import to_base64
-from tallylake.operators.dedup import first_copies, last_copies
+from tallylake.operators.dedup import ID, first_copies, last_copies
 from tallylake.operators.delivery import derive_partitions
 from tallylake.operators.pseudonymize import pseudonymize, require_fields
 from tallylake.plans.delivery import check_silver_settings, quarantine_records
 from tallylake.plans.refresh import refresh_gold
 from tallylake.rules import FieldRules
-from tallylake.schemas import BRONZE_RECORD, TRANSACTION
+from tallylake.schemas import BRONZE_RECORD, IDENTIFIER_FIELDS, TRANSACTION
 from tallylake.session import run_together
 from tallylake.sources.lake import Lake
 from tallylake.sources.table import batch_name
@@ -56,8 +56,15 @@ def import_events(events: DataFrame, lake: Lake, rules: FieldRules, key: HashKey
     run_together(
         lake.spark,
         lambda: lake.raw.upsert(items, batch),
+        lambda: lake.imported_identifiers.append(_overwritten_identifiers(events), batch),
         lambda: lake.bronze.append(records.withColumn("line", line), batch),
         lambda: quarantine_records(failed, lake, rules, batch),
         lambda: import_silver(events, lake, rules, key, batch),
     )
     refresh_gold(lake)
+
+
+def _overwritten_identifiers(events: DataFrame) -> DataFrame:
+    """The identifiers of the copies that differ from their transaction's last, which is all that the raw store gets."""
+    columns = [*ID, *IDENTIFIER_FIELDS]
+    return events.select(*columns).distinct().subtract(last_copies(events).select(*columns))

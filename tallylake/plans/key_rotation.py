@@ -24,9 +24,10 @@ class IncompleteRotation(RuntimeError):
 
 
 def clear_identifiers(lake: Lake) -> DataFrame:
-    """The identifier columns of every clear copy that the lake holds, in its messages and in its raw store."""
+    """The identifier columns of every clear copy that the lake holds: published, in the raw store or imported."""
     copies = lake.raw.log.read().select("item").union(lake.messages.read().select("Message"))
-    return parse_json(copies, "item", _IDENTIFIERS, "record").select("record.*")
+    stored = parse_json(copies, "item", _IDENTIFIERS, "record").select("record.*")
+    return stored.union(lake.imported_identifiers.read().select(*IDENTIFIER_FIELDS))
 
 
 def rotate_key(lake: Lake, clear: DataFrame, old_key: HashKey, new_key: HashKey) -> DataFrame:

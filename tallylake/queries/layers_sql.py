@@ -5,9 +5,14 @@ from tallylake.queries.shared_sql import (
     HASHED_FIELDS,
     LINES,
     NOTICE_KEYS,
+    QUEUED,
+    RECORDS,
     SILVER_FIELDS,
     TRANSACTION_FIELDS,
+    bronze_field_names,
     hmac,
+    json_object,
+    real_date,
     string_field,
     text_field,
 )
@@ -71,3 +76,25 @@ SELECT transactionId, occurredAt, amountCents, {string_field('doc', 'channel')}
     CASE WHEN json_type(doc, '$.fxRate') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN try_cast({text_field('doc', 'fxRate')} AS DOUBLE) END AS fxRate
 FROM first_lines"""
+
+BRONZE_REFILE = f"""
+WITH placed AS (
+    SELECT line, regexp_extract(objectKey, '(?s)^.*/') AS folder, {real_date(string_field('doc', 'occurredAt'))} AS day,
+        coalesce(strftime(day, 'events/year=%Y/month=%m/day=%d/'), folder) AS home
+    FROM (SELECT *, {json_object('line')} AS doc FROM bronze_lines WHERE starts_with(objectKey, 'events/'))),
+sides AS (SELECT *, unnest(list_distinct([folder, home])) AS side FROM placed)
+SELECT side AS folder, count(*) FILTER (side = sides.folder) AS linesBefore, count(*) FILTER (side <> home) AS movedOut,
+    count(*) FILTER (side <> sides.folder) AS movedIn, count(*) FILTER (side = home) AS linesAfter,
+    coalesce(sum(strlen(line) + 1) FILTER (side = home), 0)::BIGINT AS bytesAfter
+FROM sides GROUP BY side"""
+
+BRONZE_RECOVERY_FROM_RAW = f"""
+WITH {QUEUED}, {RECORDS},
+items AS (
+    SELECT {string_field('doc', 'transactionId')} AS transactionId, queueSeq, doc FROM queued WHERE transactionId <> ''
+    QUALIFY row_number() OVER (PARTITION BY transactionId ORDER BY queueSeq DESC) = 1),
+delivered AS (SELECT {text_field('doc', 'transactionId')} AS transactionId FROM records WHERE eventDay IS NOT NULL)
+SELECT transactionId, queueSeq, {real_date(text_field('doc', 'occurredAt'))} AS day,
+    {', '.join(hmac(text_field('doc', name)) + ' AS ' + name for name in HASHED_FIELDS)},
+    {text_field('doc', 'occurredAt')} AS occurredAt, {bronze_field_names('doc')} AS fieldNames
+FROM items ANTI JOIN delivered USING (transactionId) WHERE day IS NOT NULL"""

@@ -1,21 +1,27 @@
 """Queries that run a streaming job over an input table until it is drained, and return what the job stored.
 
-The files of an input table have no order among them. The three streams in which the first copy wins therefore take
-all files that are present as one batch; the others take batches of bounded size.
+The files of an input table have no order among them. For the streams in which the first copy wins, its rows
+are therefore sorted first. All take batches of bounded size.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallylake.functions.dates import utc_date
 from tallylake.functions.folders import folder_path
-from tallylake.operators.bronze import dated_lines
+from tallylake.operators.bronze import LINE_ORDER, dated_lines
 from tallylake.operators.parsing import parse_json
+from tallylake.plans.dead_letters import purged_letters
 from tallylake.queries.shared import scratch_lake, session_key
 from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.schemas import IDENTIFIER_FIELDS, STRING, schema
-from tallylake.sources.inputs import stream_for_parsing, stream_input
+from tallylake.sources.inputs import read_input, stream_for_parsing, stream_input
 from tallylake.sources.lake import Lake
 from tallylake.streaming import balances, bursts, first_write, ingest, latest_state, monitoring, settlements
+from tallylake.streaming.backlog import drain_in_order
 from tallylake.streaming.runner import wait_for
 
 
@@ -36,11 +42,35 @@ def bronze_stream(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAUL
 def silver_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into silver and keep gold current; returns spend and net flow side by side."""
     lake = scratch_lake(spark, with_catalog=True)
-    lines = stream_for_parsing(spark, data_dir, "bronze_lines", backlog_at_once=True)
-    wait_for(ingest.start_silver_and_gold(lake, dated_lines(lines), drain=True))
+
+    def start(lines: DataFrame) -> StreamingQuery:
+        return ingest.start_silver_and_gold(lake, dated_lines(lines), drain=True)
+
+    drain_in_order(lake, data_dir, "bronze_lines", LINE_ORDER, start)
     return lake.gold.account_days()
 
 
+def silver_load_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze, then merge each notified file into silver; returns the log of what every file contributed."""
+    lake = scratch_lake(spark)
+    if not lake.bronze.location():
+        lake.bronze.receive(dated_lines(read_input(spark, data_dir, "bronze_lines")))
+    start = partial(ingest.start_notified_refresh, lake=lake, drain=True)
+    drain_in_order(lake, data_dir, "file_notifications", ["noticeSeq"], start)
+    return lake.silver.load_log()
+
+
+def dead_letter_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and expire both queues' dead letters; returns how many of each day are still kept and how many purged."""
+    lake, queues = scratch_lake(spark), ("queue_messages", "file_notifications")
+    messages, notices = (stream_for_parsing(spark, data_dir, queue) for queue in queues)
+    wait_for(ingest.start_dead_letter_expiry(messages, notices, lake, drain=True))
+    kept = lake.dead_letters.read().select("queue", "sentAt", F.lit(True).alias("isKept"))
+    letters = kept.union(purged_letters(lake).read().select("queue", "sentAt", F.lit(False)))
+    counts = [F.count_if("isKept").alias("kept"), F.count_if(~F.col("isKept")).alias("purged")]
+    return letters.groupBy("queue", utc_date("sentAt").alias("sentDay")).agg(*counts)
+
+
 def idle_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a host's mean CPU had been below 5 percent for two five-minute periods."""
     lake = scratch_lake(spark)
@@ -57,8 +87,9 @@ def delivery_health_stream(spark: SparkSession, data_dir: str, rules: FieldRules
 
 def first_write_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a stream passing on only first copies emits."""
-    lake, events = scratch_lake(spark), _events(spark, data_dir, backlog_at_once=True)
-    wait_for(first_write.start_first_writes(events, lake, session_key(spark), drain=True))
+    lake = scratch_lake(spark)
+    start = partial(first_write.start_first_writes, lake=lake, key=session_key(spark), drain=True)
+    drain_in_order(lake, data_dir, "transaction_events", ["messageSeq"], start)
     return first_write.first_writes_table(lake).read()
 
 
@@ -85,8 +116,9 @@ def account_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spending_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's bursts of three or more debits."""
-    lake, events = scratch_lake(spark), _events(spark, data_dir, backlog_at_once=True)
-    wait_for(bursts.start_spending_bursts(events, lake, drain=True))
+    lake = scratch_lake(spark)
+    start = partial(bursts.start_spending_bursts, lake=lake, drain=True)
+    drain_in_order(lake, data_dir, "transaction_events", ["messageSeq"], start)
     return bursts.spending_bursts(lake)
 
 
@@ -120,5 +152,5 @@ def _idle_alarms(lake: Lake) -> DataFrame:
     return alarms.select("instanceId", "periodEnd", means[0].alias("avgCpu"), means[1].alias("previousAvgCpu"))
 
 
-def _events(spark: SparkSession, data_dir: str, backlog_at_once: bool = False) -> DataFrame:
-    return stream_input(spark, data_dir, "transaction_events", backlog_at_once)
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_input(spark, data_dir, "transaction_events")

@@ -1,11 +1,13 @@
 """The results of ``queries.streams``, once their input has ended, as DuckDB SQL."""
 
+from tallylake.queries.ingest_sql import DEAD_LETTERS
 from tallylake.queries.shared_sql import (
     DATED_EVENTS,
     FLOW,
     HASHED_FIELDS,
     LINES,
     LOW_PERIODS,
+    NOTICE_KEYS,
     QUEUED,
     RECORDS,
     TOTAL,
@@ -16,6 +18,7 @@ from tallylake.queries.shared_sql import (
     string_field,
     text_field,
     typed_fields,
+    utc_date,
 )
 
 FAN_OUT_STREAM = f"""
@@ -92,3 +95,20 @@ numbered AS (SELECT *, count(*) FILTER (gap >= 1800) OVER (PARTITION BY accountI
 SELECT accountId, to_timestamp(min(instant)) AS burstStart, to_timestamp(max(instant)) AS burstEnd, {TX_COUNT},
     sum(-amountCents)::BIGINT AS debitCents
 FROM numbered GROUP BY accountId, burst HAVING txCount >= 3"""
+
+SILVER_LOAD_LOG_STREAM = rf"""
+WITH {NOTICE_KEYS}, {LINES},
+files AS (SELECT objectKey, min(noticeSeq) AS noticeSeq FROM notice_keys GROUP BY ALL),
+ranked AS (
+    SELECT objectKey, lineNo,
+        row_number() OVER (PARTITION BY transactionId ORDER BY noticeSeq, objectKey, lineNo) AS place
+    FROM usable JOIN files USING (objectKey))
+SELECT objectKey, noticeSeq, count(*) FILTER (place = 1) AS inserted, count(*) FILTER (place > 1) AS ignored,
+    count(*) FILTER (place IS NULL AND regexp_matches(line, '\S')) AS rejected,
+    coalesce(sum(amountCents) FILTER (place = 1), 0)::BIGINT AS insertedCents
+FROM lines JOIN files USING (objectKey) LEFT JOIN ranked USING (objectKey, lineNo) GROUP BY objectKey, noticeSeq"""
+
+DEAD_LETTER_EXPIRY_STREAM = f"""
+SELECT queue, {utc_date('sentAt')} AS sentDay, count(*) FILTER (NOT expired) AS kept,
+    count(*) FILTER (expired) AS purged
+FROM ({DEAD_LETTERS}) GROUP BY ALL"""

@@ -80,6 +80,11 @@ INPUTS = {
 DATED_LINES = schema(INPUTS["bronze_lines"], DAY_FOLDER)
 MESSAGES = schema(schema(requestId=BIGINT, receivedAt=TIMESTAMP), ENVELOPE)
 RAW_ITEMS = schema(transactionId=STRING, queueSeq=BIGINT, item=STRING)
+LOAD_LOG = schema(
+    objectKey=STRING, noticeSeq=BIGINT, inserted=BIGINT, ignored=BIGINT, rejected=BIGINT, insertedCents=BIGINT
+)
+ARRIVALS = schema(DAY_FOLDER, lineDigest=STRING, queueSeq=BIGINT)
+IMPORTED_IDENTIFIERS = schema(transactionId=STRING, **dict.fromkeys(IDENTIFIER_FIELDS, STRING))
 
 # Refused input is kept unchanged beside a reason. Reasons name fields, never their values.
 REJECTED_PAYLOADS = schema(INPUTS["webhook_payloads"], reason=STRING)

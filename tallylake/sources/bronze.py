@@ -1,19 +1,29 @@
 """The bronze layer: append-only, newline-delimited JSON under ``events/year=YYYY/month=MM/day=DD/``."""
 
 import math
+import uuid
 from collections.abc import Iterable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.folders import EVENTS_FOLDER, folder_day
+from tallylake.functions.folders import EVENTS_FOLDER, folder_day, folder_of_key, in_events_folder
 from tallylake.functions.json_values import constant
 from tallylake.operators.bronze import LINE_ORDER, dated_lines
 from tallylake.schemas import DATED_LINES, DAY_COLUMNS, DAY_FOLDER, STRING, schema
-from tallylake.sources.line_files import read_line_files, stream_line_files
-from tallylake.sources.table import REWRITTEN, Table, empty_frame, files_of
-from tallylake.sources.versions import ConcurrentWrite
+from tallylake.sources.filesystem import literal_pattern
+from tallylake.sources.line_files import (
+    file_path,
+    key_of,
+    read_line_files,
+    read_named_files,
+    stream_line_files,
+    write_line_files,
+)
+from tallylake.sources.scratch import materialize
+from tallylake.sources.table import REWRITTEN, Change, Table, empty_frame, files_of
+from tallylake.sources.versions import ConcurrentWrite, Version
 
 TARGET_FILE_BYTES = 64_000_000
 
@@ -74,8 +84,42 @@ class Bronze(Table):
         """The lines with their ``objectKey``, ``lineNo`` and ``writtenAt``, which decide who is first into silver."""
         return dated_lines(read_line_files(self.spark, f"{self.path}/{self.generation()}", days, files_of(batch)))
 
-    def stream_numbered(self) -> DataFrame:
-        """``read_numbered`` as a stream that takes each file once, oldest first."""
+    def read_named(self, files: DataFrame) -> DataFrame:
+        """``read_numbered`` for just the files that an ``objectKey`` column names."""
+        return dated_lines(read_named_files(f"{self.path}/{self.generation()}", files))
+
+    def receive(self, lines: DataFrame) -> None:
+        """Store new files that another writer made, given as their numbered lines, under their own object keys."""
+        self._add(self._write_files(lines.where(in_events_folder("objectKey"))), None, self._begin())
+
+    def change_files(self, affected: DataFrame, change: Change) -> None:
+        """Rewrite only the files that hold the ``affected`` rows of ``read_located``, with ``change(numbered lines)``.
+
+        Each line goes to a new file in the folder of its ``objectKey``. The swap is noted before it begins, so the
+        next writer finishes it after a stop. The old files are kept, in a folder that ``superseded`` lists.
+        """
+        version, files = self._begin(), materialize(affected.select("path", "objectKey").distinct())
+        paths = [row.path for row in files.collect()]
+        if not paths:
+            return
+        lines = change(read_named_files(f"{self.path}/{self.generation()}", files))
+        name = F.concat(F.lit(f"{REWRITTEN}-{uuid.uuid4().hex}-"), F.md5("objectKey"), F.lit(".json"))
+        renamed = lines.withColumn("objectKey", F.concat(folder_of_key("objectKey"), name))
+        # The folder counts as this process's own only if the files that go into it do.
+        is_own = self.files.is_own(f"{self.path}/{self.generation()}")
+        retired = {"paths": paths, "to": self.versions.new_folder() if is_own else f"data-{uuid.uuid4().hex}"}
+        self.versions.publish(version, staged=self._write_files(renamed), batch=None, retired=retired)
+        self._begin()
+
+    def read_located(self) -> DataFrame:
+        """Every ``line`` under ``events/``, in whatever folder, with the ``path`` and ``objectKey`` of its file."""
+        self._begin()
+        lines = self.spark.read.option("recursiveFileLookup", True).text(self.events_folder(), lineSep="\n")
+        located = lines.select(F.col("value").alias("line"), file_path().alias("path"))
+        return located.withColumn("objectKey", key_of(F.col("path")))
+
+    def stream_lines(self) -> DataFrame:
+        """The lines as a stream that takes each file once, oldest first. Each batch still has to be ``numbered``."""
         return dated_lines(stream_line_files(self.spark, f"{self.path}/{self.generation()}"))
 
     def compact(self, other_files: DataFrame | None = None) -> None:
@@ -108,6 +152,24 @@ class Bronze(Table):
         tasks = max(by_size, self.spark.sparkContext.defaultParallelism, *(day["count"] for day in shares.values()))
         return lines.repartitionById(tasks, file_no)
 
+    def _write_files(self, lines: DataFrame) -> str:
+        folder = self.versions.new_folder()
+        self.files.create_folder(f"{self.path}/{folder}/{EVENTS_FOLDER}")
+        write_line_files(lines, f"{self.path}/{folder}")
+        return folder
+
+    def _complete(self, version: Version) -> None:
+        retired = version.notes.get("retired")
+        for path in retired["paths"] if retired else []:
+            target = f"{self.path}/{retired['to']}/{path}"
+            self.files.create_folder(target.rpartition("/")[0])
+            self.files.move(f"{self.path}/{version.notes['folder']}/{path}", target)
+        super()._complete(version)
+
+    def _begin(self) -> Version:
+        version = super()._begin()
+        return self.versions.publish(version, staged=None, retired=None) if version.notes.get("retired") else version
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*LINES.names, *(name for name in _ORDER_COLUMNS if name in rows.columns))
 
@@ -124,5 +186,8 @@ class Bronze(Table):
     def _load(self, folder: str | None, file_pattern: str) -> DataFrame:
         if folder is None:
             return empty_frame(self.spark, LINES)
-        reader = self.spark.read.schema(LINES).option("pathGlobFilter", file_pattern)
-        return reader.text(f"{folder}/{EVENTS_FOLDER}", lineSep="\n")
+        events = f"{folder}/{EVENTS_FOLDER}"
+        # Another writer may have left folders without a date, which Spark would refuse among the partitions.
+        years = [literal_pattern(year) for year in self.files.matching(events, "year=*")]
+        reader = self.spark.read.schema(LINES).options(basePath=events, pathGlobFilter=file_pattern)
+        return reader.text(years, lineSep="\n") if years else empty_frame(self.spark, LINES)

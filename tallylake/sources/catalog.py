@@ -88,13 +88,16 @@ class Catalog:
         return files
 
     def _silver_query(self) -> str:
-        location, extra = self._silver.location(), self._silver.extra_fields()
-        if location is None:
-            return _no_rows(self._silver.read().schema)
         # Reading a bare path turns the folder digits into numbers, so their leading zeros are put back.
         widths = {"year": 4, "month": 2, "day": 2}
         columns = [f"lpad({name}, {widths[name]}, '0') AS {name}" if name in widths else name for name in SILVER.names]
-        return f"SELECT {', '.join(columns + [field.name for field in extra])} FROM {_parquet(location)}"
+        columns += [field.name for field in self._silver.extra_fields()]
+        folders = {f"{self._silver.path}/{part.folder}/rows": part.current_rows for part in self._silver.parts()}
+        selects = [
+            f"SELECT * FROM (SELECT {', '.join(columns)} FROM {_parquet(folder)}) WHERE {current_rows}"
+            for folder, current_rows in folders.items()
+        ]
+        return " UNION ALL ".join(selects) or _no_rows(self._silver.read().schema)
 
     def _define(self, name: str, query: str) -> None:
         if self._defined.get(name) != query:

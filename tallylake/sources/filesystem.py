@@ -3,7 +3,9 @@
 import re
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -12,11 +14,18 @@ from pyspark.sql import SparkSession
 # to hundreds of day folders creates. Parquet pages have checksums of their own. Other file systems ignore this.
 WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+_REQUESTS_AT_ONCE = 8
+
 _own_folders: set[str] = set()
 # HDFS refuses to rename onto an existing file, but a local disk does not.
 _naming = threading.Lock()
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds ``path``."""
 
@@ -31,6 +40,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def existing(self, paths: Iterable[str]) -> list[str]:
+        """Those of the paths that exist. They are asked for side by side, since a remote store answers slowly."""
+        paths = list(paths)
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            return list(compress(paths, pool.map(self.exists, paths)))
+
     def size(self, path: str) -> int:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
@@ -45,8 +60,7 @@ class FileSystem:
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob pattern."""
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        entries = self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
+        entries = self._fs.globStatus(self._path(f"{literal_pattern(folder)}/{pattern}")) or []
         return sorted(entries[index].getPath().toString() for index in range(len(entries)))
 
     def create_folder(self, folder: str) -> None:
@@ -91,9 +105,14 @@ class FileSystem:
         _own_folders.add(folder)
         return folder
 
+    def is_own(self, path: str) -> bool:
+        """Whether ``new_folder`` gave this process the folder, or the nearest such folder that it lies in."""
+        made = re.match(r".*-[0-9a-f]{32}(?=/|\Z)", path)
+        return bool(made) and made[0] in _own_folders
+
     def remove_if_own(self, folder: str, at_exit: bool = False) -> bool:
-        """Remove a folder that ``new_folder`` gave to this process, and no other. Nothing else is ever deleted."""
-        if folder not in _own_folders:
+        """Remove a folder that ``is_own``, and no other. Nothing else is ever deleted."""
+        if not self.is_own(folder):
             return False
         if at_exit:
             return self._fs.mkdirs(self._path(folder)) and self._fs.deleteOnExit(self._path(folder))

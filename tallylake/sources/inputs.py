@@ -13,15 +13,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUTS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, backlog_at_once: bool = False) -> DataFrame:
-    """Follow a table as a stream: its present files, oldest first, then every file that is added to its folder.
-
-    Batches are of bounded size. ``backlog_at_once`` lifts that bound for jobs that go by the order of the rows, if
-    the present files were not written in that order.
-    """
-    reader = spark.readStream.schema(INPUTS[table])
-    if not backlog_at_once:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Follow a table in bounded batches: its present files, oldest first, then each that is added to its folder."""
+    reader = spark.readStream.schema(INPUTS[table]).option("maxBytesPerTrigger", batch_bytes(spark))
     # The braces make the path a pattern, which unlike a plain path may match a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
@@ -36,9 +30,9 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
     return _deal_out(rows, stored=rows)
 
 
-def stream_for_parsing(spark: SparkSession, data_dir: str, table: str, backlog_at_once: bool = False) -> DataFrame:
+def stream_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``stream_input`` for draining such a table."""
-    return _deal_out(stream_input(spark, data_dir, table, backlog_at_once), stored=read_input(spark, data_dir, table))
+    return _deal_out(stream_input(spark, data_dir, table), stored=read_input(spark, data_dir, table))
 
 
 def _deal_out(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -59,6 +59,16 @@ class Lake:
     def quarantined_lines(self) -> Table:
         return self.table("restricted/quarantined_lines", schemas.QUARANTINED_LINES)
 
+    @cached_property
+    def imported_identifiers(self) -> Table:
+        """The clear identifiers of imported copies that the raw store does not keep. Key rotation needs them."""
+        return self.table("restricted/imported_identifiers", schemas.IMPORTED_IDENTIFIERS)
+
+    @cached_property
+    def arrivals(self) -> Table:
+        """When each bronze line arrived, by its digest. Files cannot tell this of copies filed under different days."""
+        return self.table("audit/arrivals", schemas.ARRIVALS)
+
     @cached_property
     def bronze(self) -> Bronze:
         return Bronze(self.spark, f"{self.root}/bronze")
@@ -98,7 +108,8 @@ class Lake:
         """The folders of earlier table versions and failed writes. They can be removed while no job is running."""
         histories = [path for depth in (1, 2, 3) for path in self.files.matching(self.root, "*/" * depth + "_versions")]
         paths = (history.removesuffix("/_versions") for history in histories)
-        tables = (self.gold if path == self.gold.path else Table(self.spark, path, StructType()) for path in paths)
+        layers = {layer.path: layer for layer in (self.bronze, self.silver, self.gold)}
+        tables = (layers.get(path) or Table(self.spark, path, StructType()) for path in paths)
         return [folder for table in tables for folder in table.superseded()]
 
     def refusals(self) -> DataFrame:

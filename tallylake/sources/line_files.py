@@ -1,38 +1,97 @@
 """Newline-delimited JSON files as rows of ``objectKey``, ``lineNo``, ``writtenAt`` and ``line``.
 
-The readers work on any folder that has an ``events/`` tree, whether this library or a delivery service wrote it.
+The readers work on any folder that has an ``events/`` tree, whether this library or a delivery service wrote it. They
+read line by line, so a large file is split over many tasks.
 """
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.folders import EVENTS_FOLDER, day_folder
+from tallylake.functions.folders import EVENTS_FOLDER, day_folder, in_events_folder
+from tallylake.functions.text import ColumnOrName
 from tallylake.operators.sizing import batch_bytes, gather_partitions
 from tallylake.schemas import DATED_LINES, DAY_COLUMNS, INPUTS
-from tallylake.sources.filesystem import FileSystem
+from tallylake.sources.filesystem import FileSystem, literal_pattern
+from tallylake.sources.scratch import materialize
 
-# Numbering lines needs each file in one piece. Delivery flushes at 64 MB, so a file is no larger than a usual split.
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+_LINE_BY_LINE = {"lineSep": "\n", "recursiveFileLookup": True}
+
+# Names that every file system stores and Spark reads as they are. Any other is stored as a tilde and its hex digits.
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 _+%=.-]{0,200}\z"
+_ESCAPED_NAME = r"\A~((?:[0-9A-F]{2})*)(?:\.json)?\z"
 
 
 def read_line_files(
     spark: SparkSession, folder: str, days: Iterable[str] | None = None, file_pattern: str = "*"
 ) -> DataFrame:
-    """The lines of the files under ``<folder>/events/``. A filter on ``objectKey`` keeps other files unopened.
+    """The lines of the files under ``<folder>/events/``. With ``days`` (``YYYY-MM-DD``) no other folder is listed."""
+    paths = [EVENTS_FOLDER] if days is None else map(day_folder, days)
+    return _read(spark, folder, paths, file_pattern)
 
-    With ``days``, given as ``YYYY-MM-DD``, other day folders are not even listed.
-    """
-    paths = [f"{folder}/{EVENTS_FOLDER}"] if days is None else [f"{folder}/{day_folder(day)}" for day in days]
-    present = list(filter(FileSystem(spark, folder).exists, paths))
-    return _numbered(spark.read.options(**_WHOLE_FILES, pathGlobFilter=file_pattern).format("text").load(present))
+
+def read_named_files(folder: str, files: DataFrame) -> DataFrame:
+    """The lines of just the files that an ``objectKey`` column names, if they exist. Nothing else is listed."""
+    wanted = files.where(in_events_folder("objectKey")).select("objectKey").distinct()
+    # A key that could lead out of the tree, or name a whole folder, is only looked for in its escaped form.
+    as_given = F.when(~F.col("objectKey").rlike(r"/\.{0,2}(/|\z)|:|/(year|month|day)=[0-9]+\z"), F.col("objectKey"))
+    paths = wanted.select(F.explode(F.array(as_given, _stored_path("objectKey"))).alias("path")).dropna().distinct()
+    return _read(files.sparkSession, folder, (row.path for row in paths.collect()), "*")
 
 
 def stream_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_line_files`` as a stream that takes each file once, oldest first, in batches of bounded size."""
-    reader = spark.readStream.options(**_WHOLE_FILES, maxBytesPerTrigger=batch_bytes(spark))
-    return _numbered(reader.format("text").load(f"{folder}/{EVENTS_FOLDER}"))
+    """A stream that takes each file once, oldest first, in batches of bounded size. Each batch needs ``numbered``."""
+    reader = spark.readStream.options(**_LINE_BY_LINE, maxBytesPerTrigger=batch_bytes(spark))
+    return _with_origin(reader.format("text").load(f"{folder}/{EVENTS_FOLDER}"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Add ``lineNo`` to scanned lines that lack it: their place in their split, after the lines of earlier splits.
+
+    The lines are stored with their places, so each file is opened once however often the result is read.
+    """
+    if "lineNo" in lines.columns:
+        return lines
+    split = ["objectKey", "splitStart"]
+    scanned = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    splits = scanned.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    shift = F.sum("lines").over(Window.partitionBy("objectKey").orderBy("splitStart")) - F.col("last")
+    shifted = scanned.join(materialize(splits.select(*split, shift.alias("shift"))), split)
+    return shifted.withColumn("lineNo", F.col("place") + F.col("shift")).drop("splitStart", "place", "shift")
+
+
+def write_line_files(lines: DataFrame, folder: str) -> None:
+    """Store each ``objectKey`` as a file of its lines in the order of ``lineNo``, as a delivery service does.
+
+    Spark cannot name the files that it writes, so the tasks stream them out themselves. A file appears whole or not
+    at all, and a retried task writes the same file again. A line feed within a line becomes a carriage return, which
+    JSON treats alike.
+    """
+    scheme, _, rest = FileSystem(lines.sparkSession, folder).qualified(folder).partition(":")
+
+    def write(batches: Iterator) -> Iterator:
+        store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+        columns = ([part.to_numpy(zero_copy_only=False) for part in batch.columns] for batch in batches)
+        rows = (row for paths, texts in columns for row in zip(paths, texts))
+        for path, own in groupby(rows, itemgetter(0)):
+            parent = f"{root}/{path}".rpartition("/")[0]
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            store.create_dir(parent)
+            with store.open_output_stream(draft, compression=None, buffer_size=1 << 16) as sink:
+                for _, line in own:
+                    sink.write(line + b"\n")
+            store.move(draft, f"{root}/{path}")
+        yield from ()
+
+    line = F.replace("line", F.lit("\n"), F.lit("\r")).cast("binary").alias("line")
+    in_order = lines.repartition("objectKey").sortWithinPartitions("objectKey", "lineNo")
+    in_order.select(_stored_path("objectKey").alias("path"), line).mapInArrow(write, "path string").collect()
 
 
 def write_archive(lines: DataFrame, folder: str) -> None:
@@ -49,22 +108,44 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DATED_LINES).json(f"{folder}/{EVENTS_FOLDER}", mode="FAILFAST")
 
 
-def _object_key() -> Column:
+def _read(spark: SparkSession, folder: str, paths: Iterable[str], file_pattern: str) -> DataFrame:
+    present = FileSystem(spark, folder).existing(f"{folder}/{path}" for path in paths)
+    reader = spark.read.options(**_LINE_BY_LINE, pathGlobFilter=file_pattern).format("text")
+    files = reader.load(list(map(literal_pattern, present)))
+    return numbered(_with_origin(files)).select(*INPUTS["bronze_lines"].names)
+
+
+def _with_origin(files: DataFrame) -> DataFrame:
+    return files.select(
+        key_of(file_path()).alias("objectKey"),
+        F.col("_metadata.file_modification_time").alias("writtenAt"),
+        F.col("_metadata.file_block_start").alias("splitStart"),
+        F.col("value").alias("line"),
+    )
+
+
+def file_path() -> Column:
+    """The path of a scanned row's file, from ``events/`` on."""
     # Spark reports paths with URI escapes, in which a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return F.concat(F.lit(f"{EVENTS_FOLDER}/"), F.substring_index(path, f"/{EVENTS_FOLDER}/", -1))
 
 
-def _numbered(files: DataFrame) -> DataFrame:
-    parts = F.col("parts")
-    lines = F.slice(parts, 1, F.size(parts) - (F.element_at(parts, -1) == "").cast("int"))
-    return (
-        files.select(
-            _object_key().alias("objectKey"),
-            F.col("_metadata.file_modification_time").alias("writtenAt"),
-            F.split("value", "\n").alias("parts"),
-        )
-        .select("objectKey", "writtenAt", F.posexplode(lines).alias("index", "line"))
-        .withColumn("lineNo", F.col("index").cast("bigint") + 1)
-        .select(*INPUTS["bronze_lines"].names)
-    )
+def _stored_path(key: ColumnOrName) -> Column:
+    names = F.split(key, "/")
+
+    def stored(name: Column, level: Column) -> Column:
+        is_file = level == F.size(names) - 1
+        is_in_place = (name.endswith(".json") == is_file) & ((name == EVENTS_FOLDER) == (level == 0))
+        escaped = F.concat(F.lit("~"), F.hex(name), F.when(is_file, ".json").otherwise(""))
+        return F.when(name.rlike(_PLAIN_NAME) & is_in_place, name).otherwise(escaped)
+
+    return F.array_join(F.transform(names, stored), "/")
+
+
+def key_of(path: Column) -> Column:
+    def given(name: Column) -> Column:
+        unescaped = F.unhex(F.regexp_extract(name, _ESCAPED_NAME, 1)).cast("string")
+        return F.when(name.rlike(_ESCAPED_NAME), unescaped).otherwise(name)
+
+    return F.when(path.contains("/~"), F.array_join(F.transform(F.split(path, "/"), given), "/")).otherwise(path)

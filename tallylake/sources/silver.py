@@ -1,18 +1,39 @@
-"""The silver layer: one row per transaction id, where the first write wins, stored by year, month and day."""
+"""The silver layer: one row per transaction id, where the first write wins, stored by year, month and day.
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+Silver is a few parts, each a folder of plain Parquet tables that never change: its ``rows``, an index of their
+``ids``, and the ``loads`` that brought them. A merge writes one more part and then names it in the table's version, so
+readers see all of a merge or none of it, and no file is renamed. Small parts are joined as they accumulate.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tallylake.functions.dates import leading_date
-from tallylake.functions.folders import folder_day, in_folders
+from tallylake.functions.folders import day_parts, folder_day, in_folders
 from tallylake.operators.bronze import ExtraField
 from tallylake.operators.dedup import ID, first_per_key
-from tallylake.schemas import BOOLEAN, DAY_COLUMNS, SILVER, schema
-from tallylake.sources.table import Change, Table
+from tallylake.operators.sizing import gather_partitions, is_small
+from tallylake.operators.store_joins import rows_without_keys
+from tallylake.schemas import BIGINT, BOOLEAN, DAY_COLUMNS, DAY_FOLDER, LOAD_LOG, SILVER, STRING, schema
+from tallylake.session import cached, run_together
+from tallylake.sources.filesystem import WITHOUT_SIDE_FILES, FileSystem
+from tallylake.sources.table import COMPRESSION, Change, empty_frame
+from tallylake.sources.versions import Version, Versions
+
+MAX_PARTS = 6
+
+# A row keeps the day of its bronze folder even where its event date differs. Those few rows are stored apart,
+# so that reading by event date can prune partitions and still find them.
+_PARTITIONS = ("misfiled", *DAY_COLUMNS)
+_IDS = schema(DAY_FOLDER, idHash=BIGINT, transactionId=STRING)
+# Up to this many ids are looked up by their hashes, which lets Parquet skip nearly all pages of the sorted index.
+_POINT_LOOKUPS = 1000
 
 
 @dataclass(frozen=True)
@@ -24,74 +45,236 @@ class Changes:
     only_inserts: bool
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder, how many current ``rows`` it has, and the day folders that a later part has ``replaced``."""
+
+    folder: str
+    rows: int
+    batch: str | None = None
+    replaced: list[str] = field(default_factory=list)
+
+    @property
+    def current_rows(self) -> str:
+        """An SQL condition on the year, month and day."""
+        days = ", ".join(f"'{day}'" for day in self.replaced)
+        return f"concat_ws('-', year, month, day) NOT IN ({days})" if days else "true"
+
+
 def event_days(rows: DataFrame) -> list[str]:
     """The event dates of silver rows, as ``YYYY-MM-DD``. The list grows with the calendar, not the data."""
-    return sorted(row[0] for row in rows.select(F.substring("occurredAt", 1, 10)).distinct().collect())
+    return sorted(_rows_per_event_day(rows))
 
 
-class Silver(Table):
-    """Each version notes the days that it changed, so gold can catch up wherever a job stopped."""
+class Silver:
+    """Each version notes the days that it changed, so gold can catch up wherever a job stopped.
 
-    # A row keeps the day of its bronze folder even where its event date differs. Those few rows are stored apart,
-    # so that reading by event date can prune partitions and still find them.
-    partition_columns = ("misfiled", *DAY_COLUMNS)
+    A write fails with ``ConcurrentWrite`` if another comes first, and can then be repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SILVER)
+        self.spark = spark
+        self.files = FileSystem(spark, path)
+        self.path = self.files.qualified(path)
+        self.versions = Versions(self.files, self.path)
+
+    def parts(self) -> list[Part]:
+        """The parts that hold rows."""
+        return [part for part in _parts(self.versions.current()) if part.rows]
+
+    def read(self, batch: str | None = None) -> DataFrame:
+        """All rows, or only those that the merge named ``batch`` inserted, until its part is joined to others."""
+        version = self.versions.current()
+        return self._rows(version, [part for part in _parts(version) if batch in (None, part.batch)])
+
+    def read_after(self, batch: str) -> DataFrame:
+        """``read`` plus whether the merge named ``batch`` ``inserted`` the row."""
+        version = self.versions.current()
+        older, own = ([part for part in _parts(version) if (part.batch == batch) == side] for side in (False, True))
+        older, own = self._rows(version, older), self._rows(version, own)
+        return older.withColumn("inserted", F.lit(False)).union(own.withColumn("inserted", F.lit(True)))
+
+    def transactions(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The rows with their event date as ``day``, as gold reads them; with ``days``, only those dates."""
+        version = self.versions.current()
+        rows = self._union(_parts(version), "rows", _stored_schema(version))
+        if days is not None:
+            rows = rows.where(F.col("misfiled") | in_folders(days)).where(F.substring("occurredAt", 1, 10).isin(days))
+        return rows.drop(*_PARTITIONS).withColumn("day", leading_date("occurredAt"))
+
+    def load_log(self) -> DataFrame:
+        """What the merges logged. An entry appears at the same moment as the rows that it counts."""
+        return self._loads(_parts(self.versions.current())) or empty_frame(self.spark, LOAD_LOG)
 
-    def merge(self, rows: DataFrame, order: Sequence[str], batch: str | None = None) -> None:
+    def merge(self, rows: DataFrame, order: Sequence[str], log: Change | None = None) -> None:
         """Insert each id's first row in ``order``, unless silver has the id already, under whatever date."""
-        self.insert(first_per_key(rows, ID, order), batch)
+        self.insert(first_per_key(rows, ID, order), log=log)
 
-    def insert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """``merge`` for rows that hold each id once. No existing row changes, so repeating it adds nothing."""
-        extra = [
-            F.col(field.name) if field.name in rows.columns else F.lit(None).cast(field.type).alias(field.name)
-            for field in self.extra_fields()
-        ]
-        self.insert_new(rows.select(*SILVER.names, *extra), ID, batch)
+    def insert(self, rows: DataFrame, batch: str | None = None, log: Change | None = None) -> None:
+        """``merge`` for rows that hold each id once. No existing row changes, so repeating it adds nothing.
 
-    def rewrite(self, change: Change, *args, changed_days: list[str] | None = None, **options) -> None:
-        """``Table.rewrite``; ``changed_days`` promises that gold stays right on all other days."""
-        super().rewrite(change, *args, changedDays=changed_days, **options)
+        ``log`` turns the inserted rows into entries of the load log.
+        """
+        self._join_small_parts()
+        version = self.versions.current()
+        absent = [one for one in _extra_fields(version) if one.name not in rows.columns]
+        rows = rows.withColumns({one.name: F.lit(None).cast(one.type) for one in absent})
+        with ExitStack() as kept:
+            new = kept.enter_context(cached(rows if log else rows.select(*_columns(version))))
+            if any(part.rows for part in _parts(version)):
+                new = kept.enter_context(cached(rows_without_keys(new, self._ids_like(new, version), ID)))
+            per_day, loads = _rows_per_event_day(new), log and log(new)
+            if per_day or loads and not loads.isEmpty():
+                part = Part(self.versions.new_folder(), sum(per_day.values()), batch)
+                stored = new.select(*_columns(version))
+                run_together(
+                    self.spark,
+                    lambda: self._write_rows(stored, part.folder),
+                    lambda: self._write_ids(stored, part.folder),
+                    lambda: self._write_loads(loads, part.folder),
+                )
+                self._publish(version, [*_parts(version), part], sorted(per_day), onlyInserts=True)
+
+    def rewrite(
+        self,
+        change: Change,
+        check: Callable[[DataFrame], None] | None = None,
+        regroup: bool = True,
+        changed_days: list[str] | None = None,
+        folders: Sequence[str] | None = None,
+        **notes,
+    ) -> None:
+        """Replace the rows with ``change(rows)``; with ``folders`` (``YYYY-MM-DD``), only those of these day folders.
+
+        If the write fails, or ``check`` raises on what was written, silver stays as it was. A change that does not
+        shuffle can pass ``regroup=False``. ``changed_days`` promises that gold stays right on all other days.
+        """
+        version = self.versions.current()
+        parts, changed = _parts(version), replace(version, notes=version.notes | notes)
+        rows = self._rows(version, parts)
+        if folders is None:
+            others, part = [], self._rewritten(changed, change(rows), self._loads(parts), regroup)
+        else:
+            others = [self._without_days(old, folders) for old in parts]
+            part = self._rewritten(changed, change(rows.where(in_folders(folders))), None, regroup)
+        if check:
+            check(self._rows(changed, [part]))
+        self._publish(version, [*others, part], changed_days, onlyInserts=False, **notes)
 
     def compact(self) -> None:
-        """Rewrite the small files that merges leave in each day as few large ones."""
-        self.rewrite(lambda rows: rows, changed_days=[])
+        """Join all parts, which leaves each day in few large files."""
+        self._join_parts(self.versions.current(), first=0)
 
     def changes_since(self, number: int) -> Changes:
-        latest = self._begin().number
+        latest = self.versions.current().number
         notes = [self.versions.get(later).notes for later in range(number + 1, latest + 1)]
-        changed = [note.get("changedDays") for note in notes]
+        changed = [note["changedDays"] for note in notes]
         days = None if None in changed else sorted(set().union(*changed))
-        return Changes(latest, days, only_inserts=all(note.get("staged") for note in notes))
-
-    def transactions(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The rows with their event date as ``day``, as gold reads them; with ``days``, only those dates."""
-        rows = self._read_stored(self.location(), "*")
-        if days is not None:
-            rows = rows.where(F.col("misfiled") | in_folders(days)).where(F.substring("occurredAt", 1, 10).isin(days))
-        return rows.drop(*self.partition_columns).withColumn("day", leading_date("occurredAt"))
+        return Changes(latest, days, only_inserts=all(note["onlyInserts"] for note in notes))
 
     def extra_fields(self) -> list[ExtraField]:
         """The columns that were added to the declared ones."""
-        return [ExtraField(**field) for field in self.versions.current().notes.get("extraFields", [])]
+        return _extra_fields(self.versions.current())
 
     def add_columns(self, fields: Sequence[ExtraField], fill: Change, regroup: bool = True) -> None:
         """Rewrite the rows with ``fill``, which adds the columns. Readers get the schema and the data together."""
-        extra = [asdict(field) for field in [*self.extra_fields(), *fields]]
+        extra = [asdict(one) for one in [*self.extra_fields(), *fields]]
         self.rewrite(fill, regroup=regroup, changed_days=[], extraFields=extra)
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("misfiled", ~F.col("occurredAt").startswith(folder_day()))
+    def superseded(self) -> list[str]:
+        """Folders that silver no longer uses. They can be removed once no job is reading or writing it."""
+        parts = _parts(self.versions.current())
+        unused = self.versions.folders_other_than(part.folder for part in parts)
+        for part in parts:
+            for day in part.replaced:
+                pattern = "*/year={year}/month={month}/day={day}".format(**day_parts(day))
+                unused += self.files.matching(f"{self.path}/{part.folder}/rows", pattern)
+        return unused
+
+    def _ids_like(self, rows: DataFrame, version: Version) -> DataFrame:
+        """At least those stored ids that ``rows`` hold. No file of rows is opened for this."""
+        ids = self._union(_parts(version), "ids", _IDS)
+        if is_small(ids) or rows.count() > _POINT_LOOKUPS:
+            return ids
+        return ids.where(F.col("idHash").isin([row[0] for row in rows.select(_id_hash()).collect()]))
+
+    def _join_small_parts(self) -> None:
+        """Make room by joining the newest parts, back to one that is far larger. A row is thus seldom rewritten."""
+        version = self.versions.current()
+        sizes = [part.rows for part in _parts(version)]
+        if len(sizes) >= MAX_PARTS:
+            first = MAX_PARTS - 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            self._join_parts(version, first)
+
+    def _join_parts(self, version: Version, first: int) -> None:
+        parts = _parts(version)
+        joined = self._rewritten(version, self._rows(version, parts[first:]), self._loads(parts[first:]))
+        self._publish(version, [*parts[:first], joined], changed_days=[], onlyInserts=True)
+
+    def _without_days(self, part: Part, days: Sequence[str]) -> Part:
+        part = replace(part, replaced=sorted({*part.replaced, *days}))
+        return replace(part, rows=self._union([part], "ids", _IDS).count())
+
+    def _rewritten(self, version: Version, rows: DataFrame, loads: DataFrame | None, regroup: bool = True) -> Part:
+        folder = self.versions.new_folder()
+        self._write_rows(rows.select(*_columns(version)), folder, regroup)
+        written = self.spark.read.schema(_stored_schema(version)).parquet(f"{self.path}/{folder}/rows")
+        run_together(self.spark, lambda: self._write_ids(written, folder), lambda: self._write_loads(loads, folder))
+        return Part(folder, self.spark.read.schema(_IDS).parquet(f"{self.path}/{folder}/ids").count())
+
+    def _write_rows(self, rows: DataFrame, folder: str, regroup: bool = True) -> None:
+        rows = rows.withColumn("misfiled", ~F.col("occurredAt").startswith(folder_day()))
+        writer = (gather_partitions(rows, _PARTITIONS) if regroup else rows).write.options(**WITHOUT_SIDE_FILES)
+        writer.partitionBy(*_PARTITIONS).parquet(f"{self.path}/{folder}/rows", compression=COMPRESSION)
+
+    def _write_ids(self, rows: DataFrame, folder: str) -> None:
+        ids = rows.withColumn("idHash", _id_hash()).select(*_IDS.names).hint("rebalance").sortWithinPartitions("idHash")
+        ids.write.parquet(f"{self.path}/{folder}/ids", compression=COMPRESSION)
+
+    def _write_loads(self, loads: DataFrame | None, folder: str) -> None:
+        if loads:
+            loads.select(*LOAD_LOG.names).write.parquet(f"{self.path}/{folder}/loads", compression=COMPRESSION)
+
+    def _publish(self, version: Version, parts: list[Part], changed_days: list[str] | None, **notes) -> None:
+        self.versions.publish(version, parts=list(map(asdict, parts)), changedDays=changed_days, **notes)
+
+    def _rows(self, version: Version, parts: list[Part]) -> DataFrame:
+        return self._union(parts, "rows", _stored_schema(version)).select(*_columns(version))
+
+    def _loads(self, parts: list[Part]) -> DataFrame | None:
+        folders = self.files.existing(f"{self.path}/{part.folder}/loads" for part in parts)
+        return self.spark.read.schema(LOAD_LOG).parquet(*folders) if folders else None
+
+    def _union(self, parts: list[Part], table: str, columns: StructType) -> DataFrame:
+        frames = [
+            self.spark.read.schema(columns).parquet(f"{self.path}/{part.folder}/{table}").where(part.current_rows)
+            for part in parts
+            if part.rows
+        ]
+        return reduce(DataFrame.unionByName, frames) if frames else empty_frame(self.spark, columns)
+
+
+def _parts(version: Version) -> list[Part]:
+    return [Part(**part) for part in version.notes["parts"]] if version.number else []
+
+
+def _extra_fields(version: Version) -> list[ExtraField]:
+    return [ExtraField(**one) for one in version.notes.get("extraFields", [])]
+
+
+def _columns(version: Version) -> list[str]:
+    return [*SILVER.names, *(one.name for one in _extra_fields(version))]
+
+
+def _stored_schema(version: Version) -> StructType:
+    return schema(SILVER, misfiled=BOOLEAN, **{one.name: DataType.fromDDL(one.type) for one in _extra_fields(version)})
+
 
-    def _notes_on(self, added: DataFrame) -> dict:
-        return {"changedDays": event_days(added)}
+def _id_hash() -> Column:
+    return F.xxhash64(*ID)
 
-    def _load(self, folder: str | None, file_pattern: str) -> DataFrame:
-        stored = self._read_stored(folder, file_pattern)
-        return stored.select(*SILVER.names, *(field.name for field in self.extra_fields()))
 
-    def _read_stored(self, folder: str | None, file_pattern: str) -> DataFrame:
-        extra = {field.name: DataType.fromDDL(field.type) for field in self.extra_fields()}
-        return self._read_parquet(folder, file_pattern, schema(SILVER, misfiled=BOOLEAN, **extra))
+def _rows_per_event_day(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(F.substring("occurredAt", 1, 10)).count().collect())

@@ -1,17 +1,16 @@
 """The streams that keep the lake's layers current: the fan-out, bronze delivery, and silver with gold."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.hashing import HashKey
-from tallylake.operators.notifications import notified_days
+from tallylake.plans.dead_letters import check_both_queues, retain_dead_letters
 from tallylake.plans.delivery import check_delivery_settings, deliver_messages, deliver_records
 from tallylake.plans.raw_store import load_raw_store
-from tallylake.plans.refresh import merge_lines, refresh_gold, refresh_silver
+from tallylake.plans.refresh import OpenFiles, merge_lines, refresh_gold, refresh_silver
 from tallylake.rules import FieldRules
 from tallylake.sources.lake import Lake
+from tallylake.sources.line_files import numbered
 from tallylake.streaming.runner import start_stream
 
 
@@ -64,10 +63,10 @@ def start_silver_and_gold(lake: Lake, lines: DataFrame | None = None, drain: boo
     follows_own_bronze, name = lines is None, "silver_and_gold"
     if follows_own_bronze:
         # Compaction and erasure move bronze to a new folder, which is then followed from its beginning.
-        lines, name = lake.bronze.stream_numbered(), f"{name}_{lake.bronze.generation()}"
+        lines, name = lake.bronze.stream_lines(), f"{name}_{lake.bronze.generation()}"
 
     def merge_and_refresh(batch: DataFrame, _: str) -> None:
-        folders = merge_lines(batch, lake)
+        folders = merge_lines(numbered(batch), lake)
         lake.sync_catalog(folders if follows_own_bronze else ())
         refresh_gold(lake)
 
@@ -75,21 +74,25 @@ def start_silver_and_gold(lake: Lake, lines: DataFrame | None = None, drain: boo
 
 
 def start_notified_refresh(
-    notifications: DataFrame,
-    lake: Lake,
-    lines_of: Callable[[list[str]], DataFrame] | None = None,
-    drain: bool = False,
+    notifications: DataFrame, lake: Lake, open_files: OpenFiles | None = None, drain: bool = False
 ) -> StreamingQuery:
-    """Keep silver and gold current from streamed file notifications; run this or ``start_silver_and_gold``.
+    """Keep silver, its load log and gold current from streamed notifications; run this or ``start_silver_and_gold``.
 
-    Watching bronze lists all of it at every trigger, while this lists only the notified days, so it suits a large
-    bronze. ``lines_of`` gives the dated lines of some days, by default from the lake's own bronze.
+    Watching bronze lists all of it at every trigger, while this opens only the notified files, so it suits a large
+    bronze. By default they are looked for in the lake's own.
     """
     lake.sync_catalog()
-    lines_of = lines_of or lake.bronze.read_numbered
 
     def merge_and_refresh(notices: DataFrame, _: str) -> None:
-        refresh_silver(notices, lines_of(notified_days(notices)), lake)
+        refresh_silver(notices, lake, open_files)
         refresh_gold(lake)
 
     return start_stream(notifications, lake.checkpoint("notified_refresh"), merge_and_refresh, drain)
+
+
+def start_dead_letter_expiry(
+    messages: DataFrame, notifications: DataFrame, lake: Lake, drain: bool = False
+) -> StreamingQuery:
+    """Store both queues' dead letters, and purge them as the latest message of either queue leaves them behind."""
+    checked, checkpoint = check_both_queues(messages, notifications), lake.checkpoint("dead_letters")
+    return start_stream(checked, checkpoint, lambda batch, _: retain_dead_letters(batch, lake), drain)

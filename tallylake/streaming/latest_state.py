@@ -8,7 +8,7 @@ from tallylake.operators.dedup import ID, last_per_key, usable_events
 from tallylake.schemas import BIGINT, DATE, STRING, schema
 from tallylake.session import cached
 from tallylake.sources.lake import Lake
-from tallylake.sources.table import Table
+from tallylake.sources.table import Table, UpsertTable
 from tallylake.streaming.runner import start_stream
 
 _GROUP = schema(day=DATE, transactionType=STRING, status=STRING)
@@ -23,12 +23,23 @@ def latest_state_volume(lake: Lake) -> DataFrame:
     return _totals_table(lake).read().select(*_GROUP.names, "txCount", total.alias("totalCents"))
 
 
+def latest_states_table(lake: Lake) -> UpsertTable:
+    return lake.upsert_table("live/latest_states", _STATES, ID)
+
+
+def recount_latest_states(lake: Lake) -> None:
+    """Compute the totals afresh, if there are any, after states were deleted."""
+    totals, states = _totals_table(lake), latest_states_table(lake).read()
+    if totals.location():
+        totals.rewrite(lambda old: _with_changes(old.limit(0), states.withColumn("old", F.lit(None).cast(_STATES))))
+
+
 def start_latest_state_volume(events: DataFrame, lake: Lake, drain: bool = False) -> StreamingQuery:
     """Keep the totals current: a newer copy withdraws its transaction's earlier contribution and adds its own.
 
     A streaming aggregation does not reveal the value that it replaced, so the states are kept in a table.
     """
-    states, totals = lake.upsert_table("live/latest_states", _STATES, ID), _totals_table(lake)
+    states, totals = latest_states_table(lake), _totals_table(lake)
 
     def apply(batch: DataFrame, name: str) -> None:
         if states.has_batch(name):

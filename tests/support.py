@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallylake import HashKey
+from tallylake import HashKey, Lake
 from tallylake.schemas import INPUTS
 
 SECRET = "test-key"
@@ -169,6 +169,12 @@ def data_files(folder: str) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in files}
 
 
+def silver_files(lake: Lake) -> dict[str, bytes]:
+    """``data_files`` for the rows of silver's parts."""
+    folders = tuple(f"{part.folder}/rows/" for part in lake.silver.parts())
+    return {path: content for path, content in data_files(lake.silver.path).items() if path.startswith(folders)}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

@@ -2,13 +2,16 @@
 
 import json
 from datetime import date
+from io import BytesIO
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallylake import DEFAULT_RULES, FieldRules, HashKey, Lake
 from tallylake.analytics.privacy import leak_scan
 from tallylake.operators.bronze import dated_lines
 from tallylake.operators.gold import SPEND
+from tallylake.plans.dashboard import run_reports
 from tallylake.plans.delivery import deliver_records
 from tallylake.plans.end_to_end import ingest_payloads
 from tallylake.plans.erasure import erase_customers, erasure_log
@@ -19,8 +22,13 @@ from tallylake.plans.raw_store import load_raw_store
 from tallylake.plans.refresh import merge_lines, rebuild_gold
 from tallylake.schemas import IDENTIFIER_FIELDS
 from tallylake.sources import filesystem
+from tallylake.sources.catalog import BRONZE_TABLE, SILVER_TABLE
 from tallylake.sources.gold import Gold
+from tallylake.sources.inputs import stream_input
 from tallylake.sources.silver import Silver
+from tallylake.streaming.first_write import start_first_writes
+from tallylake.streaming.latest_state import latest_state_volume, start_latest_state_volume
+from tallylake.streaming.runner import wait_for
 from tests.support import (
     KEY,
     START,
@@ -39,9 +47,11 @@ from tests.support import (
     object_key,
     payload,
     record,
+    silver_files,
     stopping_at,
     transaction,
     values,
+    write_tables,
 )
 
 NEXT_SECRET = "next-test-key"
@@ -112,7 +122,7 @@ def test_a_stopped_erasure_is_finished_although_the_telling_copy_is_gone(lake, r
 
 def test_erasure_only_reports_the_old_folders_of_earlier_runs(lake, requests, monkeypatch):
     import_events(frame("transaction_events", [event(1, customerId="leaver")]), lake, DEFAULT_RULES, KEY)
-    old_silver = lake.silver.location()
+    [old_silver] = (f"{lake.silver.path}/{path.rpartition('/')[0]}" for path in silver_files(lake))
     monkeypatch.setattr(filesystem, "_own_folders", set())
     result = erase_customers(requests, lake, KEY)
     assert old_silver in result.to_expire
@@ -120,6 +130,44 @@ def test_erasure_only_reports_the_old_folders_of_earlier_runs(lake, requests, mo
     assert all(table.isEmpty() for table in (lake.bronze.read(), lake.silver.read(), lake.gold.read(SPEND)))
 
 
+def test_erasure_rewrites_no_untouched_layer_or_day(sql_lake, requests):
+    sent = [transaction(customerId="leaver"), transaction("t2"), transaction("t3", occurredAt="2024-01-01"), "[]"]
+    ingest(sql_lake, *sent)
+    before = data_files(sql_lake.root)
+    untouched = {path: data for path, data in before.items() if "/month=01/" in path or "rejected_payloads" in path}
+    erase_customers(requests, sql_lake, KEY)
+    assert len(untouched) >= 3 and untouched.items() <= data_files(sql_lake.root).items()
+    for table in (BRONZE_TABLE, SILVER_TABLE):
+        assert values(sql_lake.catalog.table(table), "transactionId") == ["t2", "t3"]
+
+
+def test_after_an_erasure_no_table_file_holds_the_customer_or_their_account(spark, sql_lake, requests, tmp_path):
+    events = [event(1, customerId="leaver", accountId="lonely"), event(2, accountId="lonely"), event(3, "t2")]
+    import_events(frame("transaction_events", events), sql_lake, DEFAULT_RULES, KEY)
+    stream = stream_input(spark, write_tables(tmp_path, transaction_events=events), "transaction_events")
+    wait_for(start_first_writes(stream, sql_lake, KEY, drain=True), start_latest_state_volume(stream, sql_lake, True))
+    run_reports(sql_lake)
+    erase_customers(requests, sql_lake, KEY)
+    files = data_files(sql_lake.root).items()
+    stored = str([pq.read_table(BytesIO(data)).to_pylist() if ".parquet" in path else data for path, data in files])
+    assert digest("account-1") in stored
+    assert not any(text in stored for name in ("leaver", "lonely") for text in (name, digest(name)))
+    assert values(latest_state_volume(sql_lake), "txCount") == [1]
+    assert values(run_reports(sql_lake)[SPEND.name], "txCount") == [1]
+
+
+def test_rotation_follows_an_import_whose_later_copy_changed_an_identifier(lake):
+    import_events(frame("transaction_events", [event(1), event(2, counterpartyIban="XX2")]), lake, DEFAULT_RULES, KEY)
+    rotate_key(lake, clear_identifiers(lake), KEY, NEXT_KEY)
+    assert values(lake.silver.read(), "counterpartyIban") == [digest(transaction()["counterpartyIban"], NEXT_SECRET)]
+
+
+def test_a_bronze_line_has_the_senders_fields_and_no_others(lake):
+    sent = {"transactionId": "t1", "occurredAt": "2024-03-15", "arrivalSeq": "the sender's own"}
+    ingest(lake, sent)
+    assert list(map(json.loads, values(lake.bronze.read(), "line"))) == [sent]
+
+
 def test_rotation_changes_the_pseudonyms_and_nothing_else_and_can_be_repeated(spark, lake, tmp_path):
     sent = [transaction(), transaction(accountId="later"), transaction("t2", accountId="", customerId=None)]
     ingest(lake, *sent)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallylake import Lake
-from tallylake.operators.bronze import ExtraField, dated_lines
+from tallylake.operators.bronze import ExtraField, dated_lines, usable_lines
 from tallylake.operators.gold import GOLD_TABLES, NET_FLOW, SPEND, VOLUME, aggregate, top_rows
 from tallylake.plans.dashboard import GOLD_REPORTS, load_saved_queries, register_reports, run_reports
 from tallylake.plans.refresh import (
@@ -21,8 +21,21 @@ from tallylake.schemas import SILVER
 from tallylake.sources import gold
 from tallylake.sources.catalog import BRONZE_TABLE, SILVER_TABLE
 from tallylake.sources.gold import gold_schema
+from tallylake.sources.silver import MAX_PARTS
 from tallylake.sources.versions import Versions
-from tests.support import data_files, file_lines, frame, mapping, notice, object_key, stopping_at, transaction, values
+from tests.support import (
+    data_files,
+    file_lines,
+    frame,
+    local_path,
+    mapping,
+    notice,
+    object_key,
+    silver_files,
+    stopping_at,
+    transaction,
+    values,
+)
 
 
 def lines_of(*files: list[dict]):
@@ -40,13 +53,13 @@ def assert_gold_follows_silver(lake: Lake) -> None:
 
 def test_the_first_write_wins_whatever_a_later_copy_says(lake):
     merge(lake, "2024-03-15", transaction(status="pending", settledAt=None), transaction())
-    first_files = data_files(lake.silver.location())
+    first_files = silver_files(lake)
     merge(lake, "2024-04-01", transaction(occurredAt="2024-04-01", amountCents=5), transaction("T1"))
     assert values(lake.silver.read(), "transactionId", "status", "settledAt", "month") == [
         ("T1", "settled", "2024-03-16T06:00:00Z", "04"),
         ("t1", "pending", None, "03"),
     ]
-    assert first_files.items() <= data_files(lake.silver.location()).items()
+    assert first_files.items() <= silver_files(lake).items()
     assert all("/year=2024/month=03/day=15/" in path for path in first_files)
 
 
@@ -58,9 +71,9 @@ def test_a_refresh_merges_only_notified_files_in_the_order_of_their_notices(sql_
         file_lines(lost, transaction("t3")),
     )
     notices = [notice(1, late), notice(2, early.replace(" ", "+"), "events/x"), notice(3), notice(4, body="plain text")]
-    refresh_silver(frame("file_notifications", notices), lines, sql_lake)
+    refresh_silver(frame("file_notifications", notices), sql_lake, lambda _: lines)
     before = data_files(sql_lake.root)
-    refresh_silver(frame("file_notifications", notices * 2), lines, sql_lake)
+    refresh_silver(frame("file_notifications", notices * 2), sql_lake, lambda _: lines)
     assert data_files(sql_lake.root) == before
     assert values(sql_lake.catalog.table(SILVER_TABLE), "transactionId", "status") == [
         ("t1", "settled"),
@@ -71,6 +84,47 @@ def test_a_refresh_merges_only_notified_files_in_the_order_of_their_notices(sql_
     assert values(sql_lake.catalog.registered_days(), "location") == ["events/year=2024/month=03/day=15/"]
 
 
+def test_a_refresh_opens_150_notified_files_and_no_other(lake):
+    keys = [object_key("2024-03-15", f"{number}.json") for number in range(150)]
+    lake.bronze.receive(lines_of(*(file_lines(key, transaction(key)) for key in keys)))
+    # Opening this made-up file would fail the job.
+    (local_path(lake.bronze.location()) / object_key("2024-03-15", "other.json.gz")).write_text("no gzip data")
+    traps = [object_key("2024-03-15", name) for name in ("", "*", ".", "../day=15/other.json.gz", "missing.json")]
+    refresh_silver(frame("file_notifications", [notice(1, *keys, *traps)]), lake)
+    assert values(lake.silver.read(), "transactionId") == values(lake.silver.load_log(), "objectKey") == sorted(keys)
+
+
+def test_a_stopped_merge_shows_neither_its_rows_nor_its_log(sql_lake):
+    first, second = object_key("2024-03-15"), object_key("2024-03-16")
+    later = [transaction(), transaction("t2", amountCents=7), "{", " "]
+    sql_lake.bronze.receive(lines_of(file_lines(first, transaction()), file_lines(second, *later)))
+    notices = [notice(1, first), notice(2, second, first)]
+    refresh_silver(frame("file_notifications", notices[:1]), sql_lake)
+    with stopping_at(sql_lake.silver.versions, "publish"):
+        refresh_silver(frame("file_notifications", notices[1:]), sql_lake)
+    sql_lake.sync_catalog()
+    assert values(sql_lake.catalog.table(SILVER_TABLE), "transactionId") == ["t1"]
+    assert values(sql_lake.silver.load_log()) == [(first, 1, 1, 0, 0, -1200)]
+    refresh_silver(frame("file_notifications", notices[1:]), sql_lake)
+    sql_lake.silver.compact()
+    assert values(sql_lake.silver.load_log()) == [(first, 1, 1, 0, 0, -1200), (second, 2, 1, 1, 1, 7)]
+
+
+def test_after_twenty_merges_a_day_has_few_files_and_the_id_check_opens_none_of_them(lake, large_plans):
+    def insert(*ids: str) -> None:
+        lake.silver.insert(usable_lines(lines_of(file_lines(object_key("2024-03-15"), *map(transaction, ids)))))
+
+    for number in range(20):
+        insert(f"t{number:02d}", "again")
+        assert len(silver_files(lake)) <= MAX_PARTS
+    assert values(lake.silver.read(), "transactionId") == ["again", *(f"t{number:02d}" for number in range(20))]
+    lake.silver.compact()
+    for path in silver_files(lake):
+        (local_path(lake.silver.path) / path).write_text("damaged on purpose")
+    insert("t03", "new")
+    assert [part.rows for part in lake.silver.parts()] == [21, 1]
+
+
 def test_a_backfill_inserts_only_what_silver_lacks_and_only_once(lake):
     notified, lost = object_key("2024-03-15"), object_key("2024-03-15", "lost.json")
     lines = lines_of(
@@ -78,7 +132,7 @@ def test_a_backfill_inserts_only_what_silver_lacks_and_only_once(lake):
         file_lines(lost, transaction(amountCents=1), transaction("t2", amountCents=2), transaction("t2")),
     )
     notices = frame("file_notifications", [notice(1, notified)])
-    refresh_silver(notices, lines, lake)
+    refresh_silver(notices, lake, lambda _: lines)
     assert values(backfill_silver(notices, lines, lake), "transactionId", "objectKey") == [("t2", lost)]
     assert backfill_silver(notices, lines, lake).isEmpty()
     assert mapping(lake.silver.read(), "transactionId", "amountCents") == {"t1": -1200, "t2": 2}
@@ -97,7 +151,7 @@ def test_compacting_silver_leaves_one_file_per_day_and_nothing_for_gold_to_do(la
     rows, parts = values(lake.silver.read()), lake.gold.parts()
     lake.silver.compact()
     refresh_gold(lake)
-    assert len(data_files(lake.silver.location())) == 1
+    assert len(silver_files(lake)) == 1
     assert (values(lake.silver.read()), lake.gold.parts()) == (rows, parts)
 
 

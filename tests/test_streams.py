@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake import DEFAULT_RULES, FieldRules
 from tallylake.operators.gold import SPEND
-from tallylake.operators.sizing import BATCH_BYTES_PER_CORE
+from tallylake.operators.sizing import BATCH_BYTES_PER_CORE, estimated_bytes
 from tallylake.plans.delivery import deliver_records
 from tallylake.queries import streams, streams_sql
 from tallylake.sources.bronze import Bronze
 from tallylake.sources.catalog import BRONZE_TABLE
 from tallylake.sources.gold import Gold
-from tallylake.sources.inputs import stream_input
+from tallylake.sources.inputs import read_input, stream_input
 from tallylake.sources.table import UpsertTable
 from tallylake.streaming import ingest
 from tallylake.streaming.balances import balances_table
@@ -41,6 +41,8 @@ from tests.support import (
     write_tables,
 )
 
+LOAD_LOG = "silver_load_log_stream"
+
 # Without an order the rows arrive shuffled.
 INPUT_AND_ORDER = {
     "fan_out_stream": ("queue_messages", []),
@@ -68,18 +70,26 @@ def resume(spark, lake, tmp_path):
 
 
 @contextmanager
-def stopping_after_a_batch():
-    """Expect the streams to be stopped once a batch is written, before Spark can record it as done."""
-    for_each_batch = DataStreamWriter.foreachBatch
+def watching_batches(stop_after: int | None = None):
+    """List the numbers of the written batches. Stop after each, before Spark records it as done, or after only one."""
+    for_each_batch, written = DataStreamWriter.foreachBatch, []
 
     def with_a_stop(writer, write):
         def write_and_stop(batch, number):
             write(batch, number)
-            raise Stop("stopped by the test")
+            written.append(number)
+            if stop_after in (None, len(written)):
+                raise Stop("stopped by the test")
 
         return for_each_batch(writer, write_and_stop)
 
-    with patch.object(DataStreamWriter, "foreachBatch", with_a_stop), pytest.raises(Exception, match="by the test"):
+    with patch.object(DataStreamWriter, "foreachBatch", with_a_stop):
+        yield written
+
+
+@contextmanager
+def stopping_after_a_batch():
+    with watching_batches(), pytest.raises(Exception, match="by the test"):
         yield
 
 
@@ -94,15 +104,50 @@ def test_three_batches_with_restarts_and_a_repeated_batch_give_the_whole_result(
     assert_matches_sql(resume(query, **{table: rows[-third:]}), odd_dir, getattr(streams_sql, name.upper()))
 
 
-def test_a_backlog_is_taken_in_steps_unless_the_order_of_its_rows_decides(spark, lake, resume, tmp_path):
+def test_a_backlog_is_taken_in_steps(spark, lake, resume, tmp_path):
     for seq in (3, 2, 1):
         write_tables(tmp_path / "input", transaction_events=[event(seq, balanceAfterCents=seq)])
     with settings(spark, {BATCH_BYTES_PER_CORE: 1}):
-        assert values(resume(streams.first_write_stream), "messageSeq") == [1]
         assert values(resume(streams.account_balance_stream), "balanceCents", "lowestCents") == [(3, 1)]
     assert balances_table(lake).log.read().count() == 3
 
 
+@pytest.mark.parametrize("name", ["silver_gold_stream", "first_write_stream", "spending_bursts_stream", LOAD_LOG])
+def test_shuffled_files_in_several_batches_with_a_stop_midway_still_give_the_first_copy(
+    spark, odd_dir, resume, tmp_path, name
+):
+    table = "file_notifications" if name == LOAD_LOG else INPUT_AND_ORDER[name][0]
+    rows, folder = input_rows(odd_dir, table), tmp_path / "input"
+    for part in range(3):
+        write_tables(folder, **{table: rows[part::3]})
+    if name == LOAD_LOG:
+        write_tables(folder, bronze_lines=input_rows(odd_dir, "bronze_lines"))
+    third = estimated_bytes(read_input(spark, str(folder), table)) // (3 * spark.sparkContext.defaultParallelism) + 1
+    with settings(spark, {BATCH_BYTES_PER_CORE: third}), watching_batches(stop_after=2) as batches:
+        with pytest.raises(Exception, match="by the test"):
+            resume(getattr(streams, name))
+        result = resume(getattr(streams, name))
+    assert batches == [0, 1, 1, 2]
+    assert_matches_sql(result, odd_dir, getattr(streams_sql, name.upper()))
+
+
+def test_sound_messages_alone_purge_old_letters_from_every_file_and_none_comes_back(spark, lake, resume):
+    def sound(seq: int, **late) -> dict:
+        return notice(seq, sentAt=START + timedelta(days=14, **late))
+
+    def counts(messages: list[dict], notices: list[dict]) -> list[tuple]:
+        result = resume(streams.dead_letter_expiry_stream, queue_messages=messages, file_notifications=notices)
+        return values(result, "queue", "kept", "purged")
+
+    old, recent = message(0, body="old text"), message(60, body="recent text")
+    assert counts([old, old, recent], [sound(1)]) == [("raw", 2, 0)]
+    with stopping_after_a_batch():
+        counts([], [sound(2, microseconds=1)])
+    assert counts([old, message(-1, body="expired on arrival")], []) == [("raw", 1, 2)]
+    every_file = spark.read.option("recursiveFileLookup", True).parquet(lake.dead_letters.path)
+    assert values(every_file, "body") == ["recent text"]
+
+
 @pytest.mark.parametrize(("step", "stored"), [((UpsertTable, "upsert"), (0, 1)), ((Bronze, "append"), (1, 0))])
 def test_one_subscriber_fails_and_resumes_without_holding_up_the_other(lake, resume, step, stored):
     with stopping_at(*step):
