@@ -12,16 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallylake.llm.batches import as_lists, bounds, split_words, text_slices
-from tallylake.llm.documents import doc_id, group_count, text
+from tallylake.llm.documents import doc_id, group_count, shuffle_partitions, text
+from tallylake.llm.encoding import Encoder
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 32 << 20
-_ENCODE_BYTES = 1 << 19
-_SPACING_PROBE = " One  two,\tit's 3\r\n\nfour. "
 
 
 def pack_documents(
@@ -40,8 +36,8 @@ def pack_documents(
     document, ``length``, the document's ``doc_tokens``, a ``sequence_id`` (unique, not consecutive), its gapless
     ``offset`` there, and ``token_ids`` as little-endian unsigned 32-bit integers.
 
-    ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library, which is sent to the executors. If that
-    tokenizer ignores white space, ``by_word`` encodes each distinct word of a batch once, for the same ids.
+    ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library, which is sent to the executors. For
+    ``by_word`` see ``Encoder``.
 
     A null or empty text is just ``end_id``. Every row is packed, with or without an id; repeated rows are dealt into
     groups independently. Pieces of equal length go in seeded order. Other columns are ignored, and an empty table
@@ -50,25 +46,20 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = _load(definition)
-    narrow = np.dtype("<u2") if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else _ID
-    probe = pa.array([_SPACING_PROBE])
-    if by_word and _encode_by_word(tokenizer, probe, narrow) != _encode(tokenizer, probe, narrow):
-        raise ValueError("by_word needs a tokenizer that ignores white space")
+    narrow = Encoder(definition, end_id, by_word).id_type
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
-    encode = _encode_by_word if by_word else _encode
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, end = _load(shipped.value), Counter(), np.array([end_id], narrow).tobytes()
-        for rows in text_slices(batches, _SLICE_BYTES):
-            ids = pa.array((ids.values.to_numpy().tobytes() + end for ids in encode(own, rows["text"], narrow)))
+        seen = Counter()
+        for rows, ids in Encoder(shipped.value, end_id, by_word).encode(batches):
             yield rows.drop_columns("text").append_column("copy", _copies(rows["draw"], seen)).append_column("ids", ids)
 
     draw = F.xxhash64(F.lit(seed), doc_id(), text()).alias("draw")
     texts = docs.select(doc_id(), draw, F.make_valid_utf8(text()).alias("text"))
     tokens = texts.mapInArrow(tokenize, "doc_id long, draw long, copy long, ids binary")
     tokens = tokens.select("doc_id", F.xxhash64("draw", "copy").alias("draw"), "ids")
-    groups = tokens.withColumn("group", F.pmod("draw", F.lit(group_count(docs, group_bytes)))).groupBy("group")
+    tokens = tokens.withColumn("group", F.pmod("draw", F.lit(group_count(docs, group_bytes))).cast("int"))
+    groups = tokens.repartitionById(shuffle_partitions(docs), F.col("group")).groupBy("group")
     return groups.applyInArrow(lambda group: _pack_group(group, narrow, capacity), _PIECES)
 
 
@@ -133,26 +124,3 @@ def _copies(draws: pa.Array, seen: Counter) -> pa.Array:
         numbers.append(seen[draw])
         seen[draw] += 1
     return pa.array(numbers, pa.int64())
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array, narrow: np.dtype) -> pa.ListArray:
-    kind = pa.list_(pa.from_numpy_dtype(narrow))
-    parts = [pa.array([], kind)]
-    for rows in text_slices([pa.record_batch({"text": texts})], _ENCODE_BYTES):
-        encodings = tokenizer.encode_batch_fast(rows["text"].to_pylist(), add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], kind))
-    return pa.concat_arrays(parts)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, narrow: np.dtype) -> pa.ListArray:
-    words, counts = split_words(texts)
-    words = words.dictionary_encode()
-    ids = _encode(tokenizer, words.dictionary, narrow).take(words.indices)
-    return as_lists(ids.values, ids.offsets.to_numpy()[bounds(counts)])

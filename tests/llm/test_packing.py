@@ -3,20 +3,34 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallylake.llm import packing, queries
+from tallylake.llm.encoding import Encoder
 from tests.llm.corpora import ODD_TEXTS, corpus, document, numbered, prose
 from tests.support import dicts, input_rows, values
 
+FRAGMENTS = [*" \n\r.,;!?'<1sKÉİΣжʰ#&", "Word", "the", "'ll", "\u0301", "\u00a0", "\u0338", "<|endoftext|>"]
+
 
 def tokenizer_file(name: str = queries.TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(tokenizer_file())
+
+
+@pytest.fixture(scope="module")
+def word_encoder(tokenizer):
+    return Encoder(tokenizer.to_str(), end_id=2, by_word=True)
+
+
 def expected_pieces(rows: list[dict], name: str, capacity: int) -> Counter:
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file(name)), Counter()
     for row in rows:
@@ -58,6 +72,14 @@ def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, name, by_wor
     assert max(lengths) == 256 and sum(lengths) > 0.97 * 256 * len(lengths)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), max_size=5))
+def test_encoding_by_word_gives_the_tokenizer_s_own_ids(word_encoder, tokenizer, texts):
+    slices = word_encoder.encode([pa.record_batch({"text": pa.array(texts, pa.string())})])
+    found = [np.frombuffer(own, word_encoder.id_type).tolist() for _, ids in slices for own in ids.to_pylist()]
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+
+
 def test_the_result_follows_the_seed_and_not_the_partitioning(spark):
     rows = numbered([prose(number, 20) for number in range(200)])
 
@@ -75,10 +97,10 @@ def test_many_copies_of_one_row_spread_over_the_groups(spark):
     assert groups.total() == 1000 and max(groups.values()) < 200
 
 
-def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer):
     docs = corpus(numbered(["a " * 12, "a " * 7, "a"]))
     pieces = packing.pack_documents(docs, tokenizer_file(), end_id=2, capacity=16)
-    (a,) = Tokenizer.from_file(tokenizer_file()).encode("a").ids
+    (a,) = tokenizer.encode("a").ids
     sequences = values(packing.assemble_sequences(pieces, pad_id=9, capacity=16), "length", "offsets", "token_ids")
     assert [(length, offsets, np.frombuffer(ids, "<u4").tolist()) for length, offsets, ids in sequences] == [
         (8, [0], [a] * 7 + [2]),
