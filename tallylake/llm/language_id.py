@@ -91,7 +91,7 @@ def fit_language_classifier(
     ridge: float = 1e-3,
     seed: int = 0,
 ) -> LanguageClassifier:
-    """Learn from the ``text`` and ``lang`` of a seeded sample of about ``texts_per_language`` distinct whole texts each.
+    """Learn from ``text`` and ``lang`` in a seeded sample of about ``texts_per_language`` distinct whole texts each.
 
     The ``landmarks`` are shared evenly among the languages, at least one each. Rows without a language or without a
     letter teach nothing, and repeated rows count once. With no row left the classifier knows no language.

@@ -66,7 +66,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every ``word``. They add up to ``tokens``, and there are ``types`` of them."""
+    """``vocabulary`` has the ``count`` of every ``word``. The ``types`` counts add up to ``tokens``."""
 
     vocabulary: DataFrame
     tokens: int

@@ -37,7 +37,7 @@ def lowered(text: str | None) -> str:
 
 
 def document(doc_id: int | None, text: str | None, lang: str | None = "north", source: str | None = "a") -> dict:
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": None if text is None else len(text)}
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": len(text or "")}
 
 
 def numbered(texts: list[str | None]) -> list[dict]:

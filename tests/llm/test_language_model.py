@@ -69,7 +69,8 @@ def test_scores_of_odd_rows_match_the_long_way(model):
         assert (doc_id, n_tokens, n_known) == (row["doc_id"], len(tokens), sum(token in COUNTS for token in tokens))
         outcomes = COUNTS.total() + len(COUNTS) + 1
         assert base_score == pytest.approx(sum(math.log10((COUNTS[token] + 1) / outcomes) for token in tokens))
-        assert score == pytest.approx(sum(math.log10(probability(model, *at)) for at in zip(tokens, features)), rel=1e-5)
+        chances = [probability(model, token, active) for token, active in zip(tokens, features)]
+        assert score == pytest.approx(np.log10(chances).sum(), rel=1e-5)
 
 
 def test_skip_features_learn_what_follows_across_a_word(model):

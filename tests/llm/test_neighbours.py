@@ -18,9 +18,12 @@ def embeddings(rows) -> DataFrame:
 
 def brute_force(vectors: np.ndarray, step: int) -> dict[tuple[int, int], float]:
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    scores = {query: (unit * unit[query]).sum(axis=1) for query in range(0, len(unit), step)}
-    ranked = {query: [row for row in np.argsort(-own, kind="stable")[:6] if row != query] for query, own in scores.items()}
-    return {(query, row): scores[query][row] for query, rows in ranked.items() for row in rows[:5]}
+    nearest = {}
+    for query in range(0, len(unit), step):
+        scores = (unit * unit[query]).sum(axis=1)
+        scores[query] = -2
+        nearest |= {(query, row): scores[row] for row in np.argsort(-scores, kind="stable")[:5]}
+    return nearest
 
 
 def recall_of(found: DataFrame, truth: dict) -> float:
@@ -52,14 +55,15 @@ def test_vectors_with_structure_need_only_narrow_windows(spark):
 def test_among_many_copies_the_smallest_ids_win(spark):
     vectors = np.random.default_rng(8).normal(size=(1500, 16))
     vectors[::3] = vectors[0]
-    found = nearest_neighbours(build_index(embeddings(enumerate(vectors.tolist())), curves=8), F.col("vec_id") % 50 == 0)
+    index = build_index(embeddings(enumerate(vectors.tolist())), curves=8)
+    found = nearest_neighbours(index, F.col("vec_id") % 50 == 0)
     assert values(found.where("query_id = 1200"), "rank", "vec_id") == [(1, 0), (2, 3), (3, 6), (4, 9), (5, 12)]
     assert recall_of(found, brute_force(vectors, 50)) > 0.9
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
-    rows = [(0, [1.0, 0.0]), (1, [0.0, 1e300]), (2, [-1e-300, 0.0]), (2, [5.0, 0.0]), (3, [0.0, -2.0]), (3, [0.0, -2.0])]
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1e300]), (2, [-1e-300, 0.0]), (2, [5.0, 0.0]), *[(3, [0.0, -2.0])] * 2]
     rows += [(None, [1.0, 0.0]), *enumerate(unusable, start=50)]
     found = nearest_neighbours(build_index(embeddings(rows)), F.col("vec_id") % 50 == 0)
     assert values(found) == [(0, 1, 1, 0.0), (0, 2, 3, 0.0), (0, 3, 2, -1.0)]

@@ -93,7 +93,8 @@ def test_the_result_follows_the_seed_and_not_the_partitioning(spark):
 
 def test_many_copies_of_one_row_spread_over_the_groups(spark):
     docs = corpus([document(1, "the same row")] * 1000)
-    groups = Counter(number >> 32 for number in values(packing.pack_documents(docs, tokenizer_file(), 2, group_bytes=3000), "sequence_id"))
+    packed = packing.pack_documents(docs, tokenizer_file(), end_id=2, group_bytes=3000)
+    groups = Counter(number >> 32 for number in values(packed, "sequence_id"))
     assert groups.total() == 1000 and max(groups.values()) < 200
 
 

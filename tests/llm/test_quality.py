@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import quality, queries
 from tests.llm.corpora import ODD_TEXTS, corpus, document, numbered, prose, words_of
-from tests.support import dicts, input_rows, mapping, values
+from tests.support import dicts, input_rows, values
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -84,5 +84,5 @@ def test_the_report_matches_brute_force_and_the_hand_given_labels(spark, sample_
     report = queries.quality_verdicts(spark, sample_dir)
     assert values(report, *BASE) == sorted(map(base_statistics, input_rows(sample_dir, "documents")))
     labelled = report.where(~F.col("base_failed")).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
-    share_kept = mapping(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")), "quality", "kept")
+    share_kept = dict(values(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert share_kept[1] > 0.99 and share_kept[0] < 0.1

@@ -49,7 +49,8 @@ def test_links_connect_what_all_pairs_would_also_in_crowded_buckets(spark, large
     draw = random.Random(3)
     prints = [draw.getrandbits(64) for _ in range(8)]
     for _ in range(400):
-        prints.append(draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, radius + 2))))
+        flipped = draw.sample(range(64), draw.randint(1, radius + 2))
+        prints.append(draw.choice(prints) ^ sum(1 << bit for bit in flipped))
     prints = sorted(set(prints))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     links = simhash.hamming_links(spark.createDataFrame(zip(signed), "fingerprint long"), radius, crowd).distinct()

@@ -34,7 +34,8 @@ def test_any_frame_can_be_read_alone_and_a_plain_decoder_reads_them_all():
     frames = FrameReader(pa.BufferReader(sink.getvalue()))
     assert len(frames) == places[-1][0] + 1 > 10
     assert all(frames.frame(frame)[at : at + len(record)] == record for (frame, at), record in zip(places, records))
-    assert zstandard.ZstdDecompressor().stream_reader(sink.getvalue(), read_across_frames=True).read() == b"".join(records)
+    plain = zstandard.ZstdDecompressor().stream_reader(sink.getvalue(), read_across_frames=True)
+    assert plain.read() == b"".join(records)
     with pytest.raises(ValueError, match="seek table"):
         FrameReader(pa.BufferReader(sink.getvalue()[:-1]))
 
@@ -78,7 +79,8 @@ def test_one_record_is_fetched_without_touching_other_frames_or_stray_files(spar
 
     wanted = warc.read_index(spark, folder).where("frame = 5")
     ((record_id, page_id),) = values(wanted, "record_id", "page_id")
-    assert mapping(warc.read_archive(spark, folder, wanted), "record_id", "payload") == {record_id: prose(page_id).encode()}
+    fetched = warc.read_archive(spark, folder, wanted)
+    assert mapping(fetched, "record_id", "payload") == {record_id: prose(page_id).encode()}
     with pytest.raises(Exception, match="ZstdError"):
         warc.read_archive(spark, folder).collect()
 
@@ -92,6 +94,7 @@ def test_an_empty_archive_reads_as_empty_and_is_not_overwritten(spark, tmp_path)
 
 def test_the_report_matches_its_sql(spark, sample_dir, tmp_path):
     sample = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
-    table = pa.Table.from_pylist(sample + [page(-number, row["html"]) for number, row in enumerate(sample[:50], 1)], PAGES)
+    copies = [page(-number, row["html"]) for number, row in enumerate(sample[:50], start=1)]
+    table = pa.Table.from_pylist(sample + copies, PAGES)
     pq.write_table(table, tmp_path / "pages.parquet")
     assert values(queries.archived_pages(spark, str(tmp_path))) == sql_rows(comparison_sql.ARCHIVED_PAGES, pages=table)
