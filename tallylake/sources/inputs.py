@@ -27,15 +27,16 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
     Larger tables are not shuffled.
     """
     rows = read_input(spark, data_dir, table)
-    return _deal_out(rows, stored=rows)
+    return deal_out(rows, stored=rows)
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``stream_input`` for draining such a table."""
-    return _deal_out(stream_input(spark, data_dir, table), stored=read_input(spark, data_dir, table))
+    return deal_out(stream_input(spark, data_dir, table), stored=read_input(spark, data_dir, table))
 
 
-def _deal_out(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def deal_out(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Spread ``rows`` over the cores if the files of the ``stored`` table that they come from would leave most idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if _keeps_most_busy(stored, cores) else rows.repartition(cores)
 

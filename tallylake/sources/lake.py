@@ -1,5 +1,6 @@
 """All stored tables of one lake, under one root folder."""
 
+import threading
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -34,6 +35,7 @@ class Lake:
         self.root = self.files.qualified(str(root))
         self._database = None if database is None else checked_name(database, "database")
         self._raw_table = checked_name(raw_table, "raw table")
+        self._syncing = threading.Lock()
 
     @cached_property
     def messages(self) -> Table:
@@ -99,7 +101,9 @@ class Lake:
 
     def sync_catalog(self, bronze_days: Sequence[str] = ()) -> None:
         """If this lake has a database: create or update its SQL tables, and register ``bronze_days``."""
-        if self._database is not None:
+        if self._database is None:
+            return
+        with self._syncing:
             self.catalog.ensure_tables()
             if bronze_days:
                 self.catalog.register_days(bronze_days)
