@@ -41,13 +41,15 @@ _WEIGHT_SLICES = 128
 class Shape:
     """The sizes that bound what is broadcast.
 
-    The ``classes`` times ``class_size`` commonest words are predicted one by one. The ``listed_words`` commonest are
-    recognised in the tasks, and the counts of all others are joined. Each template hashes into ``slots`` places.
+    The ``classes`` times ``class_size`` commonest words are predicted one by one. The ``listed_words`` commonest of
+    up to ``listed_bytes`` are recognised in the tasks, and the counts of all others are joined. Each template hashes
+    into ``slots`` places.
     """
 
     classes: int = 32
     class_size: int = 32
     listed_words: int = 1 << 18
+    listed_bytes: int = 64
     slots: int = 1 << 13
 
 
@@ -91,7 +93,8 @@ def train_language_model(
     counted = texts.mapInArrow(_count_words, "word string, count long")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    lexicon = _lexicon(_commonest(vocabulary, shape.listed_words), tokens, shape)
+    short = vocabulary.where(F.octet_length("word") <= shape.listed_bytes)
+    lexicon = _lexicon(_commonest(short, shape.listed_words), tokens, shape)
 
     weights = np.zeros((shape.classes + _BANDS + shape.class_size, len(TEMPLATES) * shape.slots), np.float32)
     trainers = min(tokens // (steps * _TOKENS_PER_TRAINER) + 1, spark.sparkContext.defaultParallelism)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.llm import language_id, language_model, line_dedup, mixing, neighbours, packing, quality, simhash, warc
 from tallylake.llm.documents import document_key, text, with_fact
 from tallylake.llm.substring_dedup import remove_repeated_windows
+from tallylake.sources.inputs import deal_out
 from tallylake.sources.scratch import materialize, scratch_folder
 
 SHARED_LINES = {"min_length": 20, "min_documents": 3}
@@ -19,7 +20,8 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return deal_out(rows, stored=rows)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
