@@ -87,17 +87,10 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder, merging it into a folder that exists. After an interruption, call it again."""
-        old, new = self._path(source), self._path(target)
-        try:
-            if self._fs.isDirectory(new):
-                for name in self.children(source):
-                    self.move(f"{source}/{name}", f"{target}/{name}")
-            elif self._fs.exists(new) or not self._fs.rename(old, new):
-                raise OSError(f"could not move {source} to {target}")
-        except (OSError, Py4JJavaError):
-            # If the source is gone, another writer has completed the same move.
-            if self._fs.exists(old):
-                raise
+        pairs = self._move_or_descend(source, target)
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            while pairs:
+                pairs = [pair for deeper in pool.map(self._move_or_descend, *zip(*pairs)) for pair in deeper]
 
     def new_folder(self, parent: str, label: str) -> str:
         """A path under ``parent`` that nothing has used before and that this process may remove again."""
@@ -119,6 +112,20 @@ class FileSystem:
         _own_folders.discard(folder)
         return self._fs.delete(self._path(folder), True)
 
+    def _move_or_descend(self, source: str, target: str) -> list[tuple[str, str]]:
+        """Rename, or if the target is a folder, return the moves of the children instead."""
+        old, new = self._path(source), self._path(target)
+        try:
+            if self._fs.isDirectory(new):
+                return [(f"{source}/{name}", f"{target}/{name}") for name in self.children(source)]
+            if self._fs.exists(new) or not self._fs.rename(old, new):
+                raise OSError(f"could not move {source} to {target}")
+        except (OSError, Py4JJavaError):
+            # If the source is gone, another writer has completed the same move.
+            if self._fs.exists(old):
+                raise
+        return []
+
     def _visible_names(self, folder: str) -> Iterator[str]:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         names = (entries[index].getPath().getName() for index in range(len(entries)))

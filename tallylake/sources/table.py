@@ -132,13 +132,12 @@ class Table:
         if "folder" not in version.notes:
             self._complete(self.versions.publish(version, folder=folder, batch=batch, writes=1))
             return
-        added = self._written(folder)
-        if self.has_batch(batch) or added.isEmpty():
+        if self.has_batch(batch) or self._written(folder).isEmpty():
             self.files.remove_if_own(f"{self.path}/{folder}")
             self._acknowledge(batch)
         else:
-            notes = {"writes": version.notes.get("writes", 0) + 1, **self._notes_on(added)}
-            self._complete(self.versions.publish(version, staged=folder, batch=batch, **notes))
+            writes = version.notes.get("writes", 0) + 1
+            self._complete(self.versions.publish(version, staged=folder, batch=batch, writes=writes))
 
     def _begin(self) -> Version:
         """The version to build on, after finishing what an interrupted writer had already committed to."""
@@ -185,10 +184,6 @@ class Table:
         writer = rows.write.options(**WITHOUT_SIDE_FILES).partitionBy(*self.partition_columns)
         return writer.option("mapreduce.output.basename", file_prefix)
 
-    def _notes_on(self, added: DataFrame) -> dict:
-        """What an append's version should record about its rows."""
-        return {}
-
     def _holds_files(self, folder: str) -> bool:
         return self.files.has_files(folder)
 
