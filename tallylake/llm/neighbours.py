@@ -15,7 +15,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import flat
@@ -25,6 +25,7 @@ _AXES, _BITS = 16, 8
 _FIT_ROWS = 4096
 _BLOCK_ROWS = 1024
 _PAGE_ROWS = (64, 4096)
+_QUERIES_PER_PAGE = 16_384
 _MATCHES = "query_id long, vec_id long, score double"
 # The bits of monotonically_increasing_id() that count the rows within a partition.
 _ROW_BITS = 33
@@ -75,20 +76,25 @@ def nearest_neighbours(
     ``recall`` on about ``probes`` of the queries. Without queries or vectors the result is empty.
     """
     queries = index.vectors.where(is_query)
-    reach = window_for_recall(index, _sample(queries, queries.count(), probes, seed), count, recall)
+    asking = queries.count()
+    reach = window_for_recall(index, _sample(queries, asking, probes, seed), count, recall)
     page_rows = int(np.clip(reach // 2, *_PAGE_ROWS))
+    # Wide windows bring many queries to each page. They then come in blocks, each with its own copy of the page.
+    blocks = asking * min(2 * reach + page_rows, index.size) // (max(index.size, 1) * _QUERIES_PER_PAGE) + 1
 
     def page(offset: int) -> Column:
         position = F.least(F.greatest(F.col("position") + offset, F.lit(0)), F.lit(index.size - 1))
         return F.floor(position / page_rows)
 
-    def entries(places: DataFrame, pages: Column):
-        with_vectors = places.join(index.vectors, "vec_id")
+    def entries(places: DataFrame, pages: Column, block: Column) -> GroupedData:
+        # The aliases give each side columns of its own, which grouping a table with itself requires.
         columns = [F.col(name).alias(name) for name in ("curve", "vec_id", "embedding")]
-        return with_vectors.select(*columns, pages.alias("page")).groupBy("curve", "page")
+        with_vectors = places.join(index.vectors, "vec_id").select(*columns, pages.alias("page"), block.alias("block"))
+        return with_vectors.groupBy("curve", "page", "block")
 
-    windows = entries(index.places.where(is_query), F.explode(F.sequence(page(-reach), page(reach))))
-    paired = windows.cogroup(entries(index.places, page(0)))
+    own_block, each_block = F.pmod(F.hash("vec_id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    windows = entries(index.places.where(is_query), F.explode(F.sequence(page(-reach), page(reach))), own_block)
+    paired = windows.cogroup(entries(index.places, page(0), each_block))
     return _best(paired.applyInArrow(lambda asked, rows: _nearest(asked, rows, count), _MATCHES), count)
 
 

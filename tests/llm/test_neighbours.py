@@ -61,6 +61,13 @@ def test_among_many_copies_the_smallest_ids_win(spark):
     assert recall_of(found, brute_force(vectors, 50)) > 0.9
 
 
+def test_queries_in_blocks_find_the_same_neighbours(spark, monkeypatch):
+    index = build_index(embeddings(enumerate(np.random.default_rng(9).normal(size=(600, 8)).tolist())), curves=4)
+    at_once = values(nearest_neighbours(index, F.lit(True), probes=20))
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_PAGE", 30)
+    assert values(nearest_neighbours(index, F.lit(True), probes=20)) == at_once
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [0.0, 1e300]), (2, [-1e-300, 0.0]), (2, [5.0, 0.0]), *[(3, [0.0, -2.0])] * 2]
