@@ -15,7 +15,7 @@ from tallylake.functions.folders import folder_path
 from tallylake.operators.bronze import LINE_ORDER, dated_lines
 from tallylake.operators.parsing import parse_json
 from tallylake.plans.dead_letters import purged_letters
-from tallylake.queries.shared import scratch_lake, session_key
+from tallylake.queries.shared import read_events, scratch_lake, session_key
 from tallylake.rules import DEFAULT_RULES, FieldRules
 from tallylake.schemas import IDENTIFIER_FIELDS, STRING, schema
 from tallylake.sources.inputs import read_input, stream_for_parsing, stream_input
@@ -24,6 +24,9 @@ from tallylake.streaming import balances, bursts, first_write, ingest, latest_st
 from tallylake.streaming.backlog import drain_in_order
 from tallylake.streaming.runner import wait_for
 
+_BACKLOG = "backlog"
+_BOOKING = ("messageSeq", "transactionId", "accountId", "occurredAt", "amountCents", "status")
+
 
 def fan_out_stream(spark: SparkSession, data_dir: str, rules: FieldRules = DEFAULT_RULES) -> DataFrame:
     """Deliver the queue to the raw store and to bronze; returns what each holds of every transaction."""
@@ -46,7 +49,7 @@ def silver_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(lines: DataFrame) -> StreamingQuery:
         return ingest.start_silver_and_gold(lake, dated_lines(lines), drain=True)
 
-    drain_in_order(lake, data_dir, "bronze_lines", LINE_ORDER, start)
+    drain_in_order(read_input(spark, data_dir, "bronze_lines"), LINE_ORDER, lake.checkpoint(_BACKLOG), start)
     return lake.gold.account_days()
 
 
@@ -56,7 +59,7 @@ def silver_load_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     if not lake.bronze.location():
         lake.bronze.receive(dated_lines(read_input(spark, data_dir, "bronze_lines")))
     start = partial(ingest.start_notified_refresh, lake=lake, drain=True)
-    drain_in_order(lake, data_dir, "file_notifications", ["noticeSeq"], start)
+    drain_in_order(read_input(spark, data_dir, "file_notifications"), ["noticeSeq"], lake.checkpoint(_BACKLOG), start)
     return lake.silver.load_log()
 
 
@@ -89,7 +92,7 @@ def first_write_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a stream passing on only first copies emits."""
     lake = scratch_lake(spark)
     start = partial(first_write.start_first_writes, lake=lake, key=session_key(spark), drain=True)
-    drain_in_order(lake, data_dir, "transaction_events", ["messageSeq"], start)
+    drain_in_order(read_events(spark, data_dir).select(*_BOOKING), ["messageSeq"], lake.checkpoint(_BACKLOG), start)
     return first_write.first_writes_table(lake).read()
 
 
@@ -118,7 +121,7 @@ def spending_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's bursts of three or more debits."""
     lake = scratch_lake(spark)
     start = partial(bursts.start_spending_bursts, lake=lake, drain=True)
-    drain_in_order(lake, data_dir, "transaction_events", ["messageSeq"], start)
+    drain_in_order(read_events(spark, data_dir).select(*_BOOKING), ["messageSeq"], lake.checkpoint(_BACKLOG), start)
     return bursts.spending_bursts(lake)
 
 

@@ -33,6 +33,9 @@ LINES = schema(schema(line=STRING), DAY_FOLDER)
 _BYTES_PER_LINE = 700
 _FILES_PER_TASK = 16
 
+# Part of the name of every bronze file that this process writes, so that it can tell them from all others.
+_OWN_MARK = uuid.uuid4().hex[:16]
+
 # The first copy in a file wins in silver, so lines are written in the order of those of these columns that they have.
 _ORDER_COLUMNS = ("approximateArrivalTimestamp", *LINE_ORDER)
 
@@ -103,10 +106,10 @@ class Bronze(Table):
         if not paths:
             return
         lines = change(read_named_files(f"{self.path}/{self.generation()}", files))
-        name = F.concat(F.lit(f"{REWRITTEN}-{uuid.uuid4().hex}-"), F.md5("objectKey"), F.lit(".json"))
+        name = F.concat(F.lit(f"{REWRITTEN}-{_OWN_MARK}-{uuid.uuid4().hex}-"), F.md5("objectKey"), F.lit(".json"))
         renamed = lines.withColumn("objectKey", F.concat(folder_of_key("objectKey"), name))
         # The folder counts as this process's own only if the files that go into it do.
-        is_own = self.files.is_own(f"{self.path}/{self.generation()}")
+        is_own = all(_OWN_MARK in path for path in paths)
         retired = {"paths": paths, "to": self.versions.new_folder() if is_own else f"data-{uuid.uuid4().hex}"}
         self.versions.publish(version, staged=self._write_files(renamed), batch=None, retired=retired)
         self._begin()
@@ -175,7 +178,7 @@ class Bronze(Table):
 
     def _save(self, rows: DataFrame, folder: str, file_prefix: str) -> None:
         in_order = rows.sortWithinPartitions(*rows.drop("line").columns)
-        writer = self._writer(in_order.select(*LINES.names), file_prefix)
+        writer = self._writer(in_order.select(*LINES.names), f"{file_prefix}-{_OWN_MARK}")
         if file_prefix != REWRITTEN:
             writer = writer.option("maxRecordsPerFile", max(self._file_bytes // _BYTES_PER_LINE, 1))
         writer.text(f"{folder}/{EVENTS_FOLDER}", lineSep="\n")

@@ -4,12 +4,16 @@ What is written there survives the loss of any executor, and is removed when the
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.filesystem import FileSystem
 
 _run_folders: dict[str, str] = {}
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +36,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         run = files.new_folder(files.qualified(shared), "tallylake")
         files.remove_if_own(run, at_exit=True)
         _run_folders[shared] = run
-    return files.new_folder(_run_folders[shared], label)
+    folder = files.new_folder(_run_folders[shared], label)
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block makes as soon as it ends, so that a stream does not pile them up."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            FileSystem(spark, folder).remove_if_own(folder)
 
 
 class Snapshot:

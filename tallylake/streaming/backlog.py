@@ -9,27 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.operators.sizing import batch_bytes, estimated_bytes
-from tallylake.schemas import INPUTS
-from tallylake.sources.filesystem import FileSystem
-from tallylake.sources.inputs import read_input
-from tallylake.sources.lake import Lake
+from tallylake.sources.filesystem import FileSystem, literal_pattern
 from tallylake.sources.versions import Versions
 from tallylake.streaming.runner import wait_for
 
 
 def drain_in_order(
-    lake: Lake, data_dir: str, table: str, order: Sequence[str], start: Callable[[DataFrame], StreamingQuery]
+    table: DataFrame, order: Sequence[str], folder: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
-    """Run the stream that ``start`` drains over the table's unread files, in bounded batches that follow ``order``.
+    """Run the stream that ``start`` drains over a table's unread files, in bounded batches that follow ``order``.
 
-    The rows are range-partitioned into steps of one batch each, which are released to the stream one at a time.
-    After a stop, calling this again repeats at most the batch that was running. The sorted copy lies beside the
-    lake's checkpoints and can be removed with them.
+    ``table`` is a Parquet table, or some of its columns. Its rows are range-partitioned into steps of one batch each,
+    which are released to the stream one at a time. After a stop, calling this again repeats at most the batch that
+    was running. The sorted copy lies in ``folder``, which belongs to this one stream like its checkpoint.
     """
-    spark, folder = lake.spark, lake.checkpoint(f"{table}_backlog")
-    files, released = FileSystem(spark, folder), f"{folder}/released"
+    spark, released = table.sparkSession, f"{folder}/released"
+    files = FileSystem(spark, folder)
     files.create_folder(released)
-    rows = spark.readStream.schema(INPUTS[table]).option("recursiveFileLookup", True).parquet(released)
+    rows = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(released)
     versions = Versions(files, folder)
 
     def release(waiting: str) -> None:
@@ -40,12 +37,12 @@ def drain_in_order(
     version = versions.current()
     if version.number:
         wait_for(start(rows))
-        release(version.notes["waiting"])
+        release(version.notes["folder"])
     read = version.notes.get("read", [])
-    if unread := sorted(set(read_input(spark, data_dir, table).inputFiles()) - set(read)):
-        waiting = versions.new_folder()
-        _write_steps(spark.read.schema(INPUTS[table]).parquet(*map(unquote, unread)), order, f"{folder}/{waiting}")
-        versions.publish(version, waiting=waiting, read=read + unread)
+    if unread := sorted(set(table.inputFiles()) - set(read)):
+        waiting, paths = versions.new_folder(), [literal_pattern(unquote(path)) for path in unread]
+        _write_steps(spark.read.schema(table.schema).parquet(*paths), order, f"{folder}/{waiting}")
+        versions.publish(version, folder=waiting, read=read + unread)
         release(waiting)
 
 

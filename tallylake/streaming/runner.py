@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.operators.parsing import allow_repeated_names
 from tallylake.sources.filesystem import FileSystem
+from tallylake.sources.scratch import short_lived_scratch
 from tallylake.sources.table import Table, UpsertTable
 
 FLUSH_INTERVAL = "60 seconds"
@@ -40,7 +41,8 @@ def start_stream(
     def write_named(batch: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, so the name includes the id that the checkpoint was given.
         query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
-        write(batch, f"stream-{query_id}-{number}")
+        with short_lived_scratch(spark):
+            write(batch, f"stream-{query_id}-{number}")
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write_named)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=FLUSH_INTERVAL)

@@ -16,6 +16,7 @@ from tallylake.sources.bronze import Bronze
 from tallylake.sources.catalog import BRONZE_TABLE
 from tallylake.sources.gold import Gold
 from tallylake.sources.inputs import read_input, stream_input
+from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.table import UpsertTable
 from tallylake.streaming import ingest
 from tallylake.streaming.balances import balances_table
@@ -29,6 +30,7 @@ from tests.support import (
     event,
     frame,
     input_rows,
+    local_path,
     mapping,
     message,
     notice,
@@ -177,6 +179,14 @@ def test_the_stream_follows_bronze_files_from_empty_through_a_gold_failure_and_a
     assert sql_lake.catalog.table(BRONZE_TABLE).count() == 5
 
 
+def test_a_batch_leaves_nothing_in_scratch_space(spark, lake):
+    deliver_records(frame("delivery_records", [record(1, transaction())]), lake, DEFAULT_RULES, KEY)
+    scratch = local_path(scratch_folder(spark, "probe")).parent
+    before = set(scratch.iterdir())
+    wait_for(ingest.start_silver_and_gold(lake, drain=True))
+    assert lake.silver.read().count() == 1 and set(scratch.iterdir()) == before
+
+
 def test_streamed_notices_merge_their_files_and_tolerate_missing_ones(spark, lake, tmp_path):
     def drain(*notices: dict) -> None:
         data_dir = write_tables(tmp_path, file_notifications=list(notices))
