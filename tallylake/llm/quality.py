@@ -79,17 +79,18 @@ def judge_quality(
     their Mahalanobis ``distance`` from the MCD estimate on the share ``support`` of their group is within the
     chi-squared quantile ``level``. Distances of short texts are discounted for their noise.
 
-    A language and source with fewer than ``min_group`` such documents is judged by the estimate of its whole
-    language, and a language that small by that of the corpus. Null is a language or source like any other. A null
-    or empty text has no words. Each row counts and has its own result, whatever its id; documents at the same
-    distance enter an estimate with equal weight. Other columns are ignored; an empty table gives an empty result.
+    Documents with equal statistics count once in an estimate, so a flood of copies cannot become the norm. A language
+    and source with fewer than ``min_group`` is judged by the estimate of its whole language, and a language that
+    small by that of the corpus. Null is a language or source like any other. A null or empty text has no words.
+    Each row has its own result, whatever its id, and documents at the same distance enter an estimate with equal
+    weight. Other columns are ignored; an empty table gives an empty result.
     """
     if not (0.5 <= support < 1 and 0 < level < 1):
         raise ValueError("support must be at least 0.5 and below 1, and level between 0 and 1")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stored = materialize(text_statistics(docs))
     rows = stored.withColumns({"base_failed": failed, "x": F.when(~failed, F.array(*map(F.expr, FEATURES)))})
-    sound = rows.where(~failed)
+    sound = materialize(rows.where(~failed).select("lang", "source", "x").distinct())
 
     groups = materialize(_groups(sound, min_group))
     members = sound.select(F.explode(F.array(*_enclosing_groups())).alias("group"), "x")

@@ -50,6 +50,11 @@ def test_junk_that_fills_a_fifth_of_a_group_cannot_hide_and_each_source_has_its_
     assert values(kept, "doc_id") == [*range(160), *range(200, 260)]
 
 
+def test_a_flood_of_copies_does_not_become_the_norm(spark):
+    texts = [prose(number, 150) for number in range(60)] + [as_table(prose("flood", 150))] * 600
+    assert values(quality.drop_low_quality(corpus(numbered(texts))), "doc_id") == list(range(60))
+
+
 def test_small_groups_are_judged_by_their_language_or_the_corpus(spark):
     rows = [document(number, prose(number, 150)) for number in range(60)]
     for number, (lang, source) in enumerate([("north", None), ("south", "b"), (None, None)], start=1):
