@@ -220,7 +220,8 @@ def _descend(
     batches: Iterable[pa.RecordBatch], lexicon: Lexicon, start: np.ndarray, rate: float, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """One task's change of the weights, in slices. A feature's steps shrink with the root of its uses."""
-    weights, uses, seen = start.copy(), np.ones(start.shape[1], np.float32), 0
+    # An unpickled array has a dtype object of its own, with which ``subtract.at`` is many times slower.
+    weights, uses, seen = start.astype(np.float32), np.ones(start.shape[1], np.float32), 0
     shuffle = np.random.default_rng(seed).permutation
     for rows in text_slices(batches, _SLICE_BYTES):
         tokens = _Tokens(rows["text"], lexicon)
