@@ -5,19 +5,22 @@ dealt into buckets of bounded size, and the windows' hash range into as many sha
 
 1. Each bucket sends each shard its part of a sparse count-min sketch, four bytes a window. The shard merges the
    parts and answers which windows it estimates to be repeated. Estimates are never too low, so none is lost.
-2. Each bucket sends only those windows, with their full fingerprints. The shard groups them exactly and answers with
-   the first document of each.
-3. Each bucket cuts the windows whose first document is an earlier one.
+2. Each bucket sends only those windows, with their full fingerprints. The shard groups them exactly and answers which
+   of them another bucket holds in an earlier document.
+3. Each bucket cuts those windows from all documents but the first that holds them.
 
 The sketch grows with the corpus and is never whole in any one place. A bucket sends a window once, however often it
 holds it, so a passage in a third of all documents weighs no more on its shard than one entry per bucket.
 """
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import (
@@ -34,14 +37,15 @@ from tallylake.llm.batches import (
 )
 from tallylake.llm.documents import doc_id, group_count, shuffle_partitions, text
 
-_SKETCH_PARTS = "shard int, bucket int, first_window int, entries array<int>"
-_ESTIMATES = "bucket int, windows array<int>"
-_CANDIDATES = "shard int, bucket int, windows array<int>, high array<long>, low array<long>, first_doc array<long>"
-_FIRSTS = "bucket int, windows array<int>, first_doc array<long>"
+_SKETCH_PARTS = "shard int, bucket int, entries array<int>"
+_ESTIMATES = "shard int, bucket int, repeated binary"
+_CANDIDATES = f"{_ESTIMATES}, high array<long>, low array<long>, first_doc array<long>"
+_VERDICTS = f"{_ESTIMATES}, held_earlier binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 
 _LAST_ID = np.iinfo(np.int64).max
 _COUNTERS_PER_ENTRY = 3
+_HASH_BLOCK = 4096
 
 
 def remove_repeated_windows(docs: DataFrame, width: int = 13, depth: int = 4, bucket_bytes: int = 8 << 20) -> DataFrame:
@@ -58,54 +62,68 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13, depth: int = 4, bu
     """
     if width < 1 or depth < 1:
         raise ValueError("width and depth must be at least 1")
-    shards = max(group_count(docs, bucket_bytes), shuffle_partitions(docs))
+    partitions = shuffle_partitions(docs)
+    shards = math.ceil(group_count(docs, bucket_bytes) / partitions) * partitions
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
 
-    def buckets():
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        """Dealing the groups out in turn gives each task equally many, which hashing them would not."""
+        return rows.repartitionById(partitions, F.col(number)).groupBy(number)
+
+    def buckets() -> GroupedData:
         """The same plan each time, so that the three passes share one shuffle of the texts."""
-        return docs.select(doc_id(), text()).withColumn("bucket", bucket).groupBy("bucket")
+        return by("bucket", docs.select(doc_id(), text()).withColumn("bucket", bucket))
 
-    parts = buckets().applyInArrow(lambda rows: _Bucket(rows, width).sketch_parts(shards), _SKETCH_PARTS)
-    estimates = parts.groupBy("shard").applyInArrow(lambda rows: _estimate_repeats(rows, depth), _ESTIMATES)
-    estimated = buckets().cogroup(estimates.groupBy("bucket"))
-    candidates = estimated.applyInArrow(lambda rows, got: _Bucket(rows, width).candidates(got, shards), _CANDIDATES)
-    firsts = candidates.groupBy("shard").applyInArrow(_first_documents, _FIRSTS)
-    decided = buckets().cogroup(firsts.groupBy("bucket"))
-    return decided.applyInArrow(lambda rows, got: _Bucket(rows, width).cut(got), _RESULT)
+    parts = buckets().applyInArrow(lambda rows: _Bucket(rows, width, shards).sketch_parts(), _SKETCH_PARTS)
+    estimates = by("shard", parts).applyInArrow(lambda rows: _estimate_repeats(rows, depth), _ESTIMATES)
+    second = buckets().cogroup(by("bucket", estimates))
+    candidates = second.applyInArrow(lambda rows, got: _Bucket(rows, width, shards).candidates(got), _CANDIDATES)
+    verdicts = by("shard", candidates).applyInArrow(_find_earlier_holders, _VERDICTS)
+    third = buckets().cogroup(by("bucket", verdicts))
+    return third.applyInArrow(lambda rows, got: _Bucket(rows, width, shards).cut(got), _RESULT)
 
 
 class _Bucket:
-    """A bucket's distinct windows, numbered in fingerprint order. Every pass and every retry numbers them alike."""
+    """A bucket's distinct windows in fingerprint order, and thus shard by shard.
+
+    Every pass and every retry finds the same order, so a shard can answer with one bit per window.
+    """
 
-    def __init__(self, rows: pa.Table, width: int):
+    def __init__(self, rows: pa.Table, width: int, shards: int):
         self.rows, self.width = rows, width
         self.words, self.counts = split_words(rows["text"])
         starts = window_starts(self.counts, width)
-        high, low = (fold_windows(half, width, mix)[starts] for half in _word_hashes(self.words))
+        high, low = (half[starts] for half in _fingerprints(self.words, width))
         order, self.edges = _group(high, low)
         self.high, self.low = high[order[self.edges[:-1]]], low[order[self.edges[:-1]]]
         self.starts = starts[order]
         self.holders = np.repeat(rows["doc_id"].fill_null(_LAST_ID).to_numpy(), self.counts)[self.starts]
         self.first_doc = np.minimum.reduceat(self.holders, self.edges[:-1])
 
-    def sketch_parts(self, shards: int) -> pa.Table:
+        shard = ((self.high >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+        self.shard_edges = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+        self.shards = shard[self.shard_edges[:-1]]
+
+    def sketch_parts(self) -> pa.Table:
         """An entry is a 31-bit address, which selects a counter in each row, and a bit for a count of two or more."""
         several = np.maximum.reduceat(self.holders, self.edges[:-1]) > self.first_doc
-        entries = (self.low.astype(np.int32) & ~1) | several
-        route, edges = self._route(self.high, shards)
-        return pa.table(route | {"first_window": edges[:-1].astype(np.int32), "entries": as_lists(entries, edges)})
-
-    def candidates(self, estimates: pa.Table, shards: int) -> pa.Table:
-        windows = np.sort(flat(estimates["windows"]))
-        route, edges = self._route(self.high[windows], shards)
-        fields = {"high": self.high, "low": self.low, "first_doc": self.first_doc}
-        lists = {name: as_lists(values[windows].view(np.int64), edges) for name, values in fields.items()}
-        return pa.table(route | {"windows": as_lists(windows, edges)} | lists)
-
-    def cut(self, firsts: pa.Table) -> pa.Table:
-        first_doc = np.full(len(self.high), _LAST_ID)
-        first_doc[flat(firsts["windows"])] = flat(firsts["first_doc"])
-        is_later = self.holders > np.repeat(first_doc, np.diff(self.edges))
+        entries = as_lists((self.low.astype(np.int32) & ~1) | several, self.shard_edges)
+        bucket = pa.repeat(self.rows["bucket"][0], len(entries))
+        return pa.table({"shard": self.shards, "bucket": bucket, "entries": entries})
+
+    def candidates(self, estimates: pa.Table) -> pa.Table:
+        messages = estimates.sort_by("shard")
+        chosen = np.flatnonzero(self._flags(messages["repeated"]))
+        edges = np.searchsorted(chosen, self.shard_edges)
+        for name, values in {"high": self.high, "low": self.low, "first_doc": self.first_doc}.items():
+            messages = messages.append_column(name, as_lists(values[chosen].view(np.int64), edges))
+        return messages
+
+    def cut(self, verdicts: pa.Table) -> pa.Table:
+        verdicts, occurrences = verdicts.sort_by("shard"), np.diff(self.edges)
+        first_doc = np.where(self._flags(verdicts["repeated"]), self.first_doc, _LAST_ID)
+        is_later = np.repeat(self._flags(verdicts["held_earlier"]), occurrences)
+        is_later |= self.holders > np.repeat(first_doc, occurrences)
         removed = covered_words(self.starts[is_later], self.width, len(self.words))
         n_removed = count_by_run(removed, self.counts)
         kept = as_lists(self.words.filter(pa.array(~removed)), bounds(self.counts - n_removed))
@@ -119,42 +137,56 @@ class _Bucket:
             }
         )
 
-    def _route(self, high: np.ndarray, shards: int) -> tuple[dict, np.ndarray]:
-        """Cut ascending fingerprints into one message per shard: the messages' addresses and their edges."""
-        shard = ((high >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
-        firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-        bucket = np.full(len(firsts), self.rows["bucket"][0].as_py(), np.int32)
-        return {"shard": shard[firsts], "bucket": bucket}, np.append(firsts, len(shard))
+    def _flags(self, answers: pa.ChunkedArray) -> np.ndarray:
+        """The shards' bits, in their order, as one flag per window."""
+        flags = np.zeros(len(self.high), bool)
+        for bits, (start, stop) in zip(answers.to_pylist(), pairwise(self.shard_edges), strict=True):
+            flags[start:stop] = _unpacked(bits)[: stop - start]
+        return flags
 
 
 def _estimate_repeats(parts: pa.Table, depth: int) -> pa.Table:
     """Merge one shard's sketch, a row at a time, and tell each bucket the windows whose least counter exceeds 1."""
-    entries, sizes = flat(parts["entries"]).view(np.uint32), lengths(parts["entries"])
-    addresses, counts = (entries >> 1).astype(np.uint64), (entries & 1) + 1
+    entries = flat(parts["entries"]).view(np.uint32)
+    addresses, counts = entries >> 1, (entries & 1) + 1
+    counter_bits = min((_COUNTERS_PER_ENTRY * len(entries)).bit_length(), 31)
     repeated = np.ones(len(entries), bool)
-    for row in range(depth):
-        counters = np.zeros(_COUNTERS_PER_ENTRY * len(entries), np.uint32)
-        cells = (mix(addresses, np.uint64(row)) % np.uint64(len(counters))).view(np.int64)
+    for multiplier in np.random.default_rng(0).integers(1 << 32, size=depth, dtype=np.uint32) | 1:
+        counters = np.zeros(1 << counter_bits, np.uint32)
+        cells = (addresses * multiplier >> (32 - counter_bits)).astype(np.int64)
         np.add.at(counters, cells, counts)
-        repeated &= counters[cells] > 1
-    found = count_by_run(repeated, sizes)
-    windows = np.flatnonzero(repeated) + np.repeat(parts["first_window"].to_numpy() - bounds(sizes)[:-1], found)
-    return pa.table({"bucket": parts["bucket"], "windows": as_lists(windows.astype(np.int32), bounds(found))})
+        repeated &= (counters > 1)[cells]
+    answers = [np.packbits(flags).tobytes() for flags in np.split(repeated, bounds(lengths(parts["entries"]))[1:-1])]
+    return parts.select(["shard", "bucket"]).append_column("repeated", pa.array(answers))
 
 
-def _first_documents(candidates: pa.Table) -> pa.Table:
+def _find_earlier_holders(candidates: pa.Table) -> pa.Table:
+    """Group one shard's candidates, and tell each bucket the windows that another holds in an earlier document."""
     order, edges = _group(flat(candidates["high"]), flat(candidates["low"]))
-    first_doc = np.empty(len(order), np.int64)
-    first_doc[order] = np.repeat(np.minimum.reduceat(flat(candidates["first_doc"])[order], edges[:-1]), np.diff(edges))
-    answers = as_lists(first_doc, bounds(lengths(candidates["windows"])))
-    return pa.table({"bucket": candidates["bucket"], "windows": candidates["windows"], "first_doc": answers})
+    holders, is_later = flat(candidates["first_doc"])[order], np.empty(len(order), bool)
+    is_later[order] = holders > np.repeat(np.minimum.reduceat(holders, edges[:-1]), np.diff(edges))
+    answers, by_bucket = [], np.split(is_later, bounds(lengths(candidates["high"]))[1:-1])
+    for bits, own in zip(candidates["repeated"].to_pylist(), by_bucket):
+        flags = _unpacked(bits)
+        flags[np.flatnonzero(flags)] = own
+        answers.append(np.packbits(flags).tobytes())
+    return candidates.select(["shard", "bucket", "repeated"]).append_column("held_earlier", pa.array(answers))
+
+
+def _unpacked(bits: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)
 
 
-def _word_hashes(words: pa.Array) -> list[np.ndarray]:
-    """The two halves of each word's 128-bit hash."""
+def _fingerprints(words: pa.Array, width: int) -> np.ndarray:
+    """The two halves of a 128-bit hash of the window at each position, computed in blocks that fit the CPU's cache."""
     distinct = words.cast(pa.binary()).dictionary_encode()
     digests = b"".join(map(xxhash.xxh3_128_digest, distinct.dictionary.to_numpy(zero_copy_only=False)))
-    return [half[distinct.indices.to_numpy()] for half in np.frombuffer(digests, "<u8").reshape(-1, 2).T]
+    hashes, numbers = np.frombuffer(digests, "<u8").reshape(-1, 2), distinct.indices.to_numpy()
+    halves = np.empty((2, max(len(words) - width + 1, 0)), np.uint64)
+    for start in range(0, halves.shape[1], _HASH_BLOCK):
+        block = hashes.take(numbers[start : start + _HASH_BLOCK + width - 1], axis=0)
+        halves[:, start : start + _HASH_BLOCK] = fold_windows(block, width, mix).T
+    return halves
 
 
 def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallylake.llm import comparison_sql, queries, substring_dedup
-from tallylake.llm.batches import flat
 from tallylake.llm.substring_dedup import remove_repeated_windows
 from tests.llm.corpora import ODD_TEXTS, corpus, document, numbered, prose, sql_rows, words_of
 from tests.support import dicts, values
@@ -27,7 +26,8 @@ def brute_force(rows: list[dict], width: int) -> Counter:
     for row in rows:
         cut = {at + step for at, window in windows(row) if first[window] < order(row) for step in range(width)}
         words = words_of(row["text"])
-        results[row["doc_id"], " ".join(word for at, word in enumerate(words) if at not in cut), len(words), len(cut)] += 1
+        kept = " ".join(word for at, word in enumerate(words) if at not in cut)
+        results[row["doc_id"], kept, len(words), len(cut)] += 1
     return results
 
 
@@ -55,11 +55,11 @@ def test_odd_rows_match_brute_force_whatever_the_sketch(spark, width, depth, buc
 def test_the_sketch_passes_every_repeat_and_few_other_windows():
     def bucket(number: int) -> substring_dedup._Bucket:
         rows = {"doc_id": [number], "text": [f"{prose(number, 20_000)} {prose('shared', 112)}"], "bucket": [number]}
-        return substring_dedup._Bucket(pa.table(rows), 13)
+        return substring_dedup._Bucket(pa.table(rows), width=13, shards=1)
 
     buckets = [bucket(0), bucket(1)]
-    estimates = substring_dedup._estimate_repeats(pa.concat_tables(each.sketch_parts(1) for each in buckets), depth=4)
-    passed = buckets[0].high[flat(estimates["windows"][:1])]
+    estimates = substring_dedup._estimate_repeats(pa.concat_tables(each.sketch_parts() for each in buckets), depth=4)
+    passed = buckets[0].high[buckets[0]._flags(estimates["repeated"][:1])]
     shared = np.intersect1d(buckets[0].high, buckets[1].high)
     assert len(shared) == 100 and np.isin(shared, passed).all()
     assert len(passed) < 0.02 * len(buckets[0].high)
