@@ -200,9 +200,8 @@ def _groups(sound: DataFrame, min_group: int) -> DataFrame:
 def _minimum_covariance(members: DataFrame, support: float, max_steps: int) -> DataFrame:
     """Each group's ``centre`` and ``whitening`` matrix. The steps start from the medians and end once none gains."""
     spreads = np.array(list(FEATURES.values()))
-    medians = F.array(*(F.percentile_approx(F.col("x")[axis], 0.5, 1000) for axis in range(_SIZE))).alias("centre")
     start = {"whitening": F.lit(np.diag(1 / spreads).ravel()), "log_determinant": F.lit(math.inf)}
-    estimates = materialize(members.groupBy("group").agg(medians).withColumns(start))
+    estimates = materialize(_medians(members).withColumns(start))
 
     # The covariance of the central share of a normal distribution is this much smaller than the whole's.
     shrinkage = _chi_squared_level(chi_squared_quantile(support, _SIZE), _SIZE + 2) / support
@@ -219,6 +218,14 @@ def _minimum_covariance(members: DataFrame, support: float, max_steps: int) -> D
     return estimates
 
 
+def _medians(members: DataFrame) -> DataFrame:
+    """Each group's medians as its ``centre``, from counts of the values rounded to two decimals."""
+    values = members.select("group", F.posexplode("x").alias("axis", "value"))
+    counts = values.groupBy("group", "axis", (F.rint(100 * F.col("value")) / 100).alias("value")).count()
+    medians = (F.expr(f"percentile(value, 0.5, count) FILTER (WHERE axis = {axis})") for axis in range(_SIZE))
+    return counts.groupBy("group").agg(F.array(*medians).alias("centre"))
+
+
 def _concentrate(rings: pa.Table, support: float, shrinkage: float, spreads: np.ndarray) -> pa.Table:
     """A group's next estimate from the moments of its few hundred rings of equal distance, innermost first."""
     moments = flat(rings.sort_by("ring")["moments"]).reshape(len(rings), -1)
