@@ -7,7 +7,7 @@ estimate. No group's documents ever meet in one task.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from string import ascii_uppercase, digits, punctuation
 
@@ -29,7 +29,7 @@ from tallylake.llm.batches import (
     text_slices,
     window_starts,
 )
-from tallylake.llm.documents import KEY, document_key, text, unused_name
+from tallylake.llm.documents import doc_id, text
 from tallylake.operators.skew import lookup
 from tallylake.sources.scratch import materialize
 
@@ -69,10 +69,20 @@ _SETTLED = 0.02
 _NOISY_WORDS = 50
 
 
-def judge_quality(
-    docs: DataFrame, support: float = 0.75, level: float = 0.9999, min_group: int = 50, max_steps: int = 20
-) -> DataFrame:
-    """Per row ``doc_id``, ``key``, the ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
+@dataclass(frozen=True)
+class Settings:
+    support: float = 0.75
+    level: float = 0.9999
+    min_group: int = 50
+    max_steps: int = 20
+
+    def __post_init__(self):
+        if not (0.5 <= self.support < 1 and 0 < self.level < 1):
+            raise ValueError("support must be at least 0.5 and below 1, and level between 0 and 1")
+
+
+def judge_quality(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Per row ``doc_id``, the ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rules with fewer than ``MIN_WORDS`` words or more than ``MAX_REPEAT_PERCENT`` of them in
     repeated windows. It is then not kept, has no distance and takes no part in the estimates. The others are kept if
@@ -85,43 +95,30 @@ def judge_quality(
     Each row has its own result, whatever its id, and documents at the same distance enter an estimate with equal
     weight. Other columns are ignored; an empty table gives an empty result.
     """
-    if not (0.5 <= support < 1 and 0 < level < 1):
-        raise ValueError("support must be at least 0.5 and below 1, and level between 0 and 1")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    stored = materialize(text_statistics(docs))
-    rows = stored.withColumns({"base_failed": failed, "x": F.when(~failed, F.array(*map(F.expr, FEATURES)))})
-    sound = materialize(rows.where(~failed).select("lang", "source", "x").distinct())
+    stored = materialize(text_statistics(docs, doc_id()))
+    return _judge(stored, stored, settings).select("doc_id", *COUNTS, "base_failed", "distance", "kept")
 
-    groups = materialize(_groups(sound, min_group))
-    members = sound.select(F.explode(F.array(*_enclosing_groups())).alias("group"), "x")
-    members = materialize(lookup(members, groups.select("group").distinct(), ["group"], "inner"))
-    estimates = _minimum_covariance(members, support, max_steps)
 
-    placed = lookup(lookup(rows, groups, ["lang", "source"], like=stored), estimates, ["group"], like=members)
-    squared = _squared_distance() * F.col("n_words") / (F.col("n_words") + _NOISY_WORDS)
-    judged = placed.select("key.doc_id", "key", *COUNTS, "base_failed", F.sqrt(squared).alias("distance"))
-    within = F.col("distance") <= math.sqrt(chi_squared_quantile(level, _SIZE))
-    return judged.withColumn("kept", F.coalesce(within, F.lit(False)))
+def drop_low_quality(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns.
 
-
-def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    key = unused_name(docs, "key")
-    rejected = materialize(judge_quality(docs, **settings).where(~F.col("kept")).select(F.col("key").alias(key)))
-    return docs.join(rejected, document_key("lang", "source") == F.col(key), "left_anti")
+    The texts are counted a second time, which costs less than shuffling them to meet their verdicts.
+    """
+    stored = materialize(text_statistics(docs))
+    return _judge(text_statistics(docs, F.struct("*").alias("row")), stored, settings).where("kept").select("row.*")
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Per row its ``key``, ``lang``, ``source`` and exact ``COUNTS`` over the whole text.
+def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Per row the ``carried`` columns, ``lang``, ``source`` and exact ``COUNTS`` over the whole text.
 
     ``word_chars`` are the code points in words. ``n_dup_lines`` have a word and equal an earlier line.
     ``n_repeat_words`` lie in a window of ``REPEAT_WINDOW`` words that the text holds more than once, and
     ``n_echoes`` equal the word before them.
     """
     labels = [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
-    texts = docs.select(document_key("lang", "source"), *labels, text())
-    schema = ", ".join([KEY, "lang string", "source string", *(f"{name} long" for name in COUNTS)])
-    return texts.mapInArrow(_count, schema)
+    counts = F.arrow_udf(_count, ", ".join(f"{name} long" for name in COUNTS))(text())
+    # Behind a generator the counts are computed once, and not again for each filter on them.
+    return docs.select(*carried, *labels, F.inline_outer(F.array(counts)))
 
 
 def chi_squared_quantile(level: float, degrees: int) -> float:
@@ -138,8 +135,27 @@ def _chi_squared_level(value: float, degrees: int) -> float:
     return sum(math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1)) for power in powers)
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches, _SLICE_BYTES, row_bytes=256):
+def _judge(rows: DataFrame, stored: DataFrame, settings: Settings) -> DataFrame:
+    """Add the verdicts to ``rows`` of statistics, by the estimates from a ``stored`` copy of those statistics."""
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    point = F.when(~failed, F.array(*map(F.expr, FEATURES)))
+    sound = materialize(stored.where(~failed).select("lang", "source", point.alias("x")).distinct())
+
+    groups = materialize(_groups(sound, settings.min_group))
+    members = sound.select(F.explode(F.array(*_enclosing_groups())).alias("group"), "x")
+    members = materialize(lookup(members, groups.select("group").distinct(), ["group"], "inner"))
+    estimates = _minimum_covariance(members, settings.support, settings.max_steps)
+
+    grouped = lookup(rows.withColumns({"base_failed": failed, "x": point}), groups, ["lang", "source"], like=stored)
+    distance = F.sqrt(_squared_distance() * F.col("n_words") / (F.col("n_words") + _NOISY_WORDS))
+    judged = lookup(grouped, estimates, ["group"], like=members).withColumn("distance", distance)
+    within = F.col("distance") <= math.sqrt(chi_squared_quantile(settings.level, _SIZE))
+    return judged.withColumn("kept", F.coalesce(within, F.lit(False)))
+
+
+def _count(batch: pa.Array) -> pa.Array:
+    parts = []
+    for rows in text_slices([pa.record_batch({"text": batch})], _SLICE_BYTES, row_bytes=256):
         texts = rows["text"]
         words, n_words = split_words(texts)
         counts = {
@@ -149,7 +165,8 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             **_word_repeats(words, n_words),
             **_character_counts(texts),
         }
-        yield pa.record_batch({name: rows[name] for name in ("key", "lang", "source")} | counts)
+        parts.append(pa.StructArray.from_arrays([counts[name] for name in COUNTS], COUNTS))
+    return pa.concat_arrays(parts)
 
 
 def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
