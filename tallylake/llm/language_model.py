@@ -30,11 +30,12 @@ END = ""
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
 _BANDS = 8
-_COUNT_SLICE_BYTES = 32 << 20
+_COUNT_SLICE_BYTES = 16 << 20
 _SLICE_BYTES = 4 << 20
 _BATCH_TOKENS = 4000
 _TOKENS_PER_TRAINER = 2_000_000
 _WEIGHT_SLICES = 128
+_CHANGES_PER_MEAN = 256
 
 
 @dataclass(frozen=True)
@@ -97,12 +98,12 @@ def train_language_model(
     lexicon = _lexicon(_commonest(short, shape.listed_words), tokens, shape)
 
     weights = np.zeros((shape.classes + _BANDS + shape.class_size, len(TEMPLATES) * shape.slots), np.float32)
-    trainers = min(tokens // (steps * _TOKENS_PER_TRAINER) + 1, spark.sparkContext.defaultParallelism)
+    trainers = tokens // (steps * _TOKENS_PER_TRAINER) + 1
     listed = Shipped(spark, lexicon)
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(steps)) == step).coalesce(trainers)
+        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(steps)) == step)
         current = Shipped(spark, weights)
-        weights.ravel()[:] += _mean_change(share, listed, current, rate / np.sqrt(step + 1), seed)
+        weights.ravel()[:] += _mean_change(share, trainers, listed, current, rate / np.sqrt(step + 1), seed)
         current.release()
     listed.release()
     return LanguageModel(vocabulary, tokens, types, lexicon, weights)
@@ -143,7 +144,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, _COUNT_SLICE_BYTES):
-        counted = split_words(pc.ascii_lower(rows["text"]))[0].value_counts()
+        words = [split_words(pc.ascii_lower(part["text"]))[0] for part in text_slices([rows], _SLICE_BYTES)]
+        counted = pa.chunked_array(words).value_counts()
         yield pa.record_batch(counted.flatten(), names=["word", "count"])
         yield pa.record_batch({"word": [END], "count": [len(rows)]})
 
@@ -243,22 +245,28 @@ def _descend(
         yield pa.record_batch(parts | {"tokens": [seen] * len(change)})
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of the tasks' changes to one slice, weighted by their tokens and summed as they stream past."""
-    total, tokens = 0.0, 0
-    for batch in batches:
-        for part in batch.to_pylist():
-            total += np.frombuffer(part["change"], "<f2").astype(np.float64) * part["tokens"]
-            tokens += part["tokens"]
-    yield pa.record_batch({"slice": [part["slice"]], "change": [(total / tokens).astype("<f2").tobytes()]})
+def _average(parts: pa.Table) -> pa.Table:
+    """The mean of some changes to one slice, weighted by their tokens."""
+    changes, tokens = [np.frombuffer(part, "<f2") for part in parts["change"].to_pylist()], parts["tokens"].to_numpy()
+    mean = np.average(changes, axis=0, weights=tokens).astype("<f2").tobytes()
+    address = {name: parts[name][:1] for name in ("team", "slice")}
+    return pa.table(address | {"change": [mean], "tokens": [tokens.sum()]})
 
 
-def _mean_change(texts: DataFrame, lexicon: Shipped, weights: Shipped, rate: float, seed: int) -> np.ndarray:
+def _mean_change(
+    texts: DataFrame, trainers: int, lexicon: Shipped, weights: Shipped, rate: float, seed: int
+) -> np.ndarray:
+    """Train in up to ``trainers`` tasks, and average their changes in teams of bounded size until one is left."""
+
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _descend(batches, lexicon.load(), weights.load(), rate, seed)
 
-    changes = texts.mapInArrow(descend, "slice long, change binary, tokens long")
-    means = sorted(changes.groupBy("slice").applyInArrow(_average, "slice long, change binary").collect())
+    schema = "slice long, change binary, tokens long"
+    changes = texts.coalesce(trainers).mapInArrow(descend, schema).withColumn("team", F.spark_partition_id())
+    while trainers:
+        teams = changes.withColumn("team", F.floor(F.col("team") / _CHANGES_PER_MEAN)).groupBy("team", "slice")
+        changes, trainers = teams.applyInArrow(_average, f"team long, {schema}"), trainers // _CHANGES_PER_MEAN
+    means = sorted(changes.select("slice", "change").collect())
     return np.frombuffer(b"".join(row.change for row in means), "<f2") if means else np.zeros(1)
 
 

@@ -83,10 +83,19 @@ def test_skip_features_learn_what_follows_across_a_word(model):
 
 def test_changes_are_averaged_by_the_tokens_behind_them():
     parts = {"slice": [3, 3], "change": [np.array([value], "<f2").tobytes() for value in (1, -1)], "tokens": [3, 1]}
-    (mean,) = language_model._average(iter([pa.record_batch(parts)]))
+    mean = language_model._average(pa.table(parts | {"team": [0, 0]}))
     assert np.frombuffer(mean["change"][0].as_py(), "<f2").tolist() == [0.5]
 
 
+def test_averaging_in_teams_gives_the_same_weights_as_averaging_at_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_TOKENS_PER_TRAINER", 7000)
+    docs = corpus(TRAINING).repartition(5, "doc_id").sortWithinPartitions("doc_id")
+    at_once = train_language_model(docs, SMALL, steps=1).weights
+    monkeypatch.setattr(language_model, "_CHANGES_PER_MEAN", 2)
+    assert np.abs(at_once).max() > 0.5
+    assert train_language_model(docs, SMALL, steps=1).weights == pytest.approx(at_once, abs=0.005)
+
+
 def test_an_end_token_too_rare_to_be_listed_is_still_counted(spark):
     docs = corpus(numbered(["a b " * 9, "a b c"]))
     tiny = train_language_model(docs, Shape(classes=1, class_size=2, listed_words=2, slots=8), steps=1)
