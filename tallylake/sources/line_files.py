@@ -18,10 +18,12 @@ from tallylake.functions.folders import EVENTS_FOLDER, day_folder, in_events_fol
 from tallylake.functions.text import ColumnOrName
 from tallylake.operators.sizing import batch_bytes, gather_partitions
 from tallylake.schemas import DATED_LINES, DAY_COLUMNS, INPUTS
+from tallylake.session import with_defaults
 from tallylake.sources.filesystem import FileSystem, literal_pattern
 from tallylake.sources.scratch import materialize
 
 _LINE_BY_LINE = {"lineSep": "\n", "recursiveFileLookup": True}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Names that every file system stores and Spark reads as they are. Any other is stored as a tilde and its hex digits.
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 _+%=.-]{0,200}\z"
@@ -90,7 +92,9 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
         yield from ()
 
     line = F.replace("line", F.lit("\n"), F.lit("\r")).cast("binary").alias("line")
-    in_order = lines.repartition("objectKey").sortWithinPartitions("objectKey", "lineNo")
+    # Naming the number of tasks keeps Spark from merging them by bytes, when the cost is per file.
+    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = lines.repartition(writers, "objectKey").sortWithinPartitions("objectKey", "lineNo")
     in_order.select(_stored_path("objectKey").alias("path"), line).mapInArrow(write, "path string").collect()
 
 
@@ -111,7 +115,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def _read(spark: SparkSession, folder: str, paths: Iterable[str], file_pattern: str) -> DataFrame:
     present = FileSystem(spark, folder).existing(f"{folder}/{path}" for path in paths)
     reader = spark.read.options(**_LINE_BY_LINE, pathGlobFilter=file_pattern).format("text")
-    files = reader.load(list(map(literal_pattern, present)))
+    # Spark would otherwise start a task for every single path to list.
+    with with_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        files = reader.load(list(map(literal_pattern, present)))
     return numbered(_with_origin(files)).select(*INPUTS["bronze_lines"].names)
 
 

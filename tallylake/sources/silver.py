@@ -120,9 +120,10 @@ class Silver:
         absent = [one for one in _extra_fields(version) if one.name not in rows.columns]
         rows = rows.withColumns({one.name: F.lit(None).cast(one.type) for one in absent})
         with ExitStack() as kept:
-            new = kept.enter_context(cached(rows if log else rows.select(*_columns(version))))
+            new = rows if log else rows.select(*_columns(version))
             if any(part.rows for part in _parts(version)):
-                new = kept.enter_context(cached(rows_without_keys(new, self._ids_like(new, version), ID)))
+                new = rows_without_keys(kept.enter_context(cached(new)), self._ids_like(new, version), ID)
+            kept.callback(new.persist().unpersist)
             per_day, loads = _rows_per_event_day(new), log and log(new)
             if per_day or loads and not loads.isEmpty():
                 part = Part(self.versions.new_folder(), sum(per_day.values()), batch)

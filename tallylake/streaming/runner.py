@@ -1,13 +1,13 @@
 """Starting a stream so that each micro-batch takes effect exactly once."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.operators.parsing import allow_repeated_names
+from tallylake.session import with_defaults
 from tallylake.sources.filesystem import FileSystem
 from tallylake.sources.scratch import short_lived_scratch
 from tallylake.sources.table import Table, UpsertTable
@@ -46,7 +46,7 @@ def start_stream(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write_named)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=FLUSH_INTERVAL)
-    with _defaults_for_state(spark):
+    with with_defaults(spark, _defaults_for_state(spark)):
         return writer.start()
 
 
@@ -74,17 +74,7 @@ def wait_for(*queries: StreamingQuery) -> None:
             wait_for(*queries[1:])
 
 
-@contextmanager
-def _defaults_for_state(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies them as it starts and keeps them for life."""
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if not spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(max(spark.sparkContext.defaultParallelism, 200))
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _defaults_for_state(spark: SparkSession) -> dict[str, str]:
+    """A stream copies these settings as it starts and keeps them for life."""
+    least = 1 if spark.sparkContext.master.startswith("local") else 200
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, least))}

@@ -215,6 +215,11 @@ def test_every_row_gets_the_first_fate_that_applies(run):
     assert found == {"no_date": 1, "bad_date": 1, "silver": 1, "later_copy": 1, "no_id": 1, "redelivered": 2}
 
 
+def test_conformance_tells_null_empty_and_invalid_values_apart(run):
+    found = run(audits.schema_conformance, *({"status": status} for status in ("settled", "SETTLED", "", None)))
+    assert values(found.where("fieldName = 'status'")) == [("status", 4, 1, 1, 1)]
+
+
 def test_a_redelivered_notice_is_no_second_notice(run):
     sound, lost, twice, missing = (object_key("2024-03-15", name) for name in ("a b", "lost", "twice", "missing"))
     lines = [line for key in (sound, lost, twice, "errors/e") for line in file_lines(key, "{}", "")]
