@@ -10,17 +10,20 @@ counts stay in a Spark table that grows with the corpus; only the weights and a
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import as_lists, bounds, count_by_run, mix, split_words, text_slices, whole
 from tallylake.llm.documents import doc_id, text
 from tallylake.llm.shipping import Shipped
+from tallylake.session import with_defaults
 from tallylake.sources.scratch import materialize
 
 # The token that ends each text. No word is empty.
@@ -30,8 +33,8 @@ END = ""
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
 _BANDS = 8
-_COUNT_SLICE_BYTES = 16 << 20
 _SLICE_BYTES = 4 << 20
+_SLICES_PER_COUNT = 6
 _BATCH_TOKENS = 4000
 _TOKENS_PER_TRAINER = 2_000_000
 _WEIGHT_SLICES = 128
@@ -92,7 +95,8 @@ def train_language_model(
         raise ValueError("every word of a class must be listed")
     spark, texts = docs.sparkSession, docs.select(text())
     counted = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    with _small_batches(spark):
+        vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     short = vocabulary.where(F.octet_length("word") <= shape.listed_bytes)
     lexicon = _lexicon(_commonest(short, shape.listed_words), tokens, shape)
@@ -120,7 +124,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, unlisted array<string>"
     listed = docs.select(doc_id(), text()).mapInArrow(lambda batches: _score(batches, *shipped.load()), schema)
     # The row numbers are stored before they are used, so a retry cannot change them.
-    listed = materialize(listed.withColumn("row", F.monotonically_increasing_id()))
+    with _small_batches(docs.sparkSession):
+        listed = materialize(listed.withColumn("row", F.monotonically_increasing_id()))
     known = listed.select("row", F.explode("unlisted").alias("word")).join(model.vocabulary, "word")
     # A join partition holds few words of any one document, so they are smaller to shuffle than their partial sums.
     rare = known.select("row", "count").repartition("row").groupBy("row").agg(
@@ -142,12 +147,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Spark's own Arrow batches are of up to 64 MiB, of which both sides hold several copies."""
+    return with_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SLICE_BYTES * 3 // 4)})
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches, _COUNT_SLICE_BYTES):
-        words = [split_words(pc.ascii_lower(part["text"]))[0] for part in text_slices([rows], _SLICE_BYTES)]
-        counted = pa.chunked_array(words).value_counts()
+    split = (split_words(pc.ascii_lower(rows["text"])) for rows in text_slices(batches, _SLICE_BYTES))
+    while parts := list(islice(split, _SLICES_PER_COUNT)):
+        counted = pa.chunked_array([words for words, _ in parts]).value_counts()
         yield pa.record_batch(counted.flatten(), names=["word", "count"])
-        yield pa.record_batch({"word": [END], "count": [len(rows)]})
+        yield pa.record_batch({"word": [END], "count": [sum(len(counts) for _, counts in parts)]})
 
 
 def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
@@ -266,7 +276,8 @@ def _mean_change(
     while trainers:
         teams = changes.withColumn("team", F.floor(F.col("team") / _CHANGES_PER_MEAN)).groupBy("team", "slice")
         changes, trainers = teams.applyInArrow(_average, f"team long, {schema}"), trainers // _CHANGES_PER_MEAN
-    means = sorted(changes.select("slice", "change").collect())
+    with _small_batches(texts.sparkSession):
+        means = sorted(changes.select("slice", "change").collect())
     return np.frombuffer(b"".join(row.change for row in means), "<f2") if means else np.zeros(1)
 
 
