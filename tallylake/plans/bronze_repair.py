@@ -28,7 +28,7 @@ def refile_lines(lake: Lake) -> DataFrame:
     Returns per ``folder`` the lines before, those that moved out and in, and the lines and bytes that it now holds.
     """
     located = _with_home(lake.bronze.read_located())
-    flows = materialize(located.groupBy("path", "objectKey", "folder", "home").agg(F.count("*").alias("lines")))
+    flows = materialize(located.groupBy("path", "folder", "home").agg(F.count("*").alias("lines")))
     moves = flows.where(F.col("home") != F.col("folder"))
 
     def refile(lines: DataFrame) -> DataFrame:

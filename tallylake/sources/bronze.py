@@ -18,10 +18,10 @@ from tallylake.sources.line_files import (
     key_of,
     read_line_files,
     read_named_files,
+    read_paths,
     stream_line_files,
     write_line_files,
 )
-from tallylake.sources.scratch import materialize
 from tallylake.sources.table import REWRITTEN, Change, Table, empty_frame, files_of
 from tallylake.sources.versions import ConcurrentWrite, Version
 
@@ -101,11 +101,10 @@ class Bronze(Table):
         Each line goes to a new file in the folder of its ``objectKey``. The swap is noted before it begins, so the
         next writer finishes it after a stop. The old files are kept, in a folder that ``superseded`` lists.
         """
-        version, files = self._begin(), materialize(affected.select("path", "objectKey").distinct())
-        paths = [row.path for row in files.collect()]
+        version, paths = self._begin(), [row.path for row in affected.select("path").distinct().collect()]
         if not paths:
             return
-        lines = change(read_named_files(f"{self.path}/{self.generation()}", files))
+        lines = change(read_paths(self.spark, f"{self.path}/{self.generation()}", paths))
         name = F.concat(F.lit(f"{REWRITTEN}-{_OWN_MARK}-{uuid.uuid4().hex}-"), F.md5("objectKey"), F.lit(".json"))
         renamed = lines.withColumn("objectKey", F.concat(folder_of_key("objectKey"), name))
         # The folder counts as this process's own only if the files that go into it do.
@@ -182,6 +181,14 @@ class Bronze(Table):
         if file_prefix != REWRITTEN:
             writer = writer.option("maxRecordsPerFile", max(self._file_bytes // _BYTES_PER_LINE, 1))
         writer.text(f"{folder}/{EVENTS_FOLDER}", lineSep="\n")
+        if file_prefix == REWRITTEN and (current := self.location()):
+            self._copy_undated(current, folder)
+
+    def _copy_undated(self, source: str, target: str) -> None:
+        """A rewrite sees only the day folders, so the files that lie elsewhere are taken along as they are."""
+        names = self.files.children(f"{source}/{EVENTS_FOLDER}")
+        if undated := [f"{EVENTS_FOLDER}/{name}" for name in names if not name.startswith("year=")]:
+            write_line_files(read_paths(self.spark, source, undated), target)
 
     def _holds_files(self, folder: str) -> bool:
         return super()._holds_files(f"{folder}/{EVENTS_FOLDER}")

@@ -35,7 +35,7 @@ def read_line_files(
 ) -> DataFrame:
     """The lines of the files under ``<folder>/events/``. With ``days`` (``YYYY-MM-DD``) no other folder is listed."""
     paths = [EVENTS_FOLDER] if days is None else map(day_folder, days)
-    return _read(spark, folder, paths, file_pattern)
+    return read_paths(spark, folder, paths, file_pattern)
 
 
 def read_named_files(folder: str, files: DataFrame) -> DataFrame:
@@ -44,7 +44,17 @@ def read_named_files(folder: str, files: DataFrame) -> DataFrame:
     # A key that could lead out of the tree, or name a whole folder, is only looked for in its escaped form.
     as_given = F.when(~F.col("objectKey").rlike(r"/\.{0,2}(/|\z)|:|/(year|month|day)=[0-9]+\z"), F.col("objectKey"))
     paths = wanted.select(F.explode(F.array(as_given, _stored_path("objectKey"))).alias("path")).dropna().distinct()
-    return _read(files.sparkSession, folder, (row.path for row in paths.collect()), "*")
+    return read_paths(files.sparkSession, folder, (row.path for row in paths.collect()))
+
+
+def read_paths(spark: SparkSession, folder: str, paths: Iterable[str], file_pattern: str = "*") -> DataFrame:
+    """The lines of those of the files and folders at ``paths``, relative to ``folder``, that exist."""
+    present = FileSystem(spark, folder).existing(f"{folder}/{path}" for path in paths)
+    reader = spark.read.options(**_LINE_BY_LINE, pathGlobFilter=file_pattern).format("text")
+    # Spark would otherwise start a task for every single path to list.
+    with with_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        files = reader.load(list(map(literal_pattern, present)))
+    return numbered(_with_origin(files)).select(*INPUTS["bronze_lines"].names)
 
 
 def stream_line_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,13 +122,21 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DATED_LINES).json(f"{folder}/{EVENTS_FOLDER}", mode="FAILFAST")
 
 
-def _read(spark: SparkSession, folder: str, paths: Iterable[str], file_pattern: str) -> DataFrame:
-    present = FileSystem(spark, folder).existing(f"{folder}/{path}" for path in paths)
-    reader = spark.read.options(**_LINE_BY_LINE, pathGlobFilter=file_pattern).format("text")
-    # Spark would otherwise start a task for every single path to list.
-    with with_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        files = reader.load(list(map(literal_pattern, present)))
-    return numbered(_with_origin(files)).select(*INPUTS["bronze_lines"].names)
+def file_path() -> Column:
+    """The path of a scanned row's file, from ``events/`` on."""
+    # Spark reports paths with URI escapes, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.concat(F.lit(f"{EVENTS_FOLDER}/"), F.substring_index(path, f"/{EVENTS_FOLDER}/", -1))
+
+
+def key_of(path: Column) -> Column:
+    """The object key that a file's path stands for."""
+
+    def given(name: Column) -> Column:
+        unescaped = F.unhex(F.regexp_extract(name, _ESCAPED_NAME, 1)).cast("string")
+        return F.when(name.rlike(_ESCAPED_NAME), unescaped).otherwise(name)
+
+    return F.when(path.contains("/~"), F.array_join(F.transform(F.split(path, "/"), given), "/")).otherwise(path)
 
 
 def _with_origin(files: DataFrame) -> DataFrame:
@@ -130,13 +148,6 @@ def _with_origin(files: DataFrame) -> DataFrame:
     )
 
 
-def file_path() -> Column:
-    """The path of a scanned row's file, from ``events/`` on."""
-    # Spark reports paths with URI escapes, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(f"{EVENTS_FOLDER}/"), F.substring_index(path, f"/{EVENTS_FOLDER}/", -1))
-
-
 def _stored_path(key: ColumnOrName) -> Column:
     names = F.split(key, "/")
 
@@ -147,11 +158,3 @@ def _stored_path(key: ColumnOrName) -> Column:
         return F.when(name.rlike(_PLAIN_NAME) & is_in_place, name).otherwise(escaped)
 
     return F.array_join(F.transform(names, stored), "/")
-
-
-def key_of(path: Column) -> Column:
-    def given(name: Column) -> Column:
-        unescaped = F.unhex(F.regexp_extract(name, _ESCAPED_NAME, 1)).cast("string")
-        return F.when(name.rlike(_ESCAPED_NAME), unescaped).otherwise(name)
-
-    return F.when(path.contains("/~"), F.array_join(F.transform(F.split(path, "/"), given), "/")).otherwise(path)
