@@ -54,8 +54,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     """One row of each group of ``near_duplicate_groups``, that with the smallest id, with all its columns."""
     key = unused_name(docs, "key")
     firsts = near_duplicate_groups(docs, shingle, radius).where("is_first").select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key()).join(firsts.hint("merge"), key, "left_semi")
-    return kept.dropDuplicates([key]).select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    # With exactly the stored type the join leaves the rows partitioned by key, so repeats go without another shuffle.
+    keyed = docs.withColumn(key, document_key().cast(firsts.schema[key].dataType))
+    return keyed.join(firsts.hint("merge"), key).dropDuplicates([key]).drop(key)
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:

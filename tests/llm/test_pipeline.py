@@ -1,11 +1,15 @@
+import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
 import corpus_pipeline
+from tallylake.operators.sizing import SMALL_INPUT_BYTES
 from tallylake.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, corpus, document, numbered, prose, words_of, write_corpus
-from tests.support import dicts, mapping, values
+from tests.support import dicts, mapping, settings, values
 
 FOOTER = prose("footer", 6)
 
@@ -43,5 +47,14 @@ def test_every_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, rows_out):
     assert dict(corpus_pipeline.STAGES)[name](spark, corpus(rows), str(tmp_path)).count() == rows_out
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("quality_rules", 0), ("line_dedup", 1), ("simhash_near_dedup", 1)])
+def test_a_stage_shuffles_the_texts_at_most_once(spark, sample_dir, name, shuffles):
+    with settings(spark, {SMALL_INPUT_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{sample_dir}/documents.parquet"), "")
+        with redirect_stdout(StringIO()) as plan:
+            kept.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(text|row|first)#", plan.getvalue())) == shuffles
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
