@@ -5,7 +5,8 @@ Spark range-partitions all orderings at once, which keeps the partitions even ho
 candidates are the rows in a window around its place on every curve; the windows are merged and reranked exactly.
 
 How wide a window must be depends on the data, so it is measured: some queries are answered by brute force, and the
-window is the narrowest that finds the wanted share of their true neighbours.
+window is the narrowest that finds the wanted share of their true neighbours. Equal vectors share one place on
+each curve, so that a flood of copies neither fills the windows nor widens them.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import flat
+from tallylake.operators.skew import lookup
 from tallylake.sources.scratch import materialize
 
 _AXES, _BITS = 16, 8
@@ -33,9 +35,13 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class CurveIndex:
-    """Stored tables of the ``size`` usable ``vectors`` and of their ``places``: a position on each curve."""
+    """Stored tables of the ``size`` distinct ``vectors`` and of their ``places``: a position on each curve.
+
+    A vector goes by the smallest id of the rows that hold it. ``members`` has that ``first_id`` for every ``vec_id``.
+    """
 
     vectors: DataFrame
+    members: DataFrame
     places: DataFrame
     size: int
 
@@ -52,10 +58,16 @@ def build_index(embeddings: DataFrame, curves: int = 32, seed: int = 0) -> Curve
     sound = given.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
     width = sound.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
     usable = sound.where(F.size("embedding") == width)
-    vectors = materialize(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    stored = materialize(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    holders = [F.min("vec_id").alias("first_id"), F.count("*").alias("rows")]
+    distinct = materialize(stored.groupBy("embedding").agg(*holders))
+    members = lookup(stored, distinct.where(F.col("rows") > 1), ["embedding"])
+    members = materialize(members.select("vec_id", F.coalesce("first_id", "vec_id").alias("first_id")))
+    vectors = distinct.select(F.col("first_id").alias("vec_id"), "embedding")
     size = vectors.count()
     if not size:
-        return CurveIndex(vectors, vectors.select("vec_id", F.lit(0).alias("curve"), F.lit(0).alias("position")), 0)
+        nowhere = vectors.select("vec_id", F.lit(0).alias("curve"), F.lit(0).alias("position"))
+        return CurveIndex(vectors, members, nowhere, 0)
 
     random = np.random.default_rng(seed)
     axes = np.hstack([np.linalg.qr(random.normal(size=(width, _AXES)))[0] for _ in range(curves)])
@@ -63,7 +75,7 @@ def build_index(embeddings: DataFrame, curves: int = 32, seed: int = 0) -> Curve
     fitted = (axes, sample.mean(axis=0), sample.std(axis=0) + 1e-9, random.random(axes.shape[1]))
     shipped = embeddings.sparkSession.sparkContext.broadcast(fitted)
     keyed = vectors.mapInArrow(lambda rows: _keys(rows, curves, *shipped.value), "curve long, key binary, vec_id long")
-    return CurveIndex(vectors, _positions(materialize(keyed), size), size)
+    return CurveIndex(vectors, members, _positions(materialize(keyed), size), size)
 
 
 def nearest_neighbours(
@@ -75,7 +87,24 @@ def nearest_neighbours(
     the smaller id. If there are no more than ``count`` other rows, all are returned. The window is chosen to reach
     ``recall`` on about ``probes`` of the queries. Without queries or vectors the result is empty.
     """
-    queries = index.vectors.where(is_query)
+    asking = index.members.where(is_query)
+    wanted = asking.select(F.col("first_id").alias("vec_id")).distinct()
+    queries = materialize(index.vectors.join(wanted, "vec_id"))
+    found = _search_windows(index, queries, count, recall, probes, seed).withColumnRenamed("vec_id", "first_id")
+
+    # Of equal vectors only the smallest ids can be in a result. One more than ``count`` allows for the query's own.
+    place = F.row_number().over(Window.partitionBy("first_id").orderBy("vec_id"))
+    eligible = index.members.withColumn("place", place).where(F.col("place") <= count + 1)
+    nearest = found.join(eligible, "first_id").groupBy(F.col("query_id").alias("first_id"))
+    nearest = materialize(nearest.agg(F.collect_list(F.struct("vec_id", "score")).alias("nearest")))
+    answers = lookup(asking, nearest, ["first_id"]).select(F.col("vec_id").alias("query_id"), F.inline("nearest"))
+    return _best(answers.where(F.col("vec_id") != F.col("query_id")), count)
+
+
+def _search_windows(
+    index: CurveIndex, queries: DataFrame, count: int, recall: float, probes: int, seed: int
+) -> DataFrame:
+    """For some of the index's vectors, the ``count + 1`` nearest in their windows, which hold themselves too."""
     asking = queries.count()
     reach = window_for_recall(index, _sample(queries, asking, probes, seed), count, recall)
     page_rows = int(np.clip(reach // 2, *_PAGE_ROWS))
@@ -86,20 +115,20 @@ def nearest_neighbours(
         position = F.least(F.greatest(F.col("position") + offset, F.lit(0)), F.lit(index.size - 1))
         return F.floor(position / page_rows)
 
-    def entries(places: DataFrame, pages: Column, block: Column) -> GroupedData:
+    def entries(vectors: DataFrame, pages: Column, block: Column) -> GroupedData:
         # The aliases give each side columns of its own, which grouping a table with itself requires.
         columns = [F.col(name).alias(name) for name in ("curve", "vec_id", "embedding")]
-        with_vectors = places.join(index.vectors, "vec_id").select(*columns, pages.alias("page"), block.alias("block"))
+        with_vectors = index.places.join(vectors, "vec_id").select(*columns, pages.alias("page"), block.alias("block"))
         return with_vectors.groupBy("curve", "page", "block")
 
     own_block, each_block = F.pmod(F.hash("vec_id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    windows = entries(index.places.where(is_query), F.explode(F.sequence(page(-reach), page(reach))), own_block)
-    paired = windows.cogroup(entries(index.places, page(0), each_block))
-    return _best(paired.applyInArrow(lambda asked, rows: _nearest(asked, rows, count), _MATCHES), count)
+    windows = entries(queries, F.explode(F.sequence(page(-reach), page(reach))), own_block)
+    paired = windows.cogroup(entries(index.vectors, page(0), each_block))
+    return _best(paired.applyInArrow(lambda asked, rows: _nearest(asked, rows, count + 1), _MATCHES), count + 1)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
-    """The true result for a few ``queries``, which are broadcast and compared with every row in blocks."""
+    """The truly nearest rows, their own included, of a few ``queries``. These are broadcast and meet every row."""
     shipped = vectors.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,12 +140,15 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, count: int) -> Data
 
 def window_for_recall(index: CurveIndex, probes: DataFrame, count: int, recall: float) -> int:
     """How many rows to either side hold, on some curve, the share ``recall`` of the probes' true neighbours."""
-    truth = exact_neighbours(index.vectors, probes, count).collect()
-    involved = {row[name] for row in truth for name in ("query_id", "vec_id")}
+    truth = [row for row in exact_neighbours(index.vectors, probes, count + 1).collect() if row.query_id != row.vec_id]
+    if not truth:
+        return count
+    # As text the ids reach Spark in one call, not in several for each.
+    involved = ", ".join({str(row[name]) for row in truth for name in ("query_id", "vec_id")})
     along_curves = F.sort_array(F.collect_list(F.struct("curve", "position")))["position"]
-    places = dict(index.places.where(F.col("vec_id").isin(involved)).groupBy("vec_id").agg(along_curves).collect())
+    places = dict(index.places.where(f"vec_id IN ({involved})").groupBy("vec_id").agg(along_curves).collect())
     gaps = [np.abs(np.subtract(places[row.query_id], places[row.vec_id])).min() for row in truth]
-    return max(int(np.quantile(gaps or [0], recall, method="higher")), count)
+    return max(int(np.quantile(gaps, recall, method="higher")), count)
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -182,30 +214,21 @@ def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, count: int) ->
     """Each query's nearest among ``rows``."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(queries) and len(rows):
-        ids, vectors = _without_surplus_copies(rows["vec_id"].to_numpy(), _unit(rows), count + 1)
+        ids, vectors = rows["vec_id"].to_numpy(), _unit(rows)
         for start in range(0, len(queries), _BLOCK_ROWS // 4):
             block = queries.slice(start, _BLOCK_ROWS // 4)
             found.append(_nearest_in_block(block["vec_id"].to_numpy(), _unit(block), ids, vectors, count))
     return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 
 
-def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal vectors only the ``most`` smallest ids can be in any result."""
-    copies = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-    order = np.lexsort((ids, copies))
-    kept = order[_rank_in_run(copies[order]) < most]
-    return ids[kept], vectors[kept]
-
-
 def _nearest_in_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # A matrix product rounds differently from place to place. It only draws up the shortlist, whose scores are then
     # computed one way, so that a pair has the same score in every window.
-    is_other = query_ids[:, None] != ids
-    rough = np.where(is_other, queries @ vectors.T, -2.0)
+    rough = queries @ vectors.T
     cut = max(len(ids) - count, 0)
-    asked, row = np.nonzero(is_other & (rough >= np.partition(rough, cut, axis=1)[:, [cut]] - 1e-12))
+    asked, row = np.nonzero(rough >= np.partition(rough, cut, axis=1)[:, [cut]] - 1e-12)
     scores = np.concatenate(
         [(queries[asked[part]] * vectors[row[part]]).sum(axis=1) for part in _blocks(len(row))]
     ).clip(-1, 1)

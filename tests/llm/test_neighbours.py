@@ -61,6 +61,18 @@ def test_among_many_copies_the_smallest_ids_win(spark):
     assert recall_of(found, brute_force(vectors, 50)) > 0.9
 
 
+def test_a_flood_of_copies_takes_one_place_and_leaves_the_windows_narrow(spark, large_plans):
+    draw = np.random.default_rng(10)
+    vectors = draw.normal(size=(3000, 6)) @ draw.normal(size=(6, 32))
+    vectors[::3], vectors[[50, 101]] = vectors[0], vectors[100]
+    index, is_query = build_index(embeddings(enumerate(vectors.tolist())), curves=12), F.col("vec_id") % 50 == 0
+    assert (index.size, index.members.count()) == (1999, 3000)
+    assert neighbours.window_for_recall(index, index.vectors.where(is_query), count=5, recall=0.96) < 50
+    found = nearest_neighbours(index, is_query)
+    assert values(found.where("query_id = 100 AND rank <= 2"), "vec_id") == [50, 101]
+    assert recall_of(found, brute_force(vectors, 50)) > 0.9
+
+
 def test_queries_in_blocks_find_the_same_neighbours(spark, monkeypatch):
     index = build_index(embeddings(enumerate(np.random.default_rng(9).normal(size=(600, 8)).tolist())), curves=4)
     at_once = values(nearest_neighbours(index, F.lit(True), probes=20))
