@@ -28,6 +28,7 @@ from tallylake.sources.scratch import materialize
 from tallylake.sources.silver import Silver, event_days
 from tallylake.sources.table import Table
 from tallylake.streaming.balances import balances_table
+from tallylake.streaming.bursts import burst_debits_table, recount_bursts
 from tallylake.streaming.first_write import first_writes_table
 from tallylake.streaming.latest_state import latest_states_table, recount_latest_states
 from tallylake.streaming.settlements import settlement_matches_table
@@ -90,6 +91,7 @@ def erase_customers(requests: DataFrame, lake: Lake, key: HashKey) -> ErasureRes
         lake.sync_catalog(lake.bronze.days())
         refresh_gold(lake)
         recount_latest_states(lake)
+        recount_bursts(lake)
         clear_results(lake)
         pending.rewrite(lambda done: done.limit(0))
     _log(deleted, lake)
@@ -114,6 +116,7 @@ def _layers(lake: Lake) -> dict[str, _Layer]:
         "imported_identifiers": _Layer(lake.imported_identifiers, lambda rows: rows),
         "silver": _Layer(lake.silver, lambda rows: rows),
         "account_balances": _Layer(balances_table(lake).log, without_customer),
+        "burst_debits": _Layer(burst_debits_table(lake), without_customer),
         "first_writes": _Layer(first_writes_table(lake), without_customer),
         "latest_states": _Layer(latest_states_table(lake).log, without_customer),
         "settlement_matches": _Layer(settlement_matches_table(lake).log, without_customer),

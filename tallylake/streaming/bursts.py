@@ -1,7 +1,8 @@
 """Spending bursts: runs of an account's debits that follow each other within half an hour.
 
 Spark's session windows need a watermark, which would drop late debits. The bursts are kept in a table instead, and
-each batch is merged into the bursts of the accounts that it touches.
+each batch is merged into the bursts of the accounts that it touches. The debits are logged too, because erasing one
+can shorten a burst or split it in two, which its totals cannot tell.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from tallylake.operators.dedup import timed, usable_events
 from tallylake.schemas import BIGINT, STRING, schema
 from tallylake.session import cached
 from tallylake.sources.lake import Lake
-from tallylake.sources.table import UpsertTable
+from tallylake.sources.table import Table, UpsertTable
 from tallylake.streaming.first_write import first_seen, with_copy_counts
 from tallylake.streaming.runner import start_stateful_stream
 
@@ -21,6 +22,9 @@ GAP_SECONDS = 1800
 MIN_DEBITS = 3
 
 _BURSTS = schema(accountId=STRING, firstSecond=BIGINT, lastSecond=BIGINT, txCount=BIGINT, debitCents=BIGINT)
+_DEBITS = schema(
+    transactionId=STRING, accountId=STRING, instant=BIGINT, amountCents=BIGINT, batch=STRING, writeNo=BIGINT
+)
 
 
 def spending_bursts(lake: Lake, min_debits: int = MIN_DEBITS) -> DataFrame:
@@ -41,25 +45,47 @@ def spending_bursts(lake: Lake, min_debits: int = MIN_DEBITS) -> DataFrame:
 
 def start_spending_bursts(events: DataFrame, lake: Lake, drain: bool = False) -> StreamingQuery:
     """Keep the bursts current with the first copy of each debit. A late debit can extend one or join two."""
-    table = _bursts_table(lake)
+    table, log = _bursts_table(lake), burst_debits_table(lake)
 
     def merge(batch: DataFrame, name: str) -> None:
-        with cached(_partial_bursts(first_seen(batch))) as partial:
+        origin = {"batch": F.lit(name), "writeNo": F.lit(log.versions.current().number + 1).cast("bigint")}
+        with cached(_debits(first_seen(batch))) as debits, cached(_partial_bursts(debits)) as partial:
+            log.append(debits.withColumns(origin), name)
             table.upsert(_changed_bursts(table.read_matching(partial, ["accountId"]), partial), name)
 
     narrow = usable_events(events).select("transactionId", "messageSeq", "accountId", "occurredAt", "amountCents")
     return start_stateful_stream(with_copy_counts(narrow), lake.checkpoint("spending_bursts"), table, merge, drain)
 
 
+def burst_debits_table(lake: Lake) -> Table:
+    """The debits that the bursts are made of."""
+    return lake.table("restricted/burst_debits", _DEBITS)
+
+
+def recount_bursts(lake: Lake) -> None:
+    """Rebuild the stored bursts after debits were removed from their log."""
+    table, debits = _bursts_table(lake), burst_debits_table(lake).read()
+    if table.log.location() is None:
+        return
+    # A stream that stopped between logging a batch and merging it will still merge that batch.
+    newest = debits.agg(F.max_by("batch", "writeNo")).first()[0]
+    merged = debits if table.has_batch(newest) else debits.where(F.col("batch") != newest)
+    bursts = _changed_bursts(table.read().limit(0), _partial_bursts(merged))
+    table.log.rewrite(lambda _: bursts.withColumn("writeNo", F.lit(0).cast("bigint")), writes=1)
+
+
 def _bursts_table(lake: Lake) -> UpsertTable:
     return lake.upsert_table("restricted/spending_bursts", _BURSTS, ["accountId", "firstSecond"])
 
 
-def _partial_bursts(transactions: DataFrame) -> DataFrame:
+def _debits(transactions: DataFrame) -> DataFrame:
+    return timed(transactions.where(non_empty("accountId") & (F.col("amountCents") < 0)))
+
+
+def _partial_bursts(debits: DataFrame) -> DataFrame:
     """Debits in one clock slot as long as the gap always share a burst, so an account needs one row per slot."""
     return (
-        timed(transactions.where(non_empty("accountId") & (F.col("amountCents") < 0)))
-        .groupBy("accountId", F.floor(F.col("instant") / GAP_SECONDS))
+        debits.groupBy("accountId", F.floor(F.col("instant") / GAP_SECONDS))
         .agg(
             F.min("instant").alias("firstSecond"),
             F.max("instant").alias("lastSecond"),

@@ -26,6 +26,8 @@ from tallylake.sources.catalog import BRONZE_TABLE, SILVER_TABLE
 from tallylake.sources.gold import Gold
 from tallylake.sources.inputs import stream_input
 from tallylake.sources.silver import Silver
+from tallylake.sources.table import UpsertTable
+from tallylake.streaming.bursts import spending_bursts, start_spending_bursts
 from tallylake.streaming.first_write import start_first_writes
 from tallylake.streaming.latest_state import latest_state_volume, start_latest_state_volume
 from tallylake.streaming.runner import wait_for
@@ -146,6 +148,7 @@ def test_after_an_erasure_no_table_file_holds_the_customer_or_their_account(spar
     import_events(frame("transaction_events", events), sql_lake, DEFAULT_RULES, KEY)
     stream = stream_input(spark, write_tables(tmp_path, transaction_events=events), "transaction_events")
     wait_for(start_first_writes(stream, sql_lake, KEY, drain=True), start_latest_state_volume(stream, sql_lake, True))
+    wait_for(start_spending_bursts(stream, sql_lake, drain=True))
     run_reports(sql_lake)
     erase_customers(requests, sql_lake, KEY)
     files = data_files(sql_lake.root).items()
@@ -156,6 +159,25 @@ def test_after_an_erasure_no_table_file_holds_the_customer_or_their_account(spar
     assert values(run_reports(sql_lake)[SPEND.name], "txCount") == [1]
 
 
+def test_an_erased_debit_splits_its_burst_and_a_stopped_batch_still_counts_once(spark, lake, requests, tmp_path):
+    def debit(seq: int, time: str, **changes) -> dict:
+        return event(seq, f"t{seq}", occurredAt=f"2024-03-15T{time}:00Z", **changes)
+
+    def drain(**tables) -> None:
+        stream = stream_input(spark, write_tables(tmp_path / "input", **tables), "transaction_events")
+        wait_for(start_spending_bursts(stream, lake, drain=True))
+
+    events = [debit(1, "10:00"), debit(2, "10:20", customerId="leaver"), debit(3, "10:40")]
+    import_events(frame("transaction_events", events), lake, DEFAULT_RULES, KEY)
+    drain(transaction_events=events)
+    with stopping_at(UpsertTable, "upsert"):
+        drain(transaction_events=[debit(4, "10:50")])
+    erase_customers(requests, lake, KEY)
+    drain()
+    bursts = values(spending_bursts(lake, min_debits=1), "burstStart", "burstEnd", "txCount", "debitCents")
+    assert [(start.minute, end.minute, *sums) for start, end, *sums in bursts] == [(0, 0, 1, 1200), (40, 50, 2, 2400)]
+
+
 def test_rotation_follows_an_import_whose_later_copy_changed_an_identifier(lake):
     import_events(frame("transaction_events", [event(1), event(2, counterpartyIban="XX2")]), lake, DEFAULT_RULES, KEY)
     rotate_key(lake, clear_identifiers(lake), KEY, NEXT_KEY)
