@@ -7,19 +7,24 @@ links instead of all its pairs.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.batches import bounds, flat, lengths, owners, slices
-from tallylake.llm.documents import KEY, ascii_lower, document_key, text, unused_name, words
+from tallylake.llm.batches import as_lists, bounds, flat, lengths, owners, split_words, text_slices
+from tallylake.llm.documents import KEY, document_key, text, unused_name
 from tallylake.operators.graph import connected_components
 from tallylake.operators.skew import lookup
 from tallylake.sources.scratch import materialize
 
-_SHINGLES_PER_SLICE = 1 << 18
+_SEED = 42
+_SLICE_BYTES = 1 << 20
+_HASH_BLOCK = 4096
 _FRONTIER_BLOCK = 32
 _SAMPLES_PER_CROWD = 16
 
@@ -65,11 +70,10 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     A shingle is ``shingle`` consecutive words of the whole text, with A-Z lower-cased, joined by a space and hashed
     by XXH64 with seed 42. Repeated shingles vote each time. A text with fewer words is one shingle.
     """
-    count = F.size("words")
-    starts = F.when(count > 0, F.sequence(F.lit(1), F.greatest(count - shingle + 1, F.lit(1))))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle))))
-    split = docs.select(document_key(), words(ascii_lower(text())).alias("words"))
-    return split.select("key", hashes.alias("hashes")).mapInArrow(_vote, f"{KEY}, fingerprint long")
+    if shingle < 1:
+        raise ValueError("a shingle must have at least one word")
+    texts = docs.select(document_key(), text())
+    return texts.mapInArrow(lambda batches: _vote(batches, shingle), f"{KEY}, fingerprint long")
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
@@ -118,18 +122,32 @@ def hamming_links(distinct: DataFrame, radius: int = 4, crowd: int = 4096) -> Da
     return buckets.select("members").mapInArrow(lambda batches: _bucket_links(batches, radius), "src long, dst long")
 
 
-def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, and how many each text has. A shingle is a slice of one line of all the words."""
+    words, n_words = split_words(pc.ascii_lower(texts))
+    counts = np.maximum(n_words - width + 1, n_words > 0)
+    first = np.arange(counts.sum()) + np.repeat(bounds(n_words - counts)[:-1], counts)
+    offsets = bounds(pc.binary_length(words).to_numpy() + 1)
+    starts, stops = offsets[first], offsets[first + np.repeat(np.minimum(n_words, width), counts)] - 1
+    line = pc.binary_join(as_lists(words.cast(pa.binary()), np.array([0, len(words)])), b" ")[0].as_py()
+    hashes = np.empty(len(first), "<u8")
+    for block in (slice(at, at + _HASH_BLOCK) for at in range(0, len(first), _HASH_BLOCK)):
+        shingles = [line[start:stop] for start, stop in zip(starts[block].tolist(), stops[block].tolist())]
+        hashes[block] = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64, len(shingles))
+    return hashes, counts
+
+
+def _vote(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
-    for batch in batches:
-        for rows in slices(batch, lengths(batch["hashes"]) + 256, _SHINGLES_PER_SLICE):
-            counts = lengths(rows["hashes"])
-            origins = owners(counts) * 256
-            votes = [
-                np.bincount(origins + byte, minlength=256 * len(rows)).reshape(-1, 256) @ bits_of_byte
-                for byte in flat(rows["hashes"]).astype("<i8").view(np.uint8).reshape(-1, 8).T
-            ]
-            majority = np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1, bitorder="little")
-            yield pa.record_batch({"key": rows["key"], "fingerprint": majority.view("<i8").ravel()})
+    for rows in text_slices(batches, _SLICE_BYTES, row_bytes=1024):
+        hashes, counts = _shingle_hashes(rows["text"], width)
+        origins = owners(counts) * 256
+        votes = [
+            np.bincount(origins + byte, minlength=256 * len(rows)).reshape(-1, 256) @ bits_of_byte
+            for byte in hashes.view(np.uint8).reshape(-1, 8).T
+        ]
+        majority = np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1, bitorder="little")
+        yield pa.record_batch({"key": rows["key"], "fingerprint": majority.view("<i8").ravel()})
 
 
 def _bucket_links(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
