@@ -1,18 +1,18 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-A token's probability is that of its class times that of the token within the class. Both are softmaxes over the sum
-of the weights of the context's n-gram and skip features, hashed into a table of fixed size, on top of the log of the
-training frequencies (Goodman, "Classes for fast maximum entropy training", 2001).
+The softmax is factored by classes (Goodman, "Classes for fast maximum entropy training", 2001) on several levels. All
+training words are ranked by count and halved by frequency again and again, until each is a class of its own. A token's
+probability is the product of the choices that lead to it. Each choice is a two-way softmax over the weights of the
+context's n-gram and skip features, hashed by feature and class, on top of the log of the training frequencies.
 
-The commonest words fill the first classes in order of rank. The other words fall into bands by their count, and share
-their band's probability by exact count. An unseen word is one more outcome, as likely as a word seen once. The exact
-counts stay in a Spark table that grows with the corpus; only the weights and a bounded word list are broadcast.
+An unseen word is one more outcome, counted like a word seen once. The vocabulary stays in a Spark table that grows with
+the corpus; only the weights, the distinct counts and a bounded word list are broadcast.
 """
 
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm.batches import as_lists, bounds, count_by_run, mix, split_words, text_slices, whole
+from tallylake.llm.batches import as_lists, bounds, count_by_run, lengths, mix, slices, split_words, text_slices, whole
 from tallylake.llm.documents import doc_id, text
 from tallylake.llm.shipping import Shipped
 from tallylake.session import with_defaults
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import Snapshot, materialize
 
 # The token that ends each text. No word is empty.
 END = ""
@@ -32,49 +32,72 @@ END = ""
 # The features: how far back each of their words lies. These are a bigram, a trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-_BANDS = 8
 _SLICE_BYTES = 4 << 20
 _SLICES_PER_COUNT = 6
+_SLICE_TOKENS = 1 << 18
 _BATCH_TOKENS = 4000
 _TOKENS_PER_TRAINER = 2_000_000
 _WEIGHT_SLICES = 128
 _CHANGES_PER_MEAN = 256
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+# A feature's 15 weights for this many nested levels lie side by side, so that memory is fetched once for them.
+_LEVELS_PER_BLOCK = 4
+# Each weight starts as if it had made one even guess, so that a small first error gives a small step.
+_GUESS_ERROR = 0.5
 
 
 @dataclass(frozen=True)
 class Shape:
     """The sizes that bound what is broadcast.
 
-    The ``classes`` times ``class_size`` commonest words are predicted one by one. The ``listed_words`` commonest of
-    up to ``listed_bytes`` are recognised in the tasks, and the counts of all others are joined. Each template hashes
-    into ``slots`` places.
+    Those of the ``listed_words`` commonest words that have up to ``listed_bytes`` are recognised in the tasks. All
+    others are joined, with the same result. The weights hash into ``slots`` places, a power of two.
     """
 
-    classes: int = 32
-    class_size: int = 32
     listed_words: int = 1 << 18
     listed_bytes: int = 64
-    slots: int = 1 << 13
+    slots: int = 1 << 21
+
+
+class Classes:
+    """The nested classes, each a range of ranks. They follow from how many words have each of the falling counts."""
+
+    def __init__(self, counts: np.ndarray, words: np.ndarray):
+        self.counts = np.append(counts, 1)
+        self.first_ranks, self.masses = bounds(words), bounds(counts * words)
+        self.unseen = int(self.first_ranks[-1])
+
+    def count_of(self, ranks: np.ndarray) -> np.ndarray:
+        return self.counts[self.first_ranks.searchsorted(ranks, "right") - 1]
+
+    def halve(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the classes from rank ``low`` to before ``high``, where the second half starts, and its log odds."""
+        before, through = self._mass_before(low), self._mass_before(high)
+        half = (before + through) // 2
+        run = self.masses.searchsorted(half, "right") - 1
+        count = self.counts[run]
+        middle = (self.first_ranks[run] + (half - self.masses[run] + count // 2) // count).clip(low + 1, high - 1)
+        between = self._mass_before(middle)
+        return middle, np.log((through - between) / (between - before)).astype(np.float32)
+
+    def _mass_before(self, ranks: np.ndarray) -> np.ndarray:
+        run = self.first_ranks.searchsorted(ranks, "right") - 1
+        return self.masses[run] + (ranks - self.first_ranks[run]) * self.counts[run]
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The listed words by rank. The arrays per word have one last entry that stands for all unlisted words."""
+    """``vocabulary`` has the ``count`` and ``rank`` of every ``word``. ``listed`` has the first words by rank."""
 
-    shape: Shape
-    words: pa.Array
-    counts: np.ndarray
-    class_of: np.ndarray
-    log_share_of_band: np.ndarray
-    class_prior: np.ndarray
-    member_prior: np.ndarray
+    vocabulary: DataFrame
+    listed: pa.Array
+    classes: Classes
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every ``word``. The ``types`` counts add up to ``tokens``."""
+    """The counts of the ``types`` words add up to ``tokens``."""
 
-    vocabulary: DataFrame
     tokens: int
     types: int
     lexicon: Lexicon
@@ -91,26 +114,11 @@ def train_language_model(
     and Spark averages their changes. Repeated rows count each time. An empty table gives a model in which every
     token is the unseen word.
     """
-    if shape.listed_words < shape.classes * shape.class_size:
-        raise ValueError("every word of a class must be listed")
-    spark, texts = docs.sparkSession, docs.select(text())
-    counted = texts.mapInArrow(_count_words, "word string, count long")
-    with _small_batches(spark):
-        vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    short = vocabulary.where(F.octet_length("word") <= shape.listed_bytes)
-    lexicon = _lexicon(_commonest(short, shape.listed_words), tokens, shape)
-
-    weights = np.zeros((shape.classes + _BANDS + shape.class_size, len(TEMPLATES) * shape.slots), np.float32)
-    trainers = tokens // (steps * _TOKENS_PER_TRAINER) + 1
-    listed = Shipped(spark, lexicon)
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(steps)) == step)
-        current = Shipped(spark, weights)
-        weights.ravel()[:] += _mean_change(share, trainers, listed, current, rate / np.sqrt(step + 1), seed)
-        current.release()
-    listed.release()
-    return LanguageModel(vocabulary, tokens, types, lexicon, weights)
+    lexicon = _lexicon(docs, shape)
+    ranked = _ranked(docs, lexicon, _step(steps, seed).alias("step"))
+    model = _train(ranked.rows, lexicon, shape, steps, rate, seed)
+    ranked.release()
+    return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,31 +128,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     one, against which the gain from context can be judged. A null or empty text is one end token. Rows are scored
     one by one, whatever their ids and other columns, and an empty table gives an empty result.
     """
-    shipped = Shipped(docs.sparkSession, (model.lexicon, model.weights))
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, unlisted array<string>"
-    listed = docs.select(doc_id(), text()).mapInArrow(lambda batches: _score(batches, *shipped.load()), schema)
-    # The row numbers are stored before they are used, so a retry cannot change them.
-    with _small_batches(docs.sparkSession):
-        listed = materialize(listed.withColumn("row", F.monotonically_increasing_id()))
-    known = listed.select("row", F.explode("unlisted").alias("word")).join(model.vocabulary, "word")
-    # A join partition holds few words of any one document, so they are smaller to shuffle than their partial sums.
-    rare = known.select("row", "count").repartition("row").groupBy("row").agg(
-        F.count("*").alias("rare_n_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("rare_base_score"),
-        F.sum(F.log10("count")).alias("rare_score"),
-    )
-
-    def total(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
-
-    normaliser = F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))
-    return listed.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        total("n_known").alias("n_known"),
-        (total("base_score") - normaliser).alias("base_score"),
-        total("score").alias("score"),
-    )
+    return _scores(_ranked(docs, model.lexicon, doc_id()), model)
+
+
+def train_and_score(
+    docs: DataFrame, is_training: Column, shape: Shape = Shape(), steps: int = 4, rate: float = 0.1, seed: int = 0
+) -> tuple[LanguageModel, DataFrame]:
+    """``train_language_model`` on some rows and ``score_documents`` on all, looking their words up only once."""
+    lexicon = _lexicon(docs.where(is_training), shape)
+    ranked = _ranked(docs, lexicon, doc_id(), F.when(is_training, _step(steps, seed)).alias("step"))
+    model = _train(ranked.rows, lexicon, shape, steps, rate, seed)
+    return model, _scores(ranked, model)
 
 
 def _small_batches(spark: SparkSession) -> AbstractContextManager:
@@ -160,97 +154,183 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END], "count": [sum(len(counts) for _, counts in parts)]})
 
 
-def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
-    """The words above the lowest count that admits at most ``most``. N tokens have under sqrt(2N) distinct counts."""
-    spectrum = np.array(sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)).reshape(-1, 2)
-    too_common = spectrum[np.cumsum(spectrum[:, 1]) > most, 0].max(initial=0)
-    listed = vocabulary.where(F.col("count") > int(too_common)).toArrow()
-    return listed.sort_by([("count", "descending"), ("word", "ascending")])
+def _lexicon(docs: DataFrame, shape: Shape) -> Lexicon:
+    counted = docs.select(text()).mapInArrow(_count_words, "word string, count long")
+    in_order = counted.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    with _small_batches(docs.sparkSession):
+        placed = materialize(in_order.withColumns(places))
+    # N tokens have under sqrt(2N) distinct counts, and each partition splits at most one of them.
+    runs = placed.groupBy("part", "count").agg(F.min("place").alias("first"), F.count("*").alias("words"))
+    runs = sorted(runs.select("first", "part", "count", "words").collect())
+    firsts, parts, counts, words = np.array(runs, np.int64).reshape(-1, 4).T
+    shifts = np.zeros(parts.max(initial=0) + 1, np.int64)
+    shifts[parts] = bounds(words)[:-1] - firsts
+    vocabulary = placed.select("word", "count", (F.col("place") + F.lit(shifts)[F.col("part")]).alias("rank"))
+    short = F.when(F.octet_length("word") <= shape.listed_bytes, F.col("word")).alias("word")
+    listed = vocabulary.where(F.col("rank") < shape.listed_words).select("rank", short).toArrow().sort_by("rank")
+    return Lexicon(vocabulary, whole(listed["word"]), Classes(counts, words))
+
+
+def _ranked(docs: DataFrame, lexicon: Lexicon, *carried: Column) -> Snapshot:
+    """Per row the ``carried`` columns, the packed ``ranks`` of its listed tokens, and those ``joined`` for the rest."""
+    shipped, texts = Shipped(docs.sparkSession, lexicon.listed), docs.select(*carried, text())
+    schema = f"{texts.drop('text').schema.toDDL()}, ranks binary, unlisted array<string>"
+    recognised = texts.mapInArrow(lambda batches: _recognise(batches, shipped.load()), schema)
+    # The row numbers are stored before they are used, so a retry cannot change them.
+    with _small_batches(docs.sparkSession), with_defaults(docs.sparkSession, _COMPACT_FILES):
+        stored = Snapshot(recognised.withColumn("row", F.monotonically_increasing_id()))
+    shipped.release()
+    parts = max(stored.rows.rdd.getNumPartitions(), 1)
+    known = stored.rows.select("row", F.posexplode("unlisted").alias("gap", "word")).join(lexicon.vocabulary, "word")
+    by_row = known.select("row", "gap", "rank").repartition(parts, "row").groupBy("row")
+    joined = by_row.agg(F.collect_list(F.struct("gap", "rank")).alias("joined"))
+    rows = stored.rows.drop("unlisted").repartition(parts, "row").join(joined, "row", "left")
+    with with_defaults(docs.sparkSession, _COMPACT_FILES):
+        ranked = Snapshot(rows.sortWithinPartitions("row").drop("row"))
+    stored.release()
+    return ranked
+
+
+def _recognise(batches: Iterable[pa.RecordBatch], listed: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its tokens' ranks, with -1 as a gap for each unlisted token, and by those tokens."""
+    for rows in text_slices(batches, _SLICE_BYTES):
+        words, n_words = split_words(pc.ascii_lower(rows["text"]))
+        order = np.insert(np.arange(len(words)), bounds(n_words)[1:], len(words))
+        words = pa.concat_arrays([words, pa.array([END], words.type)])
+        ranks = pc.index_in(words, listed).fill_null(-1).to_numpy()[order]
+        unlisted = as_lists(words.take(order[ranks < 0]), bounds(count_by_run(ranks < 0, n_words + 1)))
+        packed = _pack(ranks, n_words + 1)
+        yield rows.append_column("ranks", packed).append_column("unlisted", unlisted).drop_columns("text")
 
 
-def _lexicon(listed: pa.Table, tokens: int, shape: Shape) -> Lexicon:
-    counts = listed["count"].to_numpy()
-    head = min(shape.classes * shape.class_size, len(counts))
-    bands = np.minimum(np.log2(counts[head:]) // 2, _BANDS - 1).astype(np.int64)
-    class_of = np.concatenate([np.arange(head) // shape.class_size, shape.classes + bands, [shape.classes]])
-    # The unlisted words and the unseen word join the rarest band.
-    mass = np.bincount(class_of, np.append(counts, tokens - counts.sum() + 1), shape.classes + _BANDS)
-    log_share_of_band = np.log(np.append(counts, 1) / mass[class_of]) * (class_of >= shape.classes)
-    members = np.pad(counts[:head], (0, shape.classes * shape.class_size - head)).reshape(shape.classes, -1)
-    with np.errstate(divide="ignore"):
-        priors = [np.log(values / (tokens + 1)).astype(np.float32) for values in (mass, members)]
-    return Lexicon(shape, whole(listed["word"]), np.append(counts, 0), class_of, log_share_of_band, *priors)
+def _pack(ranks: np.ndarray, per_text: np.ndarray) -> pa.Array:
+    """Four bytes per token. A text's high bytes, which are mostly zero, lie together so that they compress."""
+    planes = (ranks + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T.copy()
+    return pa.array([planes[:, start:stop].copy().tobytes() for start, stop in pairwise(bounds(per_text))], pa.binary())
 
 
-class _Tokens:
-    """A batch of texts as each token's rank in the lexicon and the slots of its context's features."""
+def _unpack(packed: pa.Array) -> np.ndarray:
+    planes = np.hstack([np.frombuffer(one, np.uint8).reshape(4, -1) for one in packed.to_pylist()])
+    return planes.T.copy().view("<u4").ravel().astype(np.int64) - 1
+
+
+def _step(steps: int, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), text()), F.lit(steps))
+
+
+def _train(ranked: DataFrame, lexicon: Lexicon, shape: Shape, steps: int, rate: float, seed: int) -> LanguageModel:
+    tokens, types = int(lexicon.classes.masses[-1]), lexicon.classes.unseen
+    weights = np.zeros(shape.slots, np.float32)
+    trainers = tokens // (steps * _TOKENS_PER_TRAINER) + 1
+    for step in range(steps):
+        share = ranked.where(F.col("step") == step).select("ranks", "joined")
+        current = Shipped(ranked.sparkSession, (lexicon.classes, weights))
+        weights += _mean_change(share, trainers, current, rate / (step + 1) ** 0.5, seed)
+        current.release()
+    return LanguageModel(tokens, types, lexicon, weights)
 
-    def __init__(self, texts: pa.Array, lexicon: Lexicon):
-        unlisted, slots = len(lexicon.words), lexicon.shape.slots
-        self.words, self.word_counts = split_words(pc.ascii_lower(texts))
-        word_ranks = pc.index_in(self.words, lexicon.words).fill_null(unlisted).to_numpy()
-        end = pc.index(lexicon.words, END).as_py()
-        self.ranks = np.insert(word_ranks, bounds(self.word_counts)[1:], end if end >= 0 else unlisted)
-        self.firsts = bounds(self.word_counts + 1)[:-1]
 
-        before, earlier = {}, self.ranks.astype(np.uint64)
+def _scores(ranked: Snapshot, model: LanguageModel) -> DataFrame:
+    spark = ranked.rows.sparkSession
+    shipped = Shipped(spark, (model.lexicon.classes, model.weights))
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    with _small_batches(spark):
+        scores = materialize(ranked.rows.mapInArrow(lambda batches: _score(batches, *shipped.load()), schema))
+    ranked.release()
+    return scores
+
+
+def _token_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from slices(batch, pc.binary_length(batch["ranks"]).to_numpy() // 4, _SLICE_TOKENS)
+
+
+class _Tokens:
+    """A batch of ranked texts as each token's rank, the hashes of its features and its way through the classes."""
+
+    def __init__(self, rows: pa.RecordBatch, classes: Classes, slots: int):
+        self.per_text = pc.binary_length(rows["ranks"]).to_numpy().astype(np.int64) // 4
+        self.firsts = bounds(self.per_text)[:-1]
+        self.ranks = _unpack(rows["ranks"])
+        gaps = np.flatnonzero(self.ranks < 0)
+        gap, rank = (field.to_numpy() for field in rows["joined"].flatten().flatten())
+        self.ranks[gaps] = classes.unseen
+        self.ranks[gaps[gaps.searchsorted(self.firsts).repeat(lengths(rows["joined"])) + gap]] = rank
+
+        before, earlier, mask = {}, self.ranks.astype(np.uint64), np.uint64(slots - 1)
         for distance in range(1, max(map(max, TEMPLATES)) + 1):
             before[distance] = earlier = np.roll(earlier, 1)
-            earlier[self.firsts] = unlisted + 1
+            earlier[self.firsts] = classes.unseen + 1
         self.features = np.empty((len(TEMPLATES), len(self.ranks)), np.int64)
         for number, distances in enumerate(TEMPLATES):
-            # Ranks make a better hash of one word than a random one: the commonest words never share a slot.
-            hashed = before[distances[0]]
-            for distance in distances[1:]:
+            hashed = np.array([number + 1], np.uint64)
+            for distance in distances:
                 hashed = mix(hashed, before[distance])
-            self.features[number] = hashed % np.uint64(slots) + np.uint64(number * slots)
-
-
-def _softmaxes(
-    lexicon: Lexicon, weights: np.ndarray, ranks: np.ndarray, features: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, tuple]]:
-    """For the class and then the member of a class: its weights, the tokens that have one, their distributions as
-    columns, and the cells of the true outcomes."""
-    classes = lexicon.class_of[ranks]
-    head = np.flatnonzero(classes < lexicon.shape.classes)
-    factors = [
-        (np.arange(len(ranks)), lexicon.class_prior[:, None], classes),
-        (head, lexicon.member_prior.T.take(classes[head], axis=1), ranks[head] % lexicon.shape.class_size),
-    ]
-    for table, (tokens, prior, outcomes) in zip(np.vsplit(weights, [len(lexicon.class_prior)]), factors):
-        logits, active = np.empty((len(table), len(tokens)), np.float32), features.take(tokens, axis=1)
-        for outcome, sums in zip(table, logits):
-            outcome.take(active, mode="wrap").sum(axis=0, out=sums)
-        logits += prior
-        logits -= logits.max(axis=0)
-        chances = np.exp(logits, out=logits)
-        chances /= chances.sum(axis=0)
-        yield table, tokens, chances, (outcomes, np.arange(len(tokens)))
+            self.features[number] = hashed & mask
+        self.distinct, self.word_of = np.unique(self.ranks, return_inverse=True)
+        self._trace(classes, mask)
+
+    def choices(self, batch: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """How many choices lead to each token of ``batch``, and for each choice the slots of its features, the sign
+        with which their weights count, and the log odds of the true half."""
+        words = self.word_of[batch]
+        depths = self._depths[words]
+        edges = bounds(depths)
+        halves = self._ways.take(np.arange(edges[-1]) + (words * self._ways.shape[1] - edges[:-1]).repeat(depths))
+        halves = self._halves.take(halves)
+        slots = self.features.take(batch, axis=1).repeat(depths, axis=1)
+        slots ^= np.ascontiguousarray(halves["hash"])
+        odds = weights.take(slots, mode="wrap").sum(axis=0) + halves["prior"]
+        return depths, slots, halves["sign"], odds * halves["sign"]
+
+    def _trace(self, classes: Classes, mask: np.uint64) -> None:
+        """Walk down level by level, halving once each class that holds some of the distinct words."""
+        record = np.dtype([("hash", np.int64), ("prior", np.float32), ("sign", np.float32)])
+        # Each class is the ranks from low to high, and holds the distinct words from first to last.
+        low, high, first, last = np.array([[0], [classes.unseen + 1], [0], [len(self.distinct)]])
+        block = place = np.ones(1, np.uint64)
+        halves, ways = [np.empty(0, record)], []
+        self._depths = np.zeros(len(self.distinct), np.int64)
+        while len(live := np.flatnonzero((high - low > 1) & (last > first))):
+            low, high, first, last, block, place = (of[live] for of in (low, high, first, last, block, place))
+            if len(ways) % _LEVELS_PER_BLOCK == 0:
+                block, place = mix(~low.astype(np.uint64), high.astype(np.uint64)), np.ones_like(place)
+            middle, prior = classes.halve(low, high)
+            level = np.empty((len(low), 2), record)
+            level["hash"], level["prior"], level["sign"] = ((block ^ place) & mask)[:, None], prior[:, None], (-1, 1)
+            cut = self.distinct.searchsorted(middle)
+            pairs = (low, middle), (middle, high), (first, cut), (cut, last), (block, block), (2 * place, 2 * place + 1)
+            low, high, first, last, block, place = (np.column_stack(pair).ravel() for pair in pairs)
+            # Words whose way has ended get a neighbour's entry, which is never read.
+            numbers = np.arange(len(low), dtype=np.int32) + sum(map(len, halves))
+            ways.append(numbers.repeat(np.diff(first[1:], prepend=0, append=len(self.distinct))))
+            halves.append(level.ravel())
+            self._depths[first[(high - low == 1) & (last > first)]] = len(ways)
+        self._halves = np.concatenate(halves)
+        self._ways = np.array(ways, np.int32).reshape(len(ways), len(self.distinct)).T.copy()
 
 
 def _descend(
-    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, start: np.ndarray, rate: float, seed: int
+    batches: Iterable[pa.RecordBatch], classes: Classes, start: np.ndarray, rate: float, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """One task's change of the weights, in slices. A feature's steps shrink with the root of its uses."""
-    # An unpickled array has a dtype object of its own, with which ``subtract.at`` is many times slower.
-    weights, uses, seen = start.astype(np.float32), np.ones(start.shape[1], np.float32), 0
+    """One task's change of the weights, in slices. A weight's steps shrink with the root of its squared errors."""
+    # An unpickled array has a dtype object of its own, with which ``add.at`` is many times slower.
+    weights, squares, seen = start.astype(np.float32), np.full(len(start), _GUESS_ERROR**2, np.float32), 0
     shuffle = np.random.default_rng(seed).permutation
-    for rows in text_slices(batches, _SLICE_BYTES):
-        tokens = _Tokens(rows["text"], lexicon)
+    for rows in _token_slices(batches):
+        tokens = _Tokens(rows, classes, len(weights))
         seen += len(tokens.ranks)
         for batch in np.array_split(shuffle(len(tokens.ranks)), len(tokens.ranks) // _BATCH_TOKENS + 1):
-            features = tokens.features.take(batch, axis=1)
-            repeats = np.bincount(features.ravel(), minlength=len(uses)).astype(np.float32)
-            uses += repeats
-            # However often a batch uses a feature, its weights move by at most 1.
-            strides = np.minimum(rate / np.sqrt(uses[features]), 1 / repeats[features], dtype=np.float32)
-            for table, at, gradient, truth in _softmaxes(lexicon, weights, tokens.ranks[batch], features):
-                gradient[truth] -= 1
-                active, stride = features.take(at, axis=1).ravel(), strides.take(at, axis=1)
-                for outcome, errors in zip(table, gradient):
-                    np.subtract.at(outcome, active, (errors * stride).ravel())
+            _, slots, signs, odds = tokens.choices(batch, weights)
+            errors = signs * (1 - np.tanh(odds / 2)) / 2
+            squared, scaled = errors * errors, errors * np.float32(rate)
+            for own in slots:
+                np.add.at(squares, own, squared)
+                np.add.at(weights, own, scaled / np.sqrt(squares.take(own, mode="wrap")))
     if seen:
-        change = np.array_split((weights - start).astype("<f2").ravel(), _WEIGHT_SLICES)
+        weights -= start
+        change = np.array_split(weights.astype("<f2"), _WEIGHT_SLICES)
         parts = {"slice": range(len(change)), "change": [part.tobytes() for part in change]}
         yield pa.record_batch(parts | {"tokens": [seen] * len(change)})
 
@@ -263,13 +343,11 @@ def _average(parts: pa.Table) -> pa.Table:
     return pa.table(address | {"change": [mean], "tokens": [tokens.sum()]})
 
 
-def _mean_change(
-    texts: DataFrame, trainers: int, lexicon: Shipped, weights: Shipped, rate: float, seed: int
-) -> np.ndarray:
+def _mean_change(texts: DataFrame, trainers: int, current: Shipped, rate: float, seed: int) -> np.ndarray:
     """Train in up to ``trainers`` tasks, and average their changes in teams of bounded size until one is left."""
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _descend(batches, lexicon.load(), weights.load(), rate, seed)
+        return _descend(batches, *current.load(), rate, seed)
 
     schema = "slice long, change binary, tokens long"
     changes = texts.coalesce(trainers).mapInArrow(descend, schema).withColumn("team", F.spark_partition_id())
@@ -281,28 +359,24 @@ def _mean_change(
     return np.frombuffer(b"".join(row.change for row in means), "<f2") if means else np.zeros(1)
 
 
-def _score(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Scores that take each unlisted token as unseen, and those tokens, for Spark to add what their counts change."""
-    unlisted = len(lexicon.words)
-    for rows in text_slices(batches, _SLICE_BYTES):
-        tokens = _Tokens(rows["text"], lexicon)
-        logs = lexicon.log_share_of_band[tokens.ranks]
-        for start in range(0, len(logs), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            for _, at, chances, truth in _softmaxes(lexicon, weights, tokens.ranks[batch], tokens.features[:, batch]):
-                logs[start + at] += np.log(chances[truth])
-
-        is_rare = tokens.ranks == unlisted
-        n_rare = count_by_run(is_rare, tokens.word_counts + 1)
-        positions = np.insert(np.arange(len(tokens.words)), bounds(tokens.word_counts)[1:], -1)[is_rare]
-        rare = tokens.words.take(pa.array(positions, mask=positions < 0)).fill_null(END)
+def _score(batches: Iterable[pa.RecordBatch], classes: Classes, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    outcomes = classes.masses[-1] + classes.unseen + 1
+    for rows in _token_slices(batches):
+        tokens = _Tokens(rows, classes, len(weights))
+        logs = np.zeros(len(tokens.ranks))
+        for batch in np.array_split(np.arange(len(logs)), len(logs) // _BATCH_TOKENS + 1):
+            depths, _, _, odds = tokens.choices(batch, weights)
+            if len(odds):
+                chances = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+                logs[batch] = np.add.reduceat(chances, bounds(depths)[:-1])
+
+        counts = classes.count_of(tokens.distinct) * (tokens.distinct < classes.unseen)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
-                "n_tokens": tokens.word_counts + 1,
-                "n_known": tokens.word_counts + 1 - n_rare,
-                "base_score": np.add.reduceat(np.log10(lexicon.counts[tokens.ranks] + 1), tokens.firsts),
+                "n_tokens": tokens.per_text,
+                "n_known": count_by_run(tokens.ranks < classes.unseen, tokens.per_text),
+                "base_score": np.add.reduceat(np.log10((counts + 1) / outcomes)[tokens.word_of], tokens.firsts),
                 "score": np.add.reduceat(logs, tokens.firsts) / np.log(10),
-                "unlisted": as_lists(rare, bounds(n_rare)),
             }
         )

@@ -34,10 +34,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of all but a ``held_out`` seventh of the corpus."""
-    docs = read_table(spark, data_dir)
-    model = language_model.train_language_model(docs.where(~_held_out(7)))
+    model, scores = language_model.train_and_score(read_table(spark, data_dir), is_training=~_held_out(7))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    return language_model.score_documents(docs, model).select(
+    return scores.select(
         "doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -2,18 +2,22 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.llm import comparison_sql, language_model, queries
-from tallylake.llm.language_model import END, Shape, score_documents, train_language_model
+from tallylake.llm.batches import mix
+from tallylake.llm.language_model import END, TEMPLATES, Shape, score_documents, train_language_model
 from tests.llm.corpora import ODD_TEXTS, corpus, document, lowered, numbered, prose, sql_rows, words_of
-from tests.support import mapping, values
+from tests.support import mapping, settings, values
 
-SMALL = Shape(classes=4, class_size=4, listed_words=60, slots=256)
+SMALL = Shape(listed_words=60, slots=1 << 14)
 
 
 def patterned(seed: int, phrases: int = 30) -> str:
@@ -28,6 +32,8 @@ def tokens_of(text: str | None) -> list[str]:
 
 TRAINING = numbered([*ODD_TEXTS, *map(patterned, range(400))])
 COUNTS = Counter(token for row in TRAINING for token in tokens_of(row["text"]))
+RANKS = {word: rank for rank, word in enumerate(sorted(COUNTS, key=lambda word: (-COUNTS[word], word)))}
+MASSES = [0, *accumulate([*map(COUNTS.get, RANKS), 1])]
 
 
 @pytest.fixture(scope="module")
@@ -35,28 +41,59 @@ def model(spark):
     return train_language_model(corpus(TRAINING), SMALL)
 
 
-def probability(model, token: str, features: np.ndarray) -> float:
+def hashed(*numbers: int) -> int:
+    return int(reduce(mix, (np.array([number % 2**64], np.uint64) for number in numbers))[0])
+
+
+@cache
+def middle_of(low: int, high: int) -> int:
+    half = (MASSES[low] + MASSES[high]) // 2
+    return min(range(low + 1, high), key=lambda rank: (abs(MASSES[rank] - half), -rank))
+
+
+def probability(model, token: str, context: list[str]) -> float:
     """One token's probability, computed the long way from the weights."""
-    listed, (classes, size) = model.lexicon.words.to_pylist(), (SMALL.classes, SMALL.class_size)
-    class_of = dict(zip(listed, model.lexicon.class_of.tolist()))
-    masses = Counter({classes: 1})
-    for word, count in COUNTS.items():
-        masses[class_of.get(word, classes)] += count
-    own, boosts = class_of.get(token, classes), np.exp(model.weights[:, features].sum(axis=1, dtype=np.float64))
-    of_class = masses[own] * boosts[own] / sum(mass * boosts[number] for number, mass in masses.items())
-    if own >= classes:
-        return of_class * max(COUNTS[token], 1) / masses[own]
-    members = {word: COUNTS[word] * boost for word, boost in zip(listed[own * size :], boosts[-size:])}
-    return of_class * members[token] / sum(members.values())
+    *before, rank = [len(RANKS) + 1] * 3 + [RANKS.get(word, len(RANKS)) for word in [*context, token]]
+    features = [hashed(number, *(before[-back] for back in backs)) for number, backs in enumerate(TEMPLATES, start=1)]
+    low, high, place, chance = 0, len(RANKS) + 1, 16, 1.0
+    while high - low > 1:
+        if place >= 16:
+            block, place = hashed(~low, high), 1
+        middle = middle_of(low, high)
+        boost = math.exp(sum(float(model.weights[(one ^ block ^ place) % len(model.weights)]) for one in features))
+        halves = MASSES[middle] - MASSES[low], (MASSES[high] - MASSES[middle]) * boost
+        chance *= halves[rank >= middle] / sum(halves)
+        low, high, place = (middle, high, 2 * place + 1) if rank >= middle else (low, middle, 2 * place)
+    return chance
 
 
 def test_the_probabilities_of_all_words_and_the_unseen_one_add_up_to_one(model):
-    assert len(model.lexicon.words) <= SMALL.listed_words < model.types == len(COUNTS)
-    features = language_model._Tokens(pa.array(["open1 ny."]), model.lexicon).features[:, -1]
-    listed = model.lexicon.words.to_pylist()
-    others = 1 + sum(count for word, count in COUNTS.items() if word not in listed)
-    total = sum(probability(model, word, features) for word in listed) + others * probability(model, "?", features)
-    assert total == pytest.approx(1)
+    assert len(model.lexicon.listed) <= SMALL.listed_words < model.types == len(COUNTS)
+    assert sum(probability(model, word, ["open1", "ny."]) for word in [*COUNTS, "?"]) == pytest.approx(1)
+
+
+def test_context_tells_apart_words_far_down_the_ranks(spark):
+    pairs = [f"ask{number} reply{number}" for number in range(3000)]
+    crossed = [f"ask{number} reply{(number + 1500) % 3000}" for number in range(3000)]
+    taught = train_language_model(corpus(numbered(pairs * 60)), Shape(listed_words=1024), steps=1)
+    score = mapping(score_documents(corpus(numbered(pairs + crossed)), taught), "doc_id", "score")
+    assert min(score[number] - score[number + 3000] for number in range(3000)) > 1
+
+
+def test_joined_words_are_learnt_and_scored_exactly_like_listed_ones(spark):
+    docs = corpus(TRAINING, partitions=1).sortWithinPartitions("doc_id")
+    listed = train_language_model(docs, steps=1)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = train_language_model(docs, Shape(listed_words=20, listed_bytes=4), steps=1)
+    assert mapping(joined.lexicon.vocabulary, "word", "rank") == RANKS
+    assert np.array_equal(joined.weights, listed.weights)
+    assert values(score_documents(docs, joined)) == values(score_documents(docs, listed))
+
+
+def test_training_and_scoring_at_once_learns_only_from_the_training_rows(spark):
+    docs, is_training = corpus(TRAINING, partitions=1).sortWithinPartitions("doc_id"), F.col("doc_id") % 3 > 0
+    apart = score_documents(docs, train_language_model(docs.where(is_training), SMALL, steps=1))
+    assert values(language_model.train_and_score(docs, is_training, SMALL, steps=1)[1]) == values(apart)
 
 
 def test_scores_of_odd_rows_match_the_long_way(model):
@@ -65,11 +102,10 @@ def test_scores_of_odd_rows_match_the_long_way(model):
     assert len(found) == len(rows)
     for row, (doc_id, n_tokens, n_known, base_score, score) in zip(rows, found):
         tokens = tokens_of(row["text"])
-        features = language_model._Tokens(pa.array([row["text"] or ""]), model.lexicon).features.T
         assert (doc_id, n_tokens, n_known) == (row["doc_id"], len(tokens), sum(token in COUNTS for token in tokens))
         outcomes = COUNTS.total() + len(COUNTS) + 1
         assert base_score == pytest.approx(sum(math.log10((COUNTS[token] + 1) / outcomes) for token in tokens))
-        chances = [probability(model, token, active) for token, active in zip(tokens, features)]
+        chances = [probability(model, token, tokens[:at]) for at, token in enumerate(tokens)]
         assert score == pytest.approx(np.log10(chances).sum(), rel=1e-5)
 
 
@@ -98,7 +134,7 @@ def test_averaging_in_teams_gives_the_same_weights_as_averaging_at_once(spark, m
 
 def test_an_end_token_too_rare_to_be_listed_is_still_counted(spark):
     docs = corpus(numbered(["a b " * 9, "a b c"]))
-    tiny = train_language_model(docs, Shape(classes=1, class_size=2, listed_words=2, slots=8), steps=1)
+    tiny = train_language_model(docs, Shape(listed_words=2, slots=8), steps=1)
     expected = 2 * math.log10(11 / 28) + math.log10(2 / 28) + math.log10(3 / 28)
     assert values(score_documents(docs, tiny), "n_known", "base_score")[0] == (4, pytest.approx(expected))
 
