@@ -51,12 +51,18 @@ class Shape:
     """The sizes that bound what is broadcast.
 
     Those of the ``listed_words`` commonest words that have up to ``listed_bytes`` are recognised in the tasks. All
-    others are joined, with the same result. The weights hash into ``slots`` places, a power of two.
+    others are joined, with the same result. The table of weights grows with the corpus up to ``max_slots``, which by
+    default take 32 MiB.
     """
 
     listed_words: int = 1 << 18
     listed_bytes: int = 64
-    slots: int = 1 << 21
+    max_slots: int = 1 << 23
+
+    def slots(self, tokens: int, types: int) -> int:
+        """A power of two within the bound, with room for a weight per feature and level of every token if it can."""
+        wanted = tokens * len(TEMPLATES) * types.bit_length()
+        return 1 << min(wanted.bit_length(), self.max_slots.bit_length() - 1)
 
 
 class Classes:
@@ -221,7 +227,7 @@ def _step(steps: int, seed: int) -> Column:
 
 def _train(ranked: DataFrame, lexicon: Lexicon, shape: Shape, steps: int, rate: float, seed: int) -> LanguageModel:
     tokens, types = int(lexicon.classes.masses[-1]), lexicon.classes.unseen
-    weights = np.zeros(shape.slots, np.float32)
+    weights = np.zeros(shape.slots(tokens, types), np.float32)
     trainers = tokens // (steps * _TOKENS_PER_TRAINER) + 1
     for step in range(steps):
         share = ranked.where(F.col("step") == step).select("ranks", "joined")

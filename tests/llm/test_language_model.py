@@ -17,7 +17,7 @@ from tallylake.llm.language_model import END, TEMPLATES, Shape, score_documents,
 from tests.llm.corpora import ODD_TEXTS, corpus, document, lowered, numbered, prose, sql_rows, words_of
 from tests.support import mapping, settings, values
 
-SMALL = Shape(listed_words=60, slots=1 << 14)
+SMALL = Shape(listed_words=60, max_slots=1 << 14)
 
 
 def patterned(seed: int, phrases: int = 30) -> str:
@@ -80,6 +80,12 @@ def test_context_tells_apart_words_far_down_the_ranks(spark):
     assert min(score[number] - score[number + 3000] for number in range(3000)) > 1
 
 
+def test_the_weights_grow_with_the_corpus_up_to_their_bound(model):
+    few = train_language_model(corpus(numbered(["a b c"])), SMALL, steps=1)
+    assert len(few.weights) < len(model.weights) == SMALL.max_slots
+    assert [Shape().slots(tokens, 1000) for tokens in (10**3, 10**5, 10**12)] == [1 << 16, 1 << 22, 1 << 23]
+
+
 def test_joined_words_are_learnt_and_scored_exactly_like_listed_ones(spark):
     docs = corpus(TRAINING, partitions=1).sortWithinPartitions("doc_id")
     listed = train_language_model(docs, steps=1)
@@ -134,7 +140,7 @@ def test_averaging_in_teams_gives_the_same_weights_as_averaging_at_once(spark, m
 
 def test_an_end_token_too_rare_to_be_listed_is_still_counted(spark):
     docs = corpus(numbered(["a b " * 9, "a b c"]))
-    tiny = train_language_model(docs, Shape(listed_words=2, slots=8), steps=1)
+    tiny = train_language_model(docs, Shape(listed_words=2, max_slots=8), steps=1)
     expected = 2 * math.log10(11 / 28) + math.log10(2 / 28) + math.log10(3 / 28)
     assert values(score_documents(docs, tiny), "n_known", "base_score")[0] == (4, pytest.approx(expected))
 
