@@ -50,6 +50,14 @@ def test_junk_that_fills_a_fifth_of_a_group_cannot_hide_and_each_source_has_its_
     assert values(kept, "doc_id") == [*range(160), *range(200, 260)]
 
 
+def test_repeated_short_lines_and_short_junk_are_rejected_though_they_pass_the_base_rules(spark):
+    # Both junk texts are made up for the test.
+    lines = "\n".join(f"tor\nvik\nsund\n{word}" for word in dict.fromkeys(words_of(prose("menu", 60))))
+    junk = "$$$ WIN #1 >>> 100% FREE *** 4U &&& 777 <<< NOW!!!"
+    judged = quality.judge_quality(corpus(numbered([*(prose(number, 150) for number in range(60)), lines, junk])))
+    assert values(judged, "doc_id", "base_failed", "kept") == [(number, False, number < 60) for number in range(62)]
+
+
 def test_a_flood_of_copies_does_not_become_the_norm(spark):
     texts = [prose(number, 150) for number in range(60)] + [as_table(prose("flood", 150))] * 600
     assert values(quality.drop_low_quality(corpus(numbered(texts))), "doc_id") == list(range(60))
