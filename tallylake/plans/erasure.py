@@ -16,15 +16,17 @@ from tallylake.functions.json_values import constant
 from tallylake.functions.text import non_empty
 from tallylake.operators.bronze import folder_days
 from tallylake.operators.delivery import decode_records
+from tallylake.operators.key_screen import KeyScreen
+from tallylake.operators.sizing import fits_broadcast, gather_partitions
 from tallylake.operators.skew import lookup
 from tallylake.operators.subjects import subject_of_envelope, subject_of_transaction
 from tallylake.plans.dashboard import clear_results
 from tallylake.plans.refresh import refresh_gold
-from tallylake.schemas import BIGINT, STRING, TIMESTAMP, schema
+from tallylake.schemas import BIGINT, DAY_COLUMNS, STRING, TIMESTAMP, schema
 from tallylake.session import cached, run_together
 from tallylake.sources.bronze import Bronze
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize, short_lived_scratch
 from tallylake.sources.silver import Silver, event_days
 from tallylake.sources.table import Table
 from tallylake.streaming.balances import balances_table
@@ -86,8 +88,10 @@ def erase_customers(requests: DataFrame, lake: Lake, key: HashKey) -> ErasureRes
         pending.insert_new(_requested_units(requests, list(layers.values()), key), [_UNIT])
     units, deleted = pending.read(), dict.fromkeys(layers, 0)
     if not units.isEmpty():
-        purges = (partial(_purge, layer, units, lake, key) for layer in layers.values())
-        deleted = dict(zip(layers, run_together(lake.spark, *purges)))
+        with short_lived_scratch(lake.spark):
+            screen = None if fits_broadcast(units) else KeyScreen(units, [_UNIT])
+            purges = (partial(_purge, layer, units, screen, lake, key) for layer in layers.values())
+            deleted = dict(zip(layers, run_together(lake.spark, *purges)))
         lake.sync_catalog(lake.bronze.days())
         refresh_gold(lake)
         recount_latest_states(lake)
@@ -131,11 +135,22 @@ def _requested_units(requests: DataFrame, layers: list[_Layer], key: HashKey) ->
     return lookup(reduce(DataFrame.union, stored), customers, ["customerId"], "left_semi").select(_UNIT).distinct()
 
 
-def _purge(layer: _Layer, units: DataFrame, lake: Lake, key: HashKey) -> int:
-    """Rewrite one layer without the units, and without a shuffle while they can be broadcast. Returns the loss."""
+def _purge(layer: _Layer, units: DataFrame, screen: KeyScreen | None, lake: Lake, key: HashKey) -> int:
+    """Rewrite one layer without the units, and return the loss.
+
+    Units that are too many to broadcast come with a ``screen``. Only the rows that pass it are then shuffled.
+    """
 
     def joined(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(layer.with_unit(rows, key), units, [_UNIT], how).select(*rows.columns)
+        keyed = layer.with_unit(rows, key).select(*rows.columns, _UNIT)
+        if screen is None:
+            return keyed.join(F.broadcast(units), _UNIT, how).drop(_UNIT)
+        suspects, cleared = screen.split(keyed)
+        checked = lookup(materialize(suspects), units, [_UNIT], how)
+        if how == "left_semi":
+            return checked.drop(_UNIT)
+        spared = gather_partitions(checked, DAY_COLUMNS) if layer.table is lake.silver else checked
+        return cleared.unionByName(spared).drop(_UNIT)
 
     def without_units(rows: DataFrame) -> DataFrame:
         return joined(rows, "left_anti")
@@ -143,9 +158,10 @@ def _purge(layer: _Layer, units: DataFrame, lake: Lake, key: HashKey) -> int:
     with cached(joined(layer.read(), "left_semi")) as erased:
         count = erased.count()
         if count and layer.table is lake.bronze:
-            lake.bronze.change_files(erased, without_units)
+            lake.bronze.delete_lines(erased)
         elif count and layer.table is lake.silver:
-            lake.silver.rewrite(without_units, changed_days=event_days(erased), folders=folder_days(erased))
+            days, folders = event_days(erased), folder_days(erased)
+            lake.silver.rewrite(without_units, regroup=False, changed_days=days, folders=folders)
         elif count:
             layer.table.rewrite(without_units)
     return count

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.folders import parts_of_time
 from tallylake.functions.hashing import HashKey
-from tallylake.functions.text import to_base64
-from tallylake.operators.dedup import ID, first_copies, last_copies
+from tallylake.functions.text import non_empty, to_base64
+from tallylake.operators.dedup import ID, first_copies, identified, last_copies, usable_events
 from tallylake.operators.delivery import derive_partitions
+from tallylake.operators.key_screen import KeyScreen
 from tallylake.operators.pseudonymize import pseudonymize, require_fields
+from tallylake.operators.sizing import broadcast_bytes, estimated_bytes, gather_partitions
 from tallylake.plans.delivery import check_silver_settings, quarantine_records
 from tallylake.plans.refresh import refresh_gold
 from tallylake.rules import FieldRules
-from tallylake.schemas import BRONZE_RECORD, IDENTIFIER_FIELDS, TRANSACTION
+from tallylake.schemas import BRONZE_RECORD, DAY_COLUMNS, IDENTIFIER_FIELDS, TRANSACTION
 from tallylake.session import run_together
 from tallylake.sources.lake import Lake
+from tallylake.sources.scratch import short_lived_scratch
 from tallylake.sources.table import batch_name
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -30,40 +33,66 @@ def as_silver_rows(transactions: DataFrame, rules: FieldRules, key: HashKey) ->
 def import_silver(events: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str | None = None) -> None:
     """Merge events into silver. Copies are dropped first, so that only the winners are hashed."""
     check_silver_settings(rules, key)
-    complete = require_fields(events, rules.required).where(F.col("failedField").isNull())
-    lake.silver.insert(as_silver_rows(first_copies(complete), rules, key), batch)
+    with short_lived_scratch(lake.spark):
+        _insert_first_copies(*_split_off_repeats(events), lake, rules, key, batch)
 
 
 def import_events(events: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str | None = None) -> None:
-    """Load events into the raw store, bronze or its errors, silver and gold, as if they had been delivered."""
+    """Load events into the raw store, bronze or its errors, silver and gold, as if they had been delivered.
+
+    The bronze files are compressed with gzip.
+    """
     check_silver_settings(rules, key)
     batch = batch or batch_name(events, "events")
     item = F.to_json(F.struct(*TRANSACTION.names), _KEEP_NULLS)
     deliverable = F.col("failedField").isNull() & F.col("realDate")
 
-    items = last_copies(events).select("transactionId", F.col("messageSeq").alias("queueSeq"), item.alias("item"))
-    records = derive_partitions(pseudonymize(events, rules, key)).where(deliverable)
+    checked = derive_partitions(require_fields(events, rules.required))
+    # Pseudonyms and field names double the size of a row, so they are added after the shuffle.
+    by_day = gather_partitions(checked.where(deliverable), DAY_COLUMNS)
     line = F.to_json(F.struct(*(name for name in TRANSACTION.names if name not in rules.dropped)))
-    failed = (
-        derive_partitions(require_fields(events, rules.required))
-        .where(~deliverable)
-        .select(
-            F.col("messageSeq").cast("string").alias("recordId"),
-            F.unix_millis("receivedAt").alias("approximateArrivalTimestamp"),
-            to_base64(F.to_json(F.struct(item.alias("Message")))).alias("data"),
-        )
-    )
-    run_together(
-        lake.spark,
-        lambda: lake.raw.upsert(items, batch),
-        lambda: lake.imported_identifiers.append(_overwritten_identifiers(events), batch),
-        lambda: lake.bronze.append(records.withColumn("line", line), batch),
-        lambda: quarantine_records(failed, lake, rules, batch),
-        lambda: import_silver(events, lake, rules, key, batch),
+    lines = derive_partitions(pseudonymize(by_day, rules, key)).withColumn("line", line)
+    failed = checked.where(~deliverable).select(
+        F.col("messageSeq").cast("string").alias("recordId"),
+        F.unix_millis("receivedAt").alias("approximateArrivalTimestamp"),
+        to_base64(F.to_json(F.struct(item.alias("Message")))).alias("data"),
     )
+    with short_lived_scratch(lake.spark):
+        repeated, single = _split_off_repeats(events)
+        latest = last_copies(repeated).unionByName(identified(single))
+        items = latest.select("transactionId", F.col("messageSeq").alias("queueSeq"), item.alias("item"))
+        overwritten = _overwritten_identifiers(repeated.unionByName(single.where(~non_empty("transactionId"))))
+        run_together(
+            lake.spark,
+            lambda: lake.raw.upsert(items, batch),
+            lambda: lake.imported_identifiers.append(overwritten, batch),
+            lambda: lake.bronze.compressing().append(lines, batch, regroup=False),
+            lambda: quarantine_records(failed, lake, rules, batch),
+            lambda: _insert_first_copies(repeated, single, lake, rules, key, batch),
+        )
     refresh_gold(lake)
 
 
+def _split_off_repeats(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events whose id may come more than once, and those that need no shuffle because theirs does not.
+
+    For few events the shuffle costs less than telling them apart.
+    """
+    if estimated_bytes(events) < broadcast_bytes(events.sparkSession):
+        return events, events.limit(0)
+    return KeyScreen(events, ID, min_rows=2).split(events)
+
+
+def _insert_first_copies(
+    repeated: DataFrame, single: DataFrame, lake: Lake, rules: FieldRules, key: HashKey, batch: str | None
+) -> None:
+    def complete(events: DataFrame) -> DataFrame:
+        return require_fields(events, rules.required).where(F.col("failedField").isNull())
+
+    first = first_copies(complete(repeated)).unionByName(usable_events(complete(single)))
+    lake.silver.insert(as_silver_rows(first, rules, key), batch)
+
+
 def _overwritten_identifiers(events: DataFrame) -> DataFrame:
     """The identifiers of the copies that differ from their transaction's last, which is all that the raw store gets."""
     columns = [*ID, *IDENTIFIER_FIELDS]

@@ -1,6 +1,7 @@
 """Builders for input rows, and ways to compare results. All people, accounts and keys here are made up."""
 
 import base64
+import gzip
 import hmac
 import json
 from collections import Counter
@@ -163,10 +164,11 @@ def local_path(path: str) -> Path:
 
 
 def data_files(folder: str) -> dict[str, bytes]:
-    """The content of each part file below a folder, by its relative path."""
+    """The unzipped content of each part file below a folder, by its relative path."""
     root = local_path(folder)
     files = (path for path in root.rglob("*part-*") if not path.name.startswith("."))
-    return {str(path.relative_to(root)): path.read_bytes() for path in files}
+    contents = {str(path.relative_to(root)): path.read_bytes() for path in files}
+    return {path: gzip.decompress(data) if path.endswith(".gz") else data for path, data in contents.items()}
 
 
 def silver_files(lake: Lake) -> dict[str, bytes]:
