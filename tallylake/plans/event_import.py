@@ -90,7 +90,11 @@ def _insert_first_copies(
         return require_fields(events, rules.required).where(F.col("failedField").isNull())
 
     first = first_copies(complete(repeated)).unionByName(usable_events(complete(single)))
-    lake.silver.insert(as_silver_rows(first, rules, key), batch)
+    if lake.silver.parts():
+        lake.silver.insert(as_silver_rows(first, rules, key), batch)
+    else:
+        # No join with stored ids will scatter the rows, so they are gathered before pseudonyms double their size.
+        lake.silver.insert(as_silver_rows(gather_partitions(first, ["day"]), rules, key), batch, regroup=False)
 
 
 def _overwritten_identifiers(events: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from tallylake import DEFAULT_RULES, Lake
 from tallylake.operators.key_screen import KeyScreen
 from tallylake.operators.sizing import BROADCAST_BYTES, SMALL_INPUT_BYTES
 from tallylake.plans.erasure import erase_customers
-from tallylake.plans.event_import import import_events
-from tallylake.sources import bronze
+from tallylake.plans.event_import import import_events, import_silver
+from tallylake.sources import bronze, silver
 from tests.support import KEY, START, event, frame, local_path, object_key, settings, values
 
 
@@ -31,6 +31,19 @@ def test_imported_bronze_stays_compressed_and_is_erased_without_a_copy_or_shuffl
     assert 4 * stored_bytes < sum(map(len, values(lake.bronze.read(), "line")))
 
 
+def test_a_first_import_gives_each_silver_day_one_file_without_shuffling_pseudonyms(lake, monkeypatch):
+    events = [event(n, f"t{n % 150}", occurredAt=f"2024-03-0{1 + n % 3}") for n in range(200)]
+    with monkeypatch.context() as patch:
+        patch.setattr(silver, "gather_partitions", lambda *_: pytest.fail("pseudonymised rows were shuffled"))
+        import_silver(frame("transaction_events", []), lake, DEFAULT_RULES, KEY)
+        assert (lake.silver.versions.current().number, lake.silver.superseded()) == (0, [])
+        import_silver(frame("transaction_events", events[:100]), lake, DEFAULT_RULES, KEY, "first")
+    assert len(lake.silver.read().inputFiles()) == 3
+    assert lake.silver.changes_since(0) == silver.Changes(1, ["2024-03-01", "2024-03-02", "2024-03-03"], True)
+    import_silver(frame("transaction_events", events), lake, DEFAULT_RULES, KEY, "second")
+    assert [lake.silver.read(batch).count() for batch in ("first", "second", None)] == [100, 50, 150]
+
+
 def test_deleting_lines_keeps_the_bytes_and_order_of_the_others_under_any_compression(lake):
     kept, root = b'z\r\n\n{"cut\n\xff\xfe\nz\r\na\n', local_path(lake.bronze.events_folder()).parent
     content = b"\xef\xbb\xbfgone\n" + kept + b"gone"
