@@ -1,14 +1,18 @@
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
 from functools import cache, reduce
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallylake.llm import comparison_sql, language_model, queries
@@ -123,6 +127,59 @@ def test_skip_features_learn_what_follows_across_a_word(model):
     assert score[0] > 0.85 * base[0] and score[0] > score[1] + 5000
 
 
+def change_by_one_task(ranks: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """What a task learns from one text, with its code and arguments pickled as Spark sends them."""
+    classes = language_model.Classes(np.diff(MASSES[:-1]), np.ones(len(RANKS), np.int64))
+    joined = pa.nulls(1, pa.list_(pa.int64()))
+    rows = pa.record_batch({"ranks": language_model._pack(ranks, [len(ranks)]), "joined": joined})
+    descend, *state = pickle.loads(cloudpickle.dumps((language_model._descend, classes, start)))
+    (parts,) = descend([rows], *state, rate=0.1, seed=0)
+    return np.frombuffer(b"".join(parts["change"].to_pylist()), "<f2")
+
+
+@pytest.mark.parametrize("slots", [8, 1 << 14])
+def test_a_training_step_matches_the_long_way(slots):
+    draw = np.random.default_rng(1)
+    ranks, start = draw.integers(len(RANKS), size=150) >> draw.integers(12, size=150), draw.random(slots, np.float32)
+    before, gradients = [len(RANKS) + 1] * 3 + ranks.tolist(), np.zeros((len(TEMPLATES), 2, slots))
+    for at, rank in enumerate(ranks, start=3):
+        features = [hashed(number, *(before[at - back] for back in backs)) for number, backs in enumerate(TEMPLATES, 1)]
+        low, high, place = 0, len(RANKS) + 1, 16
+        while high - low > 1:
+            if place >= 16:
+                block, place = hashed(~low, high), 1
+            middle, own = middle_of(low, high), [(one ^ block ^ place) % slots for one in features]
+            halves = MASSES[middle] - MASSES[low], (MASSES[high] - MASSES[middle]) * math.exp(start[own].sum())
+            error = (rank >= middle) - halves[1] / sum(halves)
+            gradients[range(len(TEMPLATES)), :, own] += error, error**2
+            low, high, place = (middle, high, 2 * place + 1) if rank >= middle else (low, middle, 2 * place)
+    expected = (0.1 * gradients[:, 0] / np.sqrt(0.25 + gradients[:, 1].cumsum(axis=0))).sum(axis=0)
+    assert np.allclose(change_by_one_task(ranks, start), expected, rtol=1e-3, atol=1e-5)
+
+
+def test_weights_are_updated_across_many_aligned_blocks_at_once():
+    ranks = np.random.default_rng(1).integers(len(RANKS), size=3000)
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        change_by_one_task(ranks, np.zeros(1 << 20, np.float32))
+    assert add.at.call_count == 2 * len(TEMPLATES)
+    for (table, slots, steps), _ in add.at.call_args_list:
+        assert np.mean(np.diff(slots // 16) == 0) < 0.1
+        assert table.ctypes.data % 64 == 0
+        assert table.dtype is steps.dtype is np.dtype(np.float32)
+
+
+def test_batches_share_their_lookups_and_keep_their_own_words():
+    texts, listed = [f"word{number} " * number + "rare" for number in range(11)] + [""], [END, "word2", "word9"]
+    batches = [pa.record_batch({"doc_id": [number], "text": [text]}) for number, text in enumerate(texts)]
+    with mock.patch.object(pc, "index_in", wraps=pc.index_in) as lookup:
+        found = list(language_model._recognise(batches, pa.array(listed)))
+    for number, (text, rows) in enumerate(zip(texts, found, strict=True)):
+        ranks = [listed.index(token) if token in listed else -1 for token in tokens_of(text)]
+        assert (rows["doc_id"].to_pylist(), language_model._unpack(rows["ranks"]).tolist()) == ([number], ranks)
+        assert rows["unlisted"].to_pylist() == [[token for token in tokens_of(text) if token not in listed]]
+    assert lookup.call_count == 2
+
+
 def test_changes_are_averaged_by_the_tokens_behind_them():
     parts = {"slice": [3, 3], "change": [np.array([value], "<f2").tobytes() for value in (1, -1)], "tokens": [3, 1]}
     mean = language_model._average(pa.table(parts | {"team": [0, 0]}))
